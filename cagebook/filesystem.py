@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,11 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def literal(path: str) -> str:
+    """A path escaped for Spark's readers, which would take brackets or stars for a glob."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

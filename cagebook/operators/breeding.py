@@ -72,7 +72,8 @@ def missing_tags(slots: DataFrame, live: DataFrame) -> DataFrame:
 
 def audit(slots: DataFrame, live: DataFrame) -> DataFrame:
     """Each filled slot with every living row of its tag, or once with ``in_roster`` false."""
-    rows = live.select(F.col("tag_clean").alias("tag"), "row_id", "cage", "sex", "lineage", "status")
+    shown = ["row_id", "cage", "sex", "lineage", "status"]
+    rows = live.select(F.col("tag_clean").alias("tag"), *shown)
     return skew_join(slots, rows, ["tag"], "left").withColumn(
         "in_roster", F.col("row_id").isNotNull()
     )

@@ -15,7 +15,7 @@ from cagebook.functions.genotypes import (
     transgene,
 )
 from cagebook.functions.text import is_blank
-from cagebook.sinks.scratch import materialize_and_measure
+from cagebook.sinks.scratch import materialize
 
 MAXIMA = {
     "max_e": "e_num",
@@ -79,15 +79,13 @@ def weighted_histogram(
     rows: DataFrame, value: str, series: str, weight: str, bins: int = 10
 ) -> DataFrame:
     """The rows and summed weight of each series in equal-width bins that span all values."""
-    cells, extent = materialize_and_measure(
-        rows.dropna(subset=[value, weight])
+    cells = materialize(
+        rows.dropna(subset=[weight])
         .groupBy(value, series)
-        .agg(F.count("*").alias("animals"), F.sum(weight).alias("weight")),
-        low=F.min(value),
-        high=F.max(value),
-    )
-    low = extent["low"] or 0
-    span = (extent["high"] or 0) - low
+        .agg(F.count("*").alias("animals"), F.sum(weight).alias("weight"))
+    ).dropna(subset=[value])
+    low, high = (end or 0 for end in cells.agg(F.min(value), F.max(value)).first())
+    span = high - low
     uncapped = F.floor(F.try_divide((F.col(value) - low) * bins, F.lit(span)))
     bin_no = F.least(F.coalesce(uncapped, F.lit(0)), F.lit(bins - 1)).cast("int")
     return (

@@ -2,50 +2,55 @@
 
 from collections.abc import Callable
 from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.operators.joins import skew_join, stack
-from cagebook.sinks.scratch import materialize, materialize_and_measure
+from cagebook.sinks.scratch import materialize
 
-Step = Callable[[DataFrame], DataFrame]
+# Hops between two writes. More mean fewer writes, but more rows carried and more idle last hops.
+STRIDE = 6
 
-# Hops taken between two writes. More mean fewer writes but longer plans and more idle last hops.
-STRIDE = 4
 
+def walk(
+    seeds: DataFrame,
+    edges: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    **on_move: Column,
+) -> DataFrame:
+    """Move the seeds from their ``node`` along ``edges`` (from, to), and gather all they reach.
 
-class Walk(NamedTuple):
-    """The rows a walk reached, each with its number of ``steps``, and the hops it took in all."""
+    A row's ``age`` is the number of hops since it arrived, and only rows of age 0 move on, each
+    leaving a copy behind. After every hop, ``merge`` combines the rows that have met and gives
+    them an age. ``on_move`` are the values that other columns take in a row that moves.
 
-    rows: DataFrame
-    depth: int
-
-
-def walk(seeds: DataFrame, hop: Step, merge: Step) -> Walk:
-    """Apply ``hop`` to the seeds, then to its own result, and so on, and gather all results.
-
-    ``merge`` combines rows that were reached more than once. Only rows that it credits to the
-    latest hop travel on, and the walk ends once a hop is credited with none.
+    The walk ends when no row is of age 0, or none is of age 1: then either nothing moves or the
+    same rows always will. Each row of the result also has the ``steps`` it took.
     """
-    steps = F.col("steps")
-    reached, depth = seeds.withColumn("steps", F.lit(0)), 0
+    age, has_moved = F.col("age"), F.col("_to").isNotNull()
+    edges = edges.toDF("_from", "_to")
+    moves = materialize(stack(edges, edges.select("_from").distinct()))
+    # The hashes keep a node with very many edges splittable, as in skew_join.
+    can_move = (F.col("node") == F.col("_from")) & (F.hash("node") == F.hash("_from")) & (age == 0)
+
+    reached, depth = seeds.withColumn("age", F.lit(0)), 0
+    staying = {name: F.col(name) for name in seeds.columns} | {"age": age + 1}
+    moving = staying | on_move | {"node": F.col("_to"), "age": F.lit(0)}
+    after_hop = [
+        F.when(has_moved, moving[name]).otherwise(staying[name]).alias(name) for name in staying
+    ]
     while True:
-        layers, frontier = [reached], reached.filter(steps == depth)
+        recent = reached.filter(age == 0)
         for _ in range(STRIDE):
-            frontier, depth = hop(frontier), depth + 1
-            layers.append(frontier.withColumn("steps", F.lit(depth)))
-        reached, credited = materialize_and_measure(
-            merge(stack(*layers)),
-            last=F.count_if(steps == depth),
-            last_but_one=F.count_if(steps == depth - 1),
-        )
-        if not all(credited.values()):
-            return Walk(reached, depth)
+            recent = merge(recent.join(moves, can_move, "left").select(after_hop))
+        settled = reached.filter(age > 0).withColumn("age", age + STRIDE)
+        reached, depth = materialize(merge(stack(settled, recent))), depth + STRIDE
+        if not all(reached.agg(F.count_if(age == 0), F.count_if(age == 1)).first()):
+            return reached.withColumn("steps", (depth - age).cast("bigint"))
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges ``(a, b)`` that remain between labels once each ``node`` takes its ``label``."""
     for end in ("a", "b"):
         labelled = skew_join(edges.withColumnRenamed(end, "node"), labels, ["node"])
@@ -67,8 +72,8 @@ def connect(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     levels = [materialize(labels)]
     for seed in count():
-        edges, size = materialize_and_measure(contract(edges, levels[-1]), edges=F.count("*"))
-        if not size["edges"]:
+        edges = materialize(_between_labels(edges, levels[-1]))
+        if edges.isEmpty():
             break
         levels.append(materialize(_choose_leaders(edges, seed)))
 

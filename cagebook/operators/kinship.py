@@ -9,22 +9,28 @@ where d(j), the variation that is new in j, is 1 less (1 + inbreeding) / 4 for e
 A parent's inbreeding is the kinship of its own parents, so couples are solved oldest first.
 """
 
+import sys
+from collections import defaultdict
+from functools import cache
+from heapq import heapify, heappop, heappush
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.tags import first_parent_tag
 from cagebook.operators.graphs import walk
-from cagebook.operators.joins import having_key, skew_join, stack
-from cagebook.operators.pedigree import (
-    Pedigree,
-    generations,
-    links_among,
-    to_parents,
-    with_ancestors,
-)
-from cagebook.sinks.scratch import materialize, materialize_and_measure
+from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
+from cagebook.operators.pedigree import Pedigree, ancestors, generations, links_among
+from cagebook.sinks.scratch import materialize
+
+# The solver travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR = ["male", "female"]
+COUPLES_PER_BATCH = 512
+MAX_LINKS_PER_TASK = 200_000
 
 
 def sires_and_dams(records: DataFrame) -> Pedigree:
@@ -47,31 +53,108 @@ def sires_and_dams(records: DataFrame) -> Pedigree:
     return Pedigree(animals.select("tag_clean"), links_among(named, animals))
 
 
-def with_kinship(pairs: DataFrame, pedigree: Pedigree) -> DataFrame:
+def with_kinship(
+    pairs: DataFrame, pedigree: Pedigree, max_links_per_task: int = MAX_LINKS_PER_TASK
+) -> DataFrame:
     """Add the ``kinship`` of each row's ``male`` and ``female``.
 
-    It is null if either is not in the pedigree, or is on or below a cycle.
+    It is null if either is not in the pedigree, or is on or below a cycle. Couples are taken in
+    batches of neighbouring tags, which share most ancestors, and joins trace each batch's
+    ancestry. A batch whose ancestry is counted to be small is solved within a task, and any other
+    by further joins, with the same result.
     """
-    named = pairs.select(F.explode(F.array(*PAIR)).alias("tag_clean"))
-    members, links = _sound_ancestry(having_key(pedigree.animals, named), pedigree.links)
+    couples = pairs.select(*PAIR).distinct()
+    for partner in PAIR:
+        couples = skew_join(couples, pedigree.animals.toDF(partner), [partner], "semi")
+    batch = F.call_function("div", F.monotonically_increasing_id(), F.lit(COUPLES_PER_BATCH))
+    couples = materialize(couples.sort(*PAIR).select(*PAIR, batch.alias("batch")))
+
+    partners = couples.select("batch", F.explode(F.array(*PAIR)).alias("ancestor"))
+    members = ancestors(partners, pedigree.links).select("batch", F.col("ancestor").alias("child"))
+    links = materialize(skew_join(members, pedigree.links, ["child"]))
+
+    large = links.groupBy("batch").count().filter(F.col("count") > max_links_per_task).drop("count")
+    if large.isEmpty():
+        solved = _solve_in_tasks(couples, links)
+    else:
+        solved = stack(
+            _solve_in_tasks(lacking_key(couples, large), lacking_key(links, large)),
+            _solve_by_joins(having_key(couples, large), having_key(links, large)),
+        )
+    return skew_join(pairs, solved, PAIR, "left")
+
+
+def _solve_in_tasks(couples: DataFrame, links: DataFrame) -> DataFrame:
+    # Solving is slow for the size of its input, so adaptive execution must not merge partitions.
+    partitions = int(couples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    couples, links = (rows.repartition(partitions, "batch") for rows in (couples, links))
+    batches = couples.groupBy("batch").cogroup(links.groupBy("batch"))
+    return batches.applyInArrow(_solve_batch, "male string, female string, kinship double")
+
+
+def _solve_batch(couples: pa.Table, links: pa.Table) -> pa.Table:
+    parents, children = defaultdict(list), defaultdict(list)
+    for child, parent in zip(links["child"].to_pylist(), links["parent"].to_pylist()):
+        parents[child].append(parent)
+        children[parent].append(child)
+    wanted = list(zip(couples["male"].to_pylist(), couples["female"].to_pylist()))
+    generation, inbreeding, new_variation = {}, {}, {}
+
+    @cache
+    def kinship(a: str, b: str) -> float:
+        shares = {tag: [float(tag == a), float(tag == b)] for tag in (a, b)}
+        youngest_first = [(-generation[tag], tag) for tag in shares]
+        heapify(youngest_first)
+        total = 0.0
+        while youngest_first:
+            _, tag = heappop(youngest_first)
+            in_a, in_b = shares.pop(tag)
+            total += in_a * in_b * new_variation[tag] / 2
+            for parent in parents[tag]:
+                if parent not in shares:
+                    shares[parent] = [0.0, 0.0]
+                    heappush(youngest_first, (-generation[parent], parent))
+                shares[parent][0] += in_a / 2
+                shares[parent][1] += in_b / 2
+        return total
+
+    # An animal's turn comes once all its parents have had theirs, so never on or below a cycle.
+    waiting = {child: len(its_parents) for child, its_parents in parents.items()}
+    ready = list(set(children).union(*wanted) - waiting.keys())
+    while ready:
+        tag = ready.pop()
+        generation[tag] = max((generation[parent] + 1 for parent in parents[tag]), default=0)
+        inbreeding[tag] = kinship(*sorted(parents[tag])) if len(parents[tag]) == 2 else 0.0
+        new_variation[tag] = 1 - sum(1 + inbreeding[parent] for parent in parents[tag]) / 4
+        for child in children[tag]:
+            waiting[child] -= 1
+            if not waiting[child]:
+                ready.append(child)
+
+    found = [kinship(a, b) if a in generation and b in generation else None for a, b in wanted]
+    return couples.select(PAIR).append_column("kinship", pa.array(found, pa.float64()))
+
+
+def _solve_by_joins(couples: DataFrame, links: DataFrame) -> DataFrame:
+    links = materialize(links.drop("batch").distinct())
+    tags = stack(
+        couples.select(F.explode(F.array(*PAIR)).alias("tag_clean")),
+        links.select(F.col("parent").alias("tag_clean")),
+    )
+    members = materialize(generations(Pedigree(tags.distinct(), links)).dropna())
     parents = materialize(
         links.groupBy("child").agg(
             F.max(F.when(F.col("is_sire"), F.col("parent"))).alias("male"),
             F.max(F.when(~F.col("is_sire"), F.col("parent"))).alias("female"),
         )
     )
-    couples = materialize(_with_level(stack(pairs, parents).select(*PAIR).distinct(), members))
-    related = _solve(_common_ancestors(couples, _gene_shares(members, links)), links, parents)
-    solved = couples.join(related, PAIR, "left").fillna({"kinship": 0.0})
-    return skew_join(pairs, solved.select(*PAIR, "kinship"), PAIR, "left")
-
-
-def _sound_ancestry(animals: DataFrame, links: DataFrame) -> Pedigree:
-    """These animals and their ancestors, with their ``generation``, less those a cycle spoils."""
-    ancestry = with_ancestors(animals, links)
-    links = materialize(skew_join(links, ancestry.toDF("child"), ["child"], "semi"))
-    members = generations(Pedigree(ancestry, links)).dropna(subset=["generation"])
-    return Pedigree(materialize(members), links)
+    sound = materialize(_with_level(stack(couples, parents).select(*PAIR).distinct(), members))
+    related = _solve_levels(_common_ancestors(sound, _gene_shares(members, links)), links, parents)
+    return (
+        sound.join(couples, PAIR, "semi")
+        .join(related, PAIR, "left")
+        .select(*PAIR, F.coalesce("kinship", F.lit(0.0)).alias("kinship"))
+    )
 
 
 def _with_level(couples: DataFrame, members: DataFrame) -> DataFrame:
@@ -85,15 +168,13 @@ def _with_level(couples: DataFrame, members: DataFrame) -> DataFrame:
 def _gene_shares(members: DataFrame, links: DataFrame) -> DataFrame:
     """t(animal, ancestor): a half for every step, summed over all lines of descent."""
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("tag_clean", "ancestor").agg(F.sum("share").alias("share"))
-
-    def hop(rows: DataFrame) -> DataFrame:
-        return summed(to_parents(rows, links, "ancestor").withColumn("share", F.col("share") / 2))
+    def add_up(rows: DataFrame) -> DataFrame:
+        alike = rows.groupBy("tag_clean", "node", (F.col("age") == 0).alias("moves_on"))
+        return alike.agg(F.sum("share").alias("share"), F.min("age").alias("age")).drop("moves_on")
 
-    own = members.select("tag_clean", F.col("tag_clean").alias("ancestor"))
-    lines = walk(own.withColumn("share", F.lit(1.0)), hop, merge=lambda rows: rows)
-    return materialize(summed(lines.rows))
+    own = members.select("tag_clean", F.col("tag_clean").alias("node"), F.lit(1.0).alias("share"))
+    lines = walk(own, links.select("child", "parent"), add_up, share=F.col("share") / 2)
+    return lines.select("tag_clean", "node", "share")
 
 
 def _common_ancestors(couples: DataFrame, shares: DataFrame) -> DataFrame:
@@ -103,19 +184,20 @@ def _common_ancestors(couples: DataFrame, shares: DataFrame) -> DataFrame:
     return both.select(*PAIR, "level", "ancestor", weight.alias("weight"))
 
 
-def _solve(common: DataFrame, links: DataFrame, parents: DataFrame) -> DataFrame:
+def _solve_levels(common: DataFrame, links: DataFrame, parents: DataFrame) -> DataFrame:
     """The kinship of all couples that have a common ancestor.
 
     d(j) depends on the couples that are j's grandparents, so two levels can be solved at a time.
     """
-    common, extent = materialize_and_measure(common, top=F.max("level"))
+    common = materialize(common.sortWithinPartitions("level"))
+    last_level = common.agg(F.max("level")).first()[0] or 0
     grandparents = materialize(
         skew_join(links, parents.withColumnRenamed("child", "parent"), ["parent"], "left").select(
             F.col("child").alias("ancestor"), *PAIR
         )
     )
     solved = common.select(*PAIR, F.col("weight").alias("kinship")).limit(0)
-    for level in range(0, (extent["top"] or 0) + 1, 2):
+    for level in range(0, last_level + 1, 2):
         inherited = (
             skew_join(grandparents, solved, PAIR, "left")
             .groupBy("ancestor")

@@ -6,40 +6,38 @@ often they occur. The iterations then cost next to nothing however large the ros
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import is_male
-from cagebook.functions.genotypes import COUNTS
 from cagebook.functions.status import is_surplus
 from cagebook.functions.tags import first_parent_tag
 from cagebook.operators.genotypes import fully_counted, with_counts
 from cagebook.operators.joins import skew_join
-from cagebook.sinks.scratch import materialize_and_measure
+from cagebook.sinks.scratch import materialize
 
 PARENT_INPUTS = ["father_active", "mother_active"]
 SURPLUS_INPUTS = ["is_male", "birth_day", "hgrna_active"]
 
 
-def _with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def _distinct_examples(rows: DataFrame, inputs: Sequence[str], target: str) -> DataFrame:
+    """The distinct examples, with ``features``, ``label`` and ``weight``."""
+    label = F.col(target).cast("double").alias("label")
+    examples = materialize(rows.groupBy(*inputs, label).agg(F.count("*").alias("weight")))
     numbers = F.array(*(F.col(name).cast("double") for name in inputs))
-    return rows.withColumn("features", array_to_vector(numbers))
+    return examples.withColumn("features", array_to_vector(numbers))
 
 
-def _distinct_examples(
-    rows: DataFrame, inputs: Sequence[str], target: str | None = None
-) -> tuple[DataFrame, int]:
-    """The distinct examples with ``features``, ``label`` and ``weight``, and their number."""
-    label = [F.col(target).cast("double").alias("label")] if target else []
-    examples, size = materialize_and_measure(
-        rows.groupBy(*inputs, *label).agg(F.count("*").alias("weight")), rows=F.count("*")
-    )
-    return _with_features(examples, inputs), size["rows"]
+def _linear_form(
+    model: LinearRegressionModel | LogisticRegressionModel, inputs: Sequence[str]
+) -> Column:
+    """A fitted model as plain arithmetic, which scores rows without building vectors."""
+    terms = zip(inputs, model.coefficients.toArray().tolist())
+    return sum(F.col(name).cast("double") * weight for name, weight in terms) + model.intercept
 
 
 def inheritance_examples(pups: DataFrame, records: DataFrame) -> DataFrame:
@@ -58,11 +56,11 @@ def inheritance_examples(pups: DataFrame, records: DataFrame) -> DataFrame:
 
 def predict_active(training: DataFrame, unseen: DataFrame) -> DataFrame:
     """Add to ``unseen`` the count ``predicted`` by a linear fit to the parents' counts."""
-    examples, size = _distinct_examples(training, PARENT_INPUTS, "actual")
-    if not size:
+    examples = _distinct_examples(training, PARENT_INPUTS, "actual")
+    if examples.isEmpty():
         return unseen.withColumn("predicted", sum(map(F.col, PARENT_INPUTS)) / 2)
-    learner = LinearRegression(weightCol="weight", predictionCol="predicted", solver="normal")
-    return learner.fit(examples).transform(_with_features(unseen, PARENT_INPUTS)).drop("features")
+    model = LinearRegression(weightCol="weight").fit(examples)
+    return unseen.withColumn("predicted", _linear_form(model, PARENT_INPUTS))
 
 
 def prediction_error(predictions: DataFrame) -> DataFrame:
@@ -88,12 +86,11 @@ def surplus_examples(live: DataFrame) -> DataFrame:
 
 def score_surplus(training: DataFrame, unseen: DataFrame) -> DataFrame:
     """Add to ``unseen`` a ``score``, the chance of being surplus by a logistic regression."""
-    examples, size = _distinct_examples(training, SURPLUS_INPUTS, "surplus")
-    if not size:
+    examples = _distinct_examples(training, SURPLUS_INPUTS, "surplus")
+    if examples.isEmpty():
         return unseen.withColumn("score", F.lit(0.5))
     model = LogisticRegression(weightCol="weight", family="binomial").fit(examples)
-    scored = model.transform(_with_features(unseen, SURPLUS_INPUTS))
-    return scored.select(*unseen.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    return unseen.withColumn("score", 1 / (1 + F.exp(-_linear_form(model, SURPLUS_INPUTS))))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -101,19 +98,3 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     labelled = scored.withColumn("label", F.col("surplus").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
     return scored.agg(F.count("*").alias("examples")).withColumn("area_under_roc", F.lit(area))
-
-
-def cluster_counts(counted: DataFrame, clusters: int, starts: int = 3) -> DataFrame:
-    """Add a ``cluster_no`` from the best of several k-means runs on the four unscaled counts."""
-    examples, size = _distinct_examples(counted, COUNTS)
-    if size < 2:
-        return counted.withColumn("cluster_no", F.lit(0))
-    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", tol=0.05)
-    fits = (learner.setSeed(seed).fit(examples) for seed in range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(_with_features(counted, COUNTS)).drop("features")
-
-
-def cluster_profiles(clustered: DataFrame) -> DataFrame:
-    means = [F.avg(name).alias(f"mean_{name}") for name in COUNTS]
-    return clustered.groupBy("cluster_no").agg(F.count("*").alias("animals"), *means)

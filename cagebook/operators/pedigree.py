@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.tags import parent_tags
 from cagebook.operators.graphs import connect, walk
-from cagebook.operators.joins import skew_join, with_group_totals, with_key_flag
+from cagebook.operators.joins import having_key, skew_join, with_group_totals, with_key_flag
 from cagebook.sinks.scratch import materialize
 
 
@@ -40,66 +40,52 @@ def links_among(named: DataFrame, animals: DataFrame) -> DataFrame:
     return materialize(skew_join(others, known, ["parent"], "semi"))
 
 
-def _follow(rows: DataFrame, links: DataFrame, column: str, start: str, end: str) -> DataFrame:
-    moves = links.select(F.col(start).alias(column), F.col(end).alias("_next"))
-    return skew_join(rows, moves, [column]).drop(column).withColumnRenamed("_next", column)
-
-
-def to_parents(rows: DataFrame, links: DataFrame, column: str = "tag_clean") -> DataFrame:
-    """Each row once per parent of the animal in ``column``, with that parent in its place."""
-    return _follow(rows, links, column, "child", "parent")
-
-
-def to_children(rows: DataFrame, links: DataFrame, column: str = "tag_clean") -> DataFrame:
-    """Each row once per child of the animal in ``column``, with that child in its place."""
-    return _follow(rows, links, column, "parent", "child")
-
-
 def generations(pedigree: Pedigree) -> DataFrame:
     """Each animal's number of ``parents``, and its longest line back to a founder.
 
     The ``generation`` is null for an animal on or below a cycle. Only animals with offspring,
-    which are the few, take part in the walk: hop n keeps those with n generations above them,
-    and once a hop loses none, the rest can only be going in circles.
+    which are the few, take part in the walk: hop n reaches those with n generations above them,
+    and once a hop reaches no fewer than the last, the rest can only be going in circles.
     """
     animals, links = pedigree
-    parents = materialize(links.select(F.col("parent").alias("tag_clean")).distinct())
-    between_parents = materialize(skew_join(links, parents.toDF("child"), ["child"], "semi"))
-    levels, depth = walk(
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    levels = walk(
         parents,
-        hop=lambda rows: to_children(rows, between_parents).select("tag_clean").distinct(),
-        merge=lambda rows: rows.groupBy("tag_clean").agg(F.max("steps").alias("steps")),
+        having_key(links, parents.toDF("child")).select("parent", "child"),
+        merge=lambda rows: rows.groupBy("node").agg(F.min("age").alias("age")),
     )
+    is_sound = F.min("age") > 0
     from_parents = (
-        to_children(levels, links)
-        .groupBy("tag_clean")
-        .agg(F.count("*").alias("parents"), F.max("steps").alias("steps"))
+        skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"])
+        .groupBy(F.col("child").alias("tag_clean"))
+        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("steps") + 1).alias("level"))
     )
-    generation = F.when(F.col("steps") < depth, F.col("steps") + 1).cast("bigint")
-    return (
-        animals.join(from_parents, "tag_clean", "left")
-        .fillna({"parents": 0, "steps": -1})
-        .select("tag_clean", "parents", generation.alias("generation"))
+    is_founder = F.col("parents").isNull()
+    return animals.join(from_parents, "tag_clean", "left").select(
+        "tag_clean",
+        F.when(is_founder, 0).otherwise(F.col("parents")).alias("parents"),
+        F.when(is_founder, 0).otherwise(F.col("level")).alias("generation"),
     )
 
 
-def with_ancestors(animals: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct tags of the given animals and of all their ancestors."""
-    return walk(
-        materialize(animals.select("tag_clean").distinct()),
-        hop=lambda rows: to_parents(rows, links).select("tag_clean").distinct(),
-        merge=lambda rows: rows.groupBy("tag_clean").agg(F.min("steps").alias("steps")),
-    ).rows.select("tag_clean")
+def ancestors(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Each seed row for its ``ancestor`` and for all above it, with the fewest ``steps`` up.
+
+    Seeds that agree in their other columns share one search.
+    """
+    seeds = seeds.withColumnRenamed("ancestor", "node")
+    keys = seeds.columns
+    reached = walk(
+        seeds,
+        links.select("child", "parent"),
+        merge=lambda rows: rows.groupBy(*keys).agg(F.max("age").alias("age")),
+    )
+    return reached.withColumnRenamed("node", "ancestor").drop("age")
 
 
 def ancestor_pairs(animals: DataFrame, links: DataFrame) -> DataFrame:
-    """Each given animal with every ``ancestor`` and the fewest ``steps`` to it; 0 is itself."""
-    pair = ["tag_clean", "ancestor"]
-    return walk(
-        animals.select("tag_clean", F.col("tag_clean").alias("ancestor")),
-        hop=lambda rows: to_parents(rows, links, "ancestor").select(*pair).distinct(),
-        merge=lambda rows: rows.groupBy(*pair).agg(F.min("steps").alias("steps")),
-    ).rows
+    """Each given animal with every ``ancestor``, and with itself at 0 ``steps``."""
+    return ancestors(animals.select("tag_clean", F.col("tag_clean").alias("ancestor")), links)
 
 
 def summarize_ancestry(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -111,7 +97,7 @@ def summarize_ancestry(pairs: DataFrame, links: DataFrame) -> DataFrame:
         .agg(
             F.count_if(is_ancestor).alias("ancestors"),
             F.count_if(is_ancestor & ~F.col("has_parents")).alias("founders"),
-            F.max("steps").cast("bigint").alias("depth"),
+            F.max("steps").alias("depth"),
         )
     )
 
@@ -119,16 +105,13 @@ def summarize_ancestry(pairs: DataFrame, links: DataFrame) -> DataFrame:
 def descendants(animals: DataFrame, links: DataFrame) -> DataFrame:
     """The given animals and their descendants, each with the ``nearest`` of them (least tag)."""
 
-    def hop(rows: DataFrame) -> DataFrame:
-        return to_children(rows, links).groupBy("tag_clean").agg(F.min("nearest").alias("nearest"))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        best = F.min(F.struct("steps", "nearest")).alias("best")
-        return rows.groupBy("tag_clean").agg(best).select("tag_clean", "best.*")
+    def first_to_arrive(rows: DataFrame) -> DataFrame:
+        nearest = F.min_by("nearest", F.struct(-F.col("age"), "nearest"))
+        return rows.groupBy("node").agg(F.max("age").alias("age"), nearest.alias("nearest"))
 
-    reached = walk(animals.select("tag_clean", F.col("tag_clean").alias("nearest")), hop, merge)
-    steps_away = F.col("steps").cast("bigint").alias("steps_away")
-    return reached.rows.select("tag_clean", steps_away, "nearest")
+    seeds = animals.select("tag_clean", "tag_clean").toDF("node", "nearest")
+    reached = walk(seeds, links.select("parent", "child"), first_to_arrive)
+    return reached.select("node", "steps", "nearest").toDF("tag_clean", "steps_away", "nearest")
 
 
 def families(pedigree: Pedigree) -> DataFrame:

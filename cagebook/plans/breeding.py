@@ -106,13 +106,13 @@ def breeder_marking_check(
     if out:
         out.report("breeder_marking", check.sort("source_file"))
         marked = breeding.planned(live.filter(contains("status", mark)), plans)
-        by_cage = summarize(marked, ["cage"], tags=listing("tag_clean"), lineages=listing("lineage"))
-        out.report("marked_breeders", by_cage.sort("cage"))
+        lists = {"tags": listing("tag_clean"), "lineages": listing("lineage")}
+        out.report("marked_breeders", summarize(marked, ["cage"], **lists).sort("cage"))
     return check
 
 
 def first_choice_cages(spark: SparkSession, source: str) -> DataFrame:
-    """Where the animals marked as first-choice breeders of the main lines are, and with how many."""
+    """The cages of the main lines' marked first-choice breeders, and what those look like."""
     return summarize(
         with_cage_figures(live_animals(spark, source)).filter(cohort("tier1_lines")),
         ["cage"],

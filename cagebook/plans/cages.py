@@ -1,6 +1,7 @@
 """Reports on cages: what is in them, which can be freed, and where the animals could go."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cagebook.operators import cages, rehousing
 from cagebook.operators.cleaning import with_cage_figures
 from cagebook.operators.ranking import ranked_listing, sorted_by
 from cagebook.operators.summaries import group_sizes, rows_where, summarize
+from cagebook.parallel import side_by_side
 from cagebook.plans.inputs import live_animals
 from cagebook.sinks.output import COMMA, TAB, Output
 from cagebook.sinks.scratch import materialize
@@ -32,18 +34,20 @@ def daily_reports(
     within: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Make the named daily reports together, save them if there is an output, and return them."""
-    reports = {}
-    for name in names:
+
+    def make(name: str) -> DataFrame:
         build, order, sep = _DAILY_REPORTS[name]
-        reports[name] = build(live, within)
+        report = build(live, within)
         if out:
-            reports[name] = materialize(reports[name])
-            out.report(name, sorted_by(reports[name], *within, *order), sep)
-    return reports
+            report = materialize(report)
+            out.report(name, sorted_by(report, *within, *order), sep)
+        return report
+
+    return dict(zip(names, side_by_side(live.sparkSession, (partial(make, n) for n in names))))
 
 
 def cage_summary(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
-    """Every cage's size, surplus share and contents; written as ``AllCages``, most surplus first."""
+    """Every cage's size, surplus share and contents; saved as ``AllCages``, most surplus first."""
     return daily_reports(live_animals(spark, source), out, [ALL_CAGES])[ALL_CAGES]
 
 

@@ -1,6 +1,5 @@
 """The colony's size over time."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from cagebook.sinks.output import COMMA, Output
 from cagebook.sinks.scratch import materialize
 
 
-def _write_wide(out: Output, name: str, births: DataFrame, keys: Sequence[str], period: str) -> None:
+def _write_wide(out: Output, name: str, births: DataFrame, keys: list[str], period: str) -> None:
     wide = census.pivot_periods(materialize(births), keys, period)
     out.report(name, wide.sort(*keys), COMMA, blank="-")
 

@@ -73,13 +73,12 @@ def import_roster_exports(
     records = materialize(parsed.rows).withColumn("row_id", F.col("record_no"))
 
     tables = {
+        "imported_files": files.select("path", "modified_at"),
         "import_rejects": parsed.rejects,
         "import_counts": cleaning.stage_counts(records, steps, within=["path"]),
         "imported_animals": cleaning.clean(records, steps, within=["path"]).drop("row_id"),
     }
-    for name, rows in tables.items():
-        out.stored(spark, name, "path").replace(rows, cleared=files)
-    out.stored(spark, "imported_files", "path").replace(files.select("path", "modified_at"))
+    out.replace_by_key(files.select("path"), tables)
 
     animals = out.stored(spark, "imported_animals", "path").read()
     return animals.select(
@@ -125,7 +124,7 @@ def consolidate_exports(
 def export_changes(
     spark: SparkSession, source: str, *, sep: str | None = None, skip_lines: int | None = None
 ) -> DataFrame:
-    """The animals added, removed, moved or marked anew from each download of a sheet to the next."""
+    """The animals added, removed, moved or marked anew from one download of a sheet to the next."""
     files = live_tabs(EXPORTS.read(spark, source))
     records = parse_exports(spread(files), sep, skip_lines).rows
     return versions.changes_between_versions(files, records)

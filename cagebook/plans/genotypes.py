@@ -95,12 +95,13 @@ def transgene_negative_samples(
     lineage: str = CONDITIONAL_LINEAGE,
     count: int = 10,
 ) -> DataFrame:
-    """Control samples: the first transgene-negative animals of a lineage in wholly surplus cages."""
+    """Control samples: a lineage's first transgene-negative animals in wholly surplus cages."""
     live = live_animals(spark, source)
     negative = with_alleles(live).filter(contains("lineage", lineage) & contains("transgene", "-"))
     shown = ["row_id", "tag", "cage", "lineage", "allele", "transgene"]
     eligible = in_surplus_cages(negative, live).select(*shown)
-    controls = top_rows(eligible, ["allele", "transgene", "row_id"], count).select("rank_no", *shown)
+    order = ["allele", "transgene", "row_id"]
+    controls = top_rows(eligible, order, count).select("rank_no", *shown)
     if out:
         out.report("transgene_negative_samples", controls.sort("rank_no"))
     return controls
@@ -113,7 +114,7 @@ def genotype_summary(
     *,
     lineage: str = CONDITIONAL_LINEAGE,
 ) -> DataFrame:
-    """A lineage's animals by sex, status, allele and transgene; also writes their tags and cages."""
+    """A lineage's animals by sex, status, allele and transgene; writes their tags and cages."""
     keys = ["sex", "status", "allele", "transgene"]
     carriers = live_animals(spark, source).filter(contains("lineage", lineage))
     animals = with_alleles(carriers).fillna("-", subset=keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.genotypes import COUNTS
 from cagebook.operators import models
+from cagebook.operators.clustering import cluster_counts, cluster_profiles
 from cagebook.operators.genotypes import fully_counted
 from cagebook.plans.inputs import all_animals, all_records, live_animals
 from cagebook.sinks.output import Output
@@ -61,8 +62,8 @@ def cluster_genotypes(
     Writes the assignments, and each profile's size and mean counts.
     """
     counted = fully_counted(read_table(spark, source, "roster"))
-    clustered = models.cluster_counts(counted.select("row_id", "lineage", *COUNTS), clusters)
+    clustered = cluster_counts(counted.select("row_id", "lineage", *COUNTS), clusters)
     if out:
         clustered = out.table("genotype_clusters", clustered)
-        out.report("genotype_profiles", models.cluster_profiles(clustered).sort("cluster_no"))
+        out.report("genotype_profiles", cluster_profiles(clustered).sort("cluster_no"))
     return clustered

@@ -74,9 +74,7 @@ def process_plate_workbooks(
         "plate_sample_lists": sorted_by(wells.select(*SAMPLE_LIST), *WELL_ORDER),
         "plate_roster_rows": sorted_by(plates.as_roster_rows(wells), *WELL_ORDER),
     }
-    processed = files.select(F.col("path").alias("source_file"))
-    for name, rows in tables.items():
-        out.stored(spark, name, "source_file").replace(rows, cleared=processed)
+    out.replace_by_key(files.select(F.col("path").alias("source_file")), tables)
 
     counts = plates.plate_counts(wells)
     return (
@@ -124,7 +122,7 @@ def clean_plate_sheets(spark: SparkSession, source: str) -> DataFrame:
 
 
 def plate_sample_list(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
-    """All 96 wells of every plate with their samples, flagging those off the grid or in one well."""
+    """All 96 wells of every plate with their samples; off-grid and shared wells are flagged."""
     wells = plates.complete_plates(_sheet_lines(spark, source)).select(*SAMPLE_LIST)
     if out:
         out.report("plate_sample_list", sorted_by(wells, *WELL_ORDER))

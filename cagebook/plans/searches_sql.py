@@ -51,7 +51,8 @@ COHORT_FLAGS = f"""{WITH_ROSTER}, flags AS (
         NOT euth_requested AND NOT found_dead AS working,
         regexp_matches(status, 'tier1_confirmed|breed') AS tier1,
         contains(status, 'hold') AND sex = 'F' AS held_female,
-        regexp_matches(status, 'experimental|~breeder') OR contains(lineage, 'Exp') AS in_experiment,
+        regexp_matches(status, 'experimental|~breeder') OR contains(lineage, 'Exp')
+            AS in_experiment,
         regexp_matches(status, 'confirmed|xcas9|transferred|tier1|breeder-may20') AS allocated,
         regexp_matches(status, 'pbf|pb3') AND contains(status, 'tier1') AS tier1_lines,
         regexp_matches(status, 'fd|breeder-may|experimental') AS unavailable

@@ -124,7 +124,7 @@ def movement_summary(
     female_weeks: Weeks = (1, 4),
     sites: Sequence[str] = (SECOND_SITE, "site-c"),
 ) -> DataFrame:
-    """A lineage's animals that are due to move, by age or by status, per lineage, sex and status."""
+    """The animals that their age or status makes due to move, by lineage, sex and status."""
     of_age = any_of(_by_sex(on_date, lineage, male_weeks, female_weeks).values())
     is_due = contains("lineage", lineage) & (of_age | contains("status", *sites))
     return summarize(

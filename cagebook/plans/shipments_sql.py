@@ -12,7 +12,8 @@ SHIPMENT_BY_AGE = f"""{WITH_ROSTER}, members AS (
     UNION ALL SELECT 'female', * FROM animals WHERE {_aged("F", "2019-09-16", 46, 63)}
 )
 SELECT cohort, row_id,
-    row_number() OVER (PARTITION BY cohort ORDER BY lineage, genotype NULLS LAST, row_id) AS rank_no,
+    row_number() OVER (PARTITION BY cohort ORDER BY lineage, genotype NULLS LAST, row_id)
+        AS rank_no,
     tag, cage, ear, sex, color, genotype, birth_date, lineage
 FROM members WHERE contains(lineage, 'PB#')"""
 

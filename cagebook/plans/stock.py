@@ -81,8 +81,8 @@ def status_inventory(spark: SparkSession, source: str, out: Output | None = None
     Also writes each group's tags, and the cage and tag counts by status alone.
     """
     live, keys = live_animals(spark, source), ["lineage", "status"]
-    counts = {"animals": rows_where(), "cages": distinct_count("cage"), "tags": distinct_count("tag")}
-    inventory = summarize(live, keys, **counts, sexes=listing("sex"))
+    counts = {"cages": distinct_count("cage"), "tags": distinct_count("tag")}
+    inventory = summarize(live, keys, animals=rows_where(), **counts, sexes=listing("sex"))
     if out:
         out.report("status_inventory", inventory.sort(*keys))
         out.report("status_inventory_tags", group_members(live, keys, ["tag"]))

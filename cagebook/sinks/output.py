@@ -1,14 +1,16 @@
 """The folder that receives a job's reports and tables."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cagebook import filesystem
+from cagebook.parallel import side_by_side
 from cagebook.sinks.scratch import scratch_path
 from cagebook.sinks.stored import StoredTable
 
@@ -72,12 +74,21 @@ class Output:
         spark = rows.sparkSession
         with self.publishing(spark, name) as staging:
             rows.write.parquet(staging)
-        return spark.read.schema(rows.schema).parquet(self.path(name))
+        return spark.read.schema(rows.schema).parquet(filesystem.literal(self.path(name)))
 
     def stored(self, spark: SparkSession, name: str, *keys: str) -> StoredTable:
         """The table of this name that successive runs keep up to date by these keys."""
         return StoredTable(spark, self.path(name), keys)
 
+    def replace_by_key(self, keys: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+        """In each named stored table, make the given rows the only ones that these keys have."""
+        spark = keys.sparkSession
+        writes = [
+            partial(self.stored(spark, name, *keys.columns).replace, rows, cleared=keys)
+            for name, rows in tables.items()
+        ]
+        side_by_side(spark, writes)
+
     @contextmanager
     def publishing(self, spark: SparkSession, name: str) -> Iterator[str]:
         """Lend a path to write to, which takes its final name if the block succeeds."""

@@ -59,7 +59,7 @@ class StoredTable:
             return
 
         content = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
+        if versions and cleared is not None:
             content = stack(content, cleared.select(*self.keys, F.lit(True).alias("_cleared")))
         current = _since_last_full(versions)
         is_full = not current or len(current) > self.max_changes
@@ -78,13 +78,14 @@ class StoredTable:
         return self._newest_rows(self._load(_since_last_full(versions))).drop("_cleared")
 
     def _versions(self) -> list[_Version]:
-        markers = filesystem.glob(self.spark, f"{self.path}/v*/_SUCCESS")
+        markers = filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/v*/_SUCCESS")
         names = filter(None, map(_COMMITTED.fullmatch, markers))
         return sorted(_Version(int(name[2]), name[1], name[3] == "full") for name in names)
 
     def _load(self, versions: list[_Version]) -> list[DataFrame]:
-        full = self.spark.read.parquet(versions[0].path)
-        return [full, *(self.spark.read.schema(full.schema).parquet(v.path) for v in versions[1:])]
+        first, *later = (filesystem.literal(version.path) for version in versions)
+        full = self.spark.read.parquet(first)
+        return [full, *(self.spark.read.schema(full.schema).parquet(path) for path in later)]
 
     def _newest_rows(self, layers: list[DataFrame]) -> DataFrame:
         """Lay later versions over the first one."""

@@ -45,7 +45,8 @@ class Tab(NamedTuple):
 def _write_file(folder_uri: str, path: str, content: bytes) -> None:
     system, folder = FileSystem.from_uri(folder_uri)
     # Paths come from the data, and must not lead out of the folder.
-    target = "/".join([folder, *("_" if part in ("", ".", "..") else part for part in path.split("/"))])
+    parts = ["_" if part in ("", ".", "..") else part for part in path.split("/")]
+    target = posixpath.join(folder, *parts)
     system.create_dir(posixpath.dirname(target))
     # A lost or repeated task never leaves half a file under the real name.
     partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"

@@ -55,7 +55,9 @@ class FileKind:
         folder = filesystem.qualified(spark, source)
         if filesystem.exists(spark, f"{folder}/{self.root}"):
             folder = f"{folder}/{self.root}"
-        files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        files = reader.load(
+            filesystem.literal(folder), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True
+        )
         content = F.col("content")
         return files.select(
             F.concat(F.lit(self.root), F.substr("path", F.lit(len(folder) + 1))).alias("path"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cagebook.filesystem import literal
 from cagebook.schemas import TABLES
 
 
@@ -11,7 +12,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(literal(folder), name))
 
 
 def stream_table(
@@ -22,4 +23,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob the path may name a single file as well as a folder of them.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(table_path(literal(folder), f"{{{name}}}"))

@@ -26,7 +26,7 @@ def stream_roster_upsert(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``edited_lines``: the winning edit of each edited line, and how many edits it has had."""
+    """Keep ``edited_lines``: the winning edit of each edited line, and its number of edits."""
     lines = (
         stream_table(spark, source, "roster_edits", files_per_batch)
         .dropDuplicates(["edit_id"])
