@@ -11,6 +11,7 @@ from cagebook.plans import (
     census,
     exports,
     genotypes,
+    loading,
     merges,
     models,
     pedigree,
@@ -25,6 +26,7 @@ from cagebook.streaming import arrivals, edits
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = [
+    loading,
     roster,
     exports,
     merges,

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cagebook.filesystem import literal
+from cagebook.functions.text import null_if_empty
 from cagebook.operators.joins import skew_join
 from cagebook.operators.ranking import number_rows
 from cagebook.schemas import ROSTER_HEADERS
@@ -10,6 +12,7 @@ from cagebook.sinks.scratch import materialize
 
 # Room for the lines of one file split within a row_id.
 _LINES_PER_SPLIT = 1 << 33
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def read_roster_text(
@@ -20,23 +23,21 @@ def read_roster_text(
     A file whose header differs from the others' fails the read rather than swap columns. Unless
     cells hold line breaks, turn ``multi_line`` off, so that many tasks can share one file.
     """
-    text = spark.read.csv(
-        path, sep=sep, header=True, enforceSchema=False, escape='"', multiLine=multi_line
-    )
+    reader = spark.read.options(sep=sep, header=True, escape='"', multiLine=multi_line)
+    text = reader.csv(literal(path), enforceSchema=False)
     cells = []
     for name, header in ROSTER_HEADERS.items():
         present = [text[spelling] for spelling in (header, name) if spelling in text.columns]
-        cells.append(F.coalesce(*present, F.lit(None).cast("string")).alias(name))
-    split = ["file_path", "file_block_start"]
+        cells.append(null_if_empty(F.coalesce(*present, F.lit(""))).alias(name))
     lines = materialize(
         text.select(
-            *(F.col("_metadata")[part].alias(part) for part in split),
+            *(F.col("_metadata")[part].alias(part) for part in _SPLIT),
             F.monotonically_increasing_id().alias("line"),
             *cells,
         )
     )
     splits = number_rows(
-        lines.groupBy(*split).agg(F.min("line").alias("first_line")), split, "split_no", start=0
+        lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line")), _SPLIT, "split_no", start=0
     )
     row_id = F.col("split_no") * _LINES_PER_SPLIT + F.col("line") - F.col("first_line") + 1
-    return skew_join(lines, splits, split).select(row_id.alias("row_id"), *ROSTER_HEADERS)
+    return skew_join(lines, splits, _SPLIT).select(row_id.alias("row_id"), *ROSTER_HEADERS)
