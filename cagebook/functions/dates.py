@@ -1,31 +1,36 @@
 """Hand-typed dates, ages in weeks, and calendar periods."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cagebook.functions.text import ColumnOrName, as_column, is_wholly, trimmed
+from cagebook.functions.text import PADDING, ColumnOrName, as_column
 
-_YEAR_FIRST = r"(?!0000)\d{4}([-/])\d\d?\1\d\d?"
-_MONTH_FIRST = r"\d\d?/\d\d?/(?!0000)(?:\d{4}|\d\d)"
+_YEAR = r"(?!0000)(\d{4})"
+
+# The ways dates are typed (M/d/yyyy, M/d/yy, yyyy-M-d or yyyy/M/d), and how each becomes yyyy-M-d.
+DATE_FORMS = {
+    rf"(\d\d?)/(\d\d?)/{_YEAR}": "$3-$1-$2",
+    r"(\d\d?)/(\d\d?)/(\d\d)": "20$3-$1-$2",
+    rf"{_YEAR}([-/])(\d\d?)\2(\d\d?)": "$1-$3-$4",
+}
 MAX_WEEKS = 1000
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """A date typed as yyyy-M-d, yyyy/M/d, M/d/yyyy or M/d/yy (20yy); null for anything else.
+def parse_date(text: ColumnOrName, forms: Mapping[str, str] = DATE_FORMS) -> Column:
+    """The real day that the text names in one of the forms; null for anything else.
 
-    The shape is checked before the cast, which on its own would accept ``5522`` and
+    The form is checked before the cast, which on its own would accept ``5522`` and
     ``2021-02-23 fd``, and would pay for an exception on every free-text cell.
     """
-    dashed = F.replace(trimmed(text), F.lit("/"), F.lit("-"))
-    year = F.lpad(F.substring_index(dashed, "-", -1), 4, "20")
-    year_moved_up = F.concat_ws("-", year, F.substring_index(dashed, "-", 2))
-    return (
-        F.when(is_wholly(text, _YEAR_FIRST, padded=True), dashed)
-        .when(is_wholly(text, _MONTH_FIRST, padded=True), year_moved_up)
-        .try_cast("date")
-    )
+    cell = as_column(text)
+    year_first = F.when(cell.rlike(rf"^{_YEAR}-\d\d?-\d\d?\z"), cell)
+    for form, rewritten in forms.items():
+        whole = rf"^{PADDING}{form}{PADDING}\z"
+        year_first = year_first.when(cell.rlike(whole), F.regexp_replace(cell, whole, rewritten))
+    return year_first.try_cast("date")
 
 
 def month_end(day: ColumnOrName) -> Column:

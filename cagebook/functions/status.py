@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cagebook.functions.dates import parse_date
-from cagebook.functions.text import ColumnOrName, contains, matches, starts_with, trimmed
+from cagebook.functions.text import ColumnOrName, as_column, contains, matches, starts_with, trimmed
 
 UNMARKED = "-"
 
@@ -25,7 +25,8 @@ def status_of(dod: ColumnOrName) -> Column:
 
 def is_dead(dod: ColumnOrName, dead_pattern: str = DEAD_PATTERN) -> Column:
     """Whether the cell gives a death date or says in words that the animal is dead."""
-    return parse_date(dod).isNotNull() | matches(status_of(dod), dead_pattern)
+    is_dated = parse_date(dod).isNotNull()
+    return as_column(dod).isNotNull() & (is_dated | matches(status_of(dod), dead_pattern))
 
 
 def is_surplus(status: ColumnOrName) -> Column:

@@ -45,10 +45,9 @@ def planned_tag(cell: ColumnOrName) -> Column:
     return null_if_empty(F.btrim(cell, F.lit(TAG_PREFIX)))
 
 
-def parent_tags(*cells: ColumnOrName) -> Column:
-    """The distinct clean tags of all candidates named in these father or mother cells."""
-    pieces = F.split(F.concat_ws(PARENT_SEPARATOR, *cells), PARENT_SEPARATOR)
-    return F.array_distinct(F.array_compact(F.transform(pieces, clean_tag)))
+def parent_candidates(*cells: ColumnOrName) -> Column:
+    """All candidates named in these father or mother cells, as typed."""
+    return F.split(F.concat_ws(PARENT_SEPARATOR, *cells), PARENT_SEPARATOR)
 
 
 def first_parent_tag(cell: ColumnOrName) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import is_female, is_male
 from cagebook.functions.status import is_breeding
-from cagebook.functions.tags import mentioned_partners, parent_tags, planned_tag
+from cagebook.functions.tags import mentioned_partners, planned_tag
 from cagebook.functions.text import contains
+from cagebook.operators.cleaning import by_named_parent
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
 from cagebook.schemas import ROLES
 from cagebook.sinks.scratch import materialize
@@ -122,17 +123,12 @@ def outcomes(plans: DataFrame, records: DataFrame) -> DataFrame:
     adds what only the other one has, so a prolific couple is not listed again for every plan.
     """
     couple, item = ["male", "female"], ["is_pup", "item"]
-    births = (
-        records.dropna(subset=["father", "mother"])
-        .select("tag_clean", "birth_date", "mother", F.explode(parent_tags("father")).alias("male"))
-        .withColumn("female", F.explode(parent_tags("mother")))
-    )
-    pup_and_litter = F.create_map(
-        F.lit(True), "tag_clean", F.lit(False), F.col("birth_date").cast("string")
-    )
-    items = materialize(
-        births.select(*couple, F.explode(pup_and_litter).alias(*item)).dropna().distinct()
+    pups = records.select(
+        "father", "mother", "tag_clean", F.col("birth_date").cast("string").alias("litter")
     )
+    births = by_named_parent(by_named_parent(pups, "male", "father"), "female", "mother")
+    pup_and_litter = F.stack(F.lit(2), F.lit(True), "tag_clean", F.lit(False), "litter")
+    items = materialize(births.select(*couple, pup_and_litter.alias(*item)).distinct()).dropna()
     figures = [
         F.count_if("is_pup").alias("pups"),
         F.count_if(~F.col("is_pup")).alias("litters"),

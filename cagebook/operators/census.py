@@ -22,9 +22,10 @@ _QUANTILE_ACCURACY = 1000
 def count_births(animals: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """``animals`` born in each group and period, and the group's ``total`` over all periods."""
     counts = (
-        animals.dropna(subset=[*keys, "birth_date"])
+        animals.dropna(subset=list(keys))
         .groupBy(*keys, PERIODS[period]("birth_date").alias(period))
-        .agg(F.count("*").alias("animals"))
+        .agg(F.count("birth_date").alias("animals"))
+        .filter(F.col("animals") > 0)
     )
     # The window sees one row per period, so the calendar bounds it whatever the group's size.
     return counts.withColumn("total", F.sum("animals").over(Window.partitionBy(*keys)))

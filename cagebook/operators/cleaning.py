@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cagebook.functions import wells
 from cagebook.functions.dates import parse_date
 from cagebook.functions.status import DEAD_PATTERN, is_dead, is_surplus, is_transferred, status_of
-from cagebook.functions.tags import clean_tag
+from cagebook.functions.tags import clean_tag, parent_candidates
 from cagebook.functions.text import all_of, is_blank, matches, spreadsheet_text
 from cagebook.operators.joins import stack, with_group_totals
 from cagebook.schemas import PRESETS, ROSTER_CELLS
@@ -89,9 +89,18 @@ def is_living(dead_pattern: str = DEAD_PATTERN) -> Column:
     return F.col("cage").isNotNull() & ~is_dead("dod", dead_pattern)
 
 
-def living(roster: DataFrame, dead_pattern: str = DEAD_PATTERN) -> DataFrame:
-    """The parsed rows of living, caged animals, which most reports start from."""
-    return with_parsed_cells(roster.filter(is_living(dead_pattern)))
+def living(roster: DataFrame, where: Column | None = None) -> DataFrame:
+    """The parsed rows of living, caged animals, which most reports start from.
+
+    A condition given as ``where`` is tested first, which saves reading the others' status.
+    """
+    return with_parsed_cells(roster).filter(is_living() if where is None else where & is_living())
+
+
+def by_named_parent(rows: DataFrame, name: str, *cells: str) -> DataFrame:
+    """Each row once per tag in these father or mother cells, with that clean tag as ``name``."""
+    named = rows.withColumn(name, F.explode(parent_candidates(*cells)))
+    return named.withColumn(name, clean_tag(name)).filter(F.col(name).isNotNull())
 
 
 def cage_totals() -> dict[str, Column]:

@@ -1,14 +1,20 @@
 """Following links to any depth with joins, cutting the plan by written tables as it grows."""
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.operators.joins import skew_join, stack
 from cagebook.sinks.scratch import materialize
 
+# Task code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Hops between two writes. More mean fewer writes, but more rows carried and more idle last hops.
 STRIDE = 6
 
@@ -66,9 +72,9 @@ def connect(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Merge labels until all nodes of a connected component, and only they, share one.
 
     ``labels`` gives each ``node`` a first ``label``, which is itself or a node connected to it.
-    In every pass each label joins the one within two edges that a seeded hash ranks first. That
-    shrinks the graph by a constant factor whatever its shape, so even a long chain takes only
-    logarithmically many passes, and each pass is cheaper than the one before.
+    In every pass each label joins the one that a seeded hash ranks first among its neighbours and
+    whatever else a batch of edges ties it to. That shrinks the graph by a constant factor whatever
+    its shape, so even a long chain takes only logarithmically many passes.
     """
     levels = [materialize(labels)]
     for seed in count():
@@ -87,9 +93,28 @@ def connect(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("a", "b")
-    near = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("other"))
-    leader = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
-    nearest = near.withColumnRenamed("other", "label").groupBy("node").agg(leader)
-    offers = skew_join(near, nearest.withColumnRenamed("node", "other"), ["other"])
-    return offers.groupBy("node").agg(leader)
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_rank")
+
+    ranked = edges.sortWithinPartitions("a").select(rank("a"), "a", rank("b"), "b")
+    offers = ranked.mapInArrow(_leaders_within_batches, "node string, label string")
+    return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+
+
+def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the first-ranked node that those edges connect it to."""
+    above = {}
+
+    def leader(node: tuple[int, str]) -> tuple[int, str]:
+        while above.setdefault(node, node) != node:
+            above[node] = above[above[node]]
+            node = above[node]
+        return node
+
+    for batch in batches:
+        above.clear()
+        for a_rank, a, b_rank, b in zip(*batch.to_pydict().values()):
+            first, second = sorted([leader((a_rank, a)), leader((b_rank, b))])
+            above[second] = first
+        nodes, labels = zip(*((node[1], leader(node)[1]) for node in above))
+        yield pa.record_batch({"node": nodes, "label": labels})

@@ -11,8 +11,11 @@ A parent's inbreeding is the kinship of its own parents, so couples are solved o
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache
-from heapq import heapify, heappop, heappush
+from graphlib import CycleError, TopologicalSorter
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -93,48 +96,50 @@ def _solve_in_tasks(couples: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _solve_batch(couples: pa.Table, links: pa.Table) -> pa.Table:
-    parents, children = defaultdict(list), defaultdict(list)
-    for child, parent in zip(links["child"].to_pylist(), links["parent"].to_pylist()):
-        parents[child].append(parent)
-        children[parent].append(child)
     wanted = list(zip(couples["male"].to_pylist(), couples["female"].to_pylist()))
-    generation, inbreeding, new_variation = {}, {}, {}
+    named = defaultdict(list, {tag: [] for couple in wanted for tag in couple})
+    for child, parent in zip(links["child"].to_pylist(), links["parent"].to_pylist()):
+        named[child].append(parent)
+    # Animals are numbered downwards from the founders, so a heap yields children before parents.
+    number, parents, inbreeding, new_variation = {}, {}, {}, {}
 
     @cache
-    def kinship(a: str, b: str) -> float:
-        shares = {tag: [float(tag == a), float(tag == b)] for tag in (a, b)}
-        youngest_first = [(-generation[tag], tag) for tag in shares]
-        heapify(youngest_first)
-        total = 0.0
-        while youngest_first:
-            _, tag = heappop(youngest_first)
-            in_a, in_b = shares.pop(tag)
-            total += in_a * in_b * new_variation[tag] / 2
-            for parent in parents[tag]:
-                if parent not in shares:
-                    shares[parent] = [0.0, 0.0]
-                    heappush(youngest_first, (-generation[parent], parent))
-                shares[parent][0] += in_a / 2
-                shares[parent][1] += in_b / 2
+    def kinship(a: int, b: int) -> float:
+        in_a, in_b, pending, total = {b: 0.0, a: 1.0}, {a: 0.0, b: 1.0}, sorted({a, b}), 0.0
+        while pending:
+            animal = heappop(pending)
+            half_a, half_b = in_a[animal] / 2, in_b[animal] / 2
+            total += 2 * half_a * half_b * new_variation[animal]
+            for parent in parents[animal]:
+                if parent in in_a:
+                    in_a[parent] += half_a
+                    in_b[parent] += half_b
+                else:
+                    in_a[parent], in_b[parent] = half_a, half_b
+                    heappush(pending, parent)
         return total
 
-    # An animal's turn comes once all its parents have had theirs, so never on or below a cycle.
-    waiting = {child: len(its_parents) for child, its_parents in parents.items()}
-    ready = list(set(children).union(*wanted) - waiting.keys())
-    while ready:
-        tag = ready.pop()
-        generation[tag] = max((generation[parent] + 1 for parent in parents[tag]), default=0)
-        inbreeding[tag] = kinship(*sorted(parents[tag])) if len(parents[tag]) == 2 else 0.0
-        new_variation[tag] = 1 - sum(1 + inbreeding[parent] for parent in parents[tag]) / 4
-        for child in children[tag]:
-            waiting[child] -= 1
-            if not waiting[child]:
-                ready.append(child)
-
-    found = [kinship(a, b) if a in generation and b in generation else None for a, b in wanted]
+    for tag in _parents_first(named):
+        animal = number[tag] = -len(number)
+        parents[animal] = known = sorted(number[parent] for parent in named[tag])
+        inbreeding[animal] = kinship(*known) if len(known) == 2 else 0.0
+        new_variation[animal] = 1 - sum(1 + inbreeding[parent] for parent in known) / 4
+
+    numbered = ([number.get(tag) for tag in couple] for couple in wanted)
+    found = [None if None in couple else kinship(*sorted(couple)) for couple in numbered]
     return couples.select(PAIR).append_column("kinship", pa.array(found, pa.float64()))
 
 
+def _parents_first(parents: dict[str, list[str]]) -> Iterator[str]:
+    """Every animal after its parents, leaving out those on or below a cycle."""
+    order = TopologicalSorter(parents)
+    with suppress(CycleError):
+        order.prepare()
+    while ready := sorted(order.get_ready()):
+        yield from ready
+        order.done(*ready)
+
+
 def _solve_by_joins(couples: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links.drop("batch").distinct())
     tags = stack(

@@ -5,6 +5,7 @@ each. Deleted lines stay in it, so that an older edit arriving late cannot bring
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cagebook.functions.tags import clean_tag
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
 from cagebook.operators.ranking import number_rows
 from cagebook.schemas import EDITED_CELLS, ROSTER_CELLS
+from cagebook.sinks.scratch import materialize
 
 STAMP = ["edited_at", "edit_id"]
 LEDGER = ["row_id", *ROSTER_CELLS, *STAMP, "deleted"]
@@ -73,46 +75,48 @@ def edited_lines(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_samples(ledger: DataFrame, samples: DataFrame) -> DataFrame:
-    """Every current line after merging cleaned samples by tag, plus a line for each new animal.
+class SampleMerge(NamedTuple):
+    """The current lines after a merge, and the new ones, which have no ``row_id`` yet.
+
+    Both have the ``sample_row_id`` they took from, if any, and the ``action`` taken.
+    """
+
+    known: DataFrame
+    new: DataFrame
+
+
+def merge_samples(ledger: DataFrame, samples: DataFrame) -> SampleMerge:
+    """Merge cleaned samples by tag, adding a line for each animal that the ledger lacks.
 
     A tag's last sample gives its lines their plate location, and a genotype where they have none.
-    The ``action`` tells what happened to a line, and new lines have no ``row_id`` yet.
     """
     cells = [cell for cell in ROSTER_CELLS if cell in samples.columns]
     sample = F.struct(F.col("row_id").alias("sample_row_id"), *cells)
-    winners = (
-        samples.withColumn("tag_clean", clean_tag("tag"))
-        .dropna(subset=["tag_clean"])
-        .groupBy("tag_clean")
+    winners = materialize(
+        samples.groupBy(clean_tag("tag").alias("tag_clean"))
         .agg(F.max_by(sample, "row_id").alias("sample"))
-    )
+        .select("tag_clean", "sample.*")
+    ).dropna(subset=["tag_clean"])
     lines = ledger.filter(~F.col("deleted")).withColumn("tag_clean", clean_tag("tag"))
 
-    plate = F.coalesce("sample.plate", "plate")
-    genotype = F.coalesce("genotype", "sample.genotype")
+    offers = winners.select("tag_clean", "sample_row_id", "plate", "genotype").withColumnsRenamed(
+        {"plate": "new_plate", "genotype": "new_genotype"}
+    )
+    plate, genotype = F.coalesce("new_plate", "plate"), F.coalesce("genotype", "new_genotype")
     is_same = plate.eqNullSafe(F.col("plate")) & genotype.eqNullSafe(F.col("genotype"))
-    known = skew_join(lines, winners, ["tag_clean"], "left").withColumns(
-        {
-            "sample_row_id": F.col("sample.sample_row_id"),
-            "action": F.when(is_same, "unchanged").otherwise("updated"),
-            "plate": plate,
-            "genotype": genotype,
-        }
+    action = F.when(is_same, "unchanged").otherwise("updated")
+    known = skew_join(lines, offers, ["tag_clean"], "left").withColumns(
+        {"action": action, "plate": plate, "genotype": genotype}
     )
-    new = lacking_key(winners, lines.select("tag_clean")).select(
-        "sample.*", F.lit(False).alias("deleted"), F.lit("inserted").alias("action")
+    new = lacking_key(winners, lines.select("tag_clean")).withColumns(
+        {"deleted": F.lit(False), "action": F.lit("inserted")}
     )
-    return stack(known, new).select(*LEDGER, "sample_row_id", "action")
+    return SampleMerge(known, materialize(new))
 
 
-def sampled_lines(merged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger lines that ``merge_samples`` changed or added, the new ones with a ``row_id``."""
+def sampled_lines(merge: SampleMerge, ledger: DataFrame) -> DataFrame:
+    """The ledger lines that a merge changed or added, the new ones numbered after all others."""
     last_line = ledger.agg(F.max("row_id")).first()[0] or 0
-    inserted = number_rows(
-        merged.filter(F.col("action") == "inserted").drop("row_id"),
-        ["sample_row_id"],
-        "row_id",
-        start=max(last_line + 1, FIRST_APPENDED_LINE),
-    )
-    return stack(merged.filter(F.col("action") == "updated"), inserted).select(*LEDGER)
+    first_new = max(last_line + 1, FIRST_APPENDED_LINE)
+    inserted = number_rows(merge.new, ["sample_row_id"], "row_id", start=first_new)
+    return stack(merge.known.filter(F.col("action") == "updated"), inserted).select(*LEDGER)

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.functions.tags import parent_tags
+from cagebook.operators.cleaning import by_named_parent
 from cagebook.operators.graphs import connect, walk
-from cagebook.operators.joins import having_key, skew_join, with_group_totals, with_key_flag
+from cagebook.operators.joins import having_key, skew_join, stack, with_group_totals, with_key_flag
 from cagebook.sinks.scratch import materialize
 
 
@@ -23,13 +23,11 @@ def build_pedigree(records: DataFrame, **flags: Column) -> Pedigree:
 
     An animal gets each of the named ``flags`` that holds for any of its rows.
     """
-    tagged = records.dropna(subset=["tag_clean"])
     marks = [F.bool_or(test).alias(name) for name, test in flags.items()]
-    animals = materialize(tagged.groupBy("tag_clean").agg(F.count("*").alias("rows"), *marks))
-    named = records.select(
-        F.col("tag_clean").alias("child"),
-        F.explode(parent_tags("father", "mother")).alias("parent"),
-    )
+    animals = materialize(records.groupBy("tag_clean").agg(F.count("*").alias("rows"), *marks))
+    animals = animals.dropna(subset=["tag_clean"])
+    children = records.select(F.col("tag_clean").alias("child"), "father", "mother")
+    named = by_named_parent(children, "parent", "father", "mother").select("child", "parent")
     return Pedigree(animals, links_among(named.distinct(), animals))
 
 
@@ -40,25 +38,36 @@ def links_among(named: DataFrame, animals: DataFrame) -> DataFrame:
     return materialize(skew_join(others, known, ["parent"], "semi"))
 
 
+def _links_of_parents(links: DataFrame, *others: DataFrame) -> DataFrame:
+    """The links of the few animals that have offspring, and of any others given by their tags."""
+    children = (tags.toDF("child") for tags in (links.select("parent"), *others))
+    return having_key(links, stack(*children))
+
+
+def _passed_to_children(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """What a walk brought to each parent, taken one step further to all its children."""
+    passed = skew_join(links, reached.withColumnRenamed("node", "parent"), ["parent"])
+    return passed.withColumns({"node": F.col("child"), "steps": F.col("steps") + 1})
+
+
 def generations(pedigree: Pedigree) -> DataFrame:
     """Each animal's number of ``parents``, and its longest line back to a founder.
 
-    The ``generation`` is null for an animal on or below a cycle. Only animals with offspring,
-    which are the few, take part in the walk: hop n reaches those with n generations above them,
-    and once a hop reaches no fewer than the last, the rest can only be going in circles.
+    The ``generation`` is null for an animal on or below a cycle. Hop n of the walk reaches the
+    parents with n generations above them, and once a hop reaches no fewer than the last, the rest
+    can only be going in circles.
     """
     animals, links = pedigree
-    parents = links.select(F.col("parent").alias("node")).distinct()
     levels = walk(
-        parents,
-        having_key(links, parents.toDF("child")).select("parent", "child"),
+        links.select(F.col("parent").alias("node")).distinct(),
+        _links_of_parents(links).select("parent", "child"),
         merge=lambda rows: rows.groupBy("node").agg(F.min("age").alias("age")),
     )
     is_sound = F.min("age") > 0
     from_parents = (
-        skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"])
-        .groupBy(F.col("child").alias("tag_clean"))
-        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("steps") + 1).alias("level"))
+        _passed_to_children(levels, links)
+        .groupBy(F.col("node").alias("tag_clean"))
+        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("steps")).alias("level"))
     )
     is_founder = F.col("parents").isNull()
     return animals.join(from_parents, "tag_clean", "left").select(
@@ -77,7 +86,7 @@ def ancestors(seeds: DataFrame, links: DataFrame) -> DataFrame:
     keys = seeds.columns
     reached = walk(
         seeds,
-        links.select("child", "parent"),
+        _links_of_parents(links, seeds.select("node")).select("child", "parent"),
         merge=lambda rows: rows.groupBy(*keys).agg(F.max("age").alias("age")),
     )
     return reached.withColumnRenamed("node", "ancestor").drop("age")
@@ -110,8 +119,14 @@ def descendants(animals: DataFrame, links: DataFrame) -> DataFrame:
         return rows.groupBy("node").agg(F.max("age").alias("age"), nearest.alias("nearest"))
 
     seeds = animals.select("tag_clean", "tag_clean").toDF("node", "nearest")
-    reached = walk(seeds, links.select("parent", "child"), first_to_arrive)
-    return reached.select("node", "steps", "nearest").toDF("tag_clean", "steps_away", "nearest")
+    reached = walk(seeds, _links_of_parents(links).select("parent", "child"), first_to_arrive)
+    route = F.struct(F.col("steps").alias("steps_away"), "nearest")
+    return (
+        stack(reached, _passed_to_children(reached, links))
+        .groupBy(F.col("node").alias("tag_clean"))
+        .agg(F.min(route).alias("shortest"))
+        .select("tag_clean", "shortest.*")
+    )
 
 
 def families(pedigree: Pedigree) -> DataFrame:

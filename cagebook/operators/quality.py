@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.functions.tags import parent_tags
 from cagebook.functions.text import is_blank, trimmed
-from cagebook.operators.cleaning import is_unreadable, with_parsed_cells
-from cagebook.operators.joins import lacking_key, skew_join, stack
+from cagebook.operators.cleaning import by_named_parent, is_unreadable, with_parsed_cells
+from cagebook.operators.joins import skew_join, stack, with_key_flag
 from cagebook.operators.summaries import LIST_SEPARATOR, group_sizes
 from cagebook.schemas import ROSTER_CELLS, ROSTER_HEADERS
 
@@ -15,36 +14,35 @@ def find_problems(roster: DataFrame, archive: DataFrame) -> DataFrame:
     """One row per roster line and ``problem``. Blank and header lines get no further problem."""
     lines = with_parsed_cells(roster)
     is_header = F.col("tag").eqNullSafe(ROSTER_HEADERS["tag"])
-    parents = parent_tags("father", "mother")
     checks = {
         "no_tag": F.col("tag_clean").isNull(),
         "no_cage": F.col("cage").isNull(),
         "bad_sex": F.col("sex").isNull() | ~F.col("sex").isin("F", "M"),
         "bad_dob": is_unreadable("dob", "birth_date"),
         "death_before_birth": F.col("death_date") < F.col("birth_date"),
-        "own_parent": F.array_contains(parents, F.col("tag_clean")),
     }
-    failed = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
-    own_problems = (
+    failed = (
         F.when(is_blank(ROSTER_CELLS), F.lit(["blank"]))
         .when(is_header, F.lit(["header"]))
-        .otherwise(failed)
+        .otherwise(F.array(*(F.when(test, name) for name, test in checks.items())))
     )
+    in_own_cells = lines.select("row_id", F.explode(failed).alias("problem")).dropna()
 
     repeated_tags = lines.groupBy("tag_clean").count().filter(F.col("count") > 1)
+    repeated = skew_join(lines, repeated_tags, ["tag_clean"], "semi")
+
     known = stack(lines, with_parsed_cells(archive)).select(F.col("tag_clean").alias("parent"))
-    named = lines.filter(~is_header).select("row_id", F.explode(parents).alias("parent"))
+    named = by_named_parent(lines.filter(~is_header), "parent", "father", "mother")
+    is_own = F.col("parent") == F.col("tag_clean")
+    fault = F.when(~F.col("is_known"), "unknown_parent").when(is_own, "own_parent")
+    in_parents = with_key_flag(named, known, "is_known").select("row_id", fault.alias("problem"))
     return stack(
-        lines.select("row_id", F.explode(own_problems).alias("problem")),
-        _as_problem(skew_join(lines, repeated_tags, ["tag_clean"], "semi"), "repeated_tag"),
-        _as_problem(lacking_key(named, known), "unknown_parent").distinct(),
+        in_own_cells,
+        repeated.select("row_id", F.lit("repeated_tag").alias("problem")),
+        in_parents.dropna().distinct(),
     )
 
 
-def _as_problem(lines: DataFrame, problem: str) -> DataFrame:
-    return lines.select("row_id", F.lit(problem).alias("problem"))
-
-
 def with_problems(roster: DataFrame, problems: DataFrame) -> DataFrame:
     """Every roster line with the list of its ``problems``, which is null for a sound line."""
     listed = F.array_join(F.sort_array(F.collect_set("problem")), LIST_SEPARATOR)

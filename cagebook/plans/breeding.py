@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import NOT_ANCIENT_AFTER, cohort, is_born_after
 from cagebook.functions.genotypes import ACTIVE_COUNTS, mutation_score
-from cagebook.functions.tags import parent_tags
 from cagebook.functions.text import contains
 from cagebook.operators import breeding, cages
-from cagebook.operators.cleaning import select_preset, with_cage_figures
+from cagebook.operators.cleaning import by_named_parent, select_preset, with_cage_figures
 from cagebook.operators.genotypes import with_counts
 from cagebook.operators.joins import having_key
 from cagebook.operators.ranking import ranked_listing
@@ -126,7 +125,7 @@ def rank_breeder_candidates(
 ) -> DataFrame:
     """Young males that are not yet first-choice breeders, best early and mid counts first."""
     is_candidate = cohort("pb") & cohort("male") & ~cohort("tier1") & is_born_after(born_after)
-    males = live_animals(spark, source).filter(is_candidate)
+    males = live_animals(spark, source, is_candidate)
     return ranked_listing(
         with_counts(breeding.unplanned(males, _plans(spark, source), FIRST_CHOICE)),
         "tag cage lineage birth_date status hgrna_early_mid hgrna_active".split(),
@@ -138,7 +137,7 @@ def unallocated_males(spark: SparkSession, source: str) -> DataFrame:
     """Males whose status promises them to nobody, highest active count first."""
     is_free = cohort("pb") & cohort("male") & ~cohort("euth_requested") & ~cohort("allocated")
     return ranked_listing(
-        with_counts(live_animals(spark, source).filter(is_free)),
+        with_counts(live_animals(spark, source, is_free)),
         ["tag", "cage", "lineage", "status", *ACTIVE_COUNTS, "hgrna_total", "hgrna_active"],
         ["-hgrna_active"],
     )
@@ -147,7 +146,7 @@ def unallocated_males(spark: SparkSession, source: str) -> DataFrame:
 def unplanned_males(spark: SparkSession, source: str) -> DataFrame:
     """Available non-females that no plan uses, lowest counts first, to take samples from."""
     is_spare = cohort("pb") & ~cohort("female") & ~cohort("euth_requested") & ~cohort("unavailable")
-    spare = breeding.unplanned(live_animals(spark, source).filter(is_spare), _plans(spark, source))
+    spare = breeding.unplanned(live_animals(spark, source, is_spare), _plans(spark, source))
     shown = ["tag", "cage", "sex", "lineage", *ACTIVE_COUNTS]
     return ranked_listing(with_counts(spare), shown, ACTIVE_COUNTS)
 
@@ -157,7 +156,7 @@ def rank_by_mutation_score(
 ) -> DataFrame:
     """Young non-breeders of the experimental crosses, highest mutation score first."""
     is_candidate = cohort("experimental") & ~cohort("tier1") & is_born_after(born_after)
-    crosses = live_animals(spark, source).filter(is_candidate)
+    crosses = live_animals(spark, source, is_candidate)
     unplanned = breeding.unplanned(crosses, _plans(spark, source), FIRST_CHOICE)
     return ranked_listing(
         unplanned.withColumn("mutation_score", mutation_score("genotype")),
@@ -169,9 +168,8 @@ def rank_by_mutation_score(
 def parents_of_lineage(spark: SparkSession, source: str, *, lineage: str = "fCas9") -> DataFrame:
     """The roster rows of the parents of a lineage's animals, to judge those by their parents."""
     animals = all_animals(spark, source)
-    named = animals.filter(contains("lineage", lineage)).select(
-        F.explode(parent_tags("father", "mother")).alias("tag_clean")
-    )
+    offspring = animals.filter(contains("lineage", lineage))
+    named = by_named_parent(offspring, "tag_clean", "father", "mother").select("tag_clean")
     return having_key(animals, named).select(*"row_id tag cage sex genotype lineage plate".split())
 
 

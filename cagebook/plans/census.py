@@ -28,11 +28,11 @@ def monthly_census(
 
     Writes it with a column per month, and likewise the animals of any age by lineage alone.
     """
-    live, keys = live_animals(spark, source), ["lineage", "sex"]
-    births = census.count_births(live.filter(is_born_after(born_after)), keys, "month_end")
+    young, keys = live_animals(spark, source, is_born_after(born_after)), ["lineage", "sex"]
+    births = census.count_births(young, keys, "month_end")
     if out:
         _write_wide(out, "monthly_census", births, keys, "month_end")
-        by_lineage = census.count_births(live, ["lineage"], "month_end")
+        by_lineage = census.count_births(live_animals(spark, source), ["lineage"], "month_end")
         _write_wide(out, "lineage_births", by_lineage, ["lineage"], "month_end")
     return births
 

@@ -59,7 +59,7 @@ def top_early_counts(
     spark: SparkSession, source: str, *, lineage: str = "PB#21", count: int = 10
 ) -> DataFrame:
     """The living animals of one lineage with the highest early counts."""
-    counted = with_counts(live_animals(spark, source).filter(F.col("lineage") == lineage))
+    counted = with_counts(live_animals(spark, source, F.col("lineage") == lineage))
     shown = ["row_id", "tag", *ACTIVE_COUNTS, "hgrna_active"]
     return top_rows(counted.select(*shown), ["-e_num", "row_id"], count).select("rank_no", *shown)
 
@@ -116,7 +116,7 @@ def genotype_summary(
 ) -> DataFrame:
     """A lineage's animals by sex, status, allele and transgene; writes their tags and cages."""
     keys = ["sex", "status", "allele", "transgene"]
-    carriers = live_animals(spark, source).filter(contains("lineage", lineage))
+    carriers = live_animals(spark, source, contains("lineage", lineage))
     animals = with_alleles(carriers).fillna("-", subset=keys)
     summary = summarize(
         animals,
@@ -136,7 +136,7 @@ def genotyping_backlog(spark: SparkSession, source: str) -> DataFrame:
     """The untested animals that are not marked as dispensible, by lineage and cage."""
     is_waiting = F.col("genotype").isNull() & (F.col("status") != "dispensible")
     return summarize(
-        live_animals(spark, source).filter(is_waiting).fillna({"lineage": "x"}),
+        live_animals(spark, source, is_waiting).fillna({"lineage": "x"}),
         ["lineage", "cage"],
         animals=rows_where(),
         tags=listing("tag", null_as="x"),

@@ -1,6 +1,6 @@
 """The views of the roster that most jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cagebook.operators.cleaning import living, with_archive, with_parsed_cells
 from cagebook.sources.tables import read_table
@@ -11,9 +11,9 @@ def all_animals(spark: SparkSession, source: str) -> DataFrame:
     return with_parsed_cells(read_table(spark, source, "roster"))
 
 
-def live_animals(spark: SparkSession, source: str) -> DataFrame:
-    """The parsed lines of living, caged animals."""
-    return living(read_table(spark, source, "roster"))
+def live_animals(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
+    """The parsed lines of living, caged animals, or of those that meet a condition."""
+    return living(read_table(spark, source, "roster"), where)
 
 
 def both_tabs(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.operators import merging
+from cagebook.operators.joins import stack
 from cagebook.operators.plates import clean_samples
 from cagebook.operators.summaries import group_sizes
 from cagebook.sinks.output import Output
@@ -46,9 +47,9 @@ def merge_plate_rows(spark: SparkSession, source: str, out: Output | None = None
     ledger = _stored_ledger(spark, source, out or Output.scratch(spark))
     before = ledger.read()
     samples = clean_samples(read_table(spark, source, "plate_samples"))
-    merged = merging.merge_samples(before, samples)
-    ledger.replace(merging.sampled_lines(merged, before))
-    return merged.select(
+    merge = merging.merge_samples(before, samples)
+    ledger.replace(merging.sampled_lines(merge, before))
+    return stack(merge.known, merge.new).select(
         F.col("row_id").alias("roster_row_id"),
         *"sample_row_id action tag cage sex genotype lineage plate".split(),
     )

@@ -75,7 +75,7 @@ def propose_matings(
     is only a reserve. The matings are written under the headers of plan files, one folder per tier.
     """
     is_free = (F.col("status") == UNMARKED) | is_surplus("status")
-    of_age = live_animals(spark, source).filter(is_free & is_aged("birth_date", on_date, weeks))
+    of_age = live_animals(spark, source, is_free & is_aged("birth_date", on_date, weeks))
     plans = read_table(spark, source, "breeding_plans")
     proposals = matings.propose(
         breeding.unplanned(of_age, plans, FIRST_CHOICE),

@@ -149,13 +149,13 @@ def plate_roster_rows(spark: SparkSession, source: str, out: Output | None = Non
 
 def assign_wells(spark: SparkSession, source: str, *, lineage: str = "ins21") -> DataFrame:
     """Wells on fresh plates for a lineage's untested animals, filled one column after another."""
-    untested = live_animals(spark, source).filter(is_ungenotyped(lineage))
+    untested = live_animals(spark, source, is_ungenotyped(lineage))
     return plates.fill_fresh_plates(untested.select("row_id", "tag", "cage", "lineage"))
 
 
 def ungenotyped_plate_map(spark: SparkSession, source: str, *, lineage: str = "ins21") -> DataFrame:
     """Where the samples of a lineage's untested animals already lie, plate by plate."""
-    untested = live_animals(spark, source).filter(is_ungenotyped(lineage))
+    untested = live_animals(spark, source, is_ungenotyped(lineage))
     return plates.map_locations(with_plate_positions(untested))
 
 

@@ -82,13 +82,13 @@ def select_cohort(
 ) -> DataFrame:
     """The living animals in all of some cohorts and none of some others, oldest first."""
     is_chosen = all_of(map(cohort, within)) & ~any_of(map(cohort, outside))
-    chosen = with_plate_positions(live_animals(spark, source).filter(is_chosen))
+    chosen = with_plate_positions(live_animals(spark, source, is_chosen))
     return select_preset(sorted_by(chosen, "birth_date", "row_id"), preset, "status")
 
 
 def held_females(spark: SparkSession, source: str) -> DataFrame:
     """The females on hold, with the genotype and parents by which their future is decided."""
-    held = live_animals(spark, source).filter(cohort("held_female"))
+    held = live_animals(spark, source, cohort("held_female"))
     return select_preset(held, "standard", "status", "genotype", "father", "mother")
 
 

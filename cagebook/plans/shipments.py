@@ -71,7 +71,7 @@ def shipment_candidates(
 
     Writes them as a packing list by sex, lineage and tag.
     """
-    still_here = live_animals(spark, source).filter(~contains("cage", site_room))
+    still_here = live_animals(spark, source, ~contains("cage", site_room))
     candidates = (
         with_requested_flag(still_here, read_table(spark, source, "tag_requests"))
         .withColumn("marked", ends_with("status", site) & contains("lineage", *lineages))
@@ -87,7 +87,7 @@ def shipment_summary(
     spark: SparkSession, source: str, out: Output | None = None, *, site: str = SECOND_SITE
 ) -> DataFrame:
     """Head counts of the animals marked for a site, by cage and sex; also writes who they are."""
-    marked = live_animals(spark, source).filter(ends_with("status", site))
+    marked = live_animals(spark, source, ends_with("status", site))
     summary = cages.head_counts(marked)
     if out:
         out.report("shipment_summary", summary.sort("cage", "sex"))
@@ -144,7 +144,7 @@ def transfer_manifest(
     sites: Sequence[str] = ("site-c", "site-d"),
 ) -> DataFrame:
     """How many cages, tags and lineages are promised to these sites; also writes which they are."""
-    promised = live_animals(spark, source).filter(contains("status", *sites))
+    promised = live_animals(spark, source, contains("status", *sites))
     counted = {"cages": "cage", "tags": "tag", "lineages": "lineage"}
     counts = {name: distinct_count(column) for name, column in counted.items()}
     manifest = summarize(promised, ["status"], **counts)
@@ -158,7 +158,7 @@ def transfer_genotypes(
     spark: SparkSession, source: str, out: Output | None = None, *, site: str = "site-d"
 ) -> DataFrame:
     """The genotypes and count totals of the animals going to a site, written for the recipient."""
-    going = with_counts(live_animals(spark, source).filter(contains("status", site)))
+    going = with_counts(live_animals(spark, source, contains("status", site)))
     genotypes = going.select("row_id", "tag", "genotype", "hgrna_total", "hgrna_active")
     if out:
         out.report("transfer_genotypes", genotypes.sort("row_id").drop("row_id"))

@@ -26,9 +26,8 @@ from cagebook.sinks.output import Output
 YOUNG_AFTER = date(2021, 6, 1)
 
 
-def _young_non_breeders(live: DataFrame, sex: str, born_after: date) -> DataFrame:
-    is_free = ~contains("status", BREEDER_MARK)
-    return live.filter((F.col("sex") == sex) & is_free & is_born_after(born_after))
+def _is_young_non_breeder(sex: str, born_after: date) -> Column:
+    return (F.col("sex") == sex) & is_born_after(born_after) & ~contains("status", BREEDER_MARK)
 
 
 def _youngest_first() -> Column:
@@ -40,7 +39,7 @@ def available_stock(
 ) -> DataFrame:
     """Each lineage's young non-breeders of one sex, with their statuses from the youngest on."""
     return summarize(
-        _young_non_breeders(live_animals(spark, source), sex, born_after),
+        live_animals(spark, source, _is_young_non_breeder(sex, born_after)),
         ["lineage"],
         seen_order=_youngest_first(),
         tagged=filled("tag"),
@@ -58,7 +57,7 @@ def surplus_stock(
     born_after: date = YOUNG_AFTER,
 ) -> DataFrame:
     """Young surplus animals that could be given away; also writes their cages and tags."""
-    young = _young_non_breeders(live_animals(spark, source), sex, born_after)
+    young = live_animals(spark, source, _is_young_non_breeder(sex, born_after))
     spare, keys = young.filter(contains("status", SURPLUS_MARK)), ["status", "lineage"]
     stock = summarize(
         spare, keys, cages=distinct_count("cage"), tagged=filled("tag"), **birth_range()
@@ -72,7 +71,7 @@ def surplus_stock(
 
 def lineage_sex_counts(spark: SparkSession, source: str, *, lineage: str = "PB#7") -> DataFrame:
     """The living animals of all lineages that hold this text, by sex as it is typed."""
-    return group_sizes(live_animals(spark, source).filter(contains("lineage", lineage)), ["sex"])
+    return group_sizes(live_animals(spark, source, contains("lineage", lineage)), ["sex"])
 
 
 def status_inventory(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:

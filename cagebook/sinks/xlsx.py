@@ -23,6 +23,8 @@ _AFTER_PRINT_HEADER = (
     "rowBreaks colBreaks customProperties cellWatches ignoredErrors smartTags drawing legacyDrawing"
     " legacyDrawingHF drawingHF picture oleObjects controls webPublishItems tableParts extLst"
 ).split()
+_ROWS = re.compile(rb"(<row\b.*)</sheetData>", re.DOTALL)
+_ROWS_STAND_IN = b"<!--rows-->"
 _NOT_ALLOWED_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
@@ -47,14 +49,16 @@ def _add(parent: minidom.Element, name: str, attributes: Mapping[str, str], befo
 
 
 def _with_print_header(tab: bytes, text: str) -> bytes:
-    document = minidom.parseString(tab)
+    # The rows are lifted out and put back as they are; parsing them would be most of the work.
+    rows = found[1] if (found := _ROWS.search(tab)) else _ROWS_STAND_IN
+    document = minidom.parseString(tab.replace(rows, _ROWS_STAND_IN, 1))
     sheet = document.documentElement
     for earlier in [node for node in sheet.childNodes if node.localName == "headerFooter"]:
         sheet.removeChild(earlier)
     after = next((node for node in sheet.childNodes if node.localName in _AFTER_PRINT_HEADER), None)
     header = _add(_add(sheet, "headerFooter", {}, after), "oddHeader", {})
     header.appendChild(document.createTextNode(text))
-    return document.toxml("UTF-8")
+    return document.toxml("UTF-8").replace(_ROWS_STAND_IN, rows, 1)
 
 
 def _unused(template: str, taken: Collection[str]) -> str:

@@ -63,6 +63,12 @@ class _Dialect:
         plain = F.split(record, self._pattern(lambda sep: sep))
         return F.when(record.contains('"'), with_quotes).otherwise(plain)
 
+    def has_more_cells(self, record: Column, width: Column) -> Column:
+        # Most records have too few separators to be worth cutting up.
+        bare = F.replace(record, self._per_file(lambda sep: sep))
+        may_have = F.octet_length(record) - F.octet_length(bare) >= width
+        return may_have & (F.size(self.cells(record)) > width)
+
     @staticmethod
     def _cell(sep: str) -> str:
         # All repeats are possessive, so a cell of any length needs neither stack nor backtracking.
@@ -136,7 +142,7 @@ def parse_exports(
     bad_files = headed.filter(F.size(absent) > 0).select(
         "path", F.when(F.col("body") == "", "empty file").otherwise(no_header).alias("reason")
     )
-    overlong = F.filter("records", lambda record: F.size(dialect.cells(record)) > F.col("width"))
+    overlong = F.filter("records", lambda record: dialect.has_more_cells(record, F.col("width")))
     bad_records = rosters.select(
         "path",
         F.lit("more cells than the header").alias("reason"),

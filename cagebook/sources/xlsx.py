@@ -40,8 +40,14 @@ def tabs(book: ZipFile) -> dict[str, str]:
     }
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    """The prefix of the element's tag. Searching by it is far faster than by a wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    space = _namespace(item)
+    return "".join(run.findtext(f"{space}t", "") for run in [item, *item.findall(f"{space}r")])
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -79,23 +85,24 @@ def first_tab_rows(book: ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
     date_styles = _date_styles(_optional_part(book, "styles"))
     settings = _parse(book, WORKBOOK).find("{*}workbookPr")
     from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    tab = _parse(book, list(tabs(book).values())[0])
+    space = _namespace(tab)
 
     def text_of(cell: ElementTree.Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{space}v")
         if kind == "inlineStr":
-            return "".join(map(_text, cell.iterfind("{*}is")))
+            return "".join(map(_text, cell.findall(f"{space}is")))
         if stored and kind == "s":
             return shared[int(stored)]
         if stored and kind == "n":
             return _number_text(stored, cell.get("s", "0") in date_styles, from_1904)
         return stored.partition("T")[0] if stored and kind == "d" else stored
 
-    first_tab = list(tabs(book).values())[0]
     row_number = 0
-    for row in _parse(book, first_tab).iterfind("{*}sheetData/{*}row"):
+    for row in tab.iter(f"{space}row"):
         row_number = int(row.get("r", row_number + 1))
         cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{space}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if text := text_of(cell):
                 cells[column] = text

@@ -57,8 +57,8 @@ CELLS = {
     "strain": [None, "old", ""],
     "genotyping_library": [None, "L1"],
     "plate": [
-        "T1-A01", "T1-A1", "T1-H012", "T1-A00", "T1-A01-2", "T1-3B7 redo", "t1-a01", "T1-AA1", "T1-",
-        "-B2", "T1-A1234567890", "tube", "", None,
+        "T1-A01", "T1-A1", "T1-H012", "T1-A00", "T1-A01-2", "T1-3B7 redo", "t1-a01", "T1-AA1",
+        "T1-", "-B2", "T1-A1234567890", "tube", "", None,
     ],
     "notes": [None, "Bred with T7, bred with 7 and bred with t012", "bred with 404", "PROLAPSE"],
     "notebook_info": [None, "T12", "Plate 3", "plate 3", " T1", ""],
@@ -81,7 +81,9 @@ PLAN_TEXTS = [
     "",
 ]
 EXPORT_TEXTS = {
-    "a/x - y - Live.csv": 'Cage,Tag,Tag,Notes\nNRB1,1,2,"a,""b""\r\nc"\n,,9,\nHAT2,3,4,5,6\nhat2,t4',
+    "a/x - y - Live.csv": (
+        'Cage,Tag,Tag,Notes\nNRB1,1,2,"a,""b""\r\nc"\n,,9,\nHAT2,3,4,5,6\nhat2,t4'
+    ),
     "b/x - y - Live.tsv": 'Tag\tCage\tDOD\r\n1\tNRB2\tdisp\r\n1\tNRB3\r\n""\t\r\n5"\t\t"mia?"\r\n',
     "c/x - y - Live.tsv": "Tag\tCage\nnone\tNRB1\n",
     "a/gone - Live.tsv": "Tag\tCage\tSex\tDOD\n1\tNRB1\tF\tdisp\n2\tNRB1\tF\n",
@@ -118,6 +120,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         }
         edits += [stamp | cells(EDITED_CELLS)] * draw.choice([1, 1, 2])
 
+    lineage_texts = ["PB#", "7", "#7", "for a lineage that goes on and", *LINEAGES]
     weeks = [0.0, 6.5, 9.0, 30.0, 1000.0, 1000.5, -1.0, float("nan"), float("inf"), None]
     return {
         "roster": roster,
@@ -152,7 +155,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
                 "on_date": pick([date(2021, 9, 30), date(2019, 9, 16), None]),
                 "youngest_weeks": pick(weeks),
                 "oldest_weeks": pick([200.0, *weeks]),
-                "lineage_text": pick(["PB#", "7", "#7", "for a lineage that goes on and", *LINEAGES]),
+                "lineage_text": pick(lineage_texts),
                 "sex_text": pick([None, "", "F", "M", "/"]),
             }
             for number in ids(300)

@@ -50,7 +50,8 @@ def write_table(folder: Path, name: str, rows, part: int | None = None) -> None:
 def numbered(columns: str, *lines: tuple) -> list[dict]:
     """Lines with a row_id counted from 1."""
     return [
-        {"row_id": number} | dict(zip(columns.split(), line)) for number, line in enumerate(lines, 1)
+        {"row_id": number} | dict(zip(columns.split(), line))
+        for number, line in enumerate(lines, 1)
     ]
 
 

@@ -57,7 +57,11 @@ def test_cage_figures_replace_earlier_ones(roster):
 def test_only_partly_surplus_cages_are_consolidated(roster):
     groups = cages.females_to_consolidate(cleaning.living(roster))
     assert bag(groups.select("cage", "status", "tags")) == bag(
-        [("NRB1", "dispensible", "5001"), ("NRB1", "-", "t5002"), ("NRB1", "transferred out", "5003")]
+        [
+            ("NRB1", "dispensible", "5001"),
+            ("NRB1", "-", "t5002"),
+            ("NRB1", "transferred out", "5003"),
+        ]
     )
 
 

@@ -16,7 +16,8 @@ from tests.helpers import bag, dicts, frame
 
 def test_inventory_estimates_are_close(run, tables):
     records = tables["roster"] + tables["roster_archive"]
-    groups = grouped(records, lambda row: ("lineage", "NA" if row["lineage"] is None else row["lineage"]))
+    by_lineage = grouped(records, lambda row: "NA" if row["lineage"] is None else row["lineage"])
+    groups = {("lineage", lineage): rows for lineage, rows in by_lineage.items()}
     groups["all", "*"] = records
     found = {(row["level"], row["lineage"]): row for row in run("approx_colony_inventory").rows}
     assert found.keys() == groups.keys()
@@ -40,7 +41,8 @@ def test_lifespan_quantiles_lie_at_their_ranks(run, tables):
         days = sorted(length for _, length in group)
         assert found[lineage]["deaths"] == len(days)
         for percent in (25, 50, 75, 95):
-            ranks = [n for n, length in enumerate(days, 1) if length == found[lineage][f"p{percent}"]]
+            estimate = found[lineage][f"p{percent}"]
+            ranks = [rank for rank, length in enumerate(days, 1) if length == estimate]
             assert min(abs(rank - len(days) * percent / 100) for rank in ranks) <= 1
 
 
@@ -48,8 +50,10 @@ def test_offspring_prediction_is_the_least_squares_fit_to_earlier_litters(run, t
     def counted(rows):
         return [row for row in rows if by_hand.counts(row["genotype"])[1]]
 
-    by_tag = grouped(counted(tables["roster"] + tables["roster_archive"]), lambda row: clean_tag(row["tag"]))
-    best = {tag: max(by_hand.active(row["genotype"]) for row in rows) for tag, rows in by_tag.items()}
+    best = {}
+    for row in counted(tables["roster"] + tables["roster_archive"]):
+        tag = clean_tag(row["tag"])
+        best[tag] = max(best.get(tag, 0), by_hand.active(row["genotype"]))
     early, late = [], []
     for row in counted(tables["roster"]):
         parents = [clean_tag((row[cell] or "").split("/")[0]) for cell in ("father", "mother")]
@@ -61,7 +65,8 @@ def test_offspring_prediction_is_the_least_squares_fit_to_earlier_litters(run, t
     job = run("predict_offspring_active")
     assert bag(job.result.drop_columns("predicted").to_pylist()) == bag(late)
     for row in job.rows:
-        assert row["predicted"] == pytest.approx(weights @ (1, row["father_active"], row["mother_active"]))
+        inputs = (1, row["father_active"], row["mother_active"])
+        assert row["predicted"] == pytest.approx(weights @ inputs)
     error = np.sqrt(np.mean([(row["predicted"] - row["actual"]) ** 2 for row in job.rows]))
     reported = job.report("offspring_prediction_error")[0]["root_mean_squared_error"]
     assert float(reported) == pytest.approx(error)
@@ -119,12 +124,13 @@ def test_clusters_are_as_tight_as_the_best_of_ten_random_starts(run, tables):
             centres = np.array([points[nearest == number].mean(axis=0) for number in set(nearest)])
         best = min(best, scatter(points, nearest))
     assert scatter(points, found) <= 1.1 * best
-    assert [int(line["animals"]) for line in job.report("genotype_profiles")] == list(np.bincount(found))
+    sizes = [int(line["animals"]) for line in job.report("genotype_profiles")]
+    assert sizes == list(np.bincount(found))
 
 
 def test_a_coarse_grid_still_separates_distant_profiles(spark):
     profile = F.col("id") % 3
-    counts = [(profile * 500 + F.pmod(F.hash("id", F.lit(name)), 40)).alias(name) for name in COUNTS]
+    counts = [(profile * 500 + F.pmod(F.hash("id", F.lit(n)), 40)).alias(n) for n in COUNTS]
     counted = spark.range(3000).select(profile.alias("profile"), *counts)
     clustered = cluster_counts(counted, 3, max_cells=100).select("profile", "cluster_no")
     assert bag(clustered) == {(0, 0): 1000, (1, 1): 1000, (2, 2): 1000}

@@ -32,7 +32,8 @@ def test_long_cells_stray_returns_and_open_quotes_lose_nothing(spark):
     quoted = note.replace('"', '""')
     # The title line and the last record are broken on purpose.
     text = f'a "title\nTag,Cage,Notes\n1,a\rb,"{quoted}"\n2,"open'
-    files = frame(spark, TABLES["roster_exports"], [("x.csv", None, 1, text), ("y.csv", None, 9, "a")])
+    contents = [("x.csv", None, 1, text), ("y.csv", None, 9, "a")]
+    files = frame(spark, TABLES["roster_exports"], contents)
     records = parse_exports(files).rows.select("tag", "cage", "notes")
     assert bag(records) == bag([("1", "a\rb", note), ("2", '"open', None)])
 
@@ -85,16 +86,18 @@ def test_daily_run_reports_on_each_sheets_newest_file(run, tables):
     for sheet, files in live_files_by_sheet(tables["roster_exports"]).items():
         live = by_hand.living(export_records(files[-1]))
         cages = grouped(live, "cage")
-        mixed = {cage for cage, rows in cages.items() if len(set(map(by_hand.is_surplus, rows))) == 2}
+        mixed = {cage for cage in cages if len(set(map(by_hand.is_surplus, cages[cage]))) == 2}
         females = [row for row in live if row["sex"] == "F" and row["cage"] in mixed]
-        groups = [len({(row["cage"], status(row["dod"])) for row in rows}) for rows in (females, live)]
-        expected.append((sheet, files[-1]["path"], len(live), len(cages), *groups, len(cages) >= 200))
+        groups = [{(row["cage"], status(row["dod"])) for row in rows} for rows in (females, live)]
+        sizes = map(len, [live, cages, *groups])
+        expected.append((sheet, files[-1]["path"], *sizes, len(cages) >= 200))
 
     job = run("consolidate_exports")
     assert bag(job.rows) == bag(expected)
     assert len(job.report("AllCages")) == sum(row["cages"] for row in job.rows)
     assert len(job.report("FemaleCons")) == sum(row["female_groups"] for row in job.rows)
-    assert len(job.report("euthanize_sheet", ",")) == sum(row["euthanasia_groups"] for row in job.rows)
+    culling_groups = sum(row["euthanasia_groups"] for row in job.rows)
+    assert len(job.report("euthanize_sheet", ",")) == culling_groups
     assert "exports/b/gone - Live.tsv" in {line["path"] for line in job.report("rejected_exports")}
 
 

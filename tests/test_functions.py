@@ -19,7 +19,7 @@ EXAMPLES = {
     tags.clean_tag: {"5001": "5001", "t5002": "5002", "51-52": "5152", "none": None, " 1.0": "1.0"},
     tags.tag_label: {"5001 ": "t5001", "water": "water", "12d": "12d", None: None},
     tags.planned_tag: {"t5": "5", "tt5t": "5", "T5": "T5", "t5 ": "5 ", "t": None},
-    tags.parent_tags: {"t1/2/1": ["1", "2"], "bought in": [], None: []},
+    tags.first_parent_tag: {"t1/2": "1", "/2": None, "bought in": None, None: None},
     tags.mentioned_numbers: {f"t5001 and 05, 5001 {WIDE_DIGITS}": ["5001", "05"]},
     dates.parse_date: {
         "2/23/2021": date(2021, 2, 23),
@@ -121,7 +121,10 @@ def test_cohorts_are_never_null(spark):
 
 def test_utc_clock_ignores_the_session_zone(spark, configured):
     # The first lies in the hour that New York repeats, the second names an hour that it skips.
-    instants = [datetime(2021, 11, 7, 6, 30, 1, 999999, UTC), datetime(2021, 3, 14, 2, 30, 0, 0, UTC)]
+    instants = [
+        datetime(2021, 11, 7, 6, 30, 1, 999999, tzinfo=UTC),
+        datetime(2021, 3, 14, 2, 30, tzinfo=UTC),
+    ]
     with configured({"spark.sql.session.timeZone": "America/New_York"}):
         rows = frame(spark, "at timestamp", [(instant,) for instant in instants])
         shown = rows.select(dates.utc_clock(F.col("at")).cast("string")).collect()

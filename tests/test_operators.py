@@ -118,10 +118,12 @@ def test_consecutive_check_on_every_short_sequence(spark):
     values = ["1", "2", "3", "03", "4", "2.0", None]
     sequences = [tags for length in range(1, 5) for tags in product(values, repeat=length)]
     lines = [(cage, n, tag) for cage, tags in enumerate(sequences) for n, tag in enumerate(tags)]
-    checked = check_consecutive(frame(spark, "cage int, row_id int, tag_clean string", lines), ["cage"])
+    rows = frame(spark, "cage int, row_id int, tag_clean string", lines)
+    checked = check_consecutive(rows, ["cage"])
 
     def follows(before, after):
-        return all(tag and tag.isdigit() for tag in (before, after)) and int(after) - int(before) == 1
+        are_numbers = all(tag and tag.isdigit() for tag in (before, after))
+        return are_numbers and int(after) - int(before) == 1
 
     assert bag(checked) == bag(
         (cage, len(tags), all(map(follows, tags, tags[1:]))) for cage, tags in enumerate(sequences)
@@ -140,7 +142,8 @@ def test_spelling_suggestions_equal_a_comparison_of_all_pairs(spark):
             return sum(x != y for x, y in zip(a, b)) <= 1
         return any(longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer)))
 
-    pairs = [(a, b) for a in counts for b in counts if counts[b] >= 10 * counts[a] and is_near(a, b)]
+    near = [(a, b) for a in counts for b in counts if is_near(a, b)]
+    pairs = [(a, b) for a, b in near if counts[b] >= 10 * counts[a]]
     expected = {
         word: min((-counts[other], other) for _, other in group)[1]
         for word, group in grouped(pairs, 0).items()

@@ -26,7 +26,8 @@ SLIPS = [("1", "2", "100"), ("2", "1", None), ("3", "2", "101"), ("4", "4", None
 
 
 def as_records(spark, rows):
-    return with_parsed_cells(frame(spark, TABLES["roster"], rows)).withColumn("origin", F.lit("live"))
+    roster = frame(spark, TABLES["roster"], rows)
+    return with_parsed_cells(roster).withColumn("origin", F.lit("live"))
 
 
 def in_line_order(tables) -> list[dict]:
@@ -57,7 +58,8 @@ def test_families_equal_a_search_of_the_whole_graph(run, tables):
 @pytest.mark.parametrize("links_per_task", [1000, 10], ids=["in tasks", "partly by joins"])
 def test_kinship_follows_its_recursive_definition(spark, links_per_task):
     strangers = [(str(n), None, None) for n in range(900, 930)]
-    rows = numbered("tag father mother", *sibling_matings(8), *SLIPS, ("6", "100", "113"), *strangers)
+    family = [*sibling_matings(8), *SLIPS, ("6", "100", "113")]
+    rows = numbered("tag father mother", *family, *strangers)
     related, unrelated = ([row["tag"] for row in part] for part in (rows[:-30], rows[-30:]))
     pairs = [(a, b) for tags in (related + ["404"], unrelated) for a in tags for b in tags]
     found = with_kinship(
@@ -73,8 +75,8 @@ def test_kinship_follows_its_recursive_definition(spark, links_per_task):
 
 def test_kinship_of_all_planned_couples(run, tables):
     kinship = by_hand.kinship_function(in_line_order(tables))
-    planned = [[(plan[role] or "").strip("t") for role in ROLES] for plan in tables["breeding_plans"]]
-    couples = {(male, female) for male, *females in planned for female in females if male and female}
+    plans = [[(plan[role] or "").strip("t") for role in ROLES] for plan in tables["breeding_plans"]]
+    couples = {(male, female) for male, *females in plans for female in females if male and female}
     assert bag(run("mating_kinship").rows) == bag((*pair, kinship(*pair)) for pair in couples)
 
 
@@ -98,7 +100,8 @@ def test_proposed_matings_use_free_animals_once_and_keep_close_kin_in_reserve(ru
     proposed = run("propose_matings")
     used = [mating[role] for mating in proposed.rows for role in ROLES if mating[role]]
     assert len(used) == len(set(used))
-    kinship, by_lineage = by_hand.kinship_function(in_line_order(tables)), grouped(proposed.rows, "lineage")
+    kinship = by_hand.kinship_function(in_line_order(tables))
+    by_lineage = grouped(proposed.rows, "lineage")
     for lineage, animals in grouped(free.values(), 0).items():
         matings = sorted(by_lineage[lineage], key=lambda mating: mating["mating_no"])
         males, females = (sorted(grouped(animals, 1)[sex], reverse=True) for sex in "mf")

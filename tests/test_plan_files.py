@@ -26,7 +26,11 @@ def test_audit_of_one_days_plans_in_both_layouts(spark, tmp_path, out):
     )
 
     assert bag(audit.select("plan_lineage", "role", "tag", "row_id")) == bag(
-        [("PB7", "male", "5005", 1), ("PB7", "female1", "9999", None), ("fCas H+", "male", "5005", 1)]
+        [
+            ("PB7", "male", "5005", 1),
+            ("PB7", "female1", "9999", None),
+            ("fCas H+", "male", "5005", 1),
+        ]
     )
     assert read_report(out.path("211215-missing_planned_tags")) == [{"tag": "9999"}]
     marking = read_report(out.path("211215-marking_by_plan_date"))

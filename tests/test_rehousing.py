@@ -41,7 +41,8 @@ def test_every_mix_of_sizes_takes_the_fewest_homes(spark):
         for size, count in zip([1, 2, 3, 4, 5, 9], mix)
         for number in range(count)
     ]
-    plan = dicts(pack_into_homes(frame(spark, "cage string, lineage string, group_size bigint", groups)))
+    schema = "cage string, lineage string, group_size bigint"
+    plan = dicts(pack_into_homes(frame(spark, schema, groups)))
     assert len(plan) == len(groups)
     assert_packed_best(plan)
 

@@ -1,6 +1,7 @@
 """What the jobs write besides their result."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -20,7 +21,8 @@ def in_order(rows: list[dict], *keys: str) -> list[dict]:
 
 def as_text(rows: list[dict], names) -> list[dict]:
     def shown(value) -> str:
-        return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+        text = "" if value is None else str(value)
+        return text.lower() if isinstance(value, bool) else text
 
     return [{name: shown(row[name]) for name in names} for row in rows]
 
@@ -77,7 +79,7 @@ def test_wide_census_has_a_column_per_period_and_dashes_for_none(run, name, peri
         | dict.fromkeys(periods, "-")
         | {str(row[period]): str(row["animals"]) for row in rows}
         | {"total": str(rows[0]["total"])}
-        for (lineage, sex), rows in grouped(job.rows, lambda row: (row["lineage"], row["sex"])).items()
+        for (lineage, sex), rows in grouped(job.rows, itemgetter("lineage", "sex")).items()
     ]
     assert bag(job.report(name, ",")) == bag(expected)
 
@@ -128,7 +130,8 @@ def test_status_counts_cover_every_living_animal(run):
     found = {(line["cage"], line["status"]): int(line["animals"]) for line in lines}
     assert found == Counter((row["cage"], row["status"]) for row in live)
     totals = run("status_inventory").report("status_totals")
-    assert {line["status"]: int(line["cages"]) for line in totals} == Counter(key[1] for key in found)
+    cages = Counter(status for _, status in found)
+    assert {line["status"]: int(line["cages"]) for line in totals} == cages
 
 
 def test_each_lineage_family_gets_its_own_list(run):
@@ -157,4 +160,5 @@ def test_totals_next_to_the_results(run, tables):
 
 def test_marked_breeders_are_listed_by_cage(run):
     marked = {row["cage"] for row in run("live_roster").rows if "pbfbreeder_tier1" in row["status"]}
-    assert set() < set(column(run("breeder_marking_check").report("marked_breeders"), "cage")) <= marked
+    lines = run("breeder_marking_check").report("marked_breeders")
+    assert set() < set(column(lines, "cage")) <= marked

@@ -15,7 +15,8 @@ def rows(spark, *pairs):
 
 
 def failing(spark):
-    return spark.range(2).select(F.lit("a").alias("key"), F.raise_error("made-up failure").cast("string").alias("value"))
+    failure = F.raise_error("made-up failure").cast("string")
+    return spark.range(2).select(F.lit("a").alias("key"), failure.alias("value"))
 
 
 def test_a_report_keeps_text_as_it_is(spark, out):

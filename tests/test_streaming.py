@@ -21,7 +21,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_crash_within_a_batch_changes_nothing(spark, run, tables, tmp_path, out, monkeypatch, name):
+def test_a_crash_within_a_batch_changes_nothing(
+    spark, run, tables, tmp_path, out, monkeypatch, name
+):
     job, streamed = JOBS[name], STREAMED_TABLES[name]
     arrivals = random.Random(4).sample(tables[streamed], len(tables[streamed]))
     write_table(tmp_path, "roster", tables["roster"])

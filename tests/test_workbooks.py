@@ -138,7 +138,8 @@ def test_added_tabs_leave_the_old_ones_in_place():
     tabs = xlsx.tabs(book)
     assert list(tabs) == ["samples", "layout", "Layout2"]
     assert cells_by_pattern(book, tabs["Layout2"]) == {1: {"A": "a & <b>", "C": " two\nlines "}}
-    assert list(xlsx.first_tab_rows(book)) == list(xlsx.first_tab_rows(ZipFile(io.BytesIO(original))))
+    before = ZipFile(io.BytesIO(original))
+    assert list(xlsx.first_tab_rows(book)) == list(xlsx.first_tab_rows(before))
     assert all("&L&A  A&&B - &D" in unescape(book.read(part).decode()) for part in tabs.values())
     assert b"</headerFooter><drawing/>" in book.read(tabs["layout"])
 
@@ -156,8 +157,9 @@ def test_saved_workbooks_hold_the_three_bench_tabs(spark, tmp_path, out):
     (saved,) = tmp_path.rglob("*.xlsx")
     assert saved.is_relative_to(Path(out.path("211215-bench_workbooks")))
     book = ZipFile(saved)
-    layout, listed, roster = (cells_by_pattern(book, part) for part in [*xlsx.tabs(book).values()][2:])
+    _, _, layout, listed, roster = (cells_by_pattern(book, tab) for tab in xlsx.tabs(book).values())
     assert [layout[row]["B"] for row in (1, 2, 3)] == ["01", "empty", "5\npb7"]
-    assert [(row["B"], row["C"]) for row in listed.values()][1:] == [*GRID[:8], ("Z", "01"), *GRID[8:]]
+    wells = [(row["B"], row["C"]) for row in listed.values()]
+    assert wells == [("Row", "Column"), *GRID[:8], ("Z", "01"), *GRID[8:]]
     assert listed[3] == {"A": "T1", "B": "B", "C": "01", "D": "t5", "E": "pb7"}
     assert roster[3] == {"A": "5", "J": "1", "K": "2", "L": "pb7", "N": "T1-B01"}
