@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cagebook.functions.dates import is_aged
+from cagebook.functions.reuse import built_once
 from cagebook.functions.status import BREEDER_MARK, is_breeding
 from cagebook.functions.text import contains
 
@@ -71,6 +72,7 @@ COHORTS = {
 }
 
 
+@built_once
 def cohort(name: str) -> Column:
     """Membership of a named cohort. It is never null, so cohorts combine with ``& | ~``."""
     if name not in COHORTS:

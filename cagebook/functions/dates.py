@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cagebook.functions.reuse import built_once
 from cagebook.functions.text import PADDING, ColumnOrName, as_column
 
 _YEAR = r"(?!0000)(\d{4})"
@@ -19,6 +20,7 @@ DATE_FORMS = {
 MAX_WEEKS = 1000
 
 
+@built_once
 def parse_date(text: ColumnOrName, forms: Mapping[str, str] = DATE_FORMS) -> Column:
     """The real day that the text names in one of the forms; null for anything else.
 

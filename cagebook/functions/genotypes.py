@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cagebook.functions.reuse import built_once
 from cagebook.functions.tags import is_decimal
 from cagebook.functions.text import PADDING, ColumnOrName, is_wholly, matches, trimmed
 
@@ -20,6 +21,7 @@ def count_pieces(genotype: ColumnOrName) -> Column:
     return F.split(genotype, _LABEL_AND_COMMA)
 
 
+@built_once
 def counts_in(pieces: ColumnOrName) -> dict[str, Column]:
     """The four counts by position, whatever their labels; null where a piece is no number."""
     counts = {}
@@ -32,6 +34,7 @@ def counts_in(pieces: ColumnOrName) -> dict[str, Column]:
     return {name: count.cast("bigint") for name, count in counts.items()}
 
 
+@built_once
 def has_four_counts(genotype: ColumnOrName) -> Column:
     """Whether the genotype gives four numbers and no further piece, tested without cutting it."""
     active = f"(?:{PADDING}{_COUNT}{PADDING}{_LABEL_AND_COMMA}){{3}}"

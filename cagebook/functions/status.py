@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cagebook.functions.dates import parse_date
+from cagebook.functions.reuse import built_once
 from cagebook.functions.text import ColumnOrName, as_column, contains, matches, starts_with, trimmed
 
 UNMARKED = "-"
@@ -18,11 +19,13 @@ BREEDER_MARK = "breeder"
 BREEDING_PATTERN = "tier1_confirmed|breed"
 
 
+@built_once
 def status_of(dod: ColumnOrName) -> Column:
     """The cell trimmed and in lower case, or ``-`` if it is empty."""
     return F.coalesce(F.lower(trimmed(dod)), F.lit(UNMARKED))
 
 
+@built_once
 def is_dead(dod: ColumnOrName, dead_pattern: str = DEAD_PATTERN) -> Column:
     """Whether the cell gives a death date or says in words that the animal is dead."""
     is_dated = parse_date(dod).isNotNull()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cagebook.functions.reuse import built_once
 from cagebook.functions.text import ColumnOrName, as_column, is_wholly, null_if_empty, trimmed
 
 DECIMAL = "[+-]?[0-9]+(?:[.][0-9]+)?"
@@ -14,6 +15,7 @@ def is_decimal(text: ColumnOrName) -> Column:
     return is_wholly(text, DECIMAL, padded=True)
 
 
+@built_once
 def clean_tag(tag: ColumnOrName) -> Column:
     """The key by which animals are matched: a number as written, otherwise the tag's digits.
 
@@ -30,6 +32,7 @@ def prefixed_tag(tag: ColumnOrName) -> Column:
     return F.concat(F.lit(TAG_PREFIX), tag)
 
 
+@built_once
 def tag_label(tag: ColumnOrName) -> Column:
     """The label of a sample tube: ``t12`` for a number, and controls like ``water`` unchanged."""
     return F.when(is_decimal(tag), prefixed_tag(trimmed(tag))).otherwise(as_column(tag))
@@ -50,6 +53,7 @@ def parent_candidates(*cells: ColumnOrName) -> Column:
     return F.split(F.concat_ws(PARENT_SEPARATOR, *cells), PARENT_SEPARATOR)
 
 
+@built_once
 def first_parent_tag(cell: ColumnOrName) -> Column:
     """The clean tag of the first candidate in a father or mother cell."""
     return clean_tag(F.substring_index(cell, PARENT_SEPARATOR, 1))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cagebook.functions.reuse import built_once
 from cagebook.functions.text import ColumnOrName, as_column, null_if_empty
 
 WELL_ROWS = list("ABCDEFGH")
@@ -32,7 +33,7 @@ def padded_col(well_col: ColumnOrName) -> Column:
 
 
 def unpadded_col(well_col: ColumnOrName) -> Column:
-    return F.ltrim(well_col, F.lit("0"))
+    return F.regexp_replace(well_col, "^0+", "")
 
 
 def short_position(well_row: ColumnOrName, well_col: ColumnOrName) -> Column:
@@ -40,6 +41,7 @@ def short_position(well_row: ColumnOrName, well_col: ColumnOrName) -> Column:
     return F.concat(well_row, unpadded_col(well_col))
 
 
+@built_once
 def well_number(well_row: ColumnOrName, well_col: ColumnOrName) -> Column:
     """The number of the well at a row and padded column, or ``OFF_GRID`` if there is none."""
     row = F.array_position(F.lit(WELL_ROWS), as_column(well_row)) - 1
@@ -48,6 +50,7 @@ def well_number(well_row: ColumnOrName, well_col: ColumnOrName) -> Column:
     return number.otherwise(OFF_GRID).cast("int")
 
 
+@built_once
 def well_at(number: ColumnOrName) -> dict[str, Column]:
     """The ``well_row`` and ``well_col`` of a well number."""
     number = as_column(number).cast("int")

@@ -46,7 +46,7 @@ def number_rows(
 
     size_of_partition = dict(placed.groupBy(partition).count().collect())
     sizes = [size_of_partition.get(n, 0) for n in range(max(size_of_partition, default=0))]
-    first_numbers = F.lit(list(accumulate(sizes, initial=start))).cast("array<bigint>")
+    first_numbers = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(sizes, initial=start))})")
     numbered = placed.withColumn(name, F.get(first_numbers, partition) + position).drop("_place")
     if not within:
         return numbered

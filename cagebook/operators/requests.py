@@ -11,7 +11,7 @@ from cagebook.functions.tags import mentioned_numbers
 from cagebook.functions.text import matches
 from cagebook.operators.joins import skew_join, stack, with_group_totals, with_key_flag
 
-# Lengths of the text fragments on which requests meet the lineages that may contain them.
+# Lengths of the text fragments on which requests meet the cells that may contain them.
 _FRAGMENT_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 _CRITERIA = ["lineage_text", "sex_text"]
 
@@ -107,21 +107,25 @@ def count_by_age(animals: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _fitting_values(animals: DataFrame, criteria: DataFrame) -> DataFrame:
     """Which lineage and sex values hold which criteria, by an equi-join on text fragments."""
-    text, lineage = F.col("lineage_text"), F.col("lineage")
+    values = animals.select("lineage", "sex").distinct()
+    for cell in ("lineage", "sex"):
+        criteria = criteria.withColumn(f"{cell}_fragment", _longest_opening(F.col(f"{cell}_text")))
+        values = values.withColumn(f"{cell}_fragment", F.explode(_all_fragments(F.col(cell))))
+    return (
+        skew_join(values, criteria, ["lineage_fragment", "sex_fragment"])
+        .filter(F.contains("lineage", "lineage_text") & F.contains("sex", "sex_text"))
+        .select("lineage", "sex", *_CRITERIA)
+    )
+
+
+def _longest_opening(text: Column) -> Column:
     openings = [F.when(F.length(text) >= n, text.substr(1, n)) for n in _FRAGMENT_LENGTHS]
-    anchored = criteria.withColumn("fragment", F.coalesce(*reversed(openings)))
+    return F.coalesce(*reversed(openings))
 
+
+def _all_fragments(text: Column) -> Column:
     fragments = F.transform(
-        F.sequence(F.lit(1), F.length(lineage) + 1),
-        lambda start: F.array(*(lineage.substr(start, F.lit(n)) for n in _FRAGMENT_LENGTHS)),
-    )
-    indexed = (
-        animals.select("lineage", "sex")
-        .distinct()
-        .withColumn("fragment", F.explode(F.array_distinct(F.flatten(fragments))))
-    )
-    return (
-        skew_join(indexed, anchored, ["fragment"])
-        .filter(lineage.contains(text) & F.col("sex").contains(F.col("sex_text")))
-        .drop("fragment")
+        F.sequence(F.lit(1), F.length(text) + 1),
+        lambda start: F.array(*(text.substr(start, F.lit(n)) for n in _FRAGMENT_LENGTHS)),
     )
+    return F.array_distinct(F.flatten(fragments))

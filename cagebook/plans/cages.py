@@ -1,7 +1,8 @@
 """Reports on cages: what is in them, which can be freed, and where the animals could go."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,17 @@ ALL_CAGES = "AllCages"
 FEMALE_CONSOLIDATION = "FemaleCons"
 EUTHANASIA = "euthanize_sheet"
 
-# How each daily report is made, sorted and separated.
+
+class _ReportForm(NamedTuple):
+    build: Callable[[DataFrame, Sequence[str]], DataFrame]
+    order: list[str]
+    sep: str
+
+
 _DAILY_REPORTS = {
-    ALL_CAGES: (cages.all_cages, ["-disp_fraction", "cage"], TAB),
-    FEMALE_CONSOLIDATION: (cages.females_to_consolidate, ["cage", "status"], TAB),
-    EUTHANASIA: (cages.culling_groups, ["cage", "status"], COMMA),
+    ALL_CAGES: _ReportForm(cages.all_cages, ["-disp_fraction", "cage"], TAB),
+    FEMALE_CONSOLIDATION: _ReportForm(cages.females_to_consolidate, ["cage", "status"], TAB),
+    EUTHANASIA: _ReportForm(cages.culling_groups, ["cage", "status"], COMMA),
 }
 
 
@@ -34,16 +41,16 @@ def daily_reports(
     within: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Make the named daily reports together, save them if there is an output, and return them."""
+    reports = {name: _DAILY_REPORTS[name].build(live, within) for name in names}
+    if not out:
+        return reports
 
-    def make(name: str) -> DataFrame:
-        build, order, sep = _DAILY_REPORTS[name]
-        report = build(live, within)
-        if out:
-            report = materialize(report)
-            out.report(name, sorted_by(report, *within, *order), sep)
+    def save(name: str) -> DataFrame:
+        report, form = materialize(reports[name]), _DAILY_REPORTS[name]
+        out.report(name, sorted_by(report, *within, *form.order), form.sep)
         return report
 
-    return dict(zip(names, side_by_side(live.sparkSession, (partial(make, n) for n in names))))
+    return dict(zip(names, side_by_side(live.sparkSession, (partial(save, n) for n in names))))
 
 
 def cage_summary(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:

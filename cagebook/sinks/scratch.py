@@ -5,14 +5,13 @@ size, which a checkpointed RDD does not.
 """
 
 import tempfile
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cagebook import filesystem
 
-_scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# This application's own folder within each shared folder.
+_own_folders: dict[str, str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,10 +26,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach and that lasts as long as the application."""
-    context = spark.sparkContext
-    if context not in _scratch_roots:
-        _scratch_roots[context] = filesystem.make_temporary_folder(spark, _shared_folder(spark))
-    return f"{_scratch_roots[context]}/{filesystem.unique_suffix()}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = filesystem.make_temporary_folder(spark, shared)
+    return f"{_own_folders[shared]}/{filesystem.unique_suffix()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

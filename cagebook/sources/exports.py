@@ -37,10 +37,6 @@ def live_tabs(files: DataFrame) -> DataFrame:
     return with_sheet_and_tab(files).filter(F.col("tab") == LIVE_TAB).drop("tab")
 
 
-def without_byte_order_mark(text: ColumnOrName) -> Column:
-    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
-
-
 class _Dialect:
     """Cuts text into records and cells, at a given separator or the one a file's name implies."""
 
@@ -104,7 +100,7 @@ def parse_exports(
     are the files that are no roster, and the records with more cells than their header.
     """
     dialect = _Dialect(sep)
-    text = without_byte_order_mark(F.make_valid_utf8("content"))
+    text = F.regexp_replace(F.make_valid_utf8("content"), "^\N{BYTE ORDER MARK}", "")
     own_setting = skip_lines is None and "skip_lines" in files.columns
     skipped = F.col("skip_lines") if own_setting else F.lit(skip_lines or 0)
     title = F.call_function("substring_index", text, F.lit("\n"), skipped)

@@ -10,7 +10,8 @@ from zipfile import ZipFile
 WORKBOOK = "xl/workbook.xml"
 WORKBOOK_LINKS = "xl/_rels/workbook.xml.rels"
 
-_BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+# The number formats that every workbook knows by id and that show a date.
+_BUILT_IN_DATE_FORMATS = set("14 15 16 17 22 27 28 29 30 31 36 50 51 54 57 58".split())
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
