@@ -15,6 +15,9 @@ from cagebook.catalog import JOBS, Job
 from cagebook.session import cluster_session, local_session
 from cagebook.sinks.output import Output
 
+# A result that has these columns is delivered in their order.
+_NUMBERING_COLUMNS = {"cohort", "pattern", "rank_no", "spelling_no"}
+
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
@@ -60,14 +63,18 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One without outputs of its own has its result written as a report."""
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
-    if not arguments.out:
-        job(spark, arguments.source, **options).show(truncate=40)
-        return
-    out = Output(arguments.out, arguments.report_date)
-    if "out" in inspect.signature(job).parameters:
+    out = Output(arguments.out, arguments.report_date) if arguments.out else None
+    if out and "out" in inspect.signature(job).parameters:
         job(spark, arguments.source, out, **options)
+        return
+
+    result = job(spark, arguments.source, **options)
+    if numbering := [column for column in result.columns if column in _NUMBERING_COLUMNS]:
+        result = result.sort(*numbering)
+    if out:
+        out.report(arguments.job, result)
     else:
-        out.report(arguments.job, job(spark, arguments.source, **options))
+        result.show(truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

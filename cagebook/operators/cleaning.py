@@ -122,9 +122,12 @@ def with_cage_figures(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def clean(roster: DataFrame, steps: Cleaning = Cleaning(), within: Sequence[str] = ()) -> DataFrame:
     """Drop unwanted lines, fill gaps, parse cells, protect ear marks and add cage figures."""
-    counted = roster.filter(all_of(steps.filters_before_counting().values()))
-    if steps.fill_defaults:
-        counted = counted.fillna(DEFAULTS)
+    filters = steps.filters_before_counting()
+    if not steps.fill_defaults:
+        # Blank lines go with all other uncaged ones, so no other cell needs reading to find them.
+        filters["loaded"] = F.col("cage").isNotNull()
+    present = roster.filter(all_of(filters.values()))
+    counted = present.fillna(DEFAULTS) if steps.fill_defaults else present
     # Parsing comes after the join, so that the shuffle carries each cell only once.
     return (
         with_cage_figures(counted.withColumn("status", status_of("dod")), within)

@@ -162,6 +162,7 @@ def fill_fresh_plates(animals: DataFrame) -> DataFrame:
         stack(placed, spare)
         .withColumn("plate_no", F.floor(slot / WELLS_PER_PLATE) + 1)
         .withColumns(wells.well_at(slot % WELLS_PER_PLATE))
+        .sort("_slot")
         .select("plate_no", "well_row", "well_col", *animals.columns)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cagebook.functions.dates import earliest_birth, latest_birth
 from cagebook.functions.tags import mentioned_numbers
 from cagebook.functions.text import matches
-from cagebook.operators.joins import skew_join, stack, with_group_totals, with_key_flag
+from cagebook.operators.joins import having_key, skew_join, stack, with_key_flag
 
 # Lengths of the text fragments on which requests meet the cells that may contain them.
 _FRAGMENT_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
@@ -60,10 +60,10 @@ def with_requested_flag(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return with_key_flag(rows, requested_tags(requests).select("tag"), "requested")
 
 
-def with_cagemates(rows: DataFrame, flag: str) -> DataFrame:
-    """The flagged rows and all others in their cages."""
-    marked = with_group_totals(rows, ["cage"], _any_flagged=F.bool_or(flag))
-    return marked.filter("_any_flagged").drop("_any_flagged")
+def requested_and_cagemates(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """All rows of the cages that hold a requested one, with the ``requested`` flag."""
+    cages = having_key(rows, requested_tags(requests).select("tag")).select("cage")
+    return with_requested_flag(having_key(rows, cages), requests)
 
 
 def count_by_age(animals: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Making the tables that the other jobs read out of a colony's own files.
 
-Each job writes its table into the output folder, which can then serve as a ``source``.
+Each job writes its table into the output folder, which can then serve as a ``source``, and
+whatever it could not read as ``rejected_<table>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,11 @@ def _in_load_order(lines: DataFrame, place_in_file: str) -> DataFrame:
     return numbered.withColumnRenamed("path", "source_file")
 
 
-def _deliver(
-    out: Output | None, table: str, rows: DataFrame, rejects: DataFrame | None = None
-) -> DataFrame:
-    if out and rejects is not None:
-        out.table(f"rejected_{table}", rejects)
-    return out.table(f"{table}.parquet", rows) if out else rows
+def _deliver(out: Output | None, table: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    if not out:
+        return rows
+    out.table(f"rejected_{table}", rejects)
+    return out.table(f"{table}.parquet", rows)
 
 
 def load_roster(
@@ -45,7 +45,7 @@ def load_roster(
     Files that have no title lines to skip and no line breaks in cells may be of any size.
     """
     if not skip_lines:
-        return _deliver(out, table, read_roster_text(spark, source, sep, multi_line=multi_line))
+        return _deliver(out, table, *read_roster_text(spark, source, sep, multi_line=multi_line))
     records, rejects = parse_exports(EXPORTS.read(spark, source), sep, skip_lines)
     lines = _in_load_order(records, "record_no").select("row_id", *ROSTER_CELLS)
     return _deliver(out, table, lines, rejects)

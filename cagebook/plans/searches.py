@@ -35,12 +35,10 @@ def tag_search(spark: SparkSession, source: str, out: Output | None = None) -> D
 
 def cagemates(spark: SparkSession, source: str) -> DataFrame:
     """The living animals that someone has asked for, and all that share a cage with them."""
-    flagged = requests.with_requested_flag(
+    found = requests.requested_and_cagemates(
         live_animals(spark, source), read_table(spark, source, "tag_requests")
     )
-    return requests.with_cagemates(flagged, "requested").select(
-        *"row_id requested tag cage ear sex color dob lineage".split()
-    )
+    return found.select(*"row_id requested tag cage ear sex color dob lineage".split())
 
 
 def age_window_counts(spark: SparkSession, source: str) -> DataFrame:

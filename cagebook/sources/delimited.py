@@ -1,6 +1,6 @@
 """A roster kept as large delimited files that share one header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.filesystem import literal
@@ -9,6 +9,8 @@ from cagebook.operators.joins import skew_join
 from cagebook.operators.ranking import number_rows
 from cagebook.schemas import ROSTER_HEADERS
 from cagebook.sinks.scratch import materialize
+from cagebook.sources.dialect import OVERLONG, Dialect
+from cagebook.sources.files import Parsed
 
 # Room for the lines of one file split within a row_id.
 _LINES_PER_SPLIT = 1 << 33
@@ -17,27 +19,46 @@ _SPLIT = ["file_path", "file_block_start"]
 
 def read_roster_text(
     spark: SparkSession, path: str, sep: str = "\t", *, multi_line: bool = True
-) -> DataFrame:
+) -> Parsed:
     """The roster's cells as text, bound by header, with a ``row_id`` that rises in file order.
 
-    A file whose header differs from the others' fails the read rather than swap columns. Unless
-    cells hold line breaks, turn ``multi_line`` off, so that many tasks can share one file.
+    Records with more cells than the header are rejected, and a file whose header differs from the
+    others' fails the read rather than swap columns. Unless cells hold line breaks, turn
+    ``multi_line`` off, so that many tasks can share one file.
     """
-    reader = spark.read.options(sep=sep, header=True, escape='"', multiLine=multi_line)
-    text = reader.csv(literal(path), enforceSchema=False)
-    cells = []
-    for name, header in ROSTER_HEADERS.items():
-        present = [text[spelling] for spelling in (header, name) if spelling in text.columns]
-        cells.append(null_if_empty(F.coalesce(*present, F.lit(""))).alias(name))
+    options = {"sep": sep, "header": True, "escape": '"', "multiLine": multi_line}
+    schema = spark.read.csv(literal(path), **options).schema
+    titles = schema.fieldNames()
+    text = spark.read.csv(
+        literal(path),
+        schema.add("_uneven", "string"),
+        enforceSchema=False,
+        columnNameOfCorruptRecord="_uneven",
+        **options,
+    )
+    is_overlong = Dialect(sep).has_more_cells(F.col("_uneven"), len(titles))
     lines = materialize(
         text.select(
             *(F.col("_metadata")[part].alias(part) for part in _SPLIT),
             F.monotonically_increasing_id().alias("line"),
-            *cells,
+            F.array(*(f"`{title.replace('`', '``')}`" for title in titles)).alias("cells"),
+            F.when(is_overlong, F.col("_uneven")).alias("record"),
         )
     )
-    splits = number_rows(
-        lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line")), _SPLIT, "split_no", start=0
+
+    def cell(name: str) -> Column:
+        places = (n for n, title in enumerate(titles) if title in (ROSTER_HEADERS[name], name))
+        return null_if_empty(F.get("cells", next(places, -1))).alias(name)
+
+    sound = _with_row_ids(lines.filter(F.col("record").isNull()))
+    rejects = lines.dropna(subset=["record"]).select(
+        F.col("file_path").alias("path"), F.lit(OVERLONG).alias("reason"), "record"
     )
+    return Parsed(sound.select("row_id", *map(cell, ROSTER_HEADERS)), rejects)
+
+
+def _with_row_ids(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line"))
+    placed = skew_join(lines, number_rows(splits, _SPLIT, "split_no", start=0), _SPLIT)
     row_id = F.col("split_no") * _LINES_PER_SPLIT + F.col("line") - F.col("first_line") + 1
-    return skew_join(lines, splits, _SPLIT).select(row_id.alias("row_id"), *ROSTER_HEADERS)
+    return placed.withColumn("row_id", row_id)

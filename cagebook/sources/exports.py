@@ -5,14 +5,12 @@ functions instead. A file is one value, read by one task, which numbers its reco
 shuffle. Rosters too large for that are read with ``sources.delimited``.
 """
 
-import re
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.functions.text import ColumnOrName, null_if_empty
+from cagebook.functions.text import null_if_empty
 from cagebook.schemas import ROSTER_CELLS, ROSTER_HEADERS
+from cagebook.sources.dialect import OVERLONG, Dialect
 from cagebook.sources.files import Parsed
 
 LIVE_TAB = "Live"
@@ -37,57 +35,6 @@ def live_tabs(files: DataFrame) -> DataFrame:
     return with_sheet_and_tab(files).filter(F.col("tab") == LIVE_TAB).drop("tab")
 
 
-class _Dialect:
-    """Cuts text into records and cells, at a given separator or the one a file's name implies."""
-
-    def __init__(self, sep: str | None):
-        if sep is not None and (len(sep) != 1 or sep in '"\r\n'):
-            raise ValueError(f"cannot separate cells by {sep!r}")
-        self._sep = sep
-
-    def first_record(self, text: ColumnOrName) -> Column:
-        return F.call_function("regexp_extract", text, self._pattern(self._record), F.lit(1))
-
-    def later_records(self, text: ColumnOrName) -> Column:
-        records = F.regexp_extract_all(text, self._pattern(self._record), 1)
-        return F.filter(records, lambda _, index: index > 0)
-
-    def cells(self, record: Column) -> Column:
-        closed = F.concat(record, self._per_file(lambda sep: sep))
-        cell_and_sep = self._pattern(lambda sep: f"({self._cell(sep)}){sep}")
-        with_quotes = F.transform(F.regexp_extract_all(closed, cell_and_sep, 1), _unquoted)
-        plain = F.split(record, self._pattern(lambda sep: sep))
-        return F.when(record.contains('"'), with_quotes).otherwise(plain)
-
-    def has_more_cells(self, record: Column, width: Column) -> Column:
-        # Most records have too few separators to be worth cutting up.
-        bare = F.replace(record, self._per_file(lambda sep: sep))
-        may_have = F.octet_length(record) - F.octet_length(bare) >= width
-        return may_have & (F.size(self.cells(record)) > width)
-
-    @staticmethod
-    def _cell(sep: str) -> str:
-        # All repeats are possessive, so a cell of any length needs neither stack nor backtracking.
-        return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{sep}\r\n]++|\r(?!\n))*+'
-
-    def _record(self, sep: str) -> str:
-        return rf"({self._cell(sep)}(?:{sep}{self._cell(sep)})*+)(?:\r?\n|\z)"
-
-    def _pattern(self, build: Callable[[str], str]) -> Column:
-        return self._per_file(lambda sep: build(re.escape(sep)))
-
-    def _per_file(self, build: Callable[[str], str]) -> Column:
-        if self._sep is not None:
-            return F.lit(build(self._sep))
-        return F.when(F.col("path").endswith(".csv"), build(",")).otherwise(build("\t"))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
-    return F.when(is_quoted, inner).otherwise(cell)
-
-
 def parse_exports(
     files: DataFrame, sep: str | None = None, skip_lines: int | None = None
 ) -> Parsed:
@@ -99,7 +46,7 @@ def parse_exports(
     Rows are ``path``, ``record_no`` and the roster's cells; blank records are left out. Rejects
     are the files that are no roster, and the records with more cells than their header.
     """
-    dialect = _Dialect(sep)
+    dialect = Dialect(sep)
     text = F.regexp_replace(F.make_valid_utf8("content"), "^\N{BYTE ORDER MARK}", "")
     own_setting = skip_lines is None and "skip_lines" in files.columns
     skipped = F.col("skip_lines") if own_setting else F.lit(skip_lines or 0)
@@ -140,8 +87,6 @@ def parse_exports(
     )
     overlong = F.filter("records", lambda record: dialect.has_more_cells(record, F.col("width")))
     bad_records = rosters.select(
-        "path",
-        F.lit("more cells than the header").alias("reason"),
-        F.explode(overlong).alias("record"),
+        "path", F.lit(OVERLONG).alias("reason"), F.explode(overlong).alias("record")
     )
     return Parsed(rows, bad_records.unionByName(bad_files, allowMissingColumns=True))

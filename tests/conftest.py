@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from cagebook.catalog import JOBS
 from cagebook.schemas import TABLES
@@ -85,6 +86,7 @@ def out(tmp_path) -> Output:
 class Run(NamedTuple):
     """What a job returned and wrote."""
 
+    frame: DataFrame
     result: pa.Table
     out: Output
 
@@ -107,6 +109,7 @@ def run(spark, colony, tmp_path_factory):
     def run_job(name: str) -> Run:
         job, output = JOBS[name], Output(str(tmp_path_factory.mktemp(name)), REPORT_DATE)
         arguments = [output] if "out" in inspect.signature(job).parameters else []
-        return Run(job(spark, colony, *arguments).toArrow(), output)
+        frame = job(spark, colony, *arguments)
+        return Run(frame, frame.toArrow(), output)
 
     return run_job

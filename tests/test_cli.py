@@ -30,6 +30,13 @@ def test_a_result_is_written_as_a_dated_report(spark, colony, tmp_path):
     assert not any("PB#" in line["lineage"] for line in lines)
 
 
+def test_a_ranked_result_is_written_in_rank_order(spark, colony, tmp_path):
+    cli.run(spark, parse("freezer_samples", colony, "--out", str(tmp_path)))
+    (report,) = tmp_path.glob("*-freezer_samples")
+    ranks = [int(line["rank_no"]) for line in read_report(report)]
+    assert ranks == list(range(1, len(ranks) + 1))
+
+
 def test_without_an_output_folder_the_result_is_shown(spark, colony, capsys):
     cli.run(spark, parse("text_search", colony, "--column", "color", "--pattern", "^AGOUTI"))
     assert "agouti" in capsys.readouterr().out

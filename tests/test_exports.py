@@ -122,14 +122,14 @@ def test_a_roster_written_as_a_report_reads_back_unchanged(spark, tables, out):
     lines = [row for row in tables["roster"] if row["row_id"] > 0 and row["cage"]]
     roster = frame(spark, TABLES["roster"], lines).repartitionByRange(3, "row_id")
     path = out.report("roster", roster.sortWithinPartitions("row_id").drop("row_id"))
-    read_back = dicts(read_roster_text(spark, path).sort("row_id").select(*ROSTER_CELLS))
+    read_back = dicts(read_roster_text(spark, path).rows.sort("row_id").select(*ROSTER_CELLS))
     assert read_back == dicts(roster.sort("row_id").select(*ROSTER_CELLS))
 
 
 def test_a_large_text_roster_keeps_its_order_across_splits(spark, tmp_path, configured):
     (tmp_path / "roster.csv").write_text("Cage,Tag\n" + "".join(f"A,{n}\n" for n in range(3000)))
     with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
-        roster = read_roster_text(spark, str(tmp_path), ",", multi_line=False)
+        roster = read_roster_text(spark, str(tmp_path), ",", multi_line=False).rows
     assert [row["tag"] for row in dicts(roster.sort("row_id"))] == list(map(str, range(3000)))
 
 

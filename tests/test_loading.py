@@ -11,13 +11,15 @@ from tests.helpers import arrow_table, bag
 @pytest.mark.parametrize("title_lines", [0, 2])
 def test_a_text_file_becomes_the_roster_table(spark, tmp_path, out, title_lines):
     file = tmp_path / "colony #1.txt"
-    file.write_text("title\n" * title_lines + 'Cage;Weight;Tag\nNRB1;20;" t1;"\n;21;2\n')
+    file.write_text("title\n" * title_lines + 'Cage;Wt. g;Tag\nNRB1;20;" t1;"\n1;2;3;4\nHAT2\n')
     load_roster(spark, str(file), out, sep=";", skip_lines=title_lines)
     roster = read_table(spark, out.folder, "roster").sort("row_id")
     assert roster.select("tag", "cage", "sex").collect() == [
         (" t1;", "NRB1", None),
-        ("2", None, None),
+        (None, "HAT2", None),
     ]
+    rejects = spark.read.parquet(out.path("rejected_roster"))
+    assert bag(rejects.select("record")) == bag([("1;2;3;4",)])
 
 
 def test_loaded_plans_are_the_matings_of_the_breeder_list_in_order(run):
