@@ -61,7 +61,7 @@ def _closed_cell_pattern(sep: str) -> str:
 
 def _record_pattern(sep: str) -> str:
     cell = _cell_pattern(sep)
-    return rf"({cell}(?:{re.escape(sep)}{cell})*+)(?:\r?\n|\z)"
+    return rf'([^"\r\n]*+|{cell}(?:{re.escape(sep)}{cell})*+)(?:\r?\n|\z)'
 
 
 def _unquoted(cell: Column) -> Column:

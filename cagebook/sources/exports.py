@@ -8,7 +8,6 @@ shuffle. Rosters too large for that are read with ``sources.delimited``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.functions.text import null_if_empty
 from cagebook.schemas import ROSTER_CELLS, ROSTER_HEADERS
 from cagebook.sources.dialect import OVERLONG, Dialect
 from cagebook.sources.files import Parsed
@@ -47,46 +46,54 @@ def parse_exports(
     are the files that are no roster, and the records with more cells than their header.
     """
     dialect = Dialect(sep)
-    text = F.regexp_replace(F.make_valid_utf8("content"), "^\N{BYTE ORDER MARK}", "")
     own_setting = skip_lines is None and "skip_lines" in files.columns
-    skipped = F.col("skip_lines") if own_setting else F.lit(skip_lines or 0)
-    title = F.call_function("substring_index", text, F.lit("\n"), skipped)
-    body = F.when(skipped > 0, F.substr(text, F.length(title) + 2)).otherwise(text)
-    headed = files.select("path", body.alias("body")).withColumn(
-        "header", dialect.cells(dialect.first_record("body"))
+    body = _below_title(F.col("skip_lines") if own_setting else F.lit(skip_lines or 0))
+    headed = (
+        files.select("path", body.alias("body"))
+        .withColumn("header", dialect.cells(dialect.first_record("body")))
+        .withColumn("absent", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
     )
-
-    absent = F.array_except(F.lit(REQUIRED_HEADERS), "header")
-    rosters = headed.filter(F.size(absent) == 0).select(
+    # A filter on the header would be pushed down, and would cut up every file a second time.
+    is_roster = F.size("absent") == 0
+    cut = headed.select(
         "path",
-        dialect.later_records("body").alias("records"),
+        F.when(is_roster, dialect.later_records("body")).alias("records"),
+        F.when(F.col("body") == "", "empty file")
+        .when(~is_roster, F.concat(F.lit("no header "), F.array_join("absent", ", ")))
+        .alias("fault"),
         F.size("header").alias("width"),
         F.transform(
             F.lit(list(ROSTER_HEADERS.values())),
-            lambda name: F.array_position("header", name).cast("int") - 1,
+            lambda title: F.array_position("header", title).cast("int") - 1,
         ).alias("places"),
     )
+    return Parsed(_bound_records(cut, dialect), _rejects(cut, dialect))
+
+
+def _below_title(title_lines: Column) -> Column:
+    """A file's content without its byte order mark and title lines."""
+    opening = F.format_string(r"^\x{FEFF}?(?:[^\n]*+\n?){0,%d}+", F.greatest(title_lines, F.lit(0)))
+    return F.regexp_replace("content", opening, "")
 
+
+def _bound_records(cut: DataFrame, dialect: Dialect) -> DataFrame:
     def is_kept(cells: Column) -> Column:
         has_value = F.exists("places", lambda place: F.get(cells, place) != "")
         return (F.size(cells) <= F.col("width")) & has_value
 
     kept = F.filter(F.transform("records", dialect.cells), is_kept)
-    rows = rosters.select("path", "places", F.posexplode(kept).alias("index", "cells")).select(
+    return cut.select("path", "places", F.posexplode(kept).alias("index", "cells")).selectExpr(
         "path",
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        *(
-            null_if_empty(F.get("cells", F.get("places", number))).alias(name)
-            for number, name in enumerate(ROSTER_CELLS)
-        ),
+        "index + 1L AS record_no",
+        *(f"nullif(get(cells, places[{n}]), '') AS {name}" for n, name in enumerate(ROSTER_CELLS)),
     )
 
-    no_header = F.concat(F.lit("no header "), F.array_join(absent, ", "))
-    bad_files = headed.filter(F.size(absent) > 0).select(
-        "path", F.when(F.col("body") == "", "empty file").otherwise(no_header).alias("reason")
-    )
+
+def _rejects(cut: DataFrame, dialect: Dialect) -> DataFrame:
     overlong = F.filter("records", lambda record: dialect.has_more_cells(record, F.col("width")))
-    bad_records = rosters.select(
-        "path", F.lit(OVERLONG).alias("reason"), F.explode(overlong).alias("record")
+    reason = F.when(F.col("record").isNotNull(), OVERLONG).otherwise(F.col("fault"))
+    return (
+        cut.select("path", "fault", F.explode_outer(overlong).alias("record"))
+        .select("path", reason.alias("reason"), "record")
+        .dropna(subset=["reason"])
     )
-    return Parsed(rows, bad_records.unionByName(bad_files, allowMissingColumns=True))

@@ -1,5 +1,8 @@
 """Reading and importing sheet exports, against Python's own CSV reader."""
 
+import csv
+import io
+import random
 from itertools import pairwise
 
 import pytest
@@ -27,6 +30,27 @@ def test_records_are_those_of_the_csv_module(run, tables):
     )
 
 
+def test_random_files_written_by_the_csv_module(spark):
+    # The cells are noise made up for the test.
+    draw, files = random.Random(5), []
+    for number in range(300):
+        path, text = f"{number}.{draw.choice(['csv', 'tsv'])}", io.StringIO()
+        writer = csv.writer(
+            text,
+            delimiter="," if path.endswith("csv") else "\t",
+            lineterminator=draw.choice(["\n", "\r\n"]),
+            quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
+        writer.writerow(draw.sample(["Tag", "Cage", "Cage", "Notes", "Other\n", "tag"], 5))
+        pieces = ["a", " ", ",", "\t", '"', "\n", "\r\n", "Δ"]
+        for width in draw.choices(range(7), k=8):
+            lengths = draw.choices(range(4), k=width)
+            writer.writerow("".join(draw.choices(pieces, k=length)) for length in lengths)
+        files.append({"path": path, "skip_lines": 0, "content": text.getvalue()})
+    records = parse_exports(frame(spark, TABLES["roster_exports"], files)).rows
+    assert bag(records) == bag(record for file in files for record in export_records(file))
+
+
 def test_long_cells_stray_returns_and_open_quotes_lose_nothing(spark):
     note = 'a "long" note,\n' * 20_000
     quoted = note.replace('"', '""')
