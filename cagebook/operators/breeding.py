@@ -75,9 +75,9 @@ def audit(slots: DataFrame, live: DataFrame) -> DataFrame:
     """Each filled slot with every living row of its tag, or once with ``in_roster`` false."""
     shown = ["row_id", "cage", "sex", "lineage", "status"]
     rows = live.select(F.col("tag_clean").alias("tag"), *shown)
-    return skew_join(slots, rows, ["tag"], "left").withColumn(
-        "in_roster", F.col("row_id").isNotNull()
-    )
+    # A left join could not split a tag that very many roster rows share.
+    audited = stack(skew_join(slots, rows, ["tag"]), lacking_key(slots, rows.select("tag")))
+    return audited.withColumn("in_roster", F.col("row_id").isNotNull())
 
 
 def check_marking(slots: DataFrame, live: DataFrame, keys: Sequence[str]) -> DataFrame:

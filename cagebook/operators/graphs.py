@@ -35,10 +35,13 @@ def walk(
     same rows always will. Each row of the result also has the ``steps`` it took.
     """
     age, has_moved = F.col("age"), F.col("_to").isNotNull()
+    # Every node also gets a move to nowhere. That makes the join an inner one, which can split a
+    # node with very many edges as well as one with very many rows. See skew_join for the hashes.
     edges = edges.toDF("_from", "_to")
-    moves = materialize(stack(edges, edges.select("_from").distinct()))
-    # The hashes keep a node with very many edges splittable, as in skew_join.
-    can_move = (F.col("node") == F.col("_from")) & (F.hash("node") == F.hash("_from")) & (age == 0)
+    nodes = stack(seeds, edges.select(F.explode(F.array("_from", "_to")).alias("node")))
+    moves = materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
+    is_there = (F.col("node") == F.col("_from")) & (F.hash("node") == F.hash("_from"))
+    takes_move = is_there & ((age == 0) | ~has_moved)
 
     reached, depth = seeds.withColumn("age", F.lit(0)), 0
     staying = {name: F.col(name) for name in seeds.columns} | {"age": age + 1}
@@ -49,7 +52,7 @@ def walk(
     while True:
         recent = reached.filter(age == 0)
         for _ in range(STRIDE):
-            recent = merge(recent.join(moves, can_move, "left").select(after_hop))
+            recent = merge(recent.join(moves, takes_move).select(after_hop))
         settled = reached.filter(age > 0).withColumn("age", age + STRIDE)
         reached, depth = materialize(merge(stack(settled, recent))), depth + STRIDE
         if not all(reached.agg(F.count_if(age == 0), F.count_if(age == 1)).first()):

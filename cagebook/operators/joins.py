@@ -1,7 +1,7 @@
 """Joins that stay balanced when one cage, tag or lineage holds a large share of all rows."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,7 @@ def salt(line_number: ColumnOrName) -> Column:
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
-    union = partial(type(frames[0]).unionByName, allowMissingColumns=True)
-    return reduce(union, frames)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def skew_join(
@@ -32,6 +31,8 @@ def skew_join(
     not so when a side has just been grouped by the same keys or the result is about to be.
     Joining on the keys' hash as well prevents that sharing. A side that Spark finds to be small
     is still broadcast.
+
+    An inner join can split both sides. In any other, ``right`` must have few rows per key.
     """
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:

@@ -10,6 +10,7 @@ from cagebook.functions.dates import earliest_birth, latest_birth
 from cagebook.functions.tags import mentioned_numbers
 from cagebook.functions.text import matches
 from cagebook.operators.joins import having_key, skew_join, stack, with_key_flag
+from cagebook.sinks.scratch import materialize
 
 # Lengths of the text fragments on which requests meet the cells that may contain them.
 _FRAGMENT_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
@@ -83,12 +84,15 @@ def count_by_age(animals: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", *_CRITERIA, F.explode(ends).alias("day", "sign")
     )
 
-    fitting = _fitting_values(animals, bounded.select(*_CRITERIA).distinct())
-    births = animals.groupBy("lineage", "sex", F.col("birth_date").alias("day")).count()
+    day = F.col("birth_date").alias("day")
+    fitting = births = materialize(animals.groupBy("lineage", "sex", day).count())
+    for cell, text in zip(["lineage", "sex"], _CRITERIA):
+        found = _containments(births.select(cell), bounded.select(text))
+        fitting = skew_join(fitting, found, [cell])
     # The window sees one row per day, so the calendar bounds it however common the criteria are.
     timeline = Window.partitionBy(*_CRITERIA).orderBy("day")
     running = (
-        stack(skew_join(births, fitting, ["lineage", "sex"]), probes)
+        stack(fitting, probes)
         .groupBy(*_CRITERIA, "day")
         .agg(F.sum("count").alias("born"))
         .select(*_CRITERIA, "day", F.sum("born").over(timeline).alias("born_so_far"))
@@ -105,27 +109,20 @@ def count_by_age(animals: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_values(animals: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Which lineage and sex values hold which criteria, by an equi-join on text fragments."""
-    values = animals.select("lineage", "sex").distinct()
-    for cell in ("lineage", "sex"):
-        criteria = criteria.withColumn(f"{cell}_fragment", _longest_opening(F.col(f"{cell}_text")))
-        values = values.withColumn(f"{cell}_fragment", F.explode(_all_fragments(F.col(cell))))
-    return (
-        skew_join(values, criteria, ["lineage_fragment", "sex_fragment"])
-        .filter(F.contains("lineage", "lineage_text") & F.contains("sex", "sex_text"))
-        .select("lineage", "sex", *_CRITERIA)
-    )
-
-
-def _longest_opening(text: Column) -> Column:
-    openings = [F.when(F.length(text) >= n, text.substr(1, n)) for n in _FRAGMENT_LENGTHS]
-    return F.coalesce(*reversed(openings))
+def _containments(values: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct value with each distinct text that it contains.
 
-
-def _all_fragments(text: Column) -> Column:
+    A text meets only the values that have its opening among their fragments, by an equi-join.
+    """
+    value, text = (F.col(*side.columns) for side in (values, texts))
     fragments = F.transform(
-        F.sequence(F.lit(1), F.length(text) + 1),
-        lambda start: F.array(*(text.substr(start, F.lit(n)) for n in _FRAGMENT_LENGTHS)),
+        F.sequence(F.lit(1), F.length(value) + 1),
+        lambda start: F.array(*(value.substr(start, F.lit(n)) for n in _FRAGMENT_LENGTHS)),
+    )
+    openings = [F.when(F.length(text) >= n, text.substr(1, n)) for n in _FRAGMENT_LENGTHS]
+    candidates = skew_join(
+        values.distinct().withColumn("fragment", F.explode(F.array_distinct(F.flatten(fragments)))),
+        texts.distinct().withColumn("fragment", F.coalesce(*reversed(openings))),
+        ["fragment"],
     )
-    return F.array_distinct(F.flatten(fragments))
+    return candidates.filter(value.contains(text)).drop("fragment")

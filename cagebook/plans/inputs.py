@@ -1,6 +1,7 @@
-"""The views of the roster that most jobs start from."""
+"""The views of the input tables that jobs start from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cagebook.operators.cleaning import living, with_archive, with_parsed_cells
 from cagebook.sources.tables import read_table
@@ -25,3 +26,10 @@ def both_tabs(spark: SparkSession, source: str) -> DataFrame:
 def all_records(spark: SparkSession, source: str) -> DataFrame:
     """The lines of the live tab and the archive, parsed."""
     return with_parsed_cells(both_tabs(spark, source))
+
+
+def tag_requests(spark: SparkSession, source: str, message: str | None = None) -> DataFrame:
+    """The table of requests by tag or, if a message is given, that one request instead."""
+    if message is None:
+        return read_table(spark, source, "tag_requests")
+    return spark.range(1).select(F.col("id").alias("request_id"), F.lit(message).alias("message"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import COHORTS, cohort
+from cagebook.functions.genotypes import mutation_score
 from cagebook.functions.text import all_of, any_of, starts_with
 from cagebook.operators import requests
 from cagebook.operators.cleaning import select_preset, with_plate_positions
+from cagebook.operators.genotypes import with_alleles, with_counts
 from cagebook.operators.ranking import ranked_listing, sorted_by
 from cagebook.operators.requests import Search
-from cagebook.plans.inputs import all_animals, live_animals
+from cagebook.plans.inputs import all_animals, live_animals, tag_requests
 from cagebook.sinks.output import COMMA, Output
 from cagebook.sources.tables import read_table
 
@@ -23,20 +25,22 @@ STANDING_SEARCHES = {
 }
 
 
-def tag_search(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
-    """The roster rows whose tags each free-text request mentions; written in lineage order."""
+def tag_search(
+    spark: SparkSession, source: str, out: Output | None = None, *, message: str | None = None
+) -> DataFrame:
+    """The roster rows whose tags each request, or one message, mentions; written by lineage."""
     found = requests.find_requested(
-        read_table(spark, source, "roster"), read_table(spark, source, "tag_requests")
+        read_table(spark, source, "roster"), tag_requests(spark, source, message)
     ).select("request_id", "row_id", "tag", "cage", "sex", "lineage")
     if out:
         out.report("requested_animals", sorted_by(found, "lineage", "request_id", "row_id"), COMMA)
     return found
 
 
-def cagemates(spark: SparkSession, source: str) -> DataFrame:
-    """The living animals that someone has asked for, and all that share a cage with them."""
+def cagemates(spark: SparkSession, source: str, *, message: str | None = None) -> DataFrame:
+    """The living animals that any request, or one message, names, and all others in their cages."""
     found = requests.requested_and_cagemates(
-        live_animals(spark, source), read_table(spark, source, "tag_requests")
+        live_animals(spark, source), tag_requests(spark, source, message)
     )
     return found.select(*"row_id requested tag cage ear sex color dob lineage".split())
 
@@ -76,12 +80,28 @@ def select_cohort(
     *,
     within: Sequence[str] = ("ins", "not_new"),
     outside: Sequence[str] = (),
+    where: str = "true",
     preset: str = "brief",
+    extra: Sequence[str] = ("status",),
+    order: Sequence[str] = ("birth_date",),
+    descending: bool = False,
 ) -> DataFrame:
-    """The living animals in all of some cohorts and none of some others, oldest first."""
+    """A sorted listing of the living animals in all of some cohorts and none of some others.
+
+    ``where`` is a further condition in Spark SQL. It, ``extra`` and ``order`` may use the parsed
+    cells, plate positions, genotype counts, alleles and ``mutation_score``.
+    """
     is_chosen = all_of(map(cohort, within)) & ~any_of(map(cohort, outside))
-    chosen = with_plate_positions(live_animals(spark, source, is_chosen))
-    return select_preset(sorted_by(chosen, "birth_date", "row_id"), preset, "status")
+    chosen = (
+        live_animals(spark, source, is_chosen)
+        .transform(with_plate_positions)
+        .transform(with_counts)
+        .transform(with_alleles)
+        .withColumn("mutation_score", mutation_score("genotype"))
+        .filter(where)
+    )
+    keys = [f"-{key}" if descending else key for key in order]
+    return select_preset(sorted_by(chosen, *keys, "row_id"), preset, *extra)
 
 
 def held_females(spark: SparkSession, source: str) -> DataFrame:

@@ -23,9 +23,8 @@ from cagebook.operators.summaries import (
     rows_where,
     summarize,
 )
-from cagebook.plans.inputs import all_animals, live_animals
+from cagebook.plans.inputs import all_animals, live_animals, tag_requests
 from cagebook.sinks.output import Output
-from cagebook.sources.tables import read_table
 
 # The youngest and the oldest age wanted, in weeks.
 Weeks = tuple[float, float]
@@ -66,20 +65,23 @@ def shipment_candidates(
     site: str = SECOND_SITE,
     lineages: Sequence[str] = ("fCas", "PBF"),
     site_room: str = "HOP",
+    message: str | None = None,
 ) -> DataFrame:
     """Animals not yet at a site that are marked for it in these lineages, or asked for by tag.
 
-    Writes them as a packing list by sex, lineage and tag.
+    The tags come from all requests, or from ``message``. Writes a packing list by sex, lineage and
+    tag, and its head counts by cage and sex.
     """
     still_here = live_animals(spark, source, ~contains("cage", site_room))
     candidates = (
-        with_requested_flag(still_here, read_table(spark, source, "tag_requests"))
+        with_requested_flag(still_here, tag_requests(spark, source, message))
         .withColumn("marked", ends_with("status", site) & contains("lineage", *lineages))
         .filter(F.col("marked") | F.col("requested"))
         .select(*"row_id tag cage sex lineage color ear marked requested".split())
     )
     if out:
         out.report("packing_list", sorted_by(candidates, "sex", "lineage", "tag", "row_id"))
+        out.report("packing_counts", cages.head_counts(candidates).sort("cage", "sex"))
     return candidates
 
 
