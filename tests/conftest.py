@@ -1,5 +1,6 @@
 import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -23,6 +24,7 @@ from tests.helpers import REPORT_DATE, arrow_table, read_report, write_table
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so optimizing the generated code would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -102,7 +104,7 @@ class Run(NamedTuple):
 
 
 @pytest.fixture(scope="session")
-def run(spark, colony, tmp_path_factory):
+def run(spark, colony, tmp_path_factory, request):
     """Runs a job on the colony, with an output folder if it takes one, once for all tests."""
 
     @cache
@@ -112,4 +114,11 @@ def run(spark, colony, tmp_path_factory):
         frame = job(spark, colony, *arguments)
         return Run(frame, frame.toArrow(), output)
 
+    # Small jobs leave most cores idle, so the ones that tests are named after run ahead together.
+    # A failure is not cached, and so is raised again in its own test.
+    cases = [getattr(item, "callspec", None) for item in request.session.items]
+    wanted = {case.params.get("name") for case in cases if case}
+    with ThreadPoolExecutor(4) as pool:
+        for name in sorted(wanted & JOBS.keys()):
+            pool.submit(run_job, name)
     return run_job
