@@ -19,8 +19,8 @@ from cagebook.sinks.scratch import materialize
 STAMP = ["edited_at", "edit_id"]
 LEDGER = ["row_id", *ROSTER_CELLS, *STAMP, "deleted"]
 
-# Lines added from plate sheets are numbered from here, clear of any the sheet itself will add.
-FIRST_APPENDED_LINE = 1 << 60
+# Lines added from plate sheets get numbers in this range, clear of any the sheet itself will add.
+APPENDED_LINES = range(1 << 60, 1 << 61)
 
 
 def open_ledger(roster: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def merge_samples(ledger: DataFrame, samples: DataFrame) -> SampleMerge:
 
 
 def sampled_lines(merge: SampleMerge, ledger: DataFrame) -> DataFrame:
-    """The ledger lines that a merge changed or added, the new ones numbered after all others."""
-    last_line = ledger.agg(F.max("row_id")).first()[0] or 0
-    first_new = max(last_line + 1, FIRST_APPENDED_LINE)
+    """The ledger lines that a merge changed or added, the new ones with a ``row_id``."""
+    appended = ledger.filter(F.col("row_id").between(APPENDED_LINES.start, APPENDED_LINES.stop))
+    first_new = appended.agg(F.max("row_id") + 1).first()[0] or APPENDED_LINES.start
     inserted = number_rows(merge.new, ["sample_row_id"], "row_id", start=first_new)
     return stack(merge.known.filter(F.col("action") == "updated"), inserted).select(*LEDGER)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.text import is_blank, trimmed
 from cagebook.operators.cleaning import by_named_parent, is_unreadable, with_parsed_cells
-from cagebook.operators.joins import skew_join, stack, with_key_flag
+from cagebook.operators.joins import having_key, skew_join, stack, with_key_flag
 from cagebook.operators.summaries import LIST_SEPARATOR, group_sizes
 from cagebook.schemas import ROSTER_CELLS, ROSTER_HEADERS
+from cagebook.sinks.scratch import materialize
 
 
 def find_problems(roster: DataFrame, archive: DataFrame) -> DataFrame:
@@ -69,16 +70,19 @@ def suggest_spellings(rows: DataFrame, column: str, min_ratio: int = 10) -> Data
     Spellings are not compared in pairs. Each key keeps only its commonest spelling, and a
     spelling takes the best over its keys.
     """
-    spellings = group_sizes(rows, [column]).withColumn("folded", F.lower(trimmed(column)))
-    keyed = spellings.select(column, "animals", F.explode(_slip_keys(F.col("folded"))).alias("key"))
+    folded = F.col("folded")
+    spellings = materialize(
+        group_sizes(rows, [column]).withColumn("folded", F.lower(trimmed(column)))
+    ).withColumn("length", F.length(folded))
+    common = spellings.filter(F.col("animals") >= min_ratio)
+    lengths = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
+    of_like_length = having_key(spellings, common.select(lengths))
+
+    key = F.explode(_slip_keys(folded))
     rank = F.struct((-F.col("animals")).alias("rarity"), F.col(column).alias("spelling"))
-    leaders = (
-        keyed.groupBy("key")
-        .agg(F.min(rank).alias("best"), F.count("*").alias("spellings"))
-        .filter(F.col("spellings") > 1)
-    )
+    leaders = common.withColumn("key", key).groupBy("key").agg(F.min(rank).alias("best"))
     return (
-        skew_join(keyed, leaders, ["key"])
+        skew_join(of_like_length.withColumn("key", key), leaders, ["key"])
         .filter(F.col("best.spelling") != F.col(column))
         .filter(-F.col("best.rarity") >= F.col("animals") * min_ratio)
         .groupBy(column, "animals")

@@ -1,6 +1,7 @@
 """Jobs over the downloaded tabs of many working sheets."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cagebook.operators import cleaning, versions
 from cagebook.operators.cleaning import CAGE_FIGURES, Cleaning
 from cagebook.operators.joins import stack
 from cagebook.operators.summaries import group_sizes
+from cagebook.parallel import side_by_side
 from cagebook.plans.cages import ALL_CAGES, EUTHANASIA, FEMALE_CONSOLIDATION, daily_reports
 from cagebook.plans.roster import CLEANED_CELLS
 from cagebook.sinks.output import Output
@@ -96,18 +98,17 @@ def consolidate_exports(
 ) -> DataFrame:
     """The daily run: cage, consolidation and euthanasia reports from each sheet's newest live tab.
 
-    Writes the three reports, each covering all sheets, and a report of what was rejected. Returns
-    a line per sheet with its counts; a rejected or empty file gives zeros, not an older version.
+    Writes the three reports, each covering all sheets, and a report of what was rejected. Writes
+    and returns each sheet's counts; a rejected or empty file gives zeros, not an older version.
     """
     out = out or Output.scratch(spark)
     files = live_tabs(EXPORTS.read(spark, source))
     newest = materialize(versions.newest_versions(files).select("sheet", "path"))
     chosen = spread(files).join(newest.select("path"), "path", "semi")
     records, rejects = parse_exports(chosen, sep, skip_lines)
-    out.report("rejected_exports", rejects)
-
     rosters = with_sheet_and_tab(records).withColumnRenamed("record_no", "row_id")
-    live = materialize(cleaning.living(rosters))
+    report_rejects = partial(out.report, "rejected_exports", rejects)
+    live, _ = side_by_side(spark, [partial(materialize, cleaning.living(rosters)), report_rejects])
     reports = daily_reports(live, out, within=["sheet"])
 
     counted = {
@@ -118,7 +119,8 @@ def consolidate_exports(
     }
     counts = stack(*(group_sizes(rows, ["sheet"], name) for name, rows in counted.items()))
     per_sheet = counts.groupBy("sheet").agg(*(F.sum(name).alias(name) for name in counted))
-    return cleaning.with_reorg_alert(newest.join(per_sheet, "sheet", "left").fillna(0))
+    summary = cleaning.with_reorg_alert(newest.join(per_sheet, "sheet", "left").fillna(0))
+    return out.table(out.dated("sheet_counts"), summary)
 
 
 def export_changes(

@@ -58,8 +58,9 @@ def process_plate_workbooks(
 ) -> DataFrame:
     """Turn sample workbooks into layouts, sample lists and roster rows; return counts per file.
 
-    Keeps ``plate_layouts``, ``plate_sample_lists``, ``plate_roster_rows`` and ``plate_rejects`` by
-    workbook, so processing one again replaces what it gave before. Workbooks are only read.
+    Keeps ``plate_layouts``, ``plate_sample_lists``, ``plate_roster_rows``, ``plate_counts`` and
+    ``plate_rejects`` by workbook, so processing one again replaces what it gave before. The
+    workbooks themselves are only read.
     """
     out = out or Output.scratch(spark)
     files = WORKBOOKS.read(spark, source)
@@ -67,25 +68,20 @@ def process_plate_workbooks(
     lines = as_plate_samples(decoded)
     rejects = samples_and_rejects(decoded).rejects.withColumnRenamed("path", "source_file")
     wells = materialize(plates.complete_plates(lines))
+    counts = plates.plate_counts(wells)
+    is_accepted = F.col("reason").isNull().alias("accepted")
+    figures = counts.drop("source_file").columns
+    per_file = stack(counts, rejects).select("source_file", is_accepted, *figures).fillna(0)
 
     tables = {
+        "plate_counts": per_file,
         "plate_rejects": rejects,
         "plate_layouts": sorted_by(plates.layouts(lines), *LAYOUT_ORDER),
         "plate_sample_lists": sorted_by(wells.select(*SAMPLE_LIST), *WELL_ORDER),
         "plate_roster_rows": sorted_by(plates.as_roster_rows(wells), *WELL_ORDER),
     }
     out.replace_by_key(files.select(F.col("path").alias("source_file")), tables)
-
-    counts = plates.plate_counts(wells)
-    return (
-        stack(counts, rejects)
-        .fillna(0)
-        .select(
-            F.col("source_file").alias("path"),
-            F.col("reason").isNull().alias("accepted"),
-            *counts.drop("source_file").columns,
-        )
-    )
+    return per_file.withColumnRenamed("source_file", "path")
 
 
 def write_plate_workbooks(
@@ -94,7 +90,7 @@ def write_plate_workbooks(
     """Save a copy of each workbook with tabs for its layout, sample list and roster rows.
 
     The copies go to ``yymmdd-bench_workbooks``, and every tab prints its name, the ``initials``
-    and the date. Returns a receipt per workbook, with a ``reason`` where there is no copy.
+    and the date. Writes and returns a receipt per workbook, with a ``reason`` if it has no copy.
     """
     out = out or Output.scratch(spark)
     files = WORKBOOKS.read(spark, source)
@@ -107,10 +103,12 @@ def write_plate_workbooks(
         "Roster rows": Tab(plates.as_roster_rows(wells), _ROSTER_TAB, WELL_ORDER),
     }
     with out.publishing(spark, out.dated("bench_workbooks")) as folder:
-        receipts = save_with_tabs(files, tabs, folder, initials)
-    return stack(receipts, samples_and_rejects(decoded).rejects).select(
+        saved = save_with_tabs(files, tabs, folder, initials)
+    receipts = stack(saved, samples_and_rejects(decoded).rejects).select(
         "path", F.col("reason").isNull().alias("saved"), "added_rows", "size_bytes", "reason"
     )
+    out.report("bench_receipts", receipts)
+    return receipts
 
 
 def clean_plate_sheets(spark: SparkSession, source: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cagebook import filesystem
+from cagebook.functions.text import any_of
 from cagebook.operators.joins import stack
 from cagebook.sinks import xlsx
 from cagebook.sinks.scratch import materialize
@@ -69,15 +70,14 @@ def save_with_tabs(
     header_rows = {name: list(tab.headers.values()) for name, tab in tabs.items()}
 
     def save(book: dict) -> dict:
-        added = {name: [header] for name, header in header_rows.items()}
-        for row in book["rows"]:
-            added[row["tab"]].append(row["cells"])
+        added = {name: [header, *book[name]] for name, header in header_rows.items()}
         try:
             content = xlsx.add_tabs(book["content"], added, initials)
         except DAMAGE as error:
             return {"path": book["path"], "reason": f"unreadable workbook: {error}"}
         _write_file(folder_uri, book["path"], content)
-        return {"path": book["path"], "added_rows": len(book["rows"]), "size_bytes": len(content)}
+        added_rows = sum(len(book[name]) for name in added)
+        return {"path": book["path"], "added_rows": added_rows, "size_bytes": len(content)}
 
     def save_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,27 +93,15 @@ def save_with_tabs(
         .groupBy("path")
         .agg(
             F.first("content", ignorenulls=True).alias("content"),
-            F.sort_array(F.collect_list("row")).alias("rows"),
+            *(F.sort_array(F.collect_list(name))["cells"].alias(name) for name in tabs),
         )
-        .filter(F.size("rows") > 0)
-        .withColumn("rows", F.transform("rows", lambda row: row.dropFields("place")))
+        .filter(any_of(F.size(name) > 0 for name in tabs))
     )
     return materialize(books.mapInArrow(save_all, from_arrow_schema(_RECEIPTS)))
 
 
 def _cell_rows(name: str, tab: Tab) -> DataFrame:
-    is_text = {column: kind == "string" for column, kind in tab.rows.dtypes}
-    place = [
-        F.struct(
-            F.col(key).isNull().alias("last"),
-            (F.col(key) if is_text[key] else F.lit("")).alias("text"),
-            (F.lit(0) if is_text[key] else F.col(key)).cast("bigint").alias("number"),
-        )
-        for key in tab.order
-    ]
-    row = F.struct(
-        F.lit(name).alias("tab"),
-        F.array(*place).alias("place"),
-        F.array(*tab.headers).alias("cells"),
-    )
-    return tab.rows.select(F.col("source_file").alias("path"), row.alias("row"))
+    """The tab's rows as structs that sort in its order, nulls last."""
+    place = [part for key in tab.order for part in (F.isnull(key), F.col(key))]
+    row = F.struct(*place, F.array(*tab.headers).alias("cells"))
+    return tab.rows.select(F.col("source_file").alias("path"), row.alias(name))

@@ -25,7 +25,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.ui.explainMode": "simple",
-        "spark.driver.memory": "4g",
         # The inputs are tiny, so optimizing the generated code would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -9,11 +9,12 @@ import pytest
 
 from cagebook.plans import exports
 from cagebook.schemas import ROSTER_CELLS, TABLES
+from cagebook.sinks.output import Output
 from cagebook.sources.delimited import read_roster_text
 from cagebook.sources.exports import parse_exports
 from tests import by_hand
 from tests.by_hand import export_records, grouped, live_files_by_sheet, status
-from tests.helpers import bag, dicts, frame
+from tests.helpers import bag, dicts, frame, read_report
 
 
 def test_records_are_those_of_the_csv_module(run, tables):
@@ -125,6 +126,23 @@ def test_daily_run_reports_on_each_sheets_newest_file(run, tables):
     assert "exports/b/gone - Live.tsv" in {line["path"] for line in job.report("rejected_exports")}
 
 
+def test_a_daily_run_that_failed_is_completed_by_the_next(spark, run, colony, out, monkeypatch):
+    report = Output.report
+
+    def fail_once(output, name, *args, **kwargs):
+        if name == "FemaleCons":
+            raise OSError("made-up full disk")
+        return report(output, name, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Output, "report", fail_once)
+        exports.consolidate_exports(spark, colony, out)
+    exports.consolidate_exports(spark, colony, out)
+
+    for name in ("AllCages", "FemaleCons"):
+        assert read_report(out.path(f"211215-{name}")) == run("consolidate_exports").report(name)
+
+
 def test_changes_between_successive_downloads(run, tables):
     def states(file):
         records = reversed(export_records(file))
