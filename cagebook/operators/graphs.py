@@ -74,7 +74,9 @@ def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def connect(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Merge labels until all nodes of a connected component, and only they, share one.
 
-    ``labels`` gives each ``node`` a first ``label``, which is itself or a node connected to it.
+    Nodes are strings or longs. ``labels`` gives each ``node`` a first ``label``, which is itself or
+    a node connected to it.
+
     In every pass each label joins the one that a seeded hash ranks first among its neighbours and
     whatever else a batch of edges ties it to. That shrinks the graph by a constant factor whatever
     its shape, so even a long chain takes only logarithmically many passes.
@@ -100,7 +102,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node).alias(f"{node}_rank")
 
     ranked = edges.sortWithinPartitions("a").select(rank("a"), "a", rank("b"), "b")
-    offers = ranked.mapInArrow(_leaders_within_batches, "node string, label string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = ranked.mapInArrow(_leaders_within_batches, f"node {node_type}, label {node_type}")
     return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
 
 
@@ -108,7 +111,7 @@ def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """For each node of a batch of edges, the first-ranked node that those edges connect it to."""
     above = {}
 
-    def leader(node: tuple[int, str]) -> tuple[int, str]:
+    def leader(node: tuple) -> tuple:
         while above.setdefault(node, node) != node:
             above[node] = above[above[node]]
             node = above[node]
