@@ -36,6 +36,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, hadoop_path = _resolve(spark, path)
     if not system.mkdirs(hadoop_path):
@@ -50,10 +56,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder under ``parent``; it alone is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/cagebook-{unique_suffix()}"
-    make_folder(spark, path)
-    system, hadoop_path = _resolve(spark, path)
-    system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent``; it alone is removed when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._path = f"{parent.rstrip('/')}/cagebook-{unique_suffix()}"
+        self._given_out: set[str] = set()
+        make_folder(spark, self._path)
+        system, hadoop_path = _resolve(spark, self._path)
+        system.deleteOnExit(hadoop_path)
+
+    def new_path(self) -> str:
+        path = f"{self._path}/{unique_suffix()}"
+        self._given_out.add(path)
+        return path
+
+    def take_back(self, spark: SparkSession, path: str) -> None:
+        """Remove what was written to a ``new_path``. Any other path raises ``KeyError``."""
+        self._given_out.remove(path)
+        system, hadoop_path = _resolve(spark, path)
+        system.delete(hadoop_path, True)

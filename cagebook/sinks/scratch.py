@@ -5,13 +5,19 @@ size, which a checkpointed RDD does not.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cagebook import filesystem
+from cagebook.filesystem import TemporaryFolder, literal
 
-# This application's own folder within each shared folder.
-_own_folders: dict[str, str] = {}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# This application's own folder within each shared folder, and where each table was written.
+_own_folders: dict[str, TemporaryFolder] = {}
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,17 +30,45 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = filesystem.make_temporary_folder(spark, shared)
-    return f"{_own_folders[shared]}/{filesystem.unique_suffix()}"
+        _own_folders[shared] = TemporaryFolder(spark, shared)
+    return _own_folders[shared]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that all executors can reach and that lasts as long as the application."""
+    return _own_folder(spark).new_path()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, and return a DataFrame that reads the result."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder = _own_folder(spark)
+    path = folder.new_path()
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+    table = spark.read.schema(rows.schema).parquet(literal(path))
+    _written[table] = folder, path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        folder, path = _written.pop(table)
+        folder.take_back(table.sparkSession, path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each write gives up its shuffle files as it ends.
+
+    Otherwise they stay until a garbage collection, so the steps of a job add up on the disks.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

@@ -3,21 +3,28 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook import filesystem
-from cagebook.operators.joins import skew_join, stack
+from cagebook.operators.joins import having_key, skew_join, stack
 
-_COMMITTED = re.compile(r"(.*/v(\d+)-(full|changes)-[0-9a-f]+)/_SUCCESS")
+_COMMITTED = re.compile(r"(.*/v(\d+)-(full|changes|since(\d+))-[0-9a-f]+)/_SUCCESS")
+# A lookup names up to so many keys to the Parquet reader, which tests lists of ten exactly.
+_NAMED_KEYS, _KEYS_PER_LIST = 300, 10
 
 
 class _Version(NamedTuple):
+    """A folder that holds all changes from the version ``since`` on; a full one, from 0."""
+
     number: int
     path: str
-    is_full: bool
+    since: int
 
 
 @dataclass(frozen=True)
@@ -25,9 +32,12 @@ class StoredTable:
     """A folder of numbered versions, each holding the new rows of the keys it replaces.
 
     A version counts once Spark has committed it, and is never touched again, so a failed write
-    leaves the table as it was. Readers take each key from the newest version that has it. After
-    ``max_changes`` such versions the next write stores the whole table, which keeps reads cheap;
-    the folders before it are then only history.
+    leaves the table as it was. Readers take each key from the newest version that has it.
+
+    Small updates stay cheap on a large table. Files are sorted by key, so a ``lookup`` reads only
+    the pages that can hold its keys. Once readers need over ``max_changes`` versions, a write takes
+    in the latest ones, but none that is more than twice as large as those after it together. So
+    the bulk of the table is rewritten only when the changes amount to half of it.
     """
 
     spark: SparkSession
@@ -36,7 +46,11 @@ class StoredTable:
     max_changes: int = 16
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._layers())
+
+    def newest_version(self) -> int:
+        """The number of the last committed write, or -1."""
+        return max((layer.number for layer in self._layers()), default=-1)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows as version 0, unless it has been started already."""
@@ -50,8 +64,8 @@ class StoredTable:
 
         Writing the newest ``version`` again does nothing, so a stream may replay its last batch.
         """
-        versions = self._versions()
-        newest = versions[-1].number if versions else -1
+        layers = self._layers()
+        newest = layers[-1].number if layers else -1
         number = newest + 1 if version is None else version
         if number < newest:
             raise ValueError(f"{self.path} is at version {newest} and cannot go back to {number}")
@@ -59,28 +73,61 @@ class StoredTable:
             return
 
         content = rows.withColumn("_cleared", F.lit(False))
-        if versions and cleared is not None:
+        if layers and cleared is not None:
             content = stack(content, cleared.select(*self.keys, F.lit(True).alias("_cleared")))
-        current = _since_last_full(versions)
-        is_full = not current or len(current) > self.max_changes
-        if current and is_full:
-            content = self._newest_rows([*self._load(current), content])
-        kind = "full" if is_full else "changes"
+        taken_in = self._due_for_merging(layers)
+        if taken_in:
+            content = self._newest_rows([*self._load(taken_in), content])
+        if taken_in == layers:
+            kind, content = "full", content.filter(~F.col("_cleared"))
+        else:
+            kind = f"since{taken_in[0].since}" if taken_in else "changes"
         target = f"{self.path}/v{number:08}-{kind}-{filesystem.unique_suffix()}"
-        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(target)
+        writer = content.sortWithinPartitions(self.keys[0]).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        if not versions:
+        return self._read(F.lit(True), before)
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that have one of these keys."""
+        leading = F.col(self.keys[0])
+        named = [value for (value,) in keys.select(leading).distinct().take(_NAMED_KEYS + 1)]
+        may_match = F.lit(True)
+        if len(named) <= _NAMED_KEYS:
+            lists = (leading.isin(*some) for some in batched(named, _KEYS_PER_LIST))
+            may_match = reduce(or_, lists, F.lit(False))
+        return having_key(self._read(may_match, before), keys.select(*self.keys))
+
+    def _read(self, key_test: Column, before: int | None) -> DataFrame:
+        if not (layers := self._layers(before)):
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._newest_rows(self._load(_since_last_full(versions))).drop("_cleared")
+        rows = self._newest_rows([layer.filter(key_test) for layer in self._load(layers)])
+        return rows.filter(~F.col("_cleared")).drop("_cleared")
 
-    def _versions(self) -> list[_Version]:
+    def _layers(self, before: int | None = None) -> list[_Version]:
+        """The versions that a reader needs, oldest first."""
         markers = filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/v*/_SUCCESS")
-        names = filter(None, map(_COMMITTED.fullmatch, markers))
-        return sorted(_Version(int(name[2]), name[1], name[3] == "full") for name in names)
+        versions = [
+            _Version(int(name[2]), name[1], 0 if name[3] == "full" else int(name[4] or name[2]))
+            for name in filter(None, map(_COMMITTED.fullmatch, markers))
+        ]
+        layers = []
+        for version in sorted(versions, reverse=True):
+            if before is None or version.number < before:
+                layers.insert(0, version)
+                before = version.since
+        return layers
+
+    def _due_for_merging(self, layers: list[_Version]) -> list[_Version]:
+        if len(layers) <= self.max_changes:
+            return []
+        sizes = [filesystem.size(self.spark, layer.path) for layer in layers]
+        start = len(layers) - 1
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return layers[start:]
 
     def _load(self, versions: list[_Version]) -> list[DataFrame]:
         first, *later = (filesystem.literal(version.path) for version in versions)
@@ -88,18 +135,13 @@ class StoredTable:
         return [full, *(self.spark.read.schema(full.schema).parquet(path) for path in later)]
 
     def _newest_rows(self, layers: list[DataFrame]) -> DataFrame:
-        """Lay later versions over the first one."""
+        """Lay later versions over the first one. Keys that were cleared keep a row that says so."""
         if len(layers) == 1:
-            return layers[0].filter(~F.col("_cleared"))
+            return layers[0]
         numbered = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         replaced = stack(*numbered[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         return (
-            skew_join(stack(*numbered).filter(~F.col("_cleared")), replaced, self.keys, "left")
+            skew_join(stack(*numbered), replaced, self.keys, "left")
             .filter(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
             .select(layers[0].columns)
         )
-
-
-def _since_last_full(versions: list[_Version]) -> list[_Version]:
-    start = max((n for n, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]
