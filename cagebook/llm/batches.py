@@ -26,13 +26,13 @@ def slices(values: pa.Array) -> Iterator[slice]:
 def sliced_udf(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that calls ``kernel`` on the ``slices`` of its first argument."""
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0]):
                 yield kernel(*(column[part] for column in columns))
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, result_type)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -4,14 +4,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.llm import documents
+from cagebook.llm.licenses import scan_licenses
+from cagebook.llm.line_dedup import dedup_lines
 from cagebook.llm.mixing import Recipe, plan_mix
 from cagebook.llm.pieces import PieceTokenizer
+from cagebook.llm.quality import judge_quality
 from cagebook.llm.secret_scan import BASE_KINDS, scan_secrets
 from cagebook.llm.simhash import near_duplicates
 from cagebook.llm.tables import read_table
 from cagebook.llm.top_k import quantized, top_inner_products
+from cagebook.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, path_of
+from cagebook.operators.joins import skew_join
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's word figures and perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, source, "documents"))
+
+
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's confirmed licence families, where they stand, and its unconfirmed ones."""
+    confirmed = F.filter("licenses", lambda notice: notice["confirmed"])
+    doubtful = F.filter("licenses", lambda notice: ~notice["confirmed"])
+
+    def families(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["family"])), ",")
+
+    return scan_licenses(read_table(spark, source, "documents")).select(
+        "doc_id",
+        F.size(confirmed).cast("bigint").alias("n_notices"),
+        families(confirmed).alias("families"),
+        _listed(confirmed, "family").alias("spans"),
+        F.round(F.array_min(confirmed["probability"]), 3).alias("min_probability"),
+        families(doubtful).alias("unconfirmed_families"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, source, "documents"))
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -20,6 +59,20 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page is allowed, by the site rules or else by rules mined from ``labels``.
+
+    Labels are given to documents, and a page shows the document whose id ends its path. The page
+    is a bad example if any label of that document says that it is toxic or of low quality.
+    """
+    pages = read_table(spark, source, "pages")
+    shown = F.regexp_extract(path_of("url"), r"/([0-9]+)(?:/|\.html)?\z", 1).try_cast("bigint")
+    is_bad = F.bool_or(F.greatest(F.col("quality") == 0, F.col("toxic") == 1))
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg(is_bad.alias("is_bad"))
+    labelled = skew_join(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"])
+    return judge_urls(pages, mine_rules(labelled), SITE_RULES)
+
+
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
     found = near_duplicates(read_table(spark, source, "documents"))
@@ -45,16 +98,12 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     def number(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("bigint").alias(f"n_{value}")
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
-
     reported = F.filter("secrets", lambda s: s["kind"].isin(BASE_KINDS) | (s["verdict"] == "live"))
     return scan_secrets(read_table(spark, source, "documents")).select(
         "doc_id",
         *(number("kind", kind) for kind in BASE_KINDS),
-        F.sha2(listed(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
-        listed(reported).alias("spans"),
+        F.sha2(_listed(having("kind", *BASE_KINDS), "kind"), 256).alias("base_sha256"),
+        _listed(reported, "kind").alias("spans"),
         number("verdict", "live"),
         number("verdict", "example"),
     )
@@ -73,3 +122,9 @@ def piece_digests(spark: SparkSession, source: str, *, model_path: str | None =
             F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    named = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    return F.array_join(named, ",")
