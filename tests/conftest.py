@@ -17,14 +17,16 @@ from cagebook.schemas import TABLES
 from cagebook.session import local_session
 from cagebook.sinks.output import Output
 from tests.awkward import awkward_rows
-from tests.helpers import REPORT_DATE, arrow_table, read_report, write_table
+from tests.helpers import REPORT_DATE, arrow_table, executed_plans, read_report, write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "100000",
         # The inputs are tiny, so optimizing the generated code would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -52,11 +54,17 @@ def configured(spark):
 
 
 @pytest.fixture(scope="session")
-def tables() -> dict[str, list[dict]]:
+def smallest_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def tables(smallest_tables) -> dict[str, list[dict]]:
     """The rows of the smallest tables, with awkward ones added."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
     return {
-        name: pq.read_table(folder / f"{name}.parquet").to_pylist()
+        name: pq.read_table(smallest_tables / f"{name}.parquet").to_pylist()
         + arrow_table(TABLES[name], extra).to_pylist()
         for name, extra in awkward_rows().items()
     }
@@ -85,11 +93,12 @@ def out(tmp_path) -> Output:
 
 
 class Run(NamedTuple):
-    """What a job returned and wrote."""
+    """What a job returned and wrote, and the physical plans of all that it ran."""
 
     frame: DataFrame
     result: pa.Table
     out: Output
+    plans: list[str]
 
     @property
     def rows(self) -> list[dict]:
@@ -110,8 +119,9 @@ def run(spark, colony, tmp_path_factory, request):
     def run_job(name: str) -> Run:
         job, output = JOBS[name], Output(str(tmp_path_factory.mktemp(name)), REPORT_DATE)
         arguments = [output] if "out" in inspect.signature(job).parameters else []
-        frame = job(spark, colony, *arguments)
-        return Run(frame, frame.toArrow(), output)
+        with executed_plans(spark) as plans:
+            frame = job(spark, colony, *arguments)
+            return Run(frame, frame.toArrow(), output, plans)
 
     # Small jobs leave most cores idle, so the ones that tests are named after run ahead together.
     # A failure is not cached, and so is raised again in its own test.

@@ -2,7 +2,11 @@
 
 import csv
 import io
+import os
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from zipfile import ZipFile
@@ -47,6 +51,15 @@ def write_table(folder: Path, name: str, rows, part: int | None = None) -> None:
     pq.write_table(arrow_table(TABLES[name], rows), path)
 
 
+def unpack(folder: Path, files) -> None:
+    """Write the rows of a packed table as files with their times."""
+    for file in files:
+        path, content, time = folder / file["path"], file["content"], file["modified_at"].timestamp()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(path, (time, time))
+
+
 def numbered(columns: str, *lines: tuple) -> list[dict]:
     """Lines with a row_id counted from 1."""
     return [
@@ -65,6 +78,28 @@ def bag(rows) -> Counter:
     return Counter(tuple(row.values() if isinstance(row, dict) else row) for row in rows)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that gets the plans of all actions of the block, writes included, as it ends.
+
+    Other threads' blocks are told apart by their descriptions. A stream sets its own, so its
+    batches are counted for every block that is open at the time.
+    """
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    earlier, name = store.executionsCount(), f"watched {uuid.uuid4()}"
+    spark.sparkContext.setJobDescription(name)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    executions = store.executionsList(earlier, 2**30).iterator()
+    while executions.hasNext():
+        execution = executions.next()
+        if (description := execution.description()) == name or "watched" not in description:
+            plans.append(execution.physicalPlanDescription())
+
+
 def read_report(folder: Path | str, sep: str = "\t") -> list[dict]:
     """The lines of all part files, in name order."""
     lines = []
