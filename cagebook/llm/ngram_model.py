@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model of each language (Chen and Goodman, 1998).
 
 Its symbols are the bytes of UTF-8, so it needs no vocabulary and suits any script. Spark counts
-every n-gram of every document and estimates the model by joins; nothing is sampled or pruned.
+every n-gram of every document and estimates the model by joins, whatever its size.
 
 The model is a table of *shards*. Each has sorted ``keys``, which hash a language and an n-gram,
 beside their ``weights``: the n-gram's log probability or, if its last symbol is blank, the log
@@ -38,10 +38,14 @@ _SHARD_ENTRIES = 1 << 14
 _GRAM = ["lang_key", "gram"]
 
 
-def count_model(docs: DataFrame, order: int = 5, unlearned: bytes = b"") -> DataFrame:
+def count_model(
+    docs: DataFrame, order: int = 5, *, min_frequency: int = 2, unlearned: bytes = b""
+) -> DataFrame:
     """The shards of the model of each ``lang``, where null is a language too.
 
-    N-grams that hold one of the ``unlearned`` bytes are not learned, so they stay improbable.
+    An n-gram seen fewer than ``min_frequency`` times leaves its whole count to the lower orders.
+    Otherwise the model would know each piece of gibberish by heart, and find it fluent. N-grams
+    that hold one of the ``unlearned`` bytes are not learned, so they stay improbable.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {_MAX_ORDER}")
@@ -53,7 +57,7 @@ def count_model(docs: DataFrame, order: int = 5, unlearned: bytes = b"") -> Data
     with freeing_shuffles(docs.sparkSession):
         longest = materialize(counts.groupBy(_GRAM).agg(F.sum("frequency").alias("frequency")))
         grams = materialize(_with_lower_orders(longest, order))
-        shares = materialize(_discounted(grams))
+        shares = materialize(_discounted(grams, min_frequency))
         n_shards = max(1, ceil(shares.count() / _SHARD_ENTRIES))
         entry = F.struct(
             F.xxhash64(*_GRAM).alias("keys"),
@@ -62,6 +66,7 @@ def count_model(docs: DataFrame, order: int = 5, unlearned: bytes = b"") -> Data
         )
         shards = materialize(
             _entries(shares, order)
+            .filter(F.col("frequency") >= min_frequency)
             .groupBy(F.pmod(F.xxhash64(*_GRAM), F.lit(n_shards)).alias("shard"))
             .agg(F.sort_array(F.collect_list(entry)).alias("all"), F.lit(order).alias("order"))
             .select("shard", "order", "all.keys", "all.weights", "all.levels")
@@ -116,7 +121,7 @@ def _with_lower_orders(longest: DataFrame, order: int) -> DataFrame:
     return stack(*levels)
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
+def _discounted(grams: DataFrame, min_frequency: int) -> DataFrame:
     """The share of its context that each n-gram ``keeps``, and that the context ``passes`` down."""
     seen = [F.count_if(F.col("count") == times) for times in range(5)]
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -129,7 +134,8 @@ def _discounted(grams: DataFrame) -> DataFrame:
     discounts = grams.groupBy("lang_key", "order").agg(
         F.array(*map(discount_for, (1, 2, 3))).alias("discounts")
     )
-    discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
+    usual = F.col("discounts")[F.least("count", F.lit(3)) - 1]
+    discount = F.when(F.col("frequency") >= min_frequency, usual).otherwise(F.col("count"))
     # A context has at most one row for each symbol.
     context = Window.partitionBy("lang_key", _context_of(F.col("gram")))
     total = F.sum("count").over(context)

@@ -41,12 +41,13 @@ def byte_ngrams(text: str | None, order: int) -> list[bytes]:
 
 
 def kneser_ney(texts: list[str | None], order: int) -> Callable[[bytes], float]:
-    """The probability of an n-gram's last byte after the others."""
+    """The probability of an n-gram's last byte after the others. What occurs once keeps nothing."""
     counts = {order: Counter(gram for text in texts for gram in byte_ngrams(text, order))}
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
 
-    discounts, following = {}, defaultdict(list)
+    frequency = Counter(gram[n:] for gram in counts[order].elements() for n in range(order))
+    usual, discounts, following = {}, Counter(), defaultdict(list)
     for length, grams in counts.items():
         seen = Counter(grams.values())
         for times in (1, 2, 3):
@@ -54,9 +55,10 @@ def kneser_ney(texts: list[str | None], order: int) -> Callable[[bytes], float]:
             if seen[times] and seen[1] + seen[2]:
                 ratio = seen[1] / (seen[1] + 2 * seen[2])
                 estimate = times - (times + 1) * ratio * seen[times + 1] / seen[times]
-            discounts[length, times] = estimate if 0 < estimate < times else times / 2
+            usual[times] = estimate if 0 < estimate < times else times / 2
         for gram, count in grams.items():
-            following[gram[:-1]].append(count)
+            discounts[gram] = usual[min(count, 3)] if frequency[gram] > 1 else count
+            following[gram[:-1]].append(gram)
 
     def probability(gram: bytes) -> float:
         if not gram:
@@ -64,10 +66,8 @@ def kneser_ney(texts: list[str | None], order: int) -> Callable[[bytes], float]:
         lower, siblings = probability(gram[1:]), following.get(gram[:-1])
         if not siblings:
             return lower
-        count = counts[len(gram)][gram]
-        own = count and count - discounts[len(gram), min(count, 3)]
-        freed = sum(discounts[len(gram), min(other, 3)] for other in siblings)
-        return (own + freed * lower) / sum(siblings)
+        own, freed = counts[len(gram)][gram] - discounts[gram], sum(map(discounts.get, siblings))
+        return (own + freed * lower) / sum(map(counts[len(gram)].get, siblings))
 
     return probability
 
@@ -98,7 +98,8 @@ def targets(sizes: dict, weights: dict, volume: float, max_epochs: int) -> dict:
     full = {}
     while True:
         free = [name for name in sizes if name not in full]
-        left, weight = volume * sum(sizes.values()) - sum(full.values()), sum(map(weights.get, free))
+        left = volume * sum(sizes.values()) - sum(full.values())
+        weight = sum(map(weights.get, free))
         shares = {name: weight and left * weights[name] / weight for name in free}
         above = {n: max_epochs * sizes[n] for n in free if shares[n] > max_epochs * sizes[n]}
         if not above:
@@ -142,7 +143,11 @@ def top_k(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple]:
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, length in kinds
