@@ -157,7 +157,7 @@ def _words(text: Column) -> Column:
 
 
 def _features(words: Column) -> Column:
-    """The distinct words and pairs of the vocabulary. Other words become nulls, and pair with none."""
+    """The distinct words and pairs of the vocabulary. Other words turn null and pair with none."""
     singles, pairs = (
         ", ".join(f"'{gram}'" for gram in VOCABULARY if (" " in gram) == is_pair)
         for is_pair in (False, True)

@@ -43,7 +43,7 @@ class Recipe:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if min(weights, default=-1) < 0 or self.volume < 0:
-            raise ValueError("there must be weights, and neither they nor the volume may be negative")
+            raise ValueError("weights are needed, and neither they nor the volume may be negative")
         if self.max_epochs < 1 or self.block_words < 1:
             raise ValueError("max_epochs and block_words must be at least 1")
 
@@ -225,4 +225,5 @@ def _with_running_sum(
 
 
 def _sum_before(value: ColumnOrName, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))

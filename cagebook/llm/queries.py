@@ -126,5 +126,5 @@ def piece_digests(spark: SparkSession, source: str, *, model_path: str | None =
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
-    named = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    named = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
     return F.array_join(named, ",")

@@ -16,6 +16,9 @@ from cagebook.sinks.scratch import materialize, release
 from cagebook.sinks.stored import StoredTable
 from cagebook.streaming.runner import no_rows
 
+# For each tokenizer version, what counts the tokens of a text column.
+Tokenizers = Mapping[str, Callable[[Column], Column]]
+
 GROUP = ["source", "lang", "tokenizer"]
 MEASURES = ["n_docs", "n_bytes", "n_tokens"]
 
@@ -24,15 +27,13 @@ _COLUMNS = (
 )
 
 
-def standard_tokenizers(
-    spark: SparkSession, model_path: str | None = None
-) -> dict[str, Callable[[Column], Column]]:
+def standard_tokenizers(spark: SparkSession, model_path: str | None = None) -> Tokenizers:
     """Counters by version: of words, and of SentencePiece ids under the digest of the model."""
     pieces = PieceTokenizer(spark, model_path)
     return {"words@1": documents.word_count, f"pieces@{pieces.version}": pieces.count}
 
 
-def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """A row of ``key_id``, ``GROUP`` and ``MEASURES`` for every row and tokenizer version.
 
     A null text counts as an empty one, and a long one whole. Other columns are ignored.
@@ -106,7 +107,7 @@ class TokenLedger:
         return self._totals.read().drop("group_key")
 
     def rollup(self) -> DataFrame:
-        """The totals of each tokenizer version, also over ``all_sources`` and over ``all_langs``."""
+        """The totals of each tokenizer version, also over ``all_sources`` and ``all_langs``."""
         sets = [GROUP, ["source", "tokenizer"], ["lang", "tokenizer"], ["tokenizer"]]
         flags = [(F.grouping(name) == 1).alias(f"all_{name}s") for name in ("source", "lang")]
         return self.totals().groupingSets(sets, *GROUP).agg(*flags, *_sums())

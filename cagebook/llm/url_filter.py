@@ -110,7 +110,7 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, site_rules: Sequence[SiteRule] = ()
 ) -> DataFrame:
-    """For every row ``page_id``, ``host``, ``path``, the site ``rule`` that fits, and a ``verdict``.
+    """For every row ``page_id``, ``host``, ``path``, the site ``rule`` that fits and a ``verdict``.
 
     The longest site rule decides, and of tied ones the first. Without one, the best of the mined
     ``rules`` decides, which is shown as ``mined_rule`` with its ``confidence``. Best is the most
@@ -185,8 +185,8 @@ def _frequent_combinations(
     # Rounding must not raise the share above the number of rows that it stands for.
     itemsets = FPGrowth(minSupport=min(1.0, min_share * (1 - 1e-12))).fit(baskets).freqItemsets
     labels = F.lit([ALLOW, BLOCK])
-    is_wanted = F.arrays_overlap("items", labels) & F.size("items").between(3, pruning.max_tokens + 1)
-    return itemsets.filter(is_wanted).select(
+    has_size = F.size("items").between(3, pruning.max_tokens + 1)
+    return itemsets.filter(has_size & F.arrays_overlap("items", labels)).select(
         F.sort_array(F.array_except("items", labels)).alias("rule_tokens")
     )
 
