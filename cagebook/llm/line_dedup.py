@@ -1,10 +1,12 @@
 """Removing the lines that say nearly the same as an earlier line anywhere in the corpus."""
 
+from string import whitespace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.llm import documents
-from cagebook.llm.documents import KEY, WORD_CHARACTER
+from cagebook.llm.documents import KEY
 from cagebook.llm.set_join import without_earlier_match
 from cagebook.operators.joins import skew_join
 
@@ -41,7 +43,7 @@ def drop_duplicate_lines(docs: DataFrame, threshold: float = 0.8, **join_options
 
 
 def _has_words(text: Column) -> Column:
-    return text.rlike(WORD_CHARACTER)
+    return F.btrim(text, F.lit(whitespace)) != ""
 
 
 def _with_kept_lines(docs: DataFrame, threshold: float, join_options: dict) -> DataFrame:
@@ -50,8 +52,9 @@ def _with_kept_lines(docs: DataFrame, threshold: float, join_options: dict) -> D
 
     rows = documents.keyed(docs)
     lines = rows.select(*KEY, F.posexplode(lines_of(F.col("doc.text"))).alias("line_no", "text"))
+    texts = docs.select(documents.text().alias("text"))
     firsts = (
-        without_earlier_match(lines, [*KEY, "line_no"], threshold, **join_options)
+        without_earlier_match(lines, [*KEY, "line_no"], threshold, corpus=texts, **join_options)
         .groupBy(KEY)
         .agg(F.collect_list("line_no").alias("firsts"))
     )

@@ -1,5 +1,6 @@
-"""An exact similarity self-join of texts as sets of words, after Xiao et al., "Efficient similarity
-joins for near duplicate detection" (2008).
+"""An exact similarity self-join of texts as sets of words.
+
+It follows Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
 
 With all sets in one order, rarest word first, two similar sets share a word within their
 *prefixes*. So each set is posted under its prefix words, and only sets in one posting list are
@@ -9,8 +10,8 @@ must not differ in more bits than the sets may in words. Jaccard similarity is v
 themselves.
 
 The question asked is whether a set has *any* earlier match, so a crowd of near copies need never
-be expanded into all pairs. A first search stops at a few candidates. Only the sets that it
-leaves in doubt are then compared with the whole of their lists.
+be expanded into all pairs. A first search stops at a few candidates, and the earliest is verified.
+Only the sets that this leaves in doubt are then compared with the whole of their lists.
 """
 
 from collections import defaultdict
@@ -18,26 +19,35 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.llm import documents
 from cagebook.llm.batches import as_bytes, as_lists, as_struct, map_groups, sliced_udf, slices
-from cagebook.llm.hashing import hash_spans
+from cagebook.llm.hashing import hash_longs, hash_spans
 from cagebook.llm.tiles import tiles_between
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
 from cagebook.sinks.scratch import freeing_shuffles, materialize, release
 
-_POSTING = "token long, position int, id long, size int, sketch_low long, sketch_high long"
+_POSTING = np.dtype(
+    [(name, "<i8") for name in ("token", "id", "sketch_low", "sketch_high")]
+    + [(name, "<i4") for name in ("size", "position")]
+)
+_SEARCHED = (
+    "token long, id long, sketch_low long, sketch_high long, size int, position int,"
+    " is_open boolean, other long"
+)
 _SIGNATURE = "struct<size: int, sketch_low: long, sketch_high: long, prefix: array<long>>"
 # A word is ranked by its level of frequency, which rises by 2 as its count doubles, and then by
 # bits of its hash. Its token, under which sets are posted, has the level above 32 of those bits.
 _LEVEL_BITS, _HASH_BITS, _TOKEN_BITS = 7, 42, 32
 _COUNTER_PARTS = 16
+_POSTINGS_PER_CELL = 1 << 17
 _FIRST_TRIES = 3
 
 
@@ -46,6 +56,7 @@ def without_earlier_match(
     place: Sequence[str],
     threshold: float = 0.8,
     *,
+    corpus: DataFrame | None = None,
     counter_bits: int = 22,
     block_rows: int = 8192,
 ) -> DataFrame:
@@ -54,31 +65,35 @@ def without_earlier_match(
     The ``place`` columns are not null; rows that agree in them are one row. Similar means a Jaccard
     similarity of ``threshold`` or more, and the earlier text may itself have an earlier match.
 
-    The other two arguments change only the cost. All words are counted in 2**``counter_bits``
-    counters, which are broadcast as a byte each; a larger corpus deserves more. A task never holds
-    much more than ``block_rows`` postings from either side of a list.
+    The other arguments change only the cost. Rarity is counted on the ``text`` of ``corpus``, or
+    else of the rows, in 2**``counter_bits`` counters. They are broadcast as a byte each, and a
+    larger corpus deserves more. Lists are compared in blocks of about ``block_rows`` postings.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     with freeing_shuffles(rows.sparkSession):
-        sets = materialize(_distinct_sets(rows, place, _rarity(rows, counter_bits), least))
+        levels = _rarity(corpus or rows, counter_bits)
+        sets = materialize(_distinct_sets(rows, place, levels, least))
         searched = materialize(_first_search(sets, least, block_rows))
-        words = materialize(_words_of(searched, sets, rows, place))
+        texts = materialize(_texts_of(searched, sets, rows, place))
+
+        candidates = searched.select("id", "other").dropna()
+        earliest = candidates.groupBy("id").agg(F.min("other").alias("other"))
+        matched = materialize(_verified(earliest, texts, least))
 
-        is_candidate = F.col("other").isNotNull()
-        matched = materialize(_verified(searched.filter(is_candidate), words, least))
-        lists = searched.filter(~is_candidate)
+        lists = searched.filter(F.col("other").isNull())
         in_doubt = lacking_key(lists.filter("is_open"), matched)
-        candidates = map_groups(
+        further = map_groups(
             tiles_between(in_doubt, lists, ["token"], "id", block_rows),
             F.col("tile"),
             partial(_search_tiles, least=least),
             "id long, other long",
         )
-        later = stack(matched, _verified(candidates, words, least))
+        remaining = stack(lacking_key(candidates, matched), further).distinct()
+        later = stack(matched, _verified(remaining, texts, least))
         firsts = materialize(sets.join(later, "id", "anti").select(*place))
-    release(sets, searched, words, matched)
+    release(sets, searched, texts, matched)
     return firsts
 
 
@@ -118,38 +133,40 @@ def _distinct_sets(
 def _first_search(sets: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
     """Candidates ``(id, other)``, and the postings of all lists whose search is not complete.
 
-    A list is no longer than its word is frequent, so the lists of frequent words are salted.
+    Postings are many and tiny, so their lists are hashed into cells, and all that a batch sends to
+    one cell travels as one row.
     """
-    postings = sets.select(
-        F.posexplode("prefix").alias("position", "token"), "id", "size", "sketch_low", "sketch_high"
+    n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 1
+    cells, whole_level = ceil(n_postings / _POSTINGS_PER_CELL), int(2 * log2(block_rows))
+    packed = sets.select("id", "size", "sketch_low", "sketch_high", "prefix").mapInArrow(
+        lambda batches: (_posted(batch, cells, whole_level) for batch in batches),
+        "cell long, postings binary",
     )
-    whole_level = int(2 * np.log2(block_rows))
-    salts = F.ceil(F.pow(2.0, (F.shiftright("token", _TOKEN_BITS) - whole_level) / 2))
-    return map_groups(
-        postings,
-        F.xxhash64("token", F.pmod(F.xxhash64("id"), salts)),
-        partial(_search_lists, least=least, whole_level=whole_level),
-        f"{_POSTING}, is_open boolean, other long",
+    return packed.groupBy("cell").applyInArrow(
+        lambda cell: _search_cell(cell["postings"], least, whole_level), _SEARCHED
     )
 
 
-def _words_of(
+def _texts_of(
     searched: DataFrame, sets: DataFrame, rows: DataFrame, place: Sequence[str]
 ) -> DataFrame:
-    """The words of only those sets that may have to be verified."""
+    """The texts of only those sets that may have to be verified."""
     involved = searched.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id"))
     wanted = having_key(sets.select("id", *place), involved)
-    texts = skew_join(rows.select(*place, "text"), wanted, place).select("id", "text").distinct()
-    return texts.select("id", F.array_distinct(documents.words("text")).alias("words"))
+    return skew_join(rows.select(*place, "text"), wanted, place).select("id", "text").distinct()
 
 
-def _verified(candidates: DataFrame, words: DataFrame, least: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     """The ``id`` of each candidate pair that is similar."""
-    pairs = skew_join(candidates.select("id", "other").distinct(), words, ["id"])
-    pairs = skew_join(pairs, words.toDF("other", "other_words"), ["other"])
-    shared = F.size(F.array_intersect("words", "other_words")).cast("bigint")
-    both = F.size("words").cast("bigint") + F.size("other_words")
-    return pairs.filter(_is_enough(shared, both, least)).select("id")
+    pairs = skew_join(candidates, texts, ["id"])
+    pairs = skew_join(pairs, texts.toDF("other", "other_text"), ["other"])
+    are_similar = sliced_udf(partial(_are_similar, least=least), "boolean")
+    return pairs.filter(are_similar("text", "other_text")).select("id")
+
+
+def _are_similar(texts: pa.Array, others: pa.Array, least: Fraction) -> pa.Array:
+    pairs = ((set(a.split()), set(b.split())) for a, b in zip(as_bytes(texts), as_bytes(others)))
+    return pa.array([_is_enough(len(a & b), len(a) + len(b), least) for a, b in pairs])
 
 
 def _is_enough[T](shared: T, both_sizes: T, least: Fraction) -> T:
@@ -222,33 +239,59 @@ def _least_partner(sizes: np.ndarray, least: Fraction) -> np.ndarray:
     return -(-sizes * least.numerator // least.denominator)
 
 
-def _search_lists(postings: pa.Table, least: Fraction, whole_level: int) -> Iterator[pa.Table]:
-    everyone = np.ones(len(postings), bool)
-    pairs, is_open = _filtered_pairs(postings, everyone, everyone, least, _FIRST_TRIES)
-    is_open |= postings["token"].to_numpy() >> _TOKEN_BITS > whole_level
-    groups = postings["group"].to_numpy()
-    lists = postings.append_column("is_open", [is_open]).filter(np.isin(groups, groups[is_open]))
-    columns = [field.split()[0] for field in _POSTING.split(",")]
-    yield pa.concat_tables([lists.select([*columns, "is_open"]), pairs], promote_options="default")
+def _list_of(postings: np.ndarray, whole_level: int) -> np.ndarray:
+    """A list is no longer than its word is frequent, so those of frequent words are salted."""
+    tokens, ids = postings["token"].copy(), postings["id"]
+    salts = np.ceil(2 ** (((tokens >> _TOKEN_BITS) - whole_level) / 2)).astype(np.int64)
+    return hash_longs(tokens, hash_longs(ids.copy()) % salts)
+
+
+def _posted(sets: pa.RecordBatch, cells: int, whole_level: int) -> pa.RecordBatch:
+    owners = sets["prefix"].value_parent_indices().to_numpy()
+    postings = np.empty(len(owners), _POSTING)
+    postings["token"] = sets["prefix"].flatten().to_numpy()
+    postings["position"] = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    for name in ("id", "size", "sketch_low", "sketch_high"):
+        postings[name] = sets[name].to_numpy()[owners]
+    cell = _list_of(postings, whole_level) % cells
+    order = np.argsort(cell)
+    used, starts = np.unique(cell[order], return_index=True)
+    packed = [part.tobytes() for part in np.split(postings.take(order), starts[1:])]
+    return pa.record_batch({"cell": used, "postings": packed})
+
+
+def _search_cell(packed: pa.ChunkedArray, least: Fraction, whole_level: int) -> pa.Table:
+    records = np.frombuffer(b"".join(packed.to_pylist()), _POSTING)
+    lists, everyone = _list_of(records, whole_level), np.ones(len(records), bool)
+    postings = pa.table({name: records[name] for name in _POSTING.names})
+    pairs, is_open = _filtered_pairs(postings, lists, everyone, everyone, least, _FIRST_TRIES)
+    is_open |= records["token"] >> _TOKEN_BITS > whole_level
+    unfinished = postings.append_column("is_open", [is_open]).filter(
+        pc.is_in(lists, pa.array(lists[is_open]))
+    )
+    return pa.concat_tables([unfinished, pairs], promote_options="default")
 
 
 def _search_tiles(postings: pa.Table, least: Fraction) -> Iterator[pa.Table]:
-    is_probe = postings["is_probe"].to_numpy()
-    yield _filtered_pairs(postings, is_probe, ~is_probe, least, len(postings))[0]
+    tiles, is_probe = postings["group"].to_numpy(), postings["is_probe"].to_numpy()
+    yield _filtered_pairs(postings, tiles, is_probe, ~is_probe, least, len(postings))[0]
 
 
 def _filtered_pairs(
-    postings: pa.Table, is_probe: np.ndarray, is_target: np.ndarray, least: Fraction, tries: int
+    postings: pa.Table,
+    groups: np.ndarray,
+    is_probe: np.ndarray,
+    is_target: np.ndarray,
+    least: Fraction,
+    tries: int,
 ) -> tuple[pa.Table, np.ndarray]:
     """Each probe with up to ``tries`` earlier targets of its group that pass the filters, and
     whether it stopped before it had seen them all. All probes advance together.
     """
-    group, ids, low, high = (
-        postings[name].to_numpy() for name in ("group", "id", "sketch_low", "sketch_high")
-    )
+    ids, *sketches = (postings[name].to_numpy() for name in ("id", "sketch_low", "sketch_high"))
     size = postings["size"].to_numpy().astype(np.int64)
     rest = size - postings["position"].to_numpy()
-    list_start = np.cumsum(np.diff(group, prepend=group[:1]) != 0) << 40
+    list_start = np.unique(groups, return_inverse=True)[1] << 32
     by_size = np.lexsort((ids, list_start + size))
     probes, targets = by_size[is_probe[by_size]], by_size[is_target[by_size]]
 
@@ -269,7 +312,7 @@ def _filtered_pairs(
         both = size[a] + size[b]
         passing = np.flatnonzero((ids[b] < ids[a]) & _is_enough(rest[b], both, least))
         a, b, both = a[passing], b[passing], both[passing]
-        differing = sum(np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) for bits in (low, high))
+        differing = sum(np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) for bits in sketches)
         is_close = _is_enough((both - differing) // 2, both, least)
         pairs.append([ids[a[is_close]], ids[b[is_close]]])
         found[active[passing[is_close]]] += 1
