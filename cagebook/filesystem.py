@@ -2,9 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# What Spark takes for a hidden name, and the names of what writers leave about that is no data.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_BOOKKEEPING = re.compile("_SUCCESS|_temporary(-[0-9a-f]+)?")
+
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
@@ -36,6 +41,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or []]
 
 
+def hidden_or_empty(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, time in milliseconds and length of each such file at or below a path."""
+    system, hadoop_path = _resolve(spark, path)
+    pending = [(hadoop_path, False)]
+    while pending:
+        folder, in_hidden_folder = pending.pop()
+        for status in system.listStatus(folder):
+            entry = status.getPath()
+            if _BOOKKEEPING.fullmatch(name := entry.getName()):
+                continue
+            is_hidden = in_hidden_folder or bool(_HIDDEN.fullmatch(name))
+            if status.isDirectory():
+                pending.append((entry, is_hidden))
+            elif is_hidden or not status.getLen():
+                yield entry.toString(), status.getModificationTime(), status.getLen()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, hadoop_path = _resolve(spark, path)

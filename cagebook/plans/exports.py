@@ -1,7 +1,6 @@
 """Jobs over the downloaded tabs of many working sheets."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from cagebook.operators import cleaning, versions
 from cagebook.operators.cleaning import CAGE_FIGURES, Cleaning
 from cagebook.operators.joins import stack
 from cagebook.operators.summaries import group_sizes
-from cagebook.parallel import side_by_side
 from cagebook.plans.cages import ALL_CAGES, EUTHANASIA, FEMALE_CONSOLIDATION, daily_reports
 from cagebook.plans.roster import CLEANED_CELLS
 from cagebook.sinks.output import Output
@@ -32,11 +30,12 @@ def read_roster_exports(
     Writes them to ``export_records`` with a ``sheet`` and a ``tab`` to filter on, and the files
     and records that could not be read to ``rejected_exports``.
     """
-    records, rejects = parse_exports(spread(EXPORTS.read(spark, source)), sep, skip_lines)
-    if out:
-        out.table("rejected_exports", rejects)
-        records = out.table("export_records", with_sheet_and_tab(records)).drop("sheet", "tab")
-    return records
+    files = spread(EXPORTS.read(spark, source))
+    if not out:
+        return parse_exports(files, sep, skip_lines).rows
+    records, rejects = parse_exports(files, sep, skip_lines, store=materialize)
+    out.table("rejected_exports", rejects)
+    return out.table("export_records", with_sheet_and_tab(records)).drop("sheet", "tab")
 
 
 def sheet_tabs(spark: SparkSession, source: str) -> DataFrame:
@@ -71,8 +70,8 @@ def import_roster_exports(
     out = out or Output.scratch(spark)
     steps = Cleaning(drop_dead=drop_dead, drop_transfers=drop_transfers, drop_headers=drop_headers)
     files = EXPORTS.read(spark, source)
-    parsed = parse_exports(spread(files), sep, skip_lines)
-    records = materialize(parsed.rows).withColumn("row_id", F.col("record_no"))
+    parsed = parse_exports(spread(files), sep, skip_lines, store=materialize)
+    records = parsed.rows.withColumn("row_id", F.col("record_no"))
 
     tables = {
         "imported_files": files.select("path", "modified_at"),
@@ -105,10 +104,9 @@ def consolidate_exports(
     files = live_tabs(EXPORTS.read(spark, source))
     newest = materialize(versions.newest_versions(files).select("sheet", "path"))
     chosen = spread(files).join(newest.select("path"), "path", "semi")
-    records, rejects = parse_exports(chosen, sep, skip_lines)
-    rosters = with_sheet_and_tab(records).withColumnRenamed("record_no", "row_id")
-    report_rejects = partial(out.report, "rejected_exports", rejects)
-    live, _ = side_by_side(spark, [partial(materialize, cleaning.living(rosters)), report_rejects])
+    records, rejects = parse_exports(chosen, sep, skip_lines, store=materialize)
+    out.report("rejected_exports", rejects)
+    live = cleaning.living(with_sheet_and_tab(records).withColumnRenamed("record_no", "row_id"))
     reports = daily_reports(live, out, within=["sheet"])
 
     counted = {

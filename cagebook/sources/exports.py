@@ -5,6 +5,8 @@ functions instead. A file is one value, read by one task, which numbers its reco
 shuffle. Rosters too large for that are read with ``sources.delimited``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,10 @@ def live_tabs(files: DataFrame) -> DataFrame:
 
 
 def parse_exports(
-    files: DataFrame, sep: str | None = None, skip_lines: int | None = None
+    files: DataFrame,
+    sep: str | None = None,
+    skip_lines: int | None = None,
+    store: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> Parsed:
     """The records of export files as text, bound to the roster's columns by header.
 
@@ -43,7 +48,8 @@ def parse_exports(
     lines above the header, defaults to the column of that name if the files have one.
 
     Rows are ``path``, ``record_no`` and the roster's cells; blank records are left out. Rejects
-    are the files that are no roster, and the records with more cells than their header.
+    are the files that are no roster, and the records with more cells than their header. A job that
+    wants both passes ``materialize`` as ``store``, so that the files are cut up only once.
     """
     dialect = Dialect(sep)
     own_setting = skip_lines is None and "skip_lines" in files.columns
@@ -67,7 +73,11 @@ def parse_exports(
             lambda title: F.array_position("header", title).cast("int") - 1,
         ).alias("places"),
     )
-    return Parsed(_bound_records(cut, dialect), _rejects(cut, dialect))
+    lines = store(_lines(cut, dialect))
+    return Parsed(
+        lines.dropna(subset=["record_no"]).drop("reason", "record"),
+        lines.dropna(subset=["reason"]).select("path", "reason", "record"),
+    )
 
 
 def _below_title(title_lines: Column) -> Column:
@@ -76,24 +86,25 @@ def _below_title(title_lines: Column) -> Column:
     return F.regexp_replace("content", opening, "")
 
 
-def _bound_records(cut: DataFrame, dialect: Dialect) -> DataFrame:
+def _lines(cut: DataFrame, dialect: Dialect) -> DataFrame:
+    """A file's n-th line has its n-th kept record and its n-th reject, or whichever there is."""
+
     def is_kept(cells: Column) -> Column:
         has_value = F.exists("places", lambda place: F.get(cells, place) != "")
         return (F.size(cells) <= F.col("width")) & has_value
 
-    kept = F.filter(F.transform("records", dialect.cells), is_kept)
-    return cut.select("path", "places", F.posexplode(kept).alias("index", "cells")).selectExpr(
-        "path",
-        "index + 1L AS record_no",
-        *(f"nullif(get(cells, places[{n}]), '') AS {name}" for n, name in enumerate(ROSTER_CELLS)),
-    )
-
-
-def _rejects(cut: DataFrame, dialect: Dialect) -> DataFrame:
-    overlong = F.filter("records", lambda record: dialect.has_more_cells(record, F.col("width")))
-    reason = F.when(F.col("record").isNotNull(), OVERLONG).otherwise(F.col("fault"))
+    kept = F.filter("all_cells", is_kept).alias("cells")
+    overlong = F.filter("records", lambda _, n: F.size(F.col("all_cells")[n]) > F.col("width"))
+    both = F.posexplode_outer(F.arrays_zip(kept, overlong.alias("record"))).alias("index", "line")
+    cells = [f"nullif(get(line.cells, places[{n}]), '') AS {c}" for n, c in enumerate(ROSTER_CELLS)]
     return (
-        cut.select("path", "fault", F.explode_outer(overlong).alias("record"))
-        .select("path", reason.alias("reason"), "record")
-        .dropna(subset=["reason"])
+        cut.withColumn("all_cells", F.transform("records", dialect.cells))
+        .select("path", "places", "fault", both)
+        .selectExpr(
+            "path",
+            "if(line.cells IS NULL, NULL, index + 1L) AS record_no",
+            *cells,
+            f"if(line.record IS NULL, fault, '{OVERLONG}') AS reason",
+            "line.record",
+        )
     )

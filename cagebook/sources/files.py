@@ -1,19 +1,30 @@
 """Input files as rows of ``path``, ``modified_at`` and ``content``.
 
 The files of a kind are either loose in a folder or, where there are too many small ones for that,
-packed into a Parquet table. Both forms give the same rows.
+packed into a Parquet table. Both forms give the same rows, even for the loose files that Spark's
+readers pass over: empty ones, and those with a name that starts with a dot or an underscore.
 """
 
+import sys
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook import filesystem
-from cagebook.sources.tables import read_table, stream_table, table_path
+from cagebook.sources.tables import read_table, stream_reader, stream_table, table_path
+from cagebook.task_files import read_file
+
+# Task code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema(
+    {"path": pa.string(), "modificationTime": pa.timestamp("ms", "UTC"), "length": pa.int64()}
+)
 
 
 class Parsed(NamedTuple):
@@ -35,29 +46,38 @@ class FileKind:
         """The packed table in ``source``, else the files in its ``root`` folder, else all in it."""
         if self._is_packed(spark, source):
             return read_table(spark, source, self.table)
-        return self._loose_files(spark, spark.read, source)
+        folder = self._folder(spark, source)
+        others = _with_content(passed_over(spark, folder))
+        return self._as_rows(_binary_files(spark.read, folder).union(others), folder)
 
     def stream(
-        self, spark: SparkSession, source: str, files_per_batch: int | None = None
+        self, spark: SparkSession, source: str, inbox: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The same rows as a stream of newly arrived files."""
+        """The same rows as a stream of the files that have arrived by now.
+
+        Those that Spark would pass over reach the stream by being added, once, to a table in the
+        folder ``inbox``, which must last as long as the stream's checkpoint.
+        """
         if self._is_packed(spark, source):
             return stream_table(spark, source, self.table, files_per_batch)
-        reader = spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._loose_files(spark, reader, source)
+        folder, inbox_table = self._folder(spark, source), filesystem.literal(inbox)
+        filesystem.make_folder(spark, inbox)
+        known = spark.read.schema(_BINARY_FILE_SCHEMA).parquet(inbox_table)
+        if not (arrived := passed_over(spark, folder).join(known, "path", "anti")).isEmpty():
+            _with_content(arrived).write.parquet(inbox, mode="append")
+        files = _binary_files(stream_reader(spark, files_per_batch), folder)
+        others = stream_reader(spark).schema(_BINARY_FILE_SCHEMA).parquet(inbox_table)
+        return self._as_rows(files.union(others), folder)
 
     def _is_packed(self, spark: SparkSession, source: str) -> bool:
         return filesystem.exists(spark, table_path(source, self.table))
 
-    def _loose_files(self, spark: SparkSession, reader, source: str) -> DataFrame:
+    def _folder(self, spark: SparkSession, source: str) -> str:
         folder = filesystem.qualified(spark, source)
-        if filesystem.exists(spark, f"{folder}/{self.root}"):
-            folder = f"{folder}/{self.root}"
-        files = reader.load(
-            filesystem.literal(folder), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True
-        )
+        own_folder = f"{folder}/{self.root}"
+        return own_folder if filesystem.exists(spark, own_folder) else folder
+
+    def _as_rows(self, files: DataFrame, folder: str) -> DataFrame:
         content = F.col("content")
         return files.select(
             F.concat(F.lit(self.root), F.substr("path", F.lit(len(folder) + 1))).alias("path"),
@@ -71,6 +91,12 @@ PLAN_FILES = FileKind("breeding_files", "Breedings", is_text=True)
 WORKBOOKS = FileKind("plate_workbooks", "plates", is_text=False)
 
 
+def passed_over(spark: SparkSession, source: str) -> DataFrame:
+    """The path, modificationTime and length of the files there that Spark's readers leave out."""
+    files = [dict(zip(_LISTING.names, file)) for file in filesystem.hidden_or_empty(spark, source)]
+    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all cores if they lie in fewer partitions than that.
 
@@ -79,3 +105,18 @@ def spread(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
+
+
+def _binary_files(reader, folder: str) -> DataFrame:
+    return reader.load(
+        filesystem.literal(folder), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True
+    )
+
+
+def _with_content(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("content", F.arrow_udf(_contents, "binary")("path", "length"))
+
+
+def _contents(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+    files = zip(paths.to_pylist(), lengths.to_pylist())
+    return pa.array([read_file(path) if length else b"" for path, length in files], pa.binary())

@@ -1,6 +1,7 @@
 """The colony's Parquet tables, each kept as ``<name>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cagebook.filesystem import literal
 from cagebook.schemas import TABLES
@@ -15,12 +16,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(literal(folder), name))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes in every new file, however old.
+
+    By default Spark ignores a file that is a week older than the newest it has seen, as one is
+    that was copied in late with its time preserved.
+    """
+    reader = spark.readStream.option("maxFileAge", "3650000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream that picks up every Parquet file added to it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(TABLES[name])
     # As a glob the path may name a single file as well as a folder of them.
     return reader.parquet(table_path(literal(folder), f"{{{name}}}"))

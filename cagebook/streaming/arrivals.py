@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cagebook.operators import breeding
 from cagebook.operators.cleaning import living, with_reorg_alert
-from cagebook.operators.joins import having_key, skew_join, stack
+from cagebook.operators.joins import lacking_key, skew_join, stack
 from cagebook.operators.versions import newest_versions
 from cagebook.schemas import ROSTER_CELLS, text_columns
 from cagebook.sinks.output import Output
@@ -46,21 +46,23 @@ def stream_export_ingest(
     records.create(no_rows(spark, _RECORDS))
 
     def apply(files: DataFrame, version: int) -> None:
-        known = having_key(sheets.read(before=version), files.select("sheet"))
+        known = sheets.lookup(files, before=version)
         arrived = files.select("sheet", "modified_at", "path")
         newest = materialize(newest_versions(stack(known, arrived)))
         replaced = newest.join(arrived.select("path"), "path", "semi").select("sheet", "path")
 
-        parsed = parse_exports(spread(files), sep, skip_lines)
-        new_records = materialize(skew_join(parsed.rows, replaced, ["path"]))
-        sizes = stack(known.select("path", "records", "cages"), _sizes(new_records))
+        parsed = parse_exports(spread(files), sep, skip_lines, store=materialize)
+        new_records = skew_join(parsed.rows, replaced, ["path"])
+        staying = lacking_key(known, replaced.select("sheet"))
+        sizes = stack(staying.select("path", "records", "cages"), _sizes(new_records))
         current = with_reorg_alert(newest.join(sizes, "path", "left").fillna(0))
 
         rejects.replace(parsed.rejects, version=version)
         records.replace(new_records, replaced, version)
         sheets.replace(current, version=version)
 
-    catch_up(live_tabs(EXPORTS.stream(spark, source, files_per_batch)), out, "live_sheets", apply)
+    exports = EXPORTS.stream(spark, source, out.path("_checkpoints/exports"), files_per_batch)
+    catch_up(live_tabs(exports), out, "live_sheets", apply)
     return sheets.read().select("sheet", "versions", "path", "records", "cages", "needs_reorg")
 
 
@@ -96,6 +98,7 @@ def stream_breeder_alerts(
         slots = breeding.filled_slots(parsed.rows)
         alerts.replace(breeding.slot_alerts(slots, fitness), version=version)
 
-    plan_files = PLAN_FILES.stream(spark, plan_folder or source, files_per_batch)
+    inbox = out.path("_checkpoints/plan_files")
+    plan_files = PLAN_FILES.stream(spark, plan_folder or source, inbox, files_per_batch)
     catch_up(plan_files, out, "breeder_alerts", apply)
     return alerts.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cagebook.sinks.output import Output
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -38,8 +38,12 @@ def keep_aggregate(aggregate: DataFrame, out: Output, name: str, *keys: str) ->
     spark = aggregate.sparkSession
     table = out.stored(spark, name, *keys)
     table.create(no_rows(spark, aggregate.schema))
-    # Spark saves its state only as a batch is computed, so even a replayed one must be.
-    catch_up(
-        aggregate, out, name, lambda rows, version: table.replace(materialize(rows), None, version)
-    )
+
+    def apply(rows: DataFrame, version: int) -> None:
+        # Spark saves its state only as a batch is computed, so even a replayed one must be.
+        computed = materialize(rows)
+        table.replace(computed, None, version)
+        release(computed)
+
+    catch_up(aggregate, out, name, apply)
     return table.read()

@@ -56,7 +56,7 @@ def configured(spark):
 @pytest.fixture(scope="session")
 def smallest_tables() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
 
 
@@ -82,6 +82,7 @@ def colony(tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def duck(colony):
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{colony}/{name}.parquet'")
         yield connection

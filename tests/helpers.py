@@ -54,10 +54,10 @@ def write_table(folder: Path, name: str, rows, part: int | None = None) -> None:
 def unpack(folder: Path, files) -> None:
     """Write the rows of a packed table as files with their times."""
     for file in files:
-        path, content, time = folder / file["path"], file["content"], file["modified_at"].timestamp()
+        path, content = folder / file["path"], file["content"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content.encode() if isinstance(content, str) else content)
-        os.utime(path, (time, time))
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
 
 
 def numbered(columns: str, *lines: tuple) -> list[dict]:

@@ -1,6 +1,9 @@
 """Streams end with the same tables whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
+import time
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +12,7 @@ from cagebook.catalog import JOBS
 from cagebook.sinks.stored import StoredTable
 from cagebook.streaming.arrivals import stream_export_ingest
 from tests.by_hand import export_records, live_files_by_sheet
-from tests.helpers import bag, write_table
+from tests.helpers import bag, unpack, write_table
 
 STREAMED_TABLES = {
     "stream_roster_upsert": "roster_edits",
@@ -21,7 +24,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_crash_within_a_batch_changes_nothing(
+def test_a_crash_within_a_batch_and_a_file_dated_a_month_back_change_nothing(
     spark, run, tables, tmp_path, out, monkeypatch, name
 ):
     job, streamed = JOBS[name], STREAMED_TABLES[name]
@@ -41,6 +44,7 @@ def test_a_crash_within_a_batch_changes_nothing(
         patch.setattr(StoredTable, "replace", crash_after_writing)
         job(spark, str(tmp_path), out, files_per_batch=1)
     write_table(tmp_path, streamed, arrivals[2::3], 2)
+    os.utime(tmp_path / f"{streamed}.parquet" / "2.parquet", (time.time() - 30 * 86_400,) * 2)
 
     assert bag(job(spark, str(tmp_path), out, files_per_batch=1)) == bag(run(name).rows)
 
@@ -68,3 +72,18 @@ def test_a_newer_loose_file_replaces_a_sheet_even_if_it_is_rejected(spark, tmp_p
     assert arrive("2022-01-02", "Item,Boxes\n") == bag([("room #1", 2, 0, 0, False)])
     assert out.stored(spark, "live_records", "sheet").read().isEmpty()
     assert out.stored(spark, "live_rejects", "path").read().count() == 1
+
+
+def test_old_empty_and_hidden_loose_files_are_each_taken_in_once(spark, tmp_path, out):
+    def arrive(days_ago: int, files: dict[str, str]):
+        dated = {"modified_at": datetime.now(UTC) - timedelta(days_ago)}
+        named = ({"path": f"exports/{name} - Live.csv", "content": files[name]} for name in files)
+        unpack(tmp_path, (file | dated for file in named))
+        sheets = stream_export_ingest(spark, str(tmp_path), out)
+        return bag(sheets.select("sheet", "versions", "records"))
+
+    text = "Tag,Cage\n1,NRB1\n"
+    arrive(1, {"b/x": text, "b/_z": text})
+    assert arrive(30, {"a/x": "", "a/y": text}) == bag([("x", 2, 1), ("y", 1, 1), ("_z", 1, 1)])
+    assert arrive(0, {"c/y": ""}) == bag([("x", 2, 1), ("y", 2, 0), ("_z", 1, 1)])
+    assert out.stored(spark, "live_rejects", "path").read().count() == 2
