@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.operators.ranking import number_rows
-from cagebook.schemas import PLATE_CELLS, ROLES, ROSTER_CELLS
+from cagebook.schemas import ARCHIVE_HEADERS, PLATE_CELLS, ROLES, ROSTER_HEADERS
 from cagebook.sinks.output import Output
 from cagebook.sinks.scratch import materialize
 from cagebook.sources.delimited import read_roster_text
-from cagebook.sources.exports import parse_exports
-from cagebook.sources.files import EXPORTS, PLAN_FILES, WORKBOOKS
+from cagebook.sources.files import PLAN_FILES, WORKBOOKS
 from cagebook.sources.plan_files import parse_plan_files
 from cagebook.sources.workbooks import decode_workbooks, samples_and_rejects
 
+_TAB_HEADERS = {"roster": ROSTER_HEADERS, "roster_archive": ARCHIVE_HEADERS}
+
 
 def _in_load_order(lines: DataFrame, place_in_file: str) -> DataFrame:
     numbered = number_rows(lines, ["path", place_in_file], "row_id")
@@ -37,17 +38,18 @@ def load_roster(
     *,
     sep: str = "\t",
     skip_lines: int = 0,
-    multi_line: bool = True,
     table: str = "roster",
 ) -> DataFrame:
     """The table ``roster``, or ``roster_archive``, from a delimited file or a folder of them.
 
-    Files that have no title lines to skip and no line breaks in cells may be of any size.
+    Files may be of any size. If they give no line at all, as with the wrong separator, the job
+    fails and leaves an earlier table in place.
     """
-    if not skip_lines:
-        return _deliver(out, table, *read_roster_text(spark, source, sep, multi_line=multi_line))
-    records, rejects = parse_exports(EXPORTS.read(spark, source), sep, skip_lines)
-    lines = _in_load_order(records, "record_no").select("row_id", *ROSTER_CELLS)
+    if table not in _TAB_HEADERS:
+        raise ValueError(f"unknown table {table!r}; choose from {', '.join(_TAB_HEADERS)}")
+    lines, rejects = read_roster_text(spark, source, sep, skip_lines, _TAB_HEADERS[table])
+    if lines.isEmpty() and (reject := rejects.first()):
+        raise ValueError(f"no roster with the separator {sep!r} in {reject.path}: {reject.reason}")
     return _deliver(out, table, lines, rejects)
 
 

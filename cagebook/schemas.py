@@ -49,6 +49,10 @@ ARCHIVE_CELLS = (
     "cage tag sex ear color name lineage genotype dob dod father mother plate well_row well_col"
     " notes"
 ).split()
+ARCHIVE_HEADERS = {
+    cell: (ROSTER_HEADERS | {"well_row": "WellRow", "well_col": "WellCol"})[cell]
+    for cell in ARCHIVE_CELLS
+}
 EDITED_CELLS = "tag cage sex genotype dob dod lineage".split()
 PLATE_CELLS = [*PLATE_HEADERS, "strain"]
 ROLES = list(PLAN_HEADERS)

@@ -1,64 +1,155 @@
-"""A roster kept as large delimited files that share one header."""
+"""A roster kept as delimited files of any size, each with its own header and title lines.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Many tasks share a file, and none of them knows whether its split begins inside a quoted cell. So
+each line, and then each split, is summed up by whether it ends inside one in either case. A pass
+over those summaries, one per split, settles where the records begin.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cagebook.filesystem import literal
 from cagebook.functions.text import null_if_empty
-from cagebook.operators.joins import skew_join
+from cagebook.operators.joins import skew_join, stack
 from cagebook.operators.ranking import number_rows
 from cagebook.schemas import ROSTER_HEADERS
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release
 from cagebook.sources.dialect import OVERLONG, Dialect
-from cagebook.sources.files import Parsed
+from cagebook.sources.files import Parsed, passed_over
+
+REQUIRED_CELLS = ["tag", "cage"]
 
 # Room for the lines of one file split within a row_id.
 _LINES_PER_SPLIT = 1 << 33
-_SPLIT = ["file_path", "file_block_start"]
+_SPLIT = ["path", "offset"]
 
 
 def read_roster_text(
-    spark: SparkSession, path: str, sep: str = "\t", *, multi_line: bool = True
+    spark: SparkSession,
+    source: str,
+    sep: str = "\t",
+    skip_lines: int = 0,
+    headers: Mapping[str, str] = ROSTER_HEADERS,
 ) -> Parsed:
-    """The roster's cells as text, bound by header, with a ``row_id`` that rises in file order.
+    """The cells that ``headers`` names as text, with a ``row_id`` that rises in file order.
 
-    Records with more cells than the header are rejected, and a file whose header differs from the
-    others' fails the read rather than swap columns. Unless cells hold line breaks, turn
-    ``multi_line`` off, so that many tasks can share one file.
+    A column is found by its header or by its own name. Empty lines are no records, but a record of
+    empty cells is kept. Rejected are files without a header for tag or cage, empty files, files
+    with a hidden name, and records with more cells than their header.
     """
-    options = {"sep": sep, "header": True, "escape": '"', "multiLine": multi_line}
-    schema = spark.read.csv(literal(path), **options).schema
-    titles = schema.fieldNames()
-    text = spark.read.csv(
-        literal(path),
-        schema.add("_uneven", "string"),
-        enforceSchema=False,
-        columnNameOfCorruptRecord="_uneven",
-        **options,
+    dialect = Dialect(sep)
+    records = _records(spark, source, dialect, skip_lines)
+
+    def place(name: str) -> Column:
+        found = (F.nullifzero(F.array_position("titles", title)) for title in (headers[name], name))
+        return F.coalesce(*found).cast("int") - 1
+
+    absent = F.concat_ws(", ", *(F.when(place(c).isNull(), headers[c]) for c in REQUIRED_CELLS))
+    files = materialize(
+        records.groupBy("path")
+        .agg(F.min(F.when(F.col("record_no") == 0, F.struct("row_id", "record"))).alias("header"))
+        .withColumn("titles", dialect.cells(F.col("header.record")))
+        .select(
+            "path",
+            F.col("header.row_id").alias("header_id"),
+            F.size("titles").alias("width"),
+            F.array(*map(place, headers)).alias("places"),
+            F.concat(F.lit("no header "), null_if_empty(absent)).alias("reason"),
+        )
+    )
+    body = skew_join(records, files.filter(F.col("reason").isNull()), ["path"]).filter(
+        (F.col("row_id") > F.col("header_id")) & (F.col("record") != "")
     )
-    is_overlong = Dialect(sep).has_more_cells(F.col("_uneven"), len(titles))
+    is_overlong = dialect.has_more_cells(F.col("record"), F.col("width"))
+    cells = [f"nullif(get(cells, places[{n}]), '') AS {name}" for n, name in enumerate(headers)]
+    sound = body.filter(~is_overlong).withColumn("cells", dialect.cells(F.col("record")))
+
+    unread = F.when(F.col("length") == 0, "empty file").otherwise("hidden name")
+    rejects = stack(
+        passed_over(spark, source).select("path", unread.alias("reason")),
+        files.select("path", "reason").dropna(),
+        body.filter(is_overlong).select("path", F.lit(OVERLONG).alias("reason"), "record"),
+    )
+    return Parsed(sound.selectExpr("row_id", *cells), rejects)
+
+
+def _records(spark: SparkSession, source: str, dialect: Dialect, skip_lines: int) -> DataFrame:
+    """``path``, ``record_no``, ``row_id`` and ``record``. A file's title has no number."""
+    text = spark.read.text(literal(source), lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
         text.select(
-            *(F.col("_metadata")[part].alias(part) for part in _SPLIT),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("line"),
-            F.array(*(f"`{title.replace('`', '``')}`" for title in titles)).alias("cells"),
-            F.when(is_overlong, F.col("_uneven")).alias("record"),
+            F.make_valid_utf8("value").alias("text"),
         )
     )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    in_file = Window.partitionBy("path").orderBy("offset")
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.min("line").alias("first_line"), F.count("*").alias("size"))
+        .withColumn("lines_before", _sum_before(F.col("size"), in_file))
+    )
+    index = F.col("line") - F.col("first_line")
+    is_body = F.col("lines_before") + index >= skip_lines
+    quoted = skew_join(lines, number_rows(splits, _SPLIT, "split_no", start=0), _SPLIT).withColumns(
+        {
+            "row_id": F.col("split_no") * _LINES_PER_SPLIT + index + 1,
+            "if_outside": is_body & dialect.ends_inside_cell(F.col("text")),
+            "if_inside": is_body & dialect.ends_inside_cell(F.concat(F.lit('"'), "text")),
+        }
+    )
+    quoted = _carried_through(quoted, in_split)
 
-    def cell(name: str) -> Column:
-        places = (n for n, title in enumerate(titles) if title in (ROSTER_HEADERS[name], name))
-        return null_if_empty(F.get("cells", next(places, -1))).alias(name)
+    starts_inside = F.col("starts_inside")
+    ended = F.when(starts_inside, F.col("ended_if_inside")).otherwise(F.col("ended_if_outside"))
+    summaries = quoted.groupBy(*_SPLIT).agg(
+        *(F.max_by(case, "line").alias(case) for case in ("if_outside", "if_inside")),
+        *(F.count_if(is_body & ~F.col(c)).alias(f"ended_{c}") for c in ("if_outside", "if_inside")),
+    )
+    starts = (
+        _carried_through(summaries, in_file)
+        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
+        .select(
+            *_SPLIT,
+            starts_inside,
+            _sum_before(ended, in_file).alias("ended_before"),
+            F.sum(ended).over(Window.partitionBy("path")).alias("ended_in_file"),
+        )
+    )
 
-    sound = _with_row_ids(lines.filter(F.col("record").isNull()))
-    rejects = lines.dropna(subset=["record"]).select(
-        F.col("file_path").alias("path"), F.lit(OVERLONG).alias("reason"), "record"
+    is_continued = F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
+    record_no = F.col("ended_before") + _sum_before((is_body & ~is_continued).cast("int"), in_split)
+    # A quote that is never closed is ordinary text, so the lines after it stay apart.
+    apart = F.when(F.col("record_no") == F.col("ended_in_file"), F.col("row_id"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], "\n")
+    records = materialize(
+        quoted.join(starts, _SPLIT)
+        .withColumn("record_no", F.when(is_body, record_no))
+        .groupBy("path", "record_no", apart.alias("apart"))
+        .agg(F.min("row_id").alias("row_id"), F.regexp_replace(joined, r"\r\z", "").alias("record"))
     )
-    return Parsed(sound.select("row_id", *map(cell, ROSTER_HEADERS)), rejects)
+    release(lines)
+    return records
+
+
+def _carried_through(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """``if_outside`` and ``if_inside`` tell whether a step that begins so ends inside a cell. This
+    makes them tell the same of all steps up to each one.
+
+    A step keeps the state, swaps it, or ends the same way in both cases. So what counts is the last
+    step of the third kind, and the number of swaps since.
+    """
+    outside, inside, is_swapped = F.col("if_outside"), F.col("if_inside"), F.col("is_swapped")
+    settled = F.last(F.when(outside == inside, outside != is_swapped), ignorenulls=True).over(order)
+    cases = {"if_outside": False, "if_inside": True}
+    return steps.withColumn(
+        "is_swapped", F.count_if(outside & ~inside).over(order) % 2 == 1
+    ).withColumns({case: F.coalesce(settled, F.lit(v)) != is_swapped for case, v in cases.items()})
 
 
-def _with_row_ids(lines: DataFrame) -> DataFrame:
-    splits = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line"))
-    placed = skew_join(lines, number_rows(splits, _SPLIT, "split_no", start=0), _SPLIT)
-    row_id = F.col("split_no") * _LINES_PER_SPLIT + F.col("line") - F.col("first_line") + 1
-    return placed.withColumn("row_id", row_id)
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.sum(value).over(order) - value

@@ -31,6 +31,7 @@ class Dialect:
         self._sep_pattern = per_file(re.escape)
         self._closed_cell_pattern = per_file(_closed_cell_pattern)
         self._record_pattern = per_file(_record_pattern)
+        self._open_line_pattern = per_file(_open_line_pattern)
 
     def first_record(self, text: ColumnOrName) -> Column:
         return F.call_function("regexp_extract", text, self._record_pattern, F.lit(1))
@@ -44,6 +45,10 @@ class Dialect:
         plain = F.split(record, self._sep_pattern)
         return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(plain)
 
+    def ends_inside_cell(self, line: Column) -> Column:
+        """Whether the first line of a record ends within the quotes of a cell."""
+        return line.contains('"') & F.regexp_like(line, self._open_line_pattern)
+
     def has_more_cells(self, record: Column, width: Column | int) -> Column:
         # Most records have too few separators to be worth cutting up.
         may_have = F.octet_length(record) - F.octet_length(F.replace(record, self._sep)) >= width
@@ -64,6 +69,11 @@ def _record_pattern(sep: str) -> str:
     return rf'([^"\r\n]*+|{cell}(?:{re.escape(sep)}{cell})*+)(?:\r?\n|\z)'
 
 
+def _open_line_pattern(sep: str) -> str:
+    opened, sep = '"(?:[^"]++|"")*+', re.escape(sep)
+    return rf'^(?:(?:{opened}"|(?!"))[^{sep}]*+{sep})*+{opened}\z'
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     is_quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)

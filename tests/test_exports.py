@@ -168,13 +168,6 @@ def test_a_roster_written_as_a_report_reads_back_unchanged(spark, tables, out):
     assert read_back == dicts(roster.sort("row_id").select(*ROSTER_CELLS))
 
 
-def test_a_large_text_roster_keeps_its_order_across_splits(spark, tmp_path, configured):
-    (tmp_path / "roster.csv").write_text("Cage,Tag\n" + "".join(f"A,{n}\n" for n in range(3000)))
-    with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
-        roster = read_roster_text(spark, str(tmp_path), ",", multi_line=False).rows
-    assert [row["tag"] for row in dicts(roster.sort("row_id"))] == list(map(str, range(3000)))
-
-
 def test_a_quote_is_no_separator(spark):
     with pytest.raises(ValueError, match="cannot separate"):
         parse_exports(frame(spark, TABLES["roster_exports"], []), sep='"')

@@ -1,9 +1,13 @@
 """From a colony's own files to the tables that the jobs read."""
 
+import csv
+import random
+
 import pytest
 
 from cagebook.plans.loading import load_roster
 from cagebook.schemas import ROLES, TABLES
+from cagebook.sources.delimited import read_roster_text
 from cagebook.sources.tables import read_table
 from tests.helpers import arrow_table, bag
 
@@ -22,6 +26,42 @@ def test_a_text_file_becomes_the_roster_table(spark, tmp_path, out, title_lines)
     assert bag(rejects.select("record")) == bag([("1;2;3;4",)])
 
 
+def test_many_tasks_share_a_file_with_titles_and_line_breaks_in_cells(spark, tmp_path, configured):
+    # The cells are noise made up for the test, and one is longer than several splits.
+    draw, pieces = random.Random(6), ["a", "b", ",", '"', "\n", "\r\n", "Δ"]
+    notes = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(2000)]
+    records = [(str(n), "A", note) for n, note in enumerate([*notes, 'x,"\n' * 4000, *notes])]
+    with (tmp_path / "roster.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        file.write(f'a,"title {"." * 5000}\n' * 2)
+        csv.writer(file).writerows([("Tag", "Cage", "Notes"), *records, ("", "", "")])
+        file.write('\n1,5" cage\n2,"never closed\n3,B')
+    with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
+        roster = read_roster_text(spark, str(tmp_path), ",", skip_lines=2).rows.sort("row_id")
+    odd = zip([None, "1", "2", "3"], [None, '5" cage', '"never closed', "B"], [None] * 4)
+    assert roster.select("tag", "cage", "notes").collect() == [*records, *odd]
+    assert roster.selectExpr("shiftright(row_id, 33)").distinct().count() > 10
+
+
+def test_each_file_is_bound_by_its_own_header_or_rejected(spark, tmp_path):
+    files = {"a": "Tag,Cage\n1,A", "b #": "cage,tag\nB,2", "c +": "Tag\n3", "d": "", "_e": "Tag"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    roster, rejects = read_roster_text(spark, str(tmp_path), ",")
+    assert roster.sort("row_id").select("tag", "cage").collect() == [("1", "A"), ("2", "B")]
+    reasons = {row.path.rpartition("/")[2]: row.reason for row in rejects.collect()}
+    assert reasons == {"c +": "no header Cage", "d": "empty file", "_e": "hidden name"}
+
+
+def test_the_archive_keeps_its_wells_and_a_wrong_separator_changes_nothing(spark, tmp_path, out):
+    file = tmp_path / "archive.csv"
+    file.write_text("Tag,Cage,WellRow,well_col\n1,A,B,07\n")
+    load_roster(spark, str(file), out, sep=",", table="roster_archive")
+    with pytest.raises(ValueError, match="no header Tag, Cage"):
+        load_roster(spark, str(file), out, table="roster_archive")
+    archive = read_table(spark, out.folder, "roster_archive")
+    assert archive.select("tag", "well_row", "well_col").collect() == [("1", "B", "07")]
+
+
 def test_loaded_plans_are_the_matings_of_the_breeder_list_in_order(run):
     job = run("load_breeding_plans")
     plans = sorted(job.table("breeding_plans.parquet"), key=lambda plan: plan["row_id"])
