@@ -1,14 +1,10 @@
 """Saving workbooks with added tabs. Spark makes the tabs' rows; tasks pack and write the files."""
 
-import posixpath
 import sys
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +16,7 @@ from cagebook.operators.joins import stack
 from cagebook.sinks import xlsx
 from cagebook.sinks.scratch import materialize
 from cagebook.sources.workbooks import DAMAGE
+from cagebook.task_files import write_file
 
 # The writer travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,19 +40,6 @@ class Tab(NamedTuple):
     order: Sequence[str]
 
 
-def _write_file(folder_uri: str, path: str, content: bytes) -> None:
-    system, folder = FileSystem.from_uri(folder_uri)
-    # Paths come from the data, and must not lead out of the folder.
-    parts = ["_" if part in ("", ".", "..") else part for part in path.split("/")]
-    target = posixpath.join(folder, *parts)
-    system.create_dir(posixpath.dirname(target))
-    # A lost or repeated task never leaves half a file under the real name.
-    partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(partial, compression=None) as stream:
-        stream.write(content)
-    system.move(partial, target)
-
-
 def save_with_tabs(
     files: DataFrame, tabs: Mapping[str, Tab], folder: str, initials: str
 ) -> DataFrame:
@@ -66,7 +50,7 @@ def save_with_tabs(
     """
     spark = files.sparkSession
     filesystem.make_folder(spark, folder)
-    folder_uri = quote(filesystem.qualified(spark, folder), safe="/:@").replace("s3a:", "s3:", 1)
+    target = filesystem.qualified(spark, folder)
     header_rows = {name: list(tab.headers.values()) for name, tab in tabs.items()}
 
     def save(book: dict) -> dict:
@@ -75,7 +59,7 @@ def save_with_tabs(
             content = xlsx.add_tabs(book["content"], added, initials)
         except DAMAGE as error:
             return {"path": book["path"], "reason": f"unreadable workbook: {error}"}
-        _write_file(folder_uri, book["path"], content)
+        write_file(target, book["path"], content)
         added_rows = sum(len(book[name]) for name in added)
         return {"path": book["path"], "added_rows": added_rows, "size_bytes": len(content)}
 

@@ -2,8 +2,8 @@
 
 import io
 import re
-from collections.abc import Collection, Mapping, Sequence
-from itertools import chain, count
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import chain, count, product
 from string import ascii_uppercase
 from xml.dom import minidom
 from xml.sax.saxutils import escape
@@ -28,6 +28,11 @@ _ROWS_STAND_IN = b"<!--rows-->"
 _NOT_ALLOWED_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
+def _column_names() -> Iterator[str]:
+    """A to Z, then AA, AB and so on."""
+    return ("".join(name) for n in count(1) for name in product(ascii_uppercase, repeat=n))
+
+
 def _tab_xml(rows: Rows) -> bytes:
     def cell(address: str, text: str) -> str:
         safe = escape(_NOT_ALLOWED_IN_XML.sub("", text), {"\r": "&#13;"})
@@ -35,7 +40,7 @@ def _tab_xml(rows: Rows) -> bytes:
 
     lines = []
     for number, texts in enumerate(rows, 1):
-        cells = (cell(f"{col}{number}", text) for col, text in zip(ascii_uppercase, texts) if text)
+        cells = (cell(f"{col}{number}", text) for col, text in zip(_column_names(), texts) if text)
         lines.append(f'<row r="{number}">{"".join(cells)}</row>')
     data = "".join(lines)
     return f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'.encode()

@@ -5,6 +5,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import ExpatError
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ DAMAGE = (
     OSError,
     RuntimeError,
     ParseError,
+    ExpatError,
     LookupError,
     ValueError,
 )

@@ -144,15 +144,27 @@ def test_added_tabs_leave_the_old_ones_in_place():
     assert b"</headerFooter><drawing/>" in book.read(tabs["layout"])
 
 
+def test_an_added_tab_may_have_any_number_of_columns():
+    book = ZipFile(io.BytesIO(add_tabs(workbook(""), {"Wide": [list(map(str, range(30)))]}, "")))
+    row = cells_by_pattern(book, xlsx.tabs(book)["Wide"])[1]
+    assert (len(row), row["Z"], row["AA"], row["AD"]) == (30, "25", "26", "29")
+
+
 def test_saved_workbooks_hold_the_three_bench_tabs(spark, tmp_path, out):
     content = workbook(text_rows(f"{HEADER},Strain,Parents", "T1,B,1,5,pb7,1 X 2", "T1,Z,1,water"))
     files = [("../T1.xlsx", None, content), ("plates/cut.xlsx", None, content[:99])]
+    broken = io.BytesIO()
+    with ZipFile(io.BytesIO(content)) as whole, ZipFile(broken, "w") as archive:
+        for part in whole.namelist():
+            # The second tab is cut short on purpose.
+            archive.writestr(part, whole.read(part)[: 30 if "sheet1" in part else None])
+    files.append(("plates/second tab.xlsx", None, broken.getvalue()))
     write_table(tmp_path, "plate_workbooks", files)
 
     receipts = plates.write_plate_workbooks(spark, str(tmp_path), out)
 
     assert bag(receipts.select("path", "saved", "added_rows")) == bag(
-        [("../T1.xlsx", True, 8 + 97 + 97), ("plates/cut.xlsx", False, None)]
+        [("../T1.xlsx", True, 8 + 97 + 97), *((path, False, None) for path, *_ in files[1:])]
     )
     (saved,) = tmp_path.rglob("*.xlsx")
     assert saved.is_relative_to(Path(out.path("211215-bench_workbooks")))
