@@ -1,42 +1,31 @@
 """Grouping animals into genotype profiles with k-means.
 
-Spark condenses the animals to the weighted centroids of a bounded number of grid cells, many
-starts are tried on those, and Spark assigns every animal to the nearest of the best centres. That
-takes two passes over the roster, where MLlib takes dozens for each start, and its seeding would
-ignore how often a genotype occurs.
+The points are the distinct genotypes, weighted by their number of animals. Every step of seeding
+and of Lloyd's method is one aggregation that serves all starts at once, and only centres are
+collected. MLlib would take dozens of passes for each start, and its seeding ignores weights.
 """
 
-from itertools import count
+import json
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.genotypes import COUNTS
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release
 
-MAX_CELLS = 10_000
-_MAX_ITERATIONS = 100
-_MIN_IMPROVEMENT = 1e-4
+Centres = list[list[float]]
 
+_MIN_IMPROVEMENT = 2e-3
 
-def cluster_counts(
-    counted: DataFrame, clusters: int, starts: int = 16, max_cells: int = MAX_CELLS
-) -> DataFrame:
+
+def cluster_counts(counted: DataFrame, clusters: int, starts: int = 16) -> DataFrame:
     """Add a ``cluster_no``, learned from the four unscaled counts."""
-    cells = _grid_cells(counted, max_cells)
-    if not len(cells):
+    points = materialize(counted.groupBy(*COUNTS).agg(F.count("*").cast("double").alias("weight")))
+    if points.isEmpty():
         return counted.withColumn("cluster_no", F.lit(0))
-    fits = (_k_means(cells[:, 1:], cells[:, 0], clusters, seed) for seed in range(starts))
-    _, centres = min(fits, key=lambda fit: fit[0])
-    distances = F.array(
-        *(
-            sum(F.pow(F.col(name) - mean, 2) for name, mean in zip(COUNTS, centre))
-            for centre in sorted(centres.tolist())
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return counted.withColumn("cluster_no", nearest.cast("int"))
+    centres = _best_fit(points, _seeded(points, clusters, starts))
+    release(points)
+    return _with_nearest(counted, [sorted(centres)]).select(*counted.columns, "cluster_no")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -45,39 +34,48 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("animals"), *means)
 
 
-def _grid_cells(counted: DataFrame, max_cells: int) -> np.ndarray:
-    """The weight and centroid of the used cells of the finest grid that has few enough of them."""
-    genotypes = materialize(counted.groupBy(*COUNTS).count())
-    weight = F.col("count").cast("double")
-    centroid = [F.sum(F.col(name) * weight) / F.sum(weight) for name in COUNTS]
-    for coarseness in count():
-        grid = genotypes.groupBy(*(F.shiftright(name, coarseness) for name in COUNTS))
-        cells = grid.agg(F.sum(weight), *centroid).take(max_cells + 1)
-        if len(cells) <= max_cells:
-            return np.array([cell[len(COUNTS) :] for cell in sorted(cells)])
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that Lloyd's method reaches from a k-means++ start."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    draw, odds = np.random.default_rng(seed), weights
-    centres = points[:0]
-    while len(centres) < clusters and odds.any():
-        centres = np.vstack([centres, draw.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=1)
-
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        distances = squared_distances(centres)
-        last_cost, cost = cost, weights @ distances.min(axis=1)
-        if cost >= last_cost * (1 - _MIN_IMPROVEMENT):
-            break
-        nearest = distances.argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return cost, centres
+def _with_nearest(points: DataFrame, fits: list[Centres]) -> DataFrame:
+    """Each point once for every ``start``, with its ``cluster_no`` and squared ``distance``."""
+
+    def distance_to(number: int) -> Column:
+        gaps = (f"({name} - centres[{number}][{axis}])" for axis, name in enumerate(COUNTS))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    # As one value, new centres need no new generated code.
+    all_centres = F.from_json(F.lit(json.dumps(fits)), "array<array<array<double>>>")
+    return (
+        points.select("*", F.posexplode(all_centres).alias("start", "centres"))
+        .withColumn("distances", F.array(*map(distance_to, range(len(fits[0])))))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster_no", F.array_position("distances", F.col("distance")).cast("int") - 1)
+    )
+
+
+def _seeded(points: DataFrame, clusters: int, starts: int) -> list[Centres]:
+    """k-means++ starts. The least of exponential draws over their odds is a weighted choice."""
+    fits = [[[0.0] * len(COUNTS)] * clusters for _ in range(starts)]
+    for number in range(clusters):
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(number), "start", *COUNTS), 11) / 2.0**53
+        odds = F.col("weight") * F.col("distance") if number else F.col("weight")
+        chosen = F.min_by(F.array(*COUNTS), F.try_divide(-F.log1p(-uniform), odds))
+        for start, point in _with_nearest(points, fits).groupBy("start").agg(chosen).collect():
+            # The centres still to come stand on the last one, and stay there if no point is left.
+            if point:
+                fits[start][number:] = [point] * (clusters - number)
+    return fits
+
+
+def _best_fit(points: DataFrame, fits: list[Centres]) -> Centres:
+    """Take Lloyd steps until no start improves much, and return the centres of the best."""
+    weight = F.col("weight")
+    centroid = F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in COUNTS))
+    costs = [float("inf")] * len(fits)
+    while True:
+        last_costs, costs = costs, [0.0] * len(fits)
+        members = _with_nearest(points, fits).groupBy("start", "cluster_no")
+        moved = members.agg(centroid, F.sum(weight * F.col("distance"))).collect()
+        for start, number, centre, cost in sorted(moved):
+            fits[start][number] = centre
+            costs[start] += cost
+        if all(cost >= last * (1 - _MIN_IMPROVEMENT) for cost, last in zip(costs, last_costs)):
+            return fits[costs.index(min(costs))]

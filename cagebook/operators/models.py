@@ -96,5 +96,5 @@ def score_surplus(training: DataFrame, unseen: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The number of scored examples, and the area under their ROC curve."""
     labelled = scored.withColumn("label", F.col("surplus").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
     return scored.agg(F.count("*").alias("examples")).withColumn("area_under_roc", F.lit(area))

@@ -104,9 +104,25 @@ def test_surplus_scores_equal_a_logistic_fit_that_never_sees_the_held_out_rows(r
     assert reported == pytest.approx(area_under_roc(expected, labels[held_out]), abs=1e-3)
 
 
-def scatter(points: np.ndarray, clusters: np.ndarray) -> float:
-    groups = (points[clusters == number] for number in set(clusters))
-    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+def centres_of(points: np.ndarray, clusters: np.ndarray, weights: np.ndarray) -> dict:
+    return {n: np.average(points[clusters == n], 0, weights[clusters == n]) for n in set(clusters)}
+
+
+def scatter(points: np.ndarray, clusters: np.ndarray, weights: np.ndarray | None = None) -> float:
+    weights = np.ones(len(points)) if weights is None else weights
+    centres = centres_of(points, clusters, weights)
+    return weights @ ((points - [centres[number] for number in clusters]) ** 2).sum(axis=1)
+
+
+def best_of_ten_starts(points: np.ndarray, weights: np.ndarray) -> float:
+    best = np.inf
+    for seed in range(10):
+        centres = np.random.default_rng(seed).choice(points, 5, False, weights / weights.sum())
+        for _ in range(50):
+            nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array(list(centres_of(points, nearest, weights).values()))
+        best = min(best, scatter(points, nearest, weights))
+    return best
 
 
 def test_clusters_are_as_tight_as_the_best_of_ten_random_starts(run, tables):
@@ -116,26 +132,30 @@ def test_clusters_are_as_tight_as_the_best_of_ten_random_starts(run, tables):
     points = np.array([[row[name] for name in COUNTS] for row in job.rows], float)
     found = np.array([row["cluster_no"] for row in job.rows])
 
-    best = np.inf
-    for seed in range(10):
-        centres = np.random.default_rng(seed).choice(np.unique(points, axis=0), 5, replace=False)
-        for _ in range(50):
-            nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([points[nearest == number].mean(axis=0) for number in set(nearest)])
-        best = min(best, scatter(points, nearest))
-    assert scatter(points, found) <= 1.1 * best
+    assert scatter(points, found) <= 1.1 * best_of_ten_starts(points, np.ones(len(points)))
     sizes = [int(line["animals"]) for line in job.report("genotype_profiles")]
     assert sizes == list(np.bincount(found))
 
 
-def test_a_coarse_grid_still_separates_distant_profiles(spark):
+def test_distant_profiles_are_separated(spark):
     profile = F.col("id") % 3
     counts = [(profile * 500 + F.pmod(F.hash("id", F.lit(n)), 40)).alias(n) for n in COUNTS]
     counted = spark.range(3000).select(profile.alias("profile"), *counts)
-    clustered = cluster_counts(counted, 3, max_cells=100).select("profile", "cluster_no")
+    clustered = cluster_counts(counted, 3).select("profile", "cluster_no")
     assert bag(clustered) == {(0, 0): 1000, (1, 1): 1000, (2, 2): 1000}
 
 
+def test_heavy_neighbours_among_many_rare_genotypes_are_told_apart(spark):
+    # Every genotype with counts up to 10 occurs once, and five neighbours two million times each.
+    code = F.when(F.col("id") < 11**4, F.col("id")).otherwise(11**4 // 2 - 2 + F.col("id") % 5)
+    counts = [(F.floor(code / 11**n) % 11).alias(name) for n, name in enumerate(COUNTS)]
+    clustered = cluster_counts(spark.range(11**4 + 10**7).select(counts), 5)
+    found = np.array(clustered.groupBy(*COUNTS, "cluster_no").count().collect(), float)
+    points, clusters, weights = found[:, :4], found[:, 4], found[:, 5]
+    assert len(points) == 11**4
+    assert scatter(points, clusters, weights) <= 1.1 * best_of_ten_starts(points, weights)
+
+
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_models_cope_with_too_little_to_learn_from(spark, examples):
     names = [*models.PARENT_INPUTS, "actual", *models.SURPLUS_INPUTS, "surplus", *COUNTS]
