@@ -1,7 +1,7 @@
 """Following links to any depth with joins, cutting the plan by written tables as it grows."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.operators.joins import skew_join, stack
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release
 
 # Task code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,44 +19,79 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRIDE = 6
 
 
-def walk(
-    seeds: DataFrame,
-    edges: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    **on_move: Column,
-) -> DataFrame:
-    """Move the seeds from their ``node`` along ``edges`` (from, to), and gather all they reach.
+def _moves(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The edges, whose first two columns are their ends, and for every node a move to nowhere.
 
-    A row's ``age`` is the number of hops since it arrived, and only rows of age 0 move on, each
-    leaving a copy behind. After every hop, ``merge`` combines the rows that have met and gives
-    them an age. ``on_move`` are the values that other columns take in a row that moves.
-
-    The walk ends when no row is of age 0, or none is of age 1: then either nothing moves or the
-    same rows always will. Each row of the result also has the ``steps`` it took.
+    That makes the join of a hop an inner one, which can split a node with very many edges as well
+    as one with very many rows.
     """
-    age, has_moved = F.col("age"), F.col("_to").isNotNull()
-    # Every node also gets a move to nowhere. That makes the join an inner one, which can split a
-    # node with very many edges as well as one with very many rows. See skew_join for the hashes.
-    edges = edges.toDF("_from", "_to")
+    edges = edges.toDF("_from", "_to", *edges.columns[2:])
     nodes = stack(seeds, edges.select(F.explode(F.array("_from", "_to")).alias("node")))
-    moves = materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
-    is_there = (F.col("node") == F.col("_from")) & (F.hash("node") == F.hash("_from"))
-    takes_move = is_there & ((age == 0) | ~has_moved)
-
-    reached, depth = seeds.withColumn("age", F.lit(0)), 0
-    staying = {name: F.col(name) for name in seeds.columns} | {"age": age + 1}
-    moving = staying | on_move | {"node": F.col("_to"), "age": F.lit(0)}
-    after_hop = [
-        F.when(has_moved, moving[name]).otherwise(staying[name]).alias(name) for name in staying
-    ]
+    return materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
+
+
+def _hop(rows: DataFrame, moves: DataFrame, may_move: str, **on_move: str) -> DataFrame:
+    """Every row and, if it ``may_move``, a changed copy at the end of each edge from its node."""
+    # See skew_join for the hashes.
+    takes_move = f"node = _from AND hash(node) = hash(_from) AND (_to IS NULL OR {may_move})"
+    moved = {name: name for name in rows.columns} | on_move | {"node": "_to"}
+    return rows.join(moves, F.expr(takes_move)).selectExpr(
+        *(f"if(_to IS NULL, {name}, {value}) AS {name}" for name, value in moved.items())
+    )
+
+
+def reach(seeds: DataFrame, edges: DataFrame, searches: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` that the seeds reach along ``edges`` (from, to), with the fewest ``steps``.
+
+    Seeds that agree in the columns ``searches`` share one search. Any other columns are taken from
+    the nearest seed, and of several from the least. Only what has just been reached moves on, and
+    only what is new is written.
+    """
+    keys = [*searches, "node"]
+    carried = [name for name in seeds.columns if name not in keys]
+    nearest = [F.min("steps").alias("steps")]
+    nearest += [F.min(F.struct("steps", *carried))[name].alias(name) for name in carried]
+    moves, found = _moves(edges, seeds), []
+    recent = seeds.withColumn("steps", F.lit(0).cast("bigint"))
+    for depth in count(0, STRIDE):
+        for steps in range(depth, depth + STRIDE):
+            arrived = _hop(recent, moves, f"steps = {steps}", steps="steps + 1")
+            recent = arrived.groupBy(keys).agg(*nearest)
+        found.append(materialize(recent.join(stack(*found), keys, "anti") if found else recent))
+        recent = found[-1].filter(F.col("steps") == depth + STRIDE)
+        if recent.isEmpty():
+            release(moves)
+            return stack(*found)
+
+
+def peel(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``level``: the longest way to it along ``edges`` (from, to).
+
+    ``sources`` are the nodes that no edge leads to. A node is settled once all its edges have
+    arrived, and only then are its own edges taken, so each is taken once. Nodes on or below a
+    cycle wait for ever, and are left out.
+    """
+    edges = edges.toDF("from", "to")
+    counted = skew_join(edges, edges.groupBy("to").agg(F.count("*").alias("_edges_in")), ["to"])
+    moves, settled = _moves(counted.select("from", "to", "_edges_in"), sources), []
+    rows = sources.selectExpr("node", "0L AS level", "0L AS arrived", "0L AS due", "true AS is_new")
+    is_complete = F.col("arrived") == F.col("due")
+    merged = [F.max(name).alias(name) for name in ("level", "due", "is_new")]
+    on_move = {"level": "level + 1", "arrived": "1", "due": "_edges_in", "is_new": "true"}
     while True:
-        recent = reached.filter(age == 0)
         for _ in range(STRIDE):
-            recent = merge(recent.join(moves, takes_move).select(after_hop))
-        settled = reached.filter(age > 0).withColumn("age", age + STRIDE)
-        reached, depth = materialize(merge(stack(settled, recent))), depth + STRIDE
-        if not all(reached.agg(F.count_if(age == 0), F.count_if(age == 1)).first()):
-            return reached.withColumn("steps", (depth - age).cast("bigint"))
+            rows = rows.withColumns({"goes": is_complete & F.col("is_new"), "is_new": F.lit(False)})
+            arrived = _hop(rows, moves, "goes", **on_move)
+            rows = arrived.groupBy("node").agg(F.sum("arrived").alias("arrived"), *merged)
+        rows = materialize(rows)
+        is_done = is_complete & ~F.col("is_new")
+        settled.append(rows.filter(is_done).select("node", "level"))
+        if rows.filter(is_complete & F.col("is_new")).isEmpty():
+            release(moves)
+            return stack(*settled)
+        rows, used = rows.filter(~is_done), moves
+        moves = materialize(skew_join(used, settled[-1].toDF("_from", "level"), ["_from"], "anti"))
+        release(used)
 
 
 def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,7 +118,9 @@ def connect(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     levels = [materialize(labels)]
     for seed in count():
+        superseded = [edges] if seed else []
         edges = materialize(_between_labels(edges, levels[-1]))
+        release(*superseded)
         if edges.isEmpty():
             break
         levels.append(materialize(_choose_leaders(edges, seed)))

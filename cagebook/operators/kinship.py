@@ -5,35 +5,22 @@ large populations" (1992). If t(a, j) is the share of a's genes expected from an
 
     kinship(a, b) = sum over common ancestors j of t(a, j) * t(b, j) * d(j) / 2
 
-where d(j), the variation that is new in j, is 1 less (1 + inbreeding) / 4 for each known parent.
-A parent's inbreeding is the kinship of its own parents, so couples are solved oldest first.
+where d(j), the variation that is new in j, is 1 less half of each known parent's kinship with
+itself. An animal's shares and its d thus follow from its parents' alone, so one join for each
+generation works them out, once, however many couples descend from the animal.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import cache
-from graphlib import CycleError, TopologicalSorter
-from heapq import heappop, heappush
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.tags import first_parent_tag
-from cagebook.operators.graphs import walk
+from cagebook.operators.graphs import peel
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
-from cagebook.operators.pedigree import Pedigree, ancestors, generations, links_among
-from cagebook.sinks.scratch import materialize
-
-# The solver travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cagebook.operators.pedigree import Pedigree, links_among, with_forebears
+from cagebook.sinks.scratch import materialize, release
 
 PAIR = ["male", "female"]
-COUPLES_PER_BATCH = 512
-MAX_LINKS_PER_TASK = 200_000
+_SHARES = ["tag_clean", "ancestor", "share", "variation"]
 
 
 def sires_and_dams(records: DataFrame) -> Pedigree:
@@ -56,160 +43,58 @@ def sires_and_dams(records: DataFrame) -> Pedigree:
     return Pedigree(animals.select("tag_clean"), links_among(named, animals))
 
 
-def with_kinship(
-    pairs: DataFrame, pedigree: Pedigree, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def gene_shares(animals: DataFrame, pedigree: Pedigree) -> DataFrame:
+    """Rows of ``tag_clean``, ``ancestor``, the ``share`` t and the ancestor's ``variation`` d.
+
+    They cover only the given animals and their ancestors, each of which is also its own ancestor.
+    Those that are not in the pedigree, or are on or below a cycle, have no rows.
+    """
+    members = with_forebears(having_key(animals, pedigree.animals), pedigree.links).toDF("child")
+    links = materialize(having_key(pedigree.links, members).select("parent", "child"))
+    founders = materialize(lacking_key(members, links.select("child")).toDF("node"))
+    levels = peel(founders, links)
+    descents = skew_join(links, levels.toDF("child", "level"), ["child"])
+    descents = skew_join(descents, levels.toDF("parent", "parent_level"), ["parent"])
+    descents = materialize(descents.sortWithinPartitions("level"))
+
+    generations = [founders.select("node", "node", F.lit(1.0), F.lit(1.0)).toDF(*_SHARES)]
+    schedule = descents.groupBy("level").agg(F.collect_set("parent_level"))
+    for level, above in sorted(schedule.collect()):
+        parents = stack(*(generations[earlier] for earlier in above))
+        generations.append(materialize(_inherited(descents.filter(f"level = {level}"), parents)))
+    release(links, descents)
+    return stack(*generations)
+
+
+def with_kinship(pairs: DataFrame, pedigree: Pedigree) -> DataFrame:
     """Add the ``kinship`` of each row's ``male`` and ``female``.
 
-    It is null if either is not in the pedigree, or is on or below a cycle. Couples are taken in
-    batches of neighbouring tags, which share most ancestors, and joins trace each batch's
-    ancestry. A batch whose ancestry is counted to be small is solved within a task, and any other
-    by further joins, with the same result.
+    It is null if either is not in the pedigree, or is on or below a cycle.
     """
-    couples = pairs.select(*PAIR).distinct()
-    for partner in PAIR:
-        couples = skew_join(couples, pedigree.animals.toDF(partner), [partner], "semi")
-    batch = F.call_function("div", F.monotonically_increasing_id(), F.lit(COUPLES_PER_BATCH))
-    couples = materialize(couples.sort(*PAIR).select(*PAIR, batch.alias("batch")))
-
-    partners = couples.select("batch", F.explode(F.array(*PAIR)).alias("ancestor"))
-    members = ancestors(partners, pedigree.links).select("batch", F.col("ancestor").alias("child"))
-    links = materialize(skew_join(members, pedigree.links, ["child"]))
-
-    large = links.groupBy("batch").count().filter(F.col("count") > max_links_per_task).drop("count")
-    if large.isEmpty():
-        solved = _solve_in_tasks(couples, links)
-    else:
-        solved = stack(
-            _solve_in_tasks(lacking_key(couples, large), lacking_key(links, large)),
-            _solve_by_joins(having_key(couples, large), having_key(links, large)),
-        )
-    return skew_join(pairs, solved, PAIR, "left")
-
-
-def _solve_in_tasks(couples: DataFrame, links: DataFrame) -> DataFrame:
-    # Solving is slow for the size of its input, so adaptive execution must not merge partitions.
-    partitions = int(couples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    couples, links = (rows.repartition(partitions, "batch") for rows in (couples, links))
-    batches = couples.groupBy("batch").cogroup(links.groupBy("batch"))
-    return batches.applyInArrow(_solve_batch, "male string, female string, kinship double")
-
-
-def _solve_batch(couples: pa.Table, links: pa.Table) -> pa.Table:
-    wanted = list(zip(couples["male"].to_pylist(), couples["female"].to_pylist()))
-    named = defaultdict(list, {tag: [] for couple in wanted for tag in couple})
-    for child, parent in zip(links["child"].to_pylist(), links["parent"].to_pylist()):
-        named[child].append(parent)
-    # Animals are numbered downwards from the founders, so a heap yields children before parents.
-    number, parents, inbreeding, new_variation = {}, {}, {}, {}
-
-    @cache
-    def kinship(a: int, b: int) -> float:
-        in_a, in_b, pending, total = {b: 0.0, a: 1.0}, {a: 0.0, b: 1.0}, sorted({a, b}), 0.0
-        while pending:
-            animal = heappop(pending)
-            half_a, half_b = in_a[animal] / 2, in_b[animal] / 2
-            total += 2 * half_a * half_b * new_variation[animal]
-            for parent in parents[animal]:
-                if parent in in_a:
-                    in_a[parent] += half_a
-                    in_b[parent] += half_b
-                else:
-                    in_a[parent], in_b[parent] = half_a, half_b
-                    heappush(pending, parent)
-        return total
-
-    for tag in _parents_first(named):
-        animal = number[tag] = -len(number)
-        parents[animal] = known = sorted(number[parent] for parent in named[tag])
-        inbreeding[animal] = kinship(*known) if len(known) == 2 else 0.0
-        new_variation[animal] = 1 - sum(1 + inbreeding[parent] for parent in known) / 4
-
-    numbered = ([number.get(tag) for tag in couple] for couple in wanted)
-    found = [None if None in couple else kinship(*sorted(couple)) for couple in numbered]
-    return couples.select(PAIR).append_column("kinship", pa.array(found, pa.float64()))
-
-
-def _parents_first(parents: dict[str, list[str]]) -> Iterator[str]:
-    """Every animal after its parents, leaving out those on or below a cycle."""
-    order = TopologicalSorter(parents)
-    with suppress(CycleError):
-        order.prepare()
-    while ready := sorted(order.get_ready()):
-        yield from ready
-        order.done(*ready)
-
-
-def _solve_by_joins(couples: DataFrame, links: DataFrame) -> DataFrame:
-    links = materialize(links.drop("batch").distinct())
-    tags = stack(
-        couples.select(F.explode(F.array(*PAIR)).alias("tag_clean")),
-        links.select(F.col("parent").alias("tag_clean")),
+    couples = materialize(pairs.select(*PAIR).distinct())
+    shares = gene_shares(couples.select(F.explode(F.array(*PAIR)).alias("tag_clean")), pedigree)
+    sound_females = shares.filter(F.col("tag_clean") == F.col("ancestor")).select("tag_clean")
+    his = skew_join(
+        having_key(couples, sound_females.toDF("female")),
+        shares.withColumnRenamed("tag_clean", "male"),
+        ["male"],
     )
-    members = materialize(generations(Pedigree(tags.distinct(), links)).dropna())
-    parents = materialize(
-        links.groupBy("child").agg(
-            F.max(F.when(F.col("is_sire"), F.col("parent"))).alias("male"),
-            F.max(F.when(~F.col("is_sire"), F.col("parent"))).alias("female"),
-        )
-    )
-    sound = materialize(_with_level(stack(couples, parents).select(*PAIR).distinct(), members))
-    related = _solve_levels(_common_ancestors(sound, _gene_shares(members, links)), links, parents)
-    return (
-        sound.join(couples, PAIR, "semi")
-        .join(related, PAIR, "left")
-        .select(*PAIR, F.coalesce("kinship", F.lit(0.0)).alias("kinship"))
-    )
-
-
-def _with_level(couples: DataFrame, members: DataFrame) -> DataFrame:
-    """The couples of two members, with the later of their generations as ``level``."""
-    for partner in PAIR:
-        levels = members.select("tag_clean", "generation").toDF(partner, f"{partner}_level")
-        couples = skew_join(couples, levels, [partner])
-    return couples.select(*PAIR, F.greatest("male_level", "female_level").alias("level"))
+    hers = shares.select("tag_clean", "ancestor", "share").toDF("female", "ancestor", "her_share")
+    term = F.col("share") * F.coalesce("her_share", F.lit(0)) * F.col("variation") / 2
+    solved = skew_join(his, hers, ["female", "ancestor"], "left").groupBy(*PAIR)
+    return skew_join(pairs, solved.agg(F.sum(term).alias("kinship")), PAIR, "left")
 
 
-def _gene_shares(members: DataFrame, links: DataFrame) -> DataFrame:
-    """t(animal, ancestor): a half for every step, summed over all lines of descent."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        alike = rows.groupBy("tag_clean", "node", (F.col("age") == 0).alias("moves_on"))
-        return alike.agg(F.sum("share").alias("share"), F.min("age").alias("age")).drop("moves_on")
-
-    own = members.select("tag_clean", F.col("tag_clean").alias("node"), F.lit(1.0).alias("share"))
-    lines = walk(own, links.select("child", "parent"), add_up, share=F.col("share") / 2)
-    return lines.select("tag_clean", "node", "share")
-
-
-def _common_ancestors(couples: DataFrame, shares: DataFrame) -> DataFrame:
-    his = skew_join(couples, shares.toDF("male", "ancestor", "his"), ["male"])
-    both = skew_join(his, shares.toDF("female", "ancestor", "hers"), ["female", "ancestor"])
-    weight = F.col("his") * F.col("hers") / 2
-    return both.select(*PAIR, "level", "ancestor", weight.alias("weight"))
-
-
-def _solve_levels(common: DataFrame, links: DataFrame, parents: DataFrame) -> DataFrame:
-    """The kinship of all couples that have a common ancestor.
-
-    d(j) depends on the couples that are j's grandparents, so two levels can be solved at a time.
-    """
-    common = materialize(common.sortWithinPartitions("level"))
-    last_level = common.agg(F.max("level")).first()[0] or 0
-    grandparents = materialize(
-        skew_join(links, parents.withColumnRenamed("child", "parent"), ["parent"], "left").select(
-            F.col("child").alias("ancestor"), *PAIR
+def _inherited(descents: DataFrame, shares: DataFrame) -> DataFrame:
+    """The children's rows: half of each parent's shares, and a row for what is new in the child."""
+    passed = skew_join(descents, shares.withColumnRenamed("tag_clean", "parent"), ["parent"])
+    share, variation, is_own = F.col("share"), F.col("variation"), F.col("source") == F.col("child")
+    return (
+        passed.withColumn("source", F.explode(F.array("ancestor", "child")))
+        .groupBy("child", "source")
+        .agg(
+            F.when(is_own, 1.0).otherwise(F.sum(share) / 2),
+            F.when(is_own, 1 - F.sum(share * share * variation) / 4).otherwise(F.max(variation)),
         )
+        .toDF(*_SHARES)
     )
-    solved = common.select(*PAIR, F.col("weight").alias("kinship")).limit(0)
-    for level in range(0, last_level + 1, 2):
-        inherited = (
-            skew_join(grandparents, solved, PAIR, "left")
-            .groupBy("ancestor")
-            .agg(F.sum((1 + F.coalesce("kinship", F.lit(0))) / 4).alias("inherited"))
-        )
-        due = common.filter(F.col("level").between(level, level + 1))
-        term = F.col("weight") * (1 - F.coalesce("inherited", F.lit(0)))
-        terms = skew_join(due, inherited, ["ancestor"], "left")
-        solved = materialize(stack(solved, terms.groupBy(*PAIR).agg(F.sum(term).alias("kinship"))))
-    return solved

@@ -1,6 +1,8 @@
 """Proposing the next pairs and trios."""
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import is_female, is_male
@@ -12,9 +14,12 @@ from cagebook.operators.ranking import number_rows
 from cagebook.sinks.scratch import materialize
 from cagebook.sources.plan_files import FIRST_CHOICE, RESERVE
 
+# A female may go to any male of a run of this many neighbours in rank.
+SWAP_GROUP = 4
+
 
-def pair_by_counts(candidates: DataFrame) -> DataFrame:
-    """One row per proposed couple: a lineage's best male with its two best females, and so on.
+def rank_by_counts(candidates: DataFrame) -> DataFrame:
+    """The males and the females of each lineage, numbered from 0 as ``rank_no``.
 
     Animals are ranked by active count. Ties go by a hash of the tag, because tag order would
     pair littermates. Every tag is used once, as its first row describes it.
@@ -27,23 +32,51 @@ def pair_by_counts(candidates: DataFrame) -> DataFrame:
         .agg(F.min_by(described, "row_id").alias("row"))
         .select("tag_clean", "row.*", F.xxhash64("tag_clean").alias("lot"))
     )
-    ranked = number_rows(
-        animals, ["-hgrna_active", "lot", "tag_clean"], within=["lineage", "is_male"]
-    )
-    males = ranked.filter("is_male").select(
-        "lineage",
-        F.col("rank_no").alias("mating_no"),
-        F.col("tag_clean").alias("male"),
-        F.col("hgrna_active").alias("male_active"),
+    order = ["-hgrna_active", "lot", "tag_clean"]
+    return number_rows(animals, order, within=["lineage", "is_male"], start=0)
+
+
+def pair_up(ranked: DataFrame, pedigree: Pedigree, max_kinship: float) -> DataFrame:
+    """One row per couple, with its ``kinship``: the best male gets the two best females, and so on.
+
+    Within each run of males, the first females then take the order that gives the fewest couples at
+    or above the limit or of unknown kinship, and of those the order that moves them least. The
+    second females do the same. That may bring in a male who would have been left over.
+    """
+
+    def placed(animals: DataFrame, sex: str, number: Column) -> DataFrame:
+        return animals.select(
+            "lineage",
+            F.floor(number / SWAP_GROUP).alias("run"),
+            (number % SWAP_GROUP).cast("int").alias("place"),
+            (F.col("rank_no") % 2 == 0).alias("is_first"),
+            F.col("tag_clean").alias(sex),
+            F.col("hgrna_active").alias(f"{sex}_active"),
+        )
+
+    his = placed(ranked.filter("is_male"), "male", F.col("rank_no")).drop("is_first")
+    hers = placed(ranked.filter("NOT is_male"), "female", F.floor(F.col("rank_no") / 2))
+    options = hers.join(his.withColumnRenamed("place", "his_place"), ["lineage", "run"])
+    options = with_kinship(materialize(options), pedigree)
+
+    orders = F.array(*(F.lit(list(order)) for order in permutations(range(SWAP_GROUP))))
+    females = ["lineage", "run", "is_first"]
+    in_order = Window.partitionBy(*females, "order")
+    males_in_run = Window.partitionBy("lineage", "run").orderBy("his_place")
+    merit = F.struct(
+        F.count("*").over(in_order),
+        F.count_if(F.col("kinship") < max_kinship).over(in_order),
+        -F.sum(F.abs(F.col("place") - F.col("his_place"))).over(in_order),
+        "order",
     )
-    females = ranked.filter(~F.col("is_male")).select(
-        "lineage",
-        F.ceil(F.col("rank_no") / 2).alias("mating_no"),
-        (F.col("rank_no") % 2 == 1).alias("is_first"),
-        F.col("tag_clean").alias("female"),
-        F.col("hgrna_active").alias("female_active"),
+    return (
+        options.withColumn("order", F.explode(orders))
+        .filter(F.col("order")[F.col("place")] == F.col("his_place"))
+        .withColumn("merit", merit)
+        .withColumn("best", F.max("merit").over(Window.partitionBy(*females)))
+        .filter(F.col("merit") == F.col("best"))
+        .withColumn("mating_no", F.col("run") * SWAP_GROUP + F.dense_rank().over(males_in_run))
     )
-    return males.join(females, ["lineage", "mating_no"])
 
 
 def propose(
@@ -55,17 +88,17 @@ def propose(
     is a first choice if it is within the leading share of its lineage and its kinship is known to
     be below the limit. All others are kept in reserve.
     """
-    couples = with_kinship(materialize(pair_by_counts(candidates)), pedigree)
+    couples = pair_up(rank_by_counts(candidates), pedigree, max_kinship)
     matings = couples.groupBy("lineage", "mating_no", "male").agg(
-        F.max(F.when(F.col("is_first"), F.col("female"))).alias("female1"),
-        F.max(F.when(~F.col("is_first"), F.col("female"))).alias("female2"),
+        F.max_by("female", "is_first").alias("female1"),
+        F.when(F.count("*") == 2, F.min_by("female", "is_first")).alias("female2"),
         F.avg((F.col("male_active") + F.col("female_active")) / 2).alias("expected_active"),
         F.when(F.count("kinship") == F.count("*"), F.max("kinship")).alias("kinship"),
     )
     is_leading = F.col("mating_no") <= F.ceil(F.col("matings") * first_choice_share)
     tier = F.when(is_leading & (F.col("kinship") < max_kinship), FIRST_CHOICE).otherwise(RESERVE)
     return (
-        with_group_totals(matings, ["lineage"], spread_by="mating_no", matings=F.count("*"))
+        with_group_totals(materialize(matings), ["lineage"], "mating_no", matings=F.count("*"))
         .withColumn("tier", tier)
         .drop("matings")
     )

@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.operators.cleaning import by_named_parent
-from cagebook.operators.graphs import connect, walk
-from cagebook.operators.joins import having_key, skew_join, stack, with_group_totals, with_key_flag
+from cagebook.operators.graphs import connect, peel, reach
+from cagebook.operators.joins import (
+    having_key,
+    lacking_key,
+    skew_join,
+    stack,
+    with_group_totals,
+    with_key_flag,
+)
 from cagebook.sinks.scratch import materialize
 
 
@@ -53,21 +60,17 @@ def _passed_to_children(reached: DataFrame, links: DataFrame) -> DataFrame:
 def generations(pedigree: Pedigree) -> DataFrame:
     """Each animal's number of ``parents``, and its longest line back to a founder.
 
-    The ``generation`` is null for an animal on or below a cycle. Hop n of the walk reaches the
-    parents with n generations above them, and once a hop reaches no fewer than the last, the rest
-    can only be going in circles.
+    The ``generation`` is null for an animal on or below a cycle. Only the animals that have
+    offspring are peeled from the founders down; all others are one step from those.
     """
     animals, links = pedigree
-    levels = walk(
-        links.select(F.col("parent").alias("node")).distinct(),
-        _links_of_parents(links).select("parent", "child"),
-        merge=lambda rows: rows.groupBy("node").agg(F.min("age").alias("age")),
-    )
-    is_sound = F.min("age") > 0
+    founders = lacking_key(links.select("parent").distinct(), links.select("child").toDF("parent"))
+    levels = peel(founders.toDF("node"), _links_of_parents(links).select("parent", "child"))
+    is_sound = F.count("level") == F.count("*")
     from_parents = (
-        _passed_to_children(levels, links)
-        .groupBy(F.col("node").alias("tag_clean"))
-        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("steps")).alias("level"))
+        skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"], "left")
+        .groupBy(F.col("child").alias("tag_clean"))
+        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("level") + 1).alias("level"))
     )
     is_founder = F.col("parents").isNull()
     return animals.join(from_parents, "tag_clean", "left").select(
@@ -77,24 +80,18 @@ def generations(pedigree: Pedigree) -> DataFrame:
     )
 
 
-def ancestors(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Each seed row for its ``ancestor`` and for all above it, with the fewest ``steps`` up.
-
-    Seeds that agree in their other columns share one search.
-    """
-    seeds = seeds.withColumnRenamed("ancestor", "node")
-    keys = seeds.columns
-    reached = walk(
-        seeds,
-        _links_of_parents(links, seeds.select("node")).select("child", "parent"),
-        merge=lambda rows: rows.groupBy(*keys).agg(F.max("age").alias("age")),
-    )
-    return reached.withColumnRenamed("node", "ancestor").drop("age")
+def with_forebears(animals: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``tag_clean`` of the given animals and of all their ancestors, each once."""
+    seeds = animals.select("tag_clean").toDF("node")
+    reached = reach(seeds, _links_of_parents(links, seeds).select("child", "parent"))
+    return reached.select("node").toDF("tag_clean")
 
 
 def ancestor_pairs(animals: DataFrame, links: DataFrame) -> DataFrame:
-    """Each given animal with every ``ancestor``, and with itself at 0 ``steps``."""
-    return ancestors(animals.select("tag_clean", F.col("tag_clean").alias("ancestor")), links)
+    """Each given animal with every ``ancestor`` and the fewest ``steps`` up; with itself at 0."""
+    seeds = animals.select("tag_clean", F.col("tag_clean").alias("node"))
+    upwards = _links_of_parents(links, seeds.select("node")).select("child", "parent")
+    return reach(seeds, upwards, ["tag_clean"]).withColumnRenamed("node", "ancestor")
 
 
 def summarize_ancestry(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -113,13 +110,8 @@ def summarize_ancestry(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def descendants(animals: DataFrame, links: DataFrame) -> DataFrame:
     """The given animals and their descendants, each with the ``nearest`` of them (least tag)."""
-
-    def first_to_arrive(rows: DataFrame) -> DataFrame:
-        nearest = F.min_by("nearest", F.struct(-F.col("age"), "nearest"))
-        return rows.groupBy("node").agg(F.max("age").alias("age"), nearest.alias("nearest"))
-
     seeds = animals.select("tag_clean", "tag_clean").toDF("node", "nearest")
-    reached = walk(seeds, _links_of_parents(links).select("parent", "child"), first_to_arrive)
+    reached = reach(seeds, _links_of_parents(links).select("parent", "child"))
     route = F.struct(F.col("steps").alias("steps_away"), "nearest")
     return (
         stack(reached, _passed_to_children(reached, links))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cagebook.functions.cohorts import cohort
 from cagebook.functions.dates import is_aged
 from cagebook.functions.status import UNMARKED, is_surplus
-from cagebook.functions.text import matches
-from cagebook.operators import breeding, matings, pedigree
+from cagebook.functions.text import contains, matches
+from cagebook.operators import breeding, inheritance, matings, pedigree
+from cagebook.operators.cleaning import with_plate_positions
 from cagebook.operators.kinship import PAIR, sires_and_dams, with_kinship
 from cagebook.operators.pedigree import build_pedigree
-from cagebook.plans.inputs import all_records, live_animals
-from cagebook.schemas import PLAN_HEADERS
+from cagebook.plans.inputs import all_animals, all_records, live_animals
 from cagebook.sinks.output import Output
+from cagebook.sinks.plan_files import write_plan_files
 from cagebook.sources.plan_files import FIRST_CHOICE
 from cagebook.sources.tables import read_table
 
@@ -51,6 +52,22 @@ def family_groups(spark: SparkSession, source: str) -> DataFrame:
     return pedigree.families(build_pedigree(all_records(spark, source)))
 
 
+def check_inheritance(
+    spark: SparkSession, source: str, out: Output | None = None, *, lineage: str = "fCas9"
+) -> DataFrame:
+    """The odds of each allele pair in the conditional lineages, and which results cannot be right.
+
+    Writes the animals whose genotype conflicts with their parents', and their wells, for retesting.
+    """
+    offspring = all_animals(spark, source).filter(contains("lineage", lineage))
+    judged = inheritance.judge_offspring(offspring, all_records(spark, source))
+    if out:
+        conflicts = judged.filter(F.col("verdict").isin(inheritance.CONFLICTS)).sort("row_id")
+        shown = "row_id tag cage plate_id position genotype verdict".split()
+        out.report("inheritance_conflicts", with_plate_positions(conflicts).select(shown))
+    return judged.select("row_id", "copies", "p0", "p1", "p2", "verdict")
+
+
 def mating_kinship(spark: SparkSession, source: str) -> DataFrame:
     """The kinship of each planned male and female, which would be the inbreeding of their pups."""
     couples = breeding.planned_couples(read_table(spark, source, "breeding_plans"))
@@ -71,8 +88,9 @@ def propose_matings(
     """New pairs and trios for each lineage, as first choices (tier 1) and reserves (tier 2).
 
     Candidates are of breeding age on the day, unmarked or surplus, and not already a first choice
-    in any plan. The best counts are mated with each other, and a mating as close as full siblings
-    is only a reserve. The matings are written under the headers of plan files, one folder per tier.
+    in any plan. The best counts are mated with each other, but a female as close to her male as a
+    full sibling tries the next ones in rank, and a mating that stays so close is only a reserve.
+    Writes a report, and plan files under ``yymmdd-proposed_plans``, which ``breeder_list`` reads.
     """
     is_free = (F.col("status") == UNMARKED) | is_surplus("status")
     of_age = live_animals(spark, source, is_free & is_aged("birth_date", on_date, weeks))
@@ -84,6 +102,7 @@ def propose_matings(
         first_choice_share,
     )
     if out:
-        as_plans = proposals.sort("tier", "lineage", "mating_no").withColumnsRenamed(PLAN_HEADERS)
-        out.report("proposed_matings", as_plans, split_by=["tier"])
+        out.report("proposed_matings", proposals.sort("tier", "lineage", "mating_no"))
+        with out.publishing(spark, out.dated("proposed_plans")) as folder:
+            write_plan_files(proposals, folder, on_date)
     return proposals

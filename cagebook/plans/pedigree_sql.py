@@ -1,6 +1,6 @@
 """The results of the pedigree jobs that a transitive closure can state, in DuckDB SQL."""
 
-from cagebook.plans.shared_sql import WITH_ROSTER, clean_tag
+from cagebook.plans.shared_sql import WITH_ROSTER, clean_tag, trim
 
 # Defines tagged (the rows of animals), links, and lines: every animal with every ancestor and the
 # fewest steps between. An animal is its own ancestor only if it is on a cycle.
@@ -49,3 +49,29 @@ PROLAPSE_DESCENDANTS = f"""{_WITH_PEDIGREE}, affected AS (
 )
 SELECT * FROM routes
 QUALIFY row_number() OVER (PARTITION BY tag_clean ORDER BY steps_away, nearest) = 1"""
+
+CHECK_INHERITANCE = f"""{WITH_ROSTER}, tested AS (
+    SELECT *, list_position(['+/+', 'f/+', 'f/f'], {trim("allele")}) - 1 AS copies FROM records
+), described AS (
+    SELECT * FROM tested
+    QUALIFY row_number() OVER (PARTITION BY tag_clean ORDER BY origin DESC, row_id) = 1
+), candidates AS (
+    SELECT DISTINCT row_id AS child, side, {clean_tag("piece")} AS tag_clean
+    FROM animals UNPIVOT (cell FOR side IN (father, mother)),
+        unnest(string_split(cell, '/')) AS named(piece)
+), sides AS (
+    SELECT child, side, if(count(copies) = count(*), avg(copies) / 2, NULL) AS chance,
+        count(*) FILTER (contains(genotype, 'cre-')) = count(*) AS lacks
+    FROM candidates LEFT JOIN described USING (tag_clean)
+    WHERE tag_clean IS NOT NULL GROUP BY child, side
+)
+SELECT row_id, copies, (1 - a.chance) * (1 - b.chance) AS p0,
+    a.chance * (1 - b.chance) + b.chance * (1 - a.chance) AS p1, a.chance * b.chance AS p2,
+    CASE WHEN p0 IS NULL THEN 'parents_unknown' WHEN copies IS NULL THEN 'untested'
+        WHEN [p0, p1, p2][copies + 1] = 0 THEN 'allele_conflict'
+        WHEN contains(genotype, 'cre+') AND a.lacks AND b.lacks THEN 'transgene_conflict'
+        ELSE 'consistent' END AS verdict
+FROM tested
+LEFT JOIN sides a ON a.child = row_id AND a.side = 'father'
+LEFT JOIN sides b ON b.child = row_id AND b.side = 'mother'
+WHERE origin = 'live' AND contains(lineage, 'fCas9')"""

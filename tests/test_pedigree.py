@@ -1,8 +1,10 @@
 """Families, kinship and proposed matings, against their definitions."""
 
+import random
 from datetime import date
+from itertools import permutations
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from cagebook.operators import pedigree
@@ -11,7 +13,7 @@ from cagebook.operators.kinship import sires_and_dams, with_kinship
 from cagebook.schemas import ROLES, TABLES
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.helpers import bag, dicts, frame, numbered, read_report
+from tests.helpers import bag, dicts, frame, numbered
 
 
 def sibling_matings(generations: int) -> list[tuple]:
@@ -55,17 +57,14 @@ def test_families_equal_a_search_of_the_whole_graph(run, tables):
     assert bag(run("family_groups").rows) == bag((tag, *family) for tag, family in expected.items())
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 10], ids=["in tasks", "partly by joins"])
-def test_kinship_follows_its_recursive_definition(spark, links_per_task):
+def test_kinship_follows_its_recursive_definition(spark):
     strangers = [(str(n), None, None) for n in range(900, 930)]
     family = [*sibling_matings(8), *SLIPS, ("6", "100", "113")]
     rows = numbered("tag father mother", *family, *strangers)
     related, unrelated = ([row["tag"] for row in part] for part in (rows[:-30], rows[-30:]))
     pairs = [(a, b) for tags in (related + ["404"], unrelated) for a in tags for b in tags]
     found = with_kinship(
-        frame(spark, "male string, female string", pairs),
-        sires_and_dams(as_records(spark, rows)),
-        links_per_task,
+        frame(spark, "male string, female string", pairs), sires_and_dams(as_records(spark, rows))
     )
     kinship = by_hand.kinship_function(rows)
     assert [kinship("102", "103"), kinship("104", "105"), kinship("5", "5")] == [0.25, 0.375, 0.75]
@@ -73,6 +72,24 @@ def test_kinship_follows_its_recursive_definition(spark, links_per_task):
     assert bag(found) == bag((a, b, kinship(a, b)) for a, b in pairs)
 
 
+def test_a_sire_of_a_third_of_the_colony(spark):
+    draw, animals = random.Random(8), [(str(n), None, None) for n in range(20)]
+    for n in range(20, 900):
+        father, mother = (str(draw.randrange(n // 2)) for _ in range(2))
+        animals.append((str(n), father if n % 3 else "0", mother))
+    rows = numbered("tag father mother", *animals)
+    family = sires_and_dams(as_records(spark, rows))
+
+    pairs = [(male, str(n)) for n in range(600, 900) for male in ("0", str(n - 1))]
+    found = with_kinship(frame(spark, "male string, female string", pairs), family)
+    kinship = by_hand.kinship_function(rows)
+    assert bag(found) == bag((a, b, kinship(a, b)) for a, b in pairs)
+
+    parents = {tag: named for tag, *named in animals}
+    found = pedigree.ancestor_pairs(*family).filter("steps > 0").drop("steps")
+    assert bag(found) == bag((a, b) for a in parents for b in by_hand.reachable(a, parents))
+
+
 def test_kinship_of_all_planned_couples(run, tables):
     kinship = by_hand.kinship_function(in_line_order(tables))
     plans = [[(plan[role] or "").strip("t") for role in ROLES] for plan in tables["breeding_plans"]]
@@ -101,19 +118,30 @@ def test_proposed_matings_use_free_animals_once_and_keep_close_kin_in_reserve(ru
     used = [mating[role] for mating in proposed.rows for role in ROLES if mating[role]]
     assert len(used) == len(set(used))
     kinship = by_hand.kinship_function(in_line_order(tables))
+
+    def is_safe(male: str, female: str) -> bool:
+        return kinship(male, female) is not None and kinship(male, female) < 0.25
+
     by_lineage = grouped(proposed.rows, "lineage")
     for lineage, animals in grouped(free.values(), 0).items():
         matings = sorted(by_lineage[lineage], key=lambda mating: mating["mating_no"])
         males, females = (sorted(grouped(animals, 1)[sex], reverse=True) for sex in "mf")
-        assert [free[mating["male"]] for mating in matings] == males[: (len(females) + 1) // 2]
+        full_runs = (len(females) + 1) // 8 * 4
+        assert [free[mating["male"]] for mating in matings[:full_runs]] == males[:full_runs]
+        assert bag(free[mating["male"]] for mating in matings) <= bag(males[: full_runs + 4])
         dams = [mating[role] for mating in matings for role in ROLES[1:] if mating[role]]
-        assert [free[dam] for dam in dams] == females[: 2 * len(males)]
+        for start in range(0, 2 * len(males), 8):
+            run_of_dams = sorted((free[dam] for dam in dams[start : start + 8]), reverse=True)
+            assert run_of_dams == females[: 2 * len(males)][start : start + 8]
+        for a, b in permutations(matings[: min(4, full_runs)], 2):
+            stay = is_safe(a["male"], a["female1"]) + is_safe(b["male"], b["female1"])
+            assert stay >= is_safe(a["male"], b["female1"]) + is_safe(b["male"], a["female1"])
         for place, mating in enumerate(matings):
             found = [kinship(mating["male"], mating[role]) for role in ROLES[1:] if mating[role]]
             assert mating["kinship"] == (None if None in found else max(found))
             is_first = place < len(matings) / 2 and None not in found and max(found) < 0.25
             assert mating["tier"] == (1 if is_first else 2)
 
-    written = read_report(proposed.out.path("211215-proposed_matings/tier=1"))
-    first_choices = {mating["male"] for mating in proposed.rows if mating["tier"] == 1}
-    assert {line["Male"] for line in written} == first_choices != set()
+    plans = Path(proposed.out.path("211215-proposed_plans")).glob("*/*/cage_compositions1*")
+    written = {line.split("\t")[0] for plan in plans for line in plan.read_text().splitlines()[1:]}
+    assert written == {mating["male"] for mating in proposed.rows if mating["tier"] == 1} != set()
