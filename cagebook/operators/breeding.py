@@ -1,6 +1,7 @@
 """Breeding plans, and how they compare with the roster."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cagebook.functions.tags import mentioned_partners, planned_tag
 from cagebook.functions.text import contains
 from cagebook.operators.cleaning import by_named_parent
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
+from cagebook.parallel import side_by_side
 from cagebook.schemas import ROLES
 from cagebook.sinks.scratch import materialize
 from cagebook.sources.plan_files import TIER_MARKS, plan_date, plan_lineage, plan_tiers
@@ -74,7 +76,8 @@ def missing_tags(slots: DataFrame, live: DataFrame) -> DataFrame:
 def audit(slots: DataFrame, live: DataFrame) -> DataFrame:
     """Each filled slot with every living row of its tag, or once with ``in_roster`` false."""
     shown = ["row_id", "cage", "sex", "lineage", "status"]
-    rows = live.select(F.col("tag_clean").alias("tag"), *shown)
+    inputs = slots, live.select(F.col("tag_clean").alias("tag"), *shown)
+    slots, rows = side_by_side(live.sparkSession, (partial(materialize, rows) for rows in inputs))
     # A left join could not split a tag that very many roster rows share.
     audited = stack(skew_join(slots, rows, ["tag"]), lacking_key(slots, rows.select("tag")))
     return audited.withColumn("in_roster", F.col("row_id").isNotNull())

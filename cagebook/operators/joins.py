@@ -12,9 +12,9 @@ from cagebook.functions.text import ColumnOrName
 SALTS = 64
 
 
-def salt(line_number: ColumnOrName) -> Column:
+def salt(line_number: ColumnOrName, salts: int = SALTS) -> Column:
     """A salt that neighbouring lines share, so only large or scattered groups get several."""
-    return F.pmod(F.hash(F.shiftright(line_number, 8)), F.lit(SALTS))
+    return F.pmod(F.hash(F.shiftright(line_number, 8)), F.lit(salts))
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -79,6 +79,5 @@ def with_group_totals(
         .filter(F.bit_get("_salts_used", "_salt") == 1)
         .select(*keys, "_salt", *totals)
     )
-    # Both sides grow with the data, so neither should be broadcast on a size estimate.
-    joined = salted.join(copies.hint("merge"), [*keys, "_salt"])
+    joined = salted.join(copies, [*keys, "_salt"])
     return joined.select(*salted.columns, *totals).drop("_salt")

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cagebook.functions.tags import clean_tag, parent_candidates
 from cagebook.functions.text import is_blank, trimmed
-from cagebook.operators.cleaning import by_named_parent, is_unreadable, with_parsed_cells
-from cagebook.operators.joins import having_key, skew_join, stack, with_key_flag
+from cagebook.operators.cleaning import is_unreadable, with_parsed_cells
+from cagebook.operators.joins import having_key, skew_join, stack
 from cagebook.operators.summaries import LIST_SEPARATOR, group_sizes
 from cagebook.schemas import ROSTER_CELLS, ROSTER_HEADERS
 from cagebook.sinks.scratch import materialize
@@ -13,7 +14,6 @@ from cagebook.sinks.scratch import materialize
 
 def find_problems(roster: DataFrame, archive: DataFrame) -> DataFrame:
     """One row per roster line and ``problem``. Blank and header lines get no further problem."""
-    lines = with_parsed_cells(roster)
     is_header = F.col("tag").eqNullSafe(ROSTER_HEADERS["tag"])
     checks = {
         "no_tag": F.col("tag_clean").isNull(),
@@ -27,20 +27,30 @@ def find_problems(roster: DataFrame, archive: DataFrame) -> DataFrame:
         .when(is_header, F.lit(["header"]))
         .otherwise(F.array(*(F.when(test, name) for name, test in checks.items())))
     )
-    in_own_cells = lines.select("row_id", F.explode(failed).alias("problem")).dropna()
-
-    repeated_tags = lines.groupBy("tag_clean").count().filter(F.col("count") > 1)
-    repeated = skew_join(lines, repeated_tags, ["tag_clean"], "semi")
+    parents = F.when(~is_header, F.transform(parent_candidates("father", "mother"), clean_tag))
+    lines = materialize(
+        with_parsed_cells(roster).select(
+            "row_id",
+            "tag_clean",
+            F.array_compact(failed).alias("failed"),
+            F.array_compact(parents).alias("parents"),
+        )
+    )
+    tags = materialize(
+        stack(lines.select("tag_clean", "row_id"), with_parsed_cells(archive).select("tag_clean"))
+        .groupBy("tag_clean")
+        .agg((F.count("row_id") > 1).alias("is_repeated"))
+    )
+    repeated = skew_join(lines, tags.filter("is_repeated"), ["tag_clean"], "semi")
 
-    known = stack(lines, with_parsed_cells(archive)).select(F.col("tag_clean").alias("parent"))
-    named = by_named_parent(lines.filter(~is_header), "parent", "father", "mother")
-    is_own = F.col("parent") == F.col("tag_clean")
-    fault = F.when(~F.col("is_known"), "unknown_parent").when(is_own, "own_parent")
-    in_parents = with_key_flag(named, known, "is_known").select("row_id", fault.alias("problem"))
+    named = lines.select("row_id", "tag_clean", F.explode("parents").alias("parent"))
+    is_unknown, is_own = F.col("is_repeated").isNull(), F.col("parent") == F.col("tag_clean")
+    fault = F.when(is_unknown, "unknown_parent").when(is_own, "own_parent")
+    looked_up = skew_join(named, tags.withColumnRenamed("tag_clean", "parent"), ["parent"], "left")
     return stack(
-        in_own_cells,
+        lines.select("row_id", F.explode("failed").alias("problem")),
         repeated.select("row_id", F.lit("repeated_tag").alias("problem")),
-        in_parents.dropna().distinct(),
+        looked_up.select("row_id", fault.alias("problem")).dropna().distinct(),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.text import ColumnOrName, as_column
-from cagebook.operators.joins import salt
+from cagebook.operators.joins import SALTS, salt
 from cagebook.operators.ranking import number_rows
 
 LIST_SEPARATOR = "|"
@@ -106,7 +106,8 @@ def summarize(
         # Listed groups are mostly tiny, so shuffling each row once, salted, moves far less than
         # shuffling an entry for each of its cells. The entries are then reduced where they land.
         parts.append("_salt")
-        rows = rows.withColumn("_salt", salt("row_id")).repartition(*parts)
+        salts = max(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.withColumn("_salt", salt("row_id", salts)).repartition(*parts)
     values = F.array(*(field.value for field in fields.values()))
     entries = (
         rows.select("*", F.posexplode(values).alias("_field", "_value"))

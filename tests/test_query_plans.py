@@ -5,13 +5,29 @@ import re
 import pytest
 
 from cagebook.catalog import JOBS
+from cagebook.sinks.scratch import materialize
+from tests.helpers import executed_plans
+
+UNWANTED = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "load_roster"])
-def test_no_result_pairs_all_rows_or_calls_python_row_by_row(run, capsys, name):
-    run(name).frame.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+def test_no_step_pairs_all_rows_or_calls_python_row_by_row(run, name):
+    assert run(name).plans
+    assert not any(re.search(UNWANTED, plan) for plan in run(name).plans)
+
+
+def test_a_plan_behind_a_written_table_is_seen(spark):
+    with executed_plans(spark) as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert [bool(re.search(UNWANTED, plan)) for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize("job", ["validate_roster", "audit_breeding_files"])
+def test_the_roster_is_scanned_once(spark, colony, configured, job):
+    with configured({"spark.sql.adaptive.enabled": "false"}), executed_plans(spark) as plans:
+        JOBS[job](spark, colony).collect()
+    assert "".join(plans).count("/roster.parquet") == 1
 
 
 @pytest.mark.parametrize(
