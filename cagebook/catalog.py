@@ -16,6 +16,7 @@ from cagebook.plans import (
     models,
     pedigree,
     plates,
+    reviews,
     roster,
     searches,
     shipments,
@@ -31,6 +32,7 @@ JOB_MODULES = [
     exports,
     merges,
     cages,
+    reviews,
     census,
     stock,
     searches,

@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -24,17 +24,28 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
+class _Assignments(argparse.Action):
+    """Reads ``KEY=VALUE`` words into a mapping, in their order."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes words of the form KEY=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 def _parsed_as(kind) -> dict:
     """How ``argparse`` reads a value of an annotated type."""
     if get_origin(kind) is UnionType:
         return _parsed_as(next(member for member in get_args(kind) if member is not NoneType))
     if get_origin(kind) is Sequence:
         return _parsed_as(get_args(kind)[0]) | {"nargs": "*"}
+    if get_origin(kind) is Mapping:
+        return {"action": _Assignments, "nargs": "*", "metavar": "KEY=VALUE"}
     if get_origin(kind) is tuple:
         return _parsed_as(get_args(kind)[0]) | {"nargs": len(get_args(kind))}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": date.fromisoformat if kind is date else kind}
+    return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -23,9 +23,9 @@ def canonical_lineage(lineage: ColumnOrName, rules: Mapping[str, str] = LINEAGE_
     constant, so the rest of the chain is worked out here and Spark gets one flat choice.
     """
     outcomes: dict[str, str] = {}
-    for short, full in rules.items():
+    for short, full in zip(map(str.lower, rules), rules.values()):
         outcomes = {key: full if short in name.lower() else name for key, name in outcomes.items()}
-        outcomes[short] = full
+        outcomes.setdefault(short, full)
     lowered = F.lower(lineage)
     renamed = [F.when(lowered.contains(short), name) for short, name in outcomes.items()]
     return F.coalesce(*renamed, as_column(lineage))

@@ -9,8 +9,13 @@ from cagebook.functions.cohorts import cohort
 from cagebook.functions.status import UNMARKED, is_surplus
 from cagebook.functions.tags import tag_number
 from cagebook.functions.text import spreadsheet_text
-from cagebook.operators.cleaning import cage_totals, with_cage_figures, with_surplus_share
-from cagebook.operators.joins import having_key, skew_join, stack, with_group_totals
+from cagebook.operators.cleaning import (
+    cage_totals,
+    with_cage_figures,
+    with_reorg_alert,
+    with_surplus_share,
+)
+from cagebook.operators.joins import skew_join, stack, with_group_totals
 from cagebook.operators.summaries import DistinctValues, highest, listing, rows_where, summarize
 
 # The statuses that get a column of their own in the cross table.
@@ -46,16 +51,33 @@ def cage_figures(live: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def adjust_figures(figures: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The new figures of the cages that lose or gain animals, each given as figures themselves."""
+    """The figures of cages after they lose and gain animals, each given as figures themselves."""
     counts = list(cage_totals())
     changes = stack(arriving, leaving.withColumns({name: -F.col(name) for name in counts}))
     return with_surplus_share(
-        stack(having_key(figures, changes.select("cage")), changes)
+        stack(figures, changes)
         .groupBy("cage")
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 
+def occupancy(animals: DataFrame, cage_limit: int) -> DataFrame:
+    """Animals, surplus and cages of each ``room`` and lineage, of each room, and of the colony."""
+    levels = F.expr(
+        "stack(3, 'lineage', room, lineage, 'room', room, '*', 'colony', '*', '*')"
+    ).alias("level", "room", "lineage")
+    keys = ["level", "room", "lineage"]
+    cells = cage_figures(animals, ["room", "lineage"]).select(levels, "cage", *cage_totals())
+    empty_colony = animals.sparkSession.range(1).selectExpr("'colony'", "'*'", "'*'").toDF(*keys)
+    groups = stack(cells, empty_colony).fillna(0).groupBy(keys)
+    totals = groups.agg(
+        F.sum("cage_size").alias("animals"),
+        F.sum("disp_count").alias("surplus"),
+        F.count_distinct("cage").alias("cages"),
+    )
+    return with_reorg_alert(totals, cage_limit)
+
+
 def head_counts(animals: DataFrame) -> DataFrame:
     """The animals of each cage and sex, next to the totals of that cage and of that sex."""
     # The window sees one row per sex, not per animal.

@@ -12,6 +12,7 @@ from cagebook.functions.text import matches
 from cagebook.operators.cleaning import DEFAULTS
 
 PERIODS = {"month_end": month_end, "quarter_end": quarter_end}
+MAX_PERIODS = 600
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -34,10 +35,21 @@ def count_births(animals: DataFrame, keys: Sequence[str], period: str) -> DataFr
 def pivot_periods(
     births: DataFrame, keys: Sequence[str], period: str, shown: Sequence[date] | None = None
 ) -> DataFrame:
-    """Birth counts with a column for each period that is ``shown``, or else that occurs."""
-    labels = None if shown is None else [day.isoformat() for day in shown]
+    """Birth counts with a column for each period that is ``shown``, or else that occurs.
+
+    Mistyped years can make more periods than a sheet has columns. Beyond the ``MAX_PERIODS`` with
+    the most births, they share the column ``other``.
+    """
+    label = F.col(period).cast("string")
+    if shown is None:
+        busiest = births.groupBy(label.alias("day")).agg(F.sum("animals").alias("animals"))
+        days = [row.day for row in busiest.sort(F.desc("animals"), "day").take(MAX_PERIODS + 1)]
+        labels = sorted(days[:MAX_PERIODS]) + ["other"] * (len(days) > MAX_PERIODS)
+        label = F.when(label.isin(labels), label).otherwise("other")
+    else:
+        labels = [day.isoformat() for day in shown]
     wide = (
-        births.withColumn(period, F.col(period).cast("string"))
+        births.withColumn(period, label)
         .groupBy(*keys, "total")
         .pivot(period, labels)
         .agg(F.sum("animals"))

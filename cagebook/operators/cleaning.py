@@ -1,6 +1,7 @@
 """From roster lines as they were typed to rows with parsed cells and cage figures."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from operator import and_
@@ -18,7 +19,7 @@ from cagebook.schemas import PRESETS, ROSTER_CELLS
 
 # The colony's placeholders for empty cells, its room codes, and the size that calls for culling.
 DEFAULTS = {"sex": "temp", "cage": "not included yet", "lineage": "NA"}
-FACILITY_PATTERN = "NRB|HAT|HOP"
+ROOMS = ("NRB", "HAT", "HOP")
 REORG_CAGES = 200
 
 CAGE_FIGURES = ["disp_count", "cage_size", "disp_fraction"]
@@ -33,7 +34,8 @@ class Cleaning:
     drop_transfers: bool = True
     drop_headers: bool = False
     dead_pattern: str = DEAD_PATTERN
-    facility_pattern: str = FACILITY_PATTERN
+    rooms: Sequence[str] = ROOMS
+    cage_limit: int = REORG_CAGES
 
     def filters_before_counting(self) -> dict[str, Column]:
         """What a row must meet to count in its cage, by the name of the stage it then reaches."""
@@ -48,7 +50,7 @@ class Cleaning:
         if self.drop_transfers:
             filters["on_site"] = ~is_transferred(status_of("dod"))
         if self.drop_headers:
-            filters["facility"] = matches("cage", self.facility_pattern, ignore_case=True)
+            filters["facility"] = room_of("cage", self.rooms).isNotNull()
         return filters
 
 
@@ -56,6 +58,12 @@ WORKING_ROSTER = Cleaning(fill_defaults=False, drop_dead=True, drop_transfers=Fa
 EVERY_DROP = Cleaning(drop_dead=True, drop_transfers=True, drop_headers=True)
 
 
+def room_of(cage: str, rooms: Sequence[str] = ROOMS) -> Column:
+    """The first of the room codes that a cage's name holds, in either case."""
+    found = (F.when(matches(cage, re.escape(room), ignore_case=True), room) for room in rooms)
+    return F.coalesce(*found, F.lit(None).cast("string"))
+
+
 def is_unreadable(raw: str, parsed: str) -> Column:
     """Whether a cell is filled but nothing could be made of it."""
     return F.col(raw).isNotNull() & F.col(parsed).isNull()
@@ -89,12 +97,15 @@ def is_living(dead_pattern: str = DEAD_PATTERN) -> Column:
     return F.col("cage").isNotNull() & ~is_dead("dod", dead_pattern)
 
 
-def living(roster: DataFrame, where: Column | None = None) -> DataFrame:
+def living(
+    roster: DataFrame, where: Column | None = None, dead_pattern: str = DEAD_PATTERN
+) -> DataFrame:
     """The parsed rows of living, caged animals, which most reports start from.
 
     A condition given as ``where`` is tested first, which saves reading the others' status.
     """
-    return with_parsed_cells(roster).filter(is_living() if where is None else where & is_living())
+    is_alive = is_living(dead_pattern)
+    return with_parsed_cells(roster).filter(is_alive if where is None else where & is_alive)
 
 
 def by_named_parent(rows: DataFrame, name: str, *cells: str) -> DataFrame:
@@ -139,11 +150,21 @@ def clean(roster: DataFrame, steps: Cleaning = Cleaning(), within: Sequence[str]
 
 
 def stage_counts(roster: DataFrame, steps: Cleaning, within: Sequence[str] = ()) -> DataFrame:
-    """The ``animals`` and ``cages`` left after each filter of a cleaning, found in one pass.
+    """The ``counts_after`` each filter of a cleaning."""
+    filters = steps.filters_before_counting() | steps.filters_after_counting()
+    return counts_after(roster, filters, within, steps.cage_limit)
+
+
+def counts_after(
+    roster: DataFrame,
+    filters: Mapping[str, Column],
+    within: Sequence[str] = (),
+    cage_limit: int = REORG_CAGES,
+) -> DataFrame:
+    """The ``animals`` and ``cages`` left after each of successive filters, found in one pass.
 
     The uncaged count as one cage. Every stage has a row, even if nothing reaches it.
     """
-    filters = steps.filters_before_counting() | steps.filters_after_counting()
     passed = roster.select(*within, "cage", *(test.alias(name) for name, test in filters.items()))
     reached = accumulate(map(F.col, filters), and_)
     per_cage = passed.groupBy(*within, "cage").agg(
@@ -158,7 +179,7 @@ def stage_counts(roster: DataFrame, steps: Cleaning, within: Sequence[str] = ())
         for stage in filters
     ]
     totals = per_cage.groupBy(*within).agg(F.array(*stages).alias("stages"))
-    return with_reorg_alert(totals.select(*within, F.inline("stages")))
+    return with_reorg_alert(totals.select(*within, F.inline("stages")), cage_limit)
 
 
 def with_reorg_alert(counts: DataFrame, cage_limit: int = REORG_CAGES) -> DataFrame:

@@ -1,12 +1,13 @@
 """Answering whole tables of requests for animals, by tag, by age or by text."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cagebook.functions.dates import earliest_birth, latest_birth
+from cagebook.functions.dates import earliest_birth, is_aged, latest_birth
 from cagebook.functions.tags import mentioned_numbers
 from cagebook.functions.text import matches
 from cagebook.operators.joins import having_key, skew_join, stack, with_key_flag
@@ -31,6 +32,26 @@ class Search(NamedTuple):
         )
 
 
+class AgeWindow(NamedTuple):
+    """Ages from and to so many weeks on a day, and regular expressions for lineage and sex."""
+
+    on_date: date
+    weeks: tuple[float, float]
+    lineage: str = ""
+    sex: str = ""
+
+    def test(self) -> Column:
+        is_wanted = matches("lineage", self.lineage) & matches("sex", self.sex)
+        return is_wanted & is_aged("birth_date", self.on_date, self.weeks)
+
+    def birth_range(self) -> list[Column]:
+        day, (youngest, oldest) = F.lit(self.on_date), map(F.lit, self.weeks)
+        return [
+            earliest_birth(day, oldest).alias("earliest_birth"),
+            latest_birth(day, youngest).alias("latest_birth"),
+        ]
+
+
 def by_cohort(rows: DataFrame, cohorts: Mapping[str, Column], name: str = "cohort") -> DataFrame:
     """Each row once for every cohort it belongs to, found in one pass and marked with its name."""
     memberships = F.array(*(F.when(test, label) for label, test in cohorts.items()))
@@ -47,6 +68,14 @@ def run_searches(rows: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
     return by_cohort(rows, tests, "search_name").withColumn("cell", F.coalesce(*cells))
 
 
+def in_age_windows(animals: DataFrame, windows: Mapping[str, AgeWindow]) -> DataFrame:
+    """Each row once per window that admits it, with ``window_name`` and its ``age_days`` then."""
+    members = by_cohort(animals, {name: w.test() for name, w in windows.items()}, "window_name")
+    days = [F.when(F.col("window_name") == name, w.on_date) for name, w in windows.items()]
+    age = F.datediff(F.coalesce(*days), "birth_date")
+    return members.withColumn("age_days", age.cast("bigint"))
+
+
 def requested_tags(requests: DataFrame) -> DataFrame:
     """One row per request and distinct number in its message."""
     return requests.select("request_id", F.explode(mentioned_numbers("message")).alias("tag"))
@@ -85,10 +114,12 @@ def count_by_age(animals: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
     day = F.col("birth_date").alias("day")
-    fitting = births = materialize(animals.groupBy("lineage", "sex", day).count())
-    for cell, text in zip(["lineage", "sex"], _CRITERIA):
-        found = _containments(births.select(cell), bounded.select(text))
-        fitting = skew_join(fitting, found, [cell])
+    births = materialize(animals.groupBy("lineage", "sex", day).count())
+    wanted = bounded.select(_CRITERIA).distinct()
+    found = _containments(births.select("lineage"), wanted.select("lineage_text"))
+    fitting = skew_join(births, skew_join(found, wanted, ["lineage_text"]), ["lineage"]).filter(
+        F.col("sex").contains(F.col("sex_text"))
+    )
     # The window sees one row per day, so the calendar bounds it however common the criteria are.
     timeline = Window.partitionBy(*_CRITERIA).orderBy("day")
     running = (

@@ -1,18 +1,21 @@
 """The colony's size over time."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cagebook.functions.cohorts import is_born_after
-from cagebook.functions.lineages import canonical_lineage
+from cagebook.functions.lineages import LINEAGE_RULES, canonical_lineage
+from cagebook.functions.status import DEAD_PATTERN
 from cagebook.operators import census
 from cagebook.plans.inputs import all_records, live_animals
 from cagebook.sinks.output import COMMA, Output
 from cagebook.sinks.scratch import materialize
 
 
-def _write_wide(out: Output, name: str, births: DataFrame, keys: list[str], period: str) -> None:
+def write_wide(out: Output, name: str, births: DataFrame, keys: list[str], period: str) -> None:
+    """Write birth counts with a column for each period."""
     wide = census.pivot_periods(materialize(births), keys, period)
     out.report(name, wide.sort(*keys), COMMA, blank="-")
 
@@ -31,19 +34,27 @@ def monthly_census(
     young, keys = live_animals(spark, source, is_born_after(born_after)), ["lineage", "sex"]
     births = census.count_births(young, keys, "month_end")
     if out:
-        _write_wide(out, "monthly_census", births, keys, "month_end")
+        write_wide(out, "monthly_census", births, keys, "month_end")
         by_lineage = census.count_births(live_animals(spark, source), ["lineage"], "month_end")
-        _write_wide(out, "lineage_births", by_lineage, ["lineage"], "month_end")
+        write_wide(out, "lineage_births", by_lineage, ["lineage"], "month_end")
     return births
 
 
-def quarterly_census(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
+def quarterly_census(
+    spark: SparkSession,
+    source: str,
+    out: Output | None = None,
+    *,
+    lineage_rules: Mapping[str, str] = LINEAGE_RULES,
+    dead_pattern: str = DEAD_PATTERN,
+) -> DataFrame:
     """All living animals by canonical lineage, sex and quarter of birth, written in wide form."""
-    renamed = live_animals(spark, source).withColumn("lineage", canonical_lineage("lineage"))
+    live = live_animals(spark, source, dead_pattern=dead_pattern)
+    renamed = live.withColumn("lineage", canonical_lineage("lineage", lineage_rules))
     keys = ["lineage", "sex"]
     births = census.count_births(renamed, keys, "quarter_end")
     if out:
-        _write_wide(out, "quarterly_census", births, keys, "quarter_end")
+        write_wide(out, "quarterly_census", births, keys, "quarter_end")
     return births
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cagebook.functions.status import DEAD_PATTERN
 from cagebook.operators.cleaning import living, with_archive, with_parsed_cells
 from cagebook.sources.tables import read_table
 
@@ -12,9 +13,11 @@ def all_animals(spark: SparkSession, source: str) -> DataFrame:
     return with_parsed_cells(read_table(spark, source, "roster"))
 
 
-def live_animals(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
+def live_animals(
+    spark: SparkSession, source: str, where: Column | None = None, dead_pattern: str = DEAD_PATTERN
+) -> DataFrame:
     """The parsed lines of living, caged animals, or of those that meet a condition."""
-    return living(read_table(spark, source, "roster"), where)
+    return living(read_table(spark, source, "roster"), where, dead_pattern)
 
 
 def both_tabs(spark: SparkSession, source: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Jobs that keep a stored copy of the roster up to date.
+"""Jobs that keep a stored copy of the roster, and its history, up to date.
 
 The copy is the table ``roster_ledger`` in the output folder, and starts as the source's roster. A
 run adds only the lines it changes, in a single commit, so a failed run changes nothing and a
 repeated one finds nothing to do.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cagebook.operators import merging
+from cagebook.operators import history, merging
 from cagebook.operators.joins import stack
 from cagebook.operators.plates import clean_samples
 from cagebook.operators.summaries import group_sizes
@@ -53,3 +55,21 @@ def merge_plate_rows(spark: SparkSession, source: str, out: Output | None = None
         F.col("row_id").alias("roster_row_id"),
         *"sample_row_id action tag cage sex genotype lineage plate".split(),
     )
+
+
+def roster_history(
+    spark: SparkSession, source: str, out: Output | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Every roster line's dated versions, from the roster and all its edits so far.
+
+    Replaces the table ``roster_history``. Given a moment, which is in UTC unless it names a zone,
+    it writes and returns the roster as it stood then instead.
+    """
+    roster, edits = (read_table(spark, source, name) for name in ("roster", "roster_edits"))
+    out = out or Output.scratch(spark)
+    versions = out.table("roster_history", history.line_versions(roster, edits))
+    if as_of is None:
+        return versions
+    then = history.as_of(versions, as_of.replace(tzinfo=as_of.tzinfo or UTC))
+    out.report("roster_as_of", then.sort("row_id"))
+    return then

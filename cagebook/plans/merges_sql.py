@@ -29,3 +29,20 @@ FROM lines r LEFT JOIN winners w USING (tag_clean)
 UNION ALL
 SELECT NULL, row_id, 'inserted', tag, cage, sex, genotype, lineage, plate
 FROM winners ANTI JOIN lines USING (tag_clean)"""
+
+ROSTER_HISTORY = """
+WITH lines AS (
+    SELECT *, false AS deleted FROM roster
+    UNION ALL BY NAME (
+        SELECT * FROM roster_edits
+        QUALIFY row_number() OVER (PARTITION BY row_id, edited_at ORDER BY edit_id DESC) = 1
+    )
+), changes AS (
+    SELECT *, if(deleted, NULL, [tag, cage, sex, genotype, dob, dod, lineage]) AS state FROM lines
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY row_id ORDER BY edited_at NULLS FIRST)
+)
+SELECT row_id, count(state) OVER in_time AS version_no, tag, cage, sex, genotype, dob, dod, lineage,
+    edited_at AS valid_from, lead(edited_at) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY row_id ORDER BY edited_at NULLS FIRST)
+QUALIFY NOT deleted"""

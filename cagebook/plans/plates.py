@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import is_ungenotyped
+from cagebook.functions.text import matches
 from cagebook.functions.wells import WELL_COLUMNS
 from cagebook.operators import plates
 from cagebook.operators.cleaning import with_plate_positions
 from cagebook.operators.joins import stack
 from cagebook.operators.plates import SAMPLE_LIST, WELL_ORDER
-from cagebook.operators.ranking import sorted_by
+from cagebook.operators.ranking import ranked_listing, sorted_by
 from cagebook.operators.summaries import group_sizes
 from cagebook.plans.inputs import all_animals, live_animals
 from cagebook.schemas import PRESETS, ROSTER_HEADERS
@@ -177,6 +178,24 @@ def plate_pick_list(
     return picks
 
 
+def resequencing_list(
+    spark: SparkSession, source: str, out: Output | None = None, *, pattern: str = "T[0-9]+(1|2|3)-"
+) -> DataFrame:
+    """The samples in whose location a regular expression is found, in tag order across plates.
+
+    Writes them in that order, and also by plate, row and column.
+    """
+    chosen = read_table(spark, source, "roster").filter(matches("plate", pattern))
+    shown = "tag lineage plate plate_id well_row well_col".split()
+    samples = ranked_listing(with_plate_positions(chosen), shown, ["tag"])
+    if out:
+        out.report("resequencing_by_tag", samples.sort("rank_no"))
+        numbered = samples.withColumn("number", F.col("well_col").try_cast("int"))
+        by_well = sorted_by(numbered, "plate_id", "well_row", "number", "row_id").drop("number")
+        out.report("resequencing_by_well", by_well)
+    return samples
+
+
 def reconcile_plates(spark: SparkSession, source: str) -> DataFrame:
     """Whether the roster places each sampled animal in the well that its plate sheet gives."""
     located = with_plate_positions(all_animals(spark, source))

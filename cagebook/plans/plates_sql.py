@@ -90,3 +90,8 @@ SELECT s.row_id, s.tag_clean, count(a.row_id) AS roster_rows, CASE
     WHEN count(a.plate) = 0 THEN 'unrecorded'
     ELSE 'differs' END AS verdict
 FROM sampled s LEFT JOIN animals a USING (tag_clean) GROUP BY s.row_id, s.tag_clean"""
+
+RESEQUENCING_LIST = f"""{WITH_ROSTER}
+SELECT row_id, row_number() OVER (ORDER BY tag NULLS LAST, row_id) AS rank_no, tag, lineage, plate,
+    plate_id, well_row, well_col
+FROM animals WHERE regexp_matches(plate, 'T[0-9]+(1|2|3)-')"""

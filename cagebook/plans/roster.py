@@ -1,14 +1,17 @@
 """Cleaning and checking the roster."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cagebook.functions.lineages import canonical_lineage
+from cagebook.functions.lineages import LINEAGE_RULES, canonical_lineage
+from cagebook.functions.status import DEAD_PATTERN
 from cagebook.functions.tags import tag_label
 from cagebook.operators import cleaning, quality
-from cagebook.operators.cleaning import CAGE_FIGURES, Cleaning, is_unreadable
+from cagebook.operators.cleaning import CAGE_FIGURES, REORG_CAGES, ROOMS, Cleaning, is_unreadable
 from cagebook.operators.summaries import fill_counts, group_sizes, numbered_values
 from cagebook.plans.inputs import all_animals, both_tabs, live_animals
 from cagebook.schemas import ROSTER_CELLS
@@ -21,8 +24,9 @@ log = logging.getLogger(__name__)
 CLEANED_CELLS = ["tag", "tag_clean", "cage", "ear", "sex", "lineage", "status", "birth_date"]
 
 
-def _report_counts(out: Output, name: str, roster: DataFrame, steps: Cleaning) -> None:
-    counts = materialize(cleaning.stage_counts(roster, steps))
+def report_counts(out: Output, name: str, stage_counts: DataFrame) -> None:
+    """Write and log a few stages' counts, with a warning if the last has too many cages."""
+    counts = materialize(stage_counts)
     out.report(name, counts)
     stages = counts.collect()
     for stage in stages:
@@ -39,6 +43,9 @@ def clean_roster(
     drop_dead: bool = False,
     drop_transfers: bool = True,
     drop_headers: bool = False,
+    dead_pattern: str = DEAD_PATTERN,
+    rooms: Sequence[str] = ROOMS,
+    cage_limit: int = REORG_CAGES,
 ) -> DataFrame:
     """Fill the roster's gaps, parse its cells, add cage figures and drop transferred animals.
 
@@ -47,32 +54,50 @@ def clean_roster(
     """
     roster = read_table(spark, source, "roster")
     steps = Cleaning(drop_dead=drop_dead, drop_transfers=drop_transfers, drop_headers=drop_headers)
+    steps = replace(steps, dead_pattern=dead_pattern, rooms=rooms, cage_limit=cage_limit)
     cleaned = cleaning.clean(roster, steps)
     if out:
-        _report_counts(out, "clean_roster_counts", roster, steps)
+        report_counts(out, "clean_roster_counts", cleaning.stage_counts(roster, steps))
         cleaned = out.table("clean_roster", cleaned)
     return cleaned.select(
         "row_id", *CLEANED_CELLS, "death_date", "plate_id", "position", *CAGE_FIGURES
     )
 
 
-def live_roster(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
+def live_roster(
+    spark: SparkSession,
+    source: str,
+    out: Output | None = None,
+    *,
+    dead_pattern: str = DEAD_PATTERN,
+    cage_limit: int = REORG_CAGES,
+) -> DataFrame:
     """The working roster: living, caged animals with the size and surplus share of their cage.
 
     Writes the table ``live_roster`` and the counts before and after dropping the dead, and logs a
-    warning if the colony has grown to 200 cages.
+    warning if the colony has grown to the cage limit.
     """
     roster = read_table(spark, source, "roster")
-    live = cleaning.clean(roster, cleaning.WORKING_ROSTER)
+    steps = replace(cleaning.WORKING_ROSTER, dead_pattern=dead_pattern, cage_limit=cage_limit)
+    live = cleaning.clean(roster, steps)
     if out:
-        _report_counts(out, "live_roster_counts", roster, cleaning.WORKING_ROSTER)
+        report_counts(out, "live_roster_counts", cleaning.stage_counts(roster, steps))
         live = out.table("live_roster", live)
     return live.select("row_id", *CLEANED_CELLS, "plate_id", "position", *CAGE_FIGURES)
 
 
-def colony_stats(spark: SparkSession, source: str) -> DataFrame:
+def colony_stats(
+    spark: SparkSession,
+    source: str,
+    *,
+    dead_pattern: str = DEAD_PATTERN,
+    rooms: Sequence[str] = ROOMS,
+    cage_limit: int = REORG_CAGES,
+) -> DataFrame:
     """Animals and cages that are loaded, alive, on site and in a facility, with a size alert."""
-    return cleaning.stage_counts(read_table(spark, source, "roster"), cleaning.EVERY_DROP)
+    settings = {"dead_pattern": dead_pattern, "rooms": rooms, "cage_limit": cage_limit}
+    steps = replace(cleaning.EVERY_DROP, **settings)
+    return cleaning.stage_counts(read_table(spark, source, "roster"), steps)
 
 
 def normalize_tags(spark: SparkSession, source: str) -> DataFrame:
@@ -107,11 +132,18 @@ def roster_with_archive(spark: SparkSession, source: str) -> DataFrame:
     return both_tabs(spark, source)
 
 
-def lineage_spellings(spark: SparkSession, source: str) -> DataFrame:
+def lineage_spellings(
+    spark: SparkSession,
+    source: str,
+    *,
+    lineage_rules: Mapping[str, str] = LINEAGE_RULES,
+    dead_pattern: str = DEAD_PATTERN,
+) -> DataFrame:
     """The lineage spellings of living animals in order of first use, and their canonical names."""
-    return numbered_values(live_animals(spark, source), "lineage", "spelling_no").select(
-        "spelling_no", "lineage", canonical_lineage("lineage").alias("canonical"), "animals"
-    )
+    live = live_animals(spark, source, dead_pattern=dead_pattern)
+    canonical = canonical_lineage("lineage", lineage_rules).alias("canonical")
+    spellings = numbered_values(live, "lineage", "spelling_no")
+    return spellings.select("spelling_no", "lineage", canonical, "animals")
 
 
 def similar_lineages(spark: SparkSession, source: str, *, min_ratio: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding animals by tag, age, text or cohort."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from cagebook.operators import requests
 from cagebook.operators.cleaning import select_preset, with_plate_positions
 from cagebook.operators.genotypes import with_alleles, with_counts
 from cagebook.operators.ranking import ranked_listing, sorted_by
-from cagebook.operators.requests import Search
+from cagebook.operators.requests import AgeWindow, Search
+from cagebook.operators.summaries import fill_counts
 from cagebook.plans.inputs import all_animals, live_animals, tag_requests
 from cagebook.sinks.output import COMMA, Output
+from cagebook.sinks.scratch import materialize
 from cagebook.sources.tables import read_table
 
 STANDING_SEARCHES = {
@@ -23,6 +26,11 @@ STANDING_SEARCHES = {
     "crosses": Search("dod", "cross|putative", ignore_case=True),
     "away": Search("cage", "HOP", keep_empty=True),
 }
+STANDING_WINDOWS = {
+    "young_females": AgeWindow(date(2019, 9, 16), (1, 4), sex="F"),
+    "all_young": AgeWindow(date(2019, 10, 4), (0, 10)),
+    "main_males": AgeWindow(date(2021, 12, 15), (6.5, 13), "PB#[37]|ins21", "^[Mm]"),
+}
 
 
 def tag_search(
@@ -51,6 +59,35 @@ def age_window_counts(spark: SparkSession, source: str) -> DataFrame:
     return requests.count_by_age(all_animals(spark, source), wanted)
 
 
+def age_window_animals(
+    spark: SparkSession,
+    source: str,
+    out: Output | None = None,
+    *,
+    on_date: date | None = None,
+    weeks: tuple[float, float] = (0, 10),
+    lineage: str = "",
+    sex: str = "",
+) -> DataFrame:
+    """The animals of an age on a day or, without a day, those of the standing windows.
+
+    ``lineage`` and ``sex`` are regular expressions. Writes the animals, the birth dates that each
+    window admits, and how many animals of each window and lineage have each cell filled in.
+    """
+    windows = {"chosen": AgeWindow(on_date, weeks, lineage, sex)} if on_date else STANDING_WINDOWS
+    cells = "tag cage ear sex color birth_date age_days genotype".split()
+    members = requests.in_age_windows(all_animals(spark, source), windows).select(
+        "window_name", "row_id", *cells, "lineage"
+    )
+    if out:
+        members, keys = materialize(members), ["window_name", "lineage"]
+        out.report("age_window_animals", members.sort(*keys, "row_id"))
+        out.report("age_window_cells", fill_counts(members, keys, cells).sort(*keys))
+        ranges = (F.struct(F.lit(n).alias(keys[0]), *w.birth_range()) for n, w in windows.items())
+        out.report("age_window_births", spark.range(1).select(F.inline(F.array(*ranges))))
+    return members
+
+
 def text_search(
     spark: SparkSession,
     source: str,

@@ -74,3 +74,14 @@ SELECT row_id, row_number() OVER (ORDER BY tag, row_id) AS rank_no, tag, cage, l
 FROM roster
 WHERE tag IS NOT NULL AND lineage IS DISTINCT FROM 'J024858-Cas9'
     AND NOT regexp_matches(coalesce(notebook_info, ''), '^(T|Plate)')"""
+
+AGE_WINDOW_ANIMALS = f"""{WITH_ROSTER}
+SELECT window_name, row_id, tag, cage, ear, sex, color, birth_date, day - birth_date AS age_days,
+    genotype, lineage
+FROM animals, (VALUES
+    ('young_females', DATE '2019-09-16', 1, 4, '', 'F'),
+    ('all_young', DATE '2019-10-04', 0, 10, '', ''),
+    ('main_males', DATE '2021-12-15', 6.5, 13, 'PB#[37]|ins21', '^[Mm]')
+) AS windows(window_name, day, youngest, oldest, lineages, sexes)
+WHERE age_days BETWEEN 7 * youngest AND 7 * oldest
+    AND regexp_matches(lineage, lineages) AND regexp_matches(sex, sexes)"""

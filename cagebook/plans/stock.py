@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.cohorts import is_born_after
 from cagebook.functions.status import BREEDER_MARK, SURPLUS_MARK
-from cagebook.functions.text import contains
+from cagebook.functions.text import contains, matches
 from cagebook.operators.summaries import (
     birth_range,
     distinct_count,
-    fill_counts,
     filled,
     group_members,
     group_sizes,
@@ -34,12 +33,10 @@ def _youngest_first() -> Column:
     return F.struct(-F.unix_date("birth_date"), "row_id")
 
 
-def available_stock(
-    spark: SparkSession, source: str, *, sex: str = "F", born_after: date = YOUNG_AFTER
-) -> DataFrame:
-    """Each lineage's young non-breeders of one sex, with their statuses from the youngest on."""
+def young_stock(live: DataFrame, sex: str, born_after: date, lineage: str) -> DataFrame:
+    """The young non-breeders of one sex, for each lineage in which a pattern is found."""
     return summarize(
-        live_animals(spark, source, _is_young_non_breeder(sex, born_after)),
+        live.filter(_is_young_non_breeder(sex, born_after) & matches("lineage", lineage)),
         ["lineage"],
         seen_order=_youngest_first(),
         tagged=filled("tag"),
@@ -48,6 +45,27 @@ def available_stock(
     )
 
 
+def status_totals(live: DataFrame) -> DataFrame:
+    """The cages, tags and lineages of each status."""
+    counts = {"cages": distinct_count("cage"), "tags": distinct_count("tag")}
+    return summarize(live, ["status"], **counts, lineages=listing("lineage"))
+
+
+def available_stock(
+    spark: SparkSession,
+    source: str,
+    *,
+    sex: str = "F",
+    born_after: date = YOUNG_AFTER,
+    lineage: str = "",
+) -> DataFrame:
+    """Each lineage's young non-breeders of one sex, with their statuses from the youngest on.
+
+    ``lineage`` is a regular expression.
+    """
+    return young_stock(live_animals(spark, source, F.col("sex") == sex), sex, born_after, lineage)
+
+
 def surplus_stock(
     spark: SparkSession,
     source: str,
@@ -77,7 +95,7 @@ def lineage_sex_counts(spark: SparkSession, source: str, *, lineage: str = "PB#7
 def status_inventory(spark: SparkSession, source: str, out: Output | None = None) -> DataFrame:
     """Living animals, cages and tags by lineage and status.
 
-    Also writes each group's tags, and the cage and tag counts by status alone.
+    Also writes each group's tags, and the counts and lineages by status alone.
     """
     live, keys = live_animals(spark, source), ["lineage", "status"]
     counts = {"cages": distinct_count("cage"), "tags": distinct_count("tag")}
@@ -85,7 +103,7 @@ def status_inventory(spark: SparkSession, source: str, out: Output | None = None
     if out:
         out.report("status_inventory", inventory.sort(*keys))
         out.report("status_inventory_tags", group_members(live, keys, ["tag"]))
-        out.report("status_totals", summarize(live, ["status"], **counts).sort("status"))
+        out.report("status_totals", status_totals(live).sort("status"))
     return inventory
 
 
@@ -102,6 +120,18 @@ def unknown_fate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def frozen_sperm_stock(spark: SparkSession, source: str) -> DataFrame:
-    """The sperm donors of each lineage in both tabs, and how well their records are filled in."""
-    donors = all_records(spark, source).filter(contains("status", "sperm"))
-    return fill_counts(donors, ["lineage"], ["tag", "genotype", "dob", "father", "mother", "plate"])
+    """The sperm donors of each lineage in both tabs, and for how many each cell is on record.
+
+    The lines of a lineage that share a clean tag are one donor, and each line without one is
+    another. Donors without a lineage are counted together.
+    """
+    cells = ["tag", "genotype", "dob", "father", "mother", "plate"]
+    own_line = F.when(F.col("tag_clean").isNull(), F.struct("origin", "row_id"))
+    return (
+        all_records(spark, source)
+        .filter(contains("status", "sperm"))
+        .groupBy("lineage", "tag_clean", own_line)
+        .agg(*((F.count(cell) > 0).alias(cell) for cell in cells))
+        .groupBy("lineage")
+        .agg(F.count("*").alias("animals"), *(F.count_if(c).alias(f"n_{c}") for c in cells))
+    )

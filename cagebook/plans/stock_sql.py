@@ -30,8 +30,11 @@ SELECT lineage, cage, count(birth_date) AS dated, {_BIRTH_RANGE}, max(sex) AS ma
 FROM animals WHERE dod IS NULL AND lineage IS NOT NULL AND cage IS NOT NULL
 GROUP BY lineage, cage"""
 
+_DONORS_WITH_CELL = ", ".join(
+    f"count(DISTINCT donor) FILTER ({cell} IS NOT NULL) AS n_{cell}"
+    for cell in ("tag", "genotype", "dob", "father", "mother", "plate")
+)
 FROZEN_SPERM_STOCK = f"""{WITH_ROSTER}
-SELECT lineage, count(*) AS animals, count(tag) AS n_tag, count(genotype) AS n_genotype,
-    count(dob) AS n_dob, count(father) AS n_father, count(mother) AS n_mother,
-    count(plate) AS n_plate
-FROM records WHERE contains(status, 'sperm') AND lineage IS NOT NULL GROUP BY lineage"""
+SELECT lineage, count(DISTINCT donor) AS animals, {_DONORS_WITH_CELL}
+FROM (SELECT *, coalesce(tag_clean, origin || row_id) AS donor FROM records)
+WHERE contains(status, 'sperm') GROUP BY lineage"""

@@ -12,9 +12,10 @@ from cagebook.functions.status import BREEDER_MARK, is_dead, is_surplus, is_tran
 from cagebook.functions.text import contains
 from cagebook.operators import cages, merging
 from cagebook.operators.cleaning import is_living
+from cagebook.operators.joins import stack
 from cagebook.schemas import EDITED_CELLS
 from cagebook.sinks.output import Output
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release
 from cagebook.sources.tables import read_table, stream_table
 from cagebook.streaming.runner import catch_up, keep_aggregate
 
@@ -88,7 +89,7 @@ def stream_cage_surplus(
     """Keep ``cage_surplus``: every cage's size and surplus share as the edits leave them.
 
     The roster is read once. After that, ``cage_lines`` remembers where each line was, so that a
-    batch only takes its lines out of their old cages and adds them to their new ones.
+    batch looks up only its own lines, takes them out of their old cages and adds them to the new.
     """
     out = out or Output.scratch(spark)
     lines = out.stored(spark, "cage_lines", "row_id")
@@ -99,18 +100,19 @@ def stream_cage_surplus(
         figures.create(_figures_of(lines.read()))
 
     def apply(edits: DataFrame, version: int) -> None:
-        changed = materialize(merging.edited_lines(lines.read(before=version), edits))
-        after = changed.drop("action", "before")
+        changed = materialize(merging.edited_lines(lines.lookup(edits, before=version), edits))
+        before, after = changed.select("before.*"), changed.drop("action", "before")
         touched = materialize(
             cages.adjust_figures(
-                figures.read(before=version),
-                leaving=_figures_of(changed.select("before.*")),
+                figures.lookup(stack(before, after), before=version),
+                leaving=_figures_of(before),
                 arriving=_figures_of(after),
             )
         )
         is_emptied = F.col("cage_size") == 0
         lines.replace(after, version=version)
         figures.replace(touched.filter(~is_emptied), touched.filter(is_emptied), version)
+        release(changed, touched)
 
     edit_stream = stream_table(spark, source, "roster_edits", files_per_batch)
     catch_up(edit_stream, out, "cage_surplus", apply)

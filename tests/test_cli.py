@@ -17,6 +17,13 @@ def test_job_options_become_typed_flags():
     assert (importing.skip_lines, importing.drop_dead, importing.sep) == (2, False, None)
 
 
+def test_a_colonys_vocabulary_can_be_given():
+    rules = ["--lineage-rules", "b=B=1", "a=A"]
+    review = parse("custom_review", "in", *rules, "--rooms", "X", "Y", "--dead-pattern", "gone")
+    assert list(review.lineage_rules.items()) == [("b", "B=1"), ("a", "A")]
+    assert (review.rooms, review.dead_pattern, review.cage_limit) == (["X", "Y"], "gone", 200)
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.JOBS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cagebook.operators import summaries
 from cagebook.operators.cages import check_consecutive
+from cagebook.operators.census import MAX_PERIODS, pivot_periods
 from cagebook.operators.genotypes import weighted_histogram
 from cagebook.operators.joins import having_key, lacking_key, skew_join, with_group_totals
 from cagebook.operators.quality import suggest_spellings
@@ -155,3 +156,12 @@ def test_spelling_suggestions_equal_a_comparison_of_all_pairs(spark):
 def test_histogram_of_a_single_value_has_one_bin(spark):
     rows = frame(spark, "x bigint, kind string, amount bigint", [(5, "e", 2), (5, "e", 3)])
     assert bag(weighted_histogram(rows, "x", "kind", "amount")) == bag([(0, "e", 5.0, 5.0, 2, 5)])
+
+
+def test_more_periods_than_a_sheet_has_columns_share_one(spark):
+    months = F.last_day(F.add_months(F.lit("1000-01-01"), F.col("id").cast("int")))
+    births = spark.range(12_000).select(
+        F.lit("a").alias("lineage"), months.alias("month_end"), F.lit(1).alias("animals")
+    )
+    wide = pivot_periods(births.withColumn("total", F.lit(12_000)), ["lineage"], "month_end")
+    assert wide.first()[-3:] == (1, 12_000 - MAX_PERIODS, 12_000)

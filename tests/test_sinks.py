@@ -1,11 +1,12 @@
 """Reports, stored tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from cagebook.sinks.scratch import materialize
+from cagebook.sinks.scratch import materialize, release, scratch_path
 from cagebook.sinks.stored import StoredTable
 from tests.helpers import bag, frame, read_report
 
@@ -69,8 +70,44 @@ def test_failed_and_replayed_writes_leave_a_stored_table_as_it_was(spark, tmp_pa
         table.replace(rows(spark, ("a", "4")), version=0)
 
 
-def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", "")
+def test_small_updates_leave_the_bulk_of_a_stored_table_alone(spark, tmp_path):
+    def lines(first: int, end: int, value: str):
+        return spark.range(first, end, numPartitions=1).withColumn("value", F.lit(value))
+
+    table = StoredTable(spark, str(tmp_path), ["id"], max_changes=2)
+    table.create(lines(0, 400_000, "old"))
+    for number in range(1, 6):
+        table.replace(lines(number, number + 1, "new"), cleared=lines(number + 10, number + 11, ""))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 1 + table.max_changes
+
+    found = table.lookup(spark.range(4, 18, 2).union(spark.range(399_999, 400_001)))
+    assert dict(found.collect()) == {4: "new"} | dict.fromkeys([6, 8, 10, 16, 399_999], "old")
+    assert table.read().count() == 400_000 - 5
+
+
+def test_a_lookup_reads_only_part_of_a_stored_table(spark, tmp_path, configured):
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(1_000_000).repartition(1).sortWithinPartitions(F.hash("id")))
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(spark.range(0, 1_000_000, 100_000))
+        assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.longMetric("numOutputRows").value() < 250_000
+
+
+def test_intermediate_tables_go_to_the_shared_checkpoint_folder_until_released(spark, colony):
+    shared = spark.conf.get("spark.checkpoint.dir")
     written = materialize(spark.range(3))
-    assert written.count() == 3
-    assert all(f"{shared}/cagebook-" in file for file in written.inputFiles())
+    files = [Path(file.removeprefix("file://")) for file in written.inputFiles()]
+    assert written.count() == 3 and all(file.is_relative_to(shared) for file in files)
+    release(written)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{colony}/roster.parquet"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
