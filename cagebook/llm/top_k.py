@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cagebook.functions.text import ColumnOrName
+from cagebook.sinks.scratch import materialize
 
 _HITS = "query_id bigint, query_hash bigint, vec_id bigint, score bigint"
 # Below this squared length, no inner product or partial sum of one leaves 64 bits.
@@ -52,7 +53,11 @@ def top_inner_products(
     length exceeds 64 bits. A shorter vector is padded with zeros. Repeated vectors are each found,
     while a repeated query is answered once. If either input is empty, so is the result.
     """
-    queries, vectors = _usable(queries).distinct(), _usable(vectors)
+    queries = materialize(_usable(queries).distinct())
+    # Repeats share a block, and no result has room for more than k of them.
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    vectors = _usable(vectors).groupBy("vec_id", "vector").count().withColumn("count", repeats)
+    vectors = materialize(vectors.drop("count"))
     query_blocks, vector_blocks = (
         max(1, ceil(side.count() / block_rows)) for side in (queries, vectors)
     )
