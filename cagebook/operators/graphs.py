@@ -19,19 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRIDE = 6
 
 
-def _moves(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The edges, whose first two columns are their ends, and for every node a move to nowhere.
+def _hop(rows: DataFrame, moves: DataFrame, may_move: str, **on_move: str) -> DataFrame:
+    """Every row and, if it ``may_move``, a changed copy at the end of each edge from its node.
 
-    That makes the join of a hop an inner one, which can split a node with very many edges as well
-    as one with very many rows.
+    ``moves`` has the edges ``(_from, _to)``, and for every node a move to nowhere. That makes the
+    join an inner one, which can split a node with very many edges as well as one with many rows.
     """
-    edges = edges.toDF("_from", "_to", *edges.columns[2:])
-    nodes = stack(seeds, edges.select(F.explode(F.array("_from", "_to")).alias("node")))
-    return materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
-
-
-def _hop(rows: DataFrame, moves: DataFrame, may_move: str, **on_move: str) -> DataFrame:
-    """Every row and, if it ``may_move``, a changed copy at the end of each edge from its node."""
     # See skew_join for the hashes.
     takes_move = f"node = _from AND hash(node) = hash(_from) AND (_to IS NULL OR {may_move})"
     moved = {name: name for name in rows.columns} | on_move | {"node": "_to"}
@@ -51,7 +44,9 @@ def reach(seeds: DataFrame, edges: DataFrame, searches: Sequence[str] = ()) -> D
     carried = [name for name in seeds.columns if name not in keys]
     nearest = [F.min("steps").alias("steps")]
     nearest += [F.min(F.struct("steps", *carried))[name].alias(name) for name in carried]
-    moves, found = _moves(edges, seeds), []
+    edges, found = edges.toDF("_from", "_to"), []
+    nodes = stack(seeds, edges.select(F.col("_to").alias("node")))
+    moves = materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
     recent = seeds.withColumn("steps", F.lit(0).cast("bigint"))
     for depth in count(0, STRIDE):
         for steps in range(depth, depth + STRIDE):
@@ -64,17 +59,19 @@ def reach(seeds: DataFrame, edges: DataFrame, searches: Sequence[str] = ()) -> D
             return stack(*found)
 
 
-def peel(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``level``: the longest way to it along ``edges`` (from, to).
 
-    ``sources`` are the nodes that no edge leads to. A node is settled once all its edges have
-    arrived, and only then are its own edges taken, so each is taken once. Nodes on or below a
-    cycle wait for ever, and are left out.
+    A node is settled once all its edges have arrived, and only then are its own edges taken, so
+    each is taken once. Nodes on or below a cycle wait for ever, and are left out.
     """
-    edges = edges.toDF("from", "to")
-    counted = skew_join(edges, edges.groupBy("to").agg(F.count("*").alias("_edges_in")), ["to"])
-    moves, settled = _moves(counted.select("from", "to", "_edges_in"), sources), []
-    rows = sources.selectExpr("node", "0L AS level", "0L AS arrived", "0L AS due", "true AS is_new")
+    moves = stack(edges.toDF("_from", "_to"), nodes.toDF("_from").distinct())
+    moves = moves.withColumn("_end", F.coalesce("_to", "_from"))
+    degrees = moves.groupBy("_end").agg(F.count("_to").alias("_edges_in"))
+    moves, settled = materialize(skew_join(moves, degrees, ["_end"]).drop("_end")), []
+    rows = moves.filter("_edges_in = 0").selectExpr(
+        "_from AS node", "0L AS level", "0L AS arrived", "0L AS due", "true AS is_new"
+    )
     is_complete = F.col("arrived") == F.col("due")
     merged = [F.max(name).alias(name) for name in ("level", "due", "is_new")]
     on_move = {"level": "level + 1", "arrived": "1", "due": "_edges_in", "is_new": "true"}

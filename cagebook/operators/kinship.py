@@ -10,13 +10,15 @@ itself. An animal's shares and its d thus follow from its parents' alone, so one
 generation works them out, once, however many couples descend from the animal.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.tags import first_parent_tag
-from cagebook.operators.graphs import peel
-from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
-from cagebook.operators.pedigree import Pedigree, links_among, with_forebears
+from cagebook.operators.joins import having_key, skew_join, stack
+from cagebook.operators.pedigree import Pedigree, links_among, parent_levels, with_forebears
+from cagebook.parallel import side_by_side
 from cagebook.sinks.scratch import materialize, release
 
 PAIR = ["male", "female"]
@@ -49,20 +51,24 @@ def gene_shares(animals: DataFrame, pedigree: Pedigree) -> DataFrame:
     They cover only the given animals and their ancestors, each of which is also its own ancestor.
     Those that are not in the pedigree, or are on or below a cycle, have no rows.
     """
-    members = with_forebears(having_key(animals, pedigree.animals), pedigree.links).toDF("child")
-    links = materialize(having_key(pedigree.links, members).select("parent", "child"))
-    founders = materialize(lacking_key(members, links.select("child")).toDF("node"))
-    levels = peel(founders, links)
-    descents = skew_join(links, levels.toDF("child", "level"), ["child"])
+    animals = materialize(having_key(pedigree.animals, animals))
+    searches = (
+        partial(with_forebears, animals, pedigree.links),
+        partial(parent_levels, pedigree.links, animals),
+    )
+    members, all_levels = side_by_side(animals.sparkSession, searches)
+    levels = materialize(having_key(all_levels, members.toDF("node")))
+    descents = skew_join(pedigree.links, levels.toDF("child", "level"), ["child"])
     descents = skew_join(descents, levels.toDF("parent", "parent_level"), ["parent"])
     descents = materialize(descents.sortWithinPartitions("level"))
 
-    generations = [founders.select("node", "node", F.lit(1.0), F.lit(1.0)).toDF(*_SHARES)]
+    founders = levels.filter("level = 0").select("node", "node", F.lit(1.0), F.lit(1.0))
+    generations = [founders.toDF(*_SHARES)]
     schedule = descents.groupBy("level").agg(F.collect_set("parent_level"))
     for level, above in sorted(schedule.collect()):
         parents = stack(*(generations[earlier] for earlier in above))
         generations.append(materialize(_inherited(descents.filter(f"level = {level}"), parents)))
-    release(links, descents)
+    release(animals, descents)
     return stack(*generations)
 
 

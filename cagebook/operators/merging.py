@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.tags import clean_tag
-from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
+from cagebook.operators.joins import lacking_key, skew_join, stack
 from cagebook.operators.ranking import number_rows
 from cagebook.schemas import EDITED_CELLS, ROSTER_CELLS
 from cagebook.sinks.scratch import materialize
@@ -49,13 +49,11 @@ def latest_edit(cells: Sequence[str] = EDITED_CELLS) -> Column:
 def edited_lines(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The ledger lines that the edits change, as they are afterwards.
 
-    Each has the ``action`` taken, and the line as it was ``before`` as a struct. A ledger may
-    keep only some of the cells.
+    Each has the ``action`` taken, and the line as it was ``before`` as a struct. Only the
+    edited lines of the ledger are needed, and it may keep only some of the cells.
     """
     cells = [cell for cell in EDITED_CELLS if cell in ledger.columns]
     winners = edits.groupBy("row_id").agg(latest_edit(cells).alias("edit"))
-    # Narrowing the ledger first lets a few edits pass over a large one without shuffling it.
-    touched = having_key(ledger, edits.select("row_id"))
 
     stamp = F.struct(*(F.col("edit")[part].alias(part) for part in STAMP))
     is_newer = F.col("edit_id").isNull() | (stamp > F.struct(*STAMP))
@@ -67,7 +65,7 @@ def edited_lines(ledger: DataFrame, edits: DataFrame) -> DataFrame:
         .otherwise("already absent")
     )
     return (
-        winners.join(touched, "row_id", "left")
+        winners.join(ledger, "row_id", "left")
         .filter(is_newer)
         .withColumns({"action": action, "before": F.struct(*ledger.columns)})
         .withColumns({name: F.col("edit")[name] for name in [*STAMP, "deleted", *cells]})

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from cagebook.operators.cleaning import by_named_parent
 from cagebook.operators.graphs import connect, peel, reach
-from cagebook.operators.joins import (
-    having_key,
-    lacking_key,
-    skew_join,
-    stack,
-    with_group_totals,
-    with_key_flag,
-)
+from cagebook.operators.joins import having_key, skew_join, stack, with_group_totals, with_key_flag
 from cagebook.sinks.scratch import materialize
 
 
@@ -57,6 +50,12 @@ def _passed_to_children(reached: DataFrame, links: DataFrame) -> DataFrame:
     return passed.withColumns({"node": F.col("child"), "steps": F.col("steps") + 1})
 
 
+def parent_levels(links: DataFrame, *others: DataFrame) -> DataFrame:
+    """The generation, as ``level``, of each sound ``node`` that has offspring or is given."""
+    nodes = stack(*(tags.toDF("node") for tags in (links.select("parent"), *others)))
+    return peel(nodes, _links_of_parents(links, *others).select("parent", "child"))
+
+
 def generations(pedigree: Pedigree) -> DataFrame:
     """Each animal's number of ``parents``, and its longest line back to a founder.
 
@@ -64,8 +63,7 @@ def generations(pedigree: Pedigree) -> DataFrame:
     offspring are peeled from the founders down; all others are one step from those.
     """
     animals, links = pedigree
-    founders = lacking_key(links.select("parent").distinct(), links.select("child").toDF("parent"))
-    levels = peel(founders.toDF("node"), _links_of_parents(links).select("parent", "child"))
+    levels = parent_levels(links)
     is_sound = F.count("level") == F.count("*")
     from_parents = (
         skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"], "left")

@@ -35,7 +35,7 @@ def apply_roster_edits(spark: SparkSession, source: str, out: Output | None = No
     out = out or Output.scratch(spark)
     ledger = _stored_ledger(spark, source, out)
     edits = read_table(spark, source, "roster_edits")
-    changed = materialize(merging.edited_lines(ledger.read(), edits).drop("before"))
+    changed = materialize(merging.edited_lines(ledger.lookup(edits), edits).drop("before"))
     out.report("edit_counts", group_sizes(changed, ["action"], "lines"))
     ledger.replace(changed.drop("action"))
     return merging.current_roster(ledger.read())

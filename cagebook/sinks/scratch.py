@@ -5,7 +5,7 @@ size, which a checkpointed RDD does not.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -60,6 +60,21 @@ def release(*tables: DataFrame) -> None:
         folder.take_back(table.sparkSession, path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a ``materialize`` whose results are released as the block ends."""
+    tables = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        tables.append(table := materialize(rows))
+        return table
+
+    try:
+        yield keep
+    finally:
+        release(*tables)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, each write gives up its shuffle files as it ends.

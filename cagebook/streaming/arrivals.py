@@ -14,7 +14,7 @@ from cagebook.sources.exports import live_tabs, parse_exports
 from cagebook.sources.files import EXPORTS, PLAN_FILES, spread
 from cagebook.sources.plan_files import parse_plan_files
 from cagebook.sources.tables import read_table
-from cagebook.streaming.runner import catch_up, no_rows
+from cagebook.streaming.runner import Keep, catch_up, no_rows
 
 _SHEETS = (
     "sheet string, versions bigint, modified_at timestamp, path string,"
@@ -45,13 +45,13 @@ def stream_export_ingest(
     sheets.create(no_rows(spark, _SHEETS))
     records.create(no_rows(spark, _RECORDS))
 
-    def apply(files: DataFrame, version: int) -> None:
+    def apply(files: DataFrame, version: int, keep: Keep) -> None:
         known = sheets.lookup(files, before=version)
         arrived = files.select("sheet", "modified_at", "path")
-        newest = materialize(newest_versions(stack(known, arrived)))
+        newest = keep(newest_versions(stack(known, arrived)))
         replaced = newest.join(arrived.select("path"), "path", "semi").select("sheet", "path")
 
-        parsed = parse_exports(spread(files), sep, skip_lines, store=materialize)
+        parsed = parse_exports(spread(files), sep, skip_lines, store=keep)
         new_records = skew_join(parsed.rows, replaced, ["path"])
         staying = lacking_key(known, replaced.select("sheet"))
         sizes = stack(staying.select("path", "records", "cages"), _sizes(new_records))
@@ -92,7 +92,7 @@ def stream_breeder_alerts(
     alerts.create(no_rows(spark, _ALERTS))
     fitness = materialize(breeding.fitness_by_tag(living(read_table(spark, source, "roster"))))
 
-    def apply(files: DataFrame, version: int) -> None:
+    def apply(files: DataFrame, version: int, _: Keep) -> None:
         parsed = parse_plan_files(files)
         rejects.replace(parsed.rejects, version=version)
         slots = breeding.filled_slots(parsed.rows)

@@ -15,9 +15,8 @@ from cagebook.operators.cleaning import is_living
 from cagebook.operators.joins import stack
 from cagebook.schemas import EDITED_CELLS
 from cagebook.sinks.output import Output
-from cagebook.sinks.scratch import materialize, release
 from cagebook.sources.tables import read_table, stream_table
-from cagebook.streaming.runner import catch_up, keep_aggregate
+from cagebook.streaming.runner import Keep, catch_up, keep_aggregate
 
 
 def stream_roster_upsert(
@@ -99,10 +98,10 @@ def stream_cage_surplus(
         lines.create(merging.open_ledger(roster.select("row_id", "cage", "dod")))
         figures.create(_figures_of(lines.read()))
 
-    def apply(edits: DataFrame, version: int) -> None:
-        changed = materialize(merging.edited_lines(lines.lookup(edits, before=version), edits))
+    def apply(edits: DataFrame, version: int, keep: Keep) -> None:
+        changed = keep(merging.edited_lines(lines.lookup(edits, before=version), edits))
         before, after = changed.select("before.*"), changed.drop("action", "before")
-        touched = materialize(
+        touched = keep(
             cages.adjust_figures(
                 figures.lookup(stack(before, after), before=version),
                 leaving=_figures_of(before),
@@ -112,7 +111,6 @@ def stream_cage_surplus(
         is_emptied = F.col("cage_size") == 0
         lines.replace(after, version=version)
         figures.replace(touched.filter(~is_emptied), touched.filter(is_emptied), version)
-        release(changed, touched)
 
     edit_stream = stream_table(spark, source, "roster_edits", files_per_batch)
     catch_up(edit_stream, out, "cage_surplus", apply)

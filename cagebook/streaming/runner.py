@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cagebook.sinks.output import Output
-from cagebook.sinks.scratch import materialize, release
+from cagebook.sinks.scratch import temporary_tables
+
+# Materializes rows until the end of the batch.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -16,17 +19,22 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def catch_up(
-    stream: DataFrame, out: Output, name: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame, out: Output, name: str, apply: Callable[[DataFrame, int, Keep], None]
 ) -> None:
-    """Call ``apply(batch, version)`` for all input that has arrived since the last run.
+    """Call ``apply(batch, version, keep)`` for all input that has arrived since the last run.
 
     A batch that was interrupted comes again with the same rows and version. ``apply`` therefore
     reads stored tables as they were before that version, and writes them under it.
     """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables() as keep:
+            apply(batch, batch_id + 1, keep)
+
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", out.path(f"_checkpoints/{name}"))
-        .foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+        .foreachBatch(apply_batch)
         .trigger(availableNow=True)
         .start()
     )
@@ -38,12 +46,8 @@ def keep_aggregate(aggregate: DataFrame, out: Output, name: str, *keys: str) ->
     spark = aggregate.sparkSession
     table = out.stored(spark, name, *keys)
     table.create(no_rows(spark, aggregate.schema))
-
-    def apply(rows: DataFrame, version: int) -> None:
-        # Spark saves its state only as a batch is computed, so even a replayed one must be.
-        computed = materialize(rows)
-        table.replace(computed, None, version)
-        release(computed)
-
-    catch_up(aggregate, out, name, apply)
+    # Spark saves its state only as a batch is computed, so even a replayed one must be.
+    catch_up(
+        aggregate, out, name, lambda rows, version, keep: table.replace(keep(rows), None, version)
+    )
     return table.read()
