@@ -11,7 +11,7 @@ themselves.
 
 The question asked is whether a set has *any* earlier match, so a crowd of near copies need never
 be expanded into all pairs. A first search stops at a few candidates, and the earliest is verified.
-Only the sets that this leaves in doubt are then compared with the whole of their lists.
+Sets that stay in doubt search on for ever more candidates, until they match or their lists end.
 """
 
 from collections import defaultdict
@@ -48,7 +48,7 @@ _SIGNATURE = "struct<size: int, sketch_low: long, sketch_high: long, prefix: arr
 _LEVEL_BITS, _HASH_BITS, _TOKEN_BITS = 7, 42, 32
 _COUNTER_PARTS = 16
 _POSTINGS_PER_CELL = 1 << 17
-_FIRST_TRIES = 3
+_FIRST_TRIES, _MORE_TRIES = 3, 32
 
 
 def without_earlier_match(
@@ -78,22 +78,9 @@ def without_earlier_match(
         searched = materialize(_first_search(sets, least, block_rows))
         texts = materialize(_texts_of(searched, sets, rows, place))
 
-        candidates = searched.select("id", "other").dropna()
-        earliest = candidates.groupBy("id").agg(F.min("other").alias("other"))
-        matched = materialize(_verified(earliest, texts, least))
-
-        lists = searched.filter(F.col("other").isNull())
-        in_doubt = lacking_key(lists.filter("is_open"), matched)
-        further = map_groups(
-            tiles_between(in_doubt, lists, ["token"], "id", block_rows),
-            F.col("tile"),
-            partial(_search_tiles, least=least),
-            "id long, other long",
-        )
-        remaining = stack(lacking_key(candidates, matched), further).distinct()
-        later = stack(matched, _verified(remaining, texts, least))
-        firsts = materialize(sets.join(later, "id", "anti").select(*place))
-    release(sets, searched, texts, matched)
+        matched = _matched(searched, texts, least, block_rows)
+        firsts = materialize(sets.join(stack(*matched), "id", "anti").select(*place))
+    release(sets, searched, texts, *matched)
     return firsts
 
 
@@ -156,6 +143,29 @@ def _texts_of(
     return skew_join(rows.select(*place, "text"), wanted, place).select("id", "text").distinct()
 
 
+def _matched(
+    searched: DataFrame, texts: DataFrame, least: Fraction, block_rows: int
+) -> list[DataFrame]:
+    """Written tables that together hold the ``id`` of every set with an earlier match."""
+    lists, candidates = searched.filter("other IS NULL"), searched.select("id", "other").dropna()
+    earliest = candidates.groupBy("id").agg(F.min("other").alias("other"))
+    matched = [materialize(_verified(earliest, texts, least))]
+
+    tries, in_doubt = 1, materialize(lacking_key(searched, matched[0]))
+    while not in_doubt.filter("is_open OR other IS NOT NULL").isEmpty():
+        tries *= _MORE_TRIES
+        tiles = tiles_between(in_doubt.filter("is_open"), lists, ["token"], "id", block_rows)
+        search = partial(_search_tiles, least=least, tries=tries)
+        further = materialize(map_groups(tiles, F.col("tile"), search, _SEARCHED))
+        candidates = stack(in_doubt, further).select("id", "other").dropna().distinct()
+        matched.append(materialize(_verified(candidates, texts, least)))
+        release(in_doubt)
+        in_doubt = materialize(lacking_key(further.filter("is_open").distinct(), matched[-1]))
+        release(further)
+    release(in_doubt)
+    return matched
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     """The ``id`` of each candidate pair that is similar."""
     pairs = skew_join(candidates, texts, ["id"])
@@ -170,7 +180,7 @@ def _are_similar(texts: pa.Array, others: pa.Array, least: Fraction) -> pa.Array
 
 
 def _is_enough[T](shared: T, both_sizes: T, least: Fraction) -> T:
-    """Whether sets with so many shared words are similar, for columns as for arrays."""
+    """Whether sets with so many shared words are similar, for numbers or arrays of them."""
     return shared * (least.numerator + least.denominator) >= both_sizes * least.numerator
 
 
@@ -272,9 +282,12 @@ def _search_cell(packed: pa.ChunkedArray, least: Fraction, whole_level: int) ->
     return pa.concat_tables([unfinished, pairs], promote_options="default")
 
 
-def _search_tiles(postings: pa.Table, least: Fraction) -> Iterator[pa.Table]:
-    tiles, is_probe = postings["group"].to_numpy(), postings["is_probe"].to_numpy()
-    yield _filtered_pairs(postings, tiles, is_probe, ~is_probe, least, len(postings))[0]
+def _search_tiles(rows: pa.Table, least: Fraction, tries: int) -> Iterator[pa.Table]:
+    """Candidates, and the postings of the probes that stopped at so many."""
+    tiles, is_probe = rows["group"].to_numpy(), rows["is_probe"].to_numpy()
+    pairs, is_open = _filtered_pairs(rows, tiles, is_probe, ~is_probe, least, tries)
+    stopped = rows.select([*_POSTING.names, "is_open"]).filter(is_open)
+    yield pa.concat_tables([stopped, pairs], promote_options="default")
 
 
 def _filtered_pairs(

@@ -38,6 +38,15 @@ def test_exactly_the_later_matches_go(spark, threshold, options):
     assert [row["text"] for row in found] == by_hand.dedup_lines(texts, Fraction(threshold))
 
 
+def test_a_match_behind_many_false_candidates_is_found(spark):
+    # All words are about equally rare, and the lines are too long for sketches to tell them apart.
+    draw, words = random.Random(2), [f"w{n}" for n in range(1000)]
+    lines = [draw.sample(words, 800) for _ in range(150)]
+    texts = [" ".join(line) for line in [*lines, lines[-1][1:]]]
+    found = dedup_lines(documents(spark, [doc(n, text) for n, text in enumerate(texts)]))
+    assert bag(found.filter("n_removed > 0").select("doc_id")) == bag([(150,)])
+
+
 def test_the_job_on_a_corpus_with_odd_rows(spark, corpus, tmp_path):
     rows = corpus["documents"] + ODD_DOCS
     distinct = list(dict.fromkeys((row["doc_id"], row["text"]) for row in rows))
