@@ -46,7 +46,6 @@ _SIGNATURE = "struct<size: int, sketch_low: long, sketch_high: long, prefix: arr
 # A word is ranked by its level of frequency, which rises by 2 as its count doubles, and then by
 # bits of its hash. Its token, under which sets are posted, has the level above 32 of those bits.
 _LEVEL_BITS, _HASH_BITS, _TOKEN_BITS = 7, 42, 32
-_COUNTER_PARTS = 16
 _POSTINGS_PER_CELL = 1 << 17
 _FIRST_TRIES, _MORE_TRIES = 3, 32
 
@@ -93,12 +92,17 @@ def _rarity(rows: DataFrame, counter_bits: int) -> Broadcast:
         .repartition("part")
         .mapInArrow(_levels_of_sums, "part int, levels binary")
     )
-    levels = np.zeros((_COUNTER_PARTS, (1 << counter_bits) // _COUNTER_PARTS), np.uint8)
+    levels = _in_parts(np.zeros(1 << counter_bits, np.uint8))
     for part, values in parts.collect():
         levels[part] = np.frombuffer(values, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(levels.ravel())
 
 
+def _in_parts(counters: np.ndarray) -> np.ndarray:
+    """A row for each range of counters that one task adds up."""
+    return counters.reshape(-1, min(len(counters), 1 << 12))
+
+
 def _distinct_sets(
     rows: DataFrame, place: Sequence[str], levels: Broadcast, least: Fraction
 ) -> DataFrame:
@@ -201,7 +205,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], counter_bits: int) -> Iterat
         for part in slices(batch["text"]):
             hashes, _ = _hashed_words(batch["text"][part])
             np.add.at(counts, (hashes & len(counts) - 1).view(np.int64), np.uint32(1))
-    parts = [part.tobytes() for part in np.split(counts, _COUNTER_PARTS)]
+    parts = [part.tobytes() for part in _in_parts(counts)]
     yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()), "counts": parts})
 
 
