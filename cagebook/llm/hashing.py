@@ -31,12 +31,12 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
     lengths = ends - starts
     first_bytes = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    hashes = _absorb(lengths.astype(np.uint64), first_bytes)
+    hashes = _scrambled(lengths.view(np.uint64) * _P5 + first_bytes)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_SPAN, 8):
         left = lengths[longer] - done
         next_bytes = eight_bytes_at[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[longer] = _absorb(hashes[longer], next_bytes)
+        hashes[longer] = _scrambled(hashes[longer] + next_bytes)
         longer = longer[left > 8]
     for span in longer:
         hashes[span] = xxhash.xxh64_intdigest(data[starts[span] : ends[span]])
@@ -45,10 +45,17 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _absorb(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
     """XXH64 of eight bytes."""
-    hashes = _rotated((seeds + _P5 + 8) ^ _rotated(values * _P2, 31) * _P1, 27) * _P1 + _P4
-    hashes = (hashes ^ hashes >> 33) * _P2
-    hashes = (hashes ^ hashes >> 29) * _P3
-    return hashes ^ hashes >> 32
+    hashes = (seeds + _P5 + 8) ^ _rotated(values * _P2, 31) * _P1
+    return _scrambled(_rotated(hashes, 27) * _P1 + _P4)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The last step of XXH64, in place: a permutation in which each bit affects all others."""
+    for shift, prime in ((33, _P2), (29, _P3)):
+        values ^= values >> shift
+        values *= prime
+    values ^= values >> 32
+    return values
 
 
 def _rotated(values: np.ndarray, bits: int) -> np.ndarray:

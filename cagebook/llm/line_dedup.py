@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cagebook.llm import documents
 from cagebook.llm.documents import KEY
-from cagebook.llm.set_join import without_earlier_match
+from cagebook.llm.set_join import lines_without_earlier_match
 from cagebook.operators.joins import skew_join
 
 
@@ -47,22 +47,17 @@ def _has_words(text: Column) -> Column:
 
 
 def _with_kept_lines(docs: DataFrame, threshold: float, join_options: dict) -> DataFrame:
-    def lines_of(text: Column) -> Column:
-        return F.split(F.coalesce(text, F.lit("")), "\n")
-
-    rows = documents.keyed(docs)
-    lines = rows.select(*KEY, F.posexplode(lines_of(F.col("doc.text"))).alias("line_no", "text"))
-    texts = docs.select(documents.text().alias("text"))
+    texts = docs.select(*documents.key(), documents.text().alias("text"))
     firsts = (
-        without_earlier_match(lines, [*KEY, "line_no"], threshold, corpus=texts, **join_options)
+        lines_without_earlier_match(texts, threshold, **join_options)
         .groupBy(KEY)
         .agg(F.collect_list("line_no").alias("firsts"))
     )
     blanks = F.array_compact(F.transform("lines", lambda line, n: F.when(~_has_words(line), n)))
     remaining = F.array_join(F.transform("kept", lambda n: F.col("lines")[n]), "\n")
     return (
-        skew_join(rows, firsts, KEY, "left")
-        .withColumn("lines", lines_of(F.col("doc.text")))
+        skew_join(documents.keyed(docs), firsts, KEY, "left")
+        .withColumn("lines", F.split(F.coalesce("doc.text", F.lit("")), "\n"))
         .withColumn("kept", F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks)))
         .withColumn("text", F.when(F.col("doc.text").isNotNull(), remaining))
     )

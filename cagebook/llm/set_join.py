@@ -1,4 +1,4 @@
-"""An exact similarity self-join of texts as sets of words.
+"""An exact similarity self-join of lines as sets of words.
 
 It follows Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
 
@@ -15,7 +15,7 @@ Sets that stay in doubt search on for ever more candidates, until they match or
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import count
@@ -28,7 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.llm.batches import as_bytes, as_lists, as_struct, map_groups, sliced_udf, slices
+from cagebook.llm.batches import as_bytes, map_groups, sliced_udf, slices
+from cagebook.llm.documents import KEY
 from cagebook.llm.hashing import hash_longs, hash_spans
 from cagebook.llm.tiles import tiles_between
 from cagebook.operators.joins import having_key, lacking_key, skew_join, stack
@@ -42,7 +43,8 @@ _SEARCHED = (
     "token long, id long, sketch_low long, sketch_high long, size int, position int,"
     " is_open boolean, other long"
 )
-_SIGNATURE = "struct<size: int, sketch_low: long, sketch_high: long, prefix: array<long>>"
+_SIGNATURE = ["digest", "size", "sketch_low", "sketch_high", "prefix"]
+_PLACE = [*KEY, "line_no"]
 # A word is ranked by its level of frequency, which rises by 2 as its count doubles, and then by
 # bits of its hash. Its token, under which sets are posted, has the level above 32 of those bits.
 _LEVEL_BITS, _HASH_BITS, _TOKEN_BITS = 7, 42, 32
@@ -50,44 +52,36 @@ _POSTINGS_PER_CELL = 1 << 17
 _FIRST_TRIES, _MORE_TRIES = 3, 32
 
 
-def without_earlier_match(
-    rows: DataFrame,
-    place: Sequence[str],
-    threshold: float = 0.8,
-    *,
-    corpus: DataFrame | None = None,
-    counter_bits: int = 22,
-    block_rows: int = 8192,
+def lines_without_earlier_match(
+    docs: DataFrame, threshold: float = 0.8, *, counter_bits: int = 22, block_rows: int = 8192
 ) -> DataFrame:
-    """The ``place`` of each ``text`` that has words, and no similar text at an earlier place.
+    """``KEY`` and ``line_no`` of each line that has words, and no similar line before it.
 
-    The ``place`` columns are not null; rows that agree in them are one row. Similar means a Jaccard
-    similarity of ``threshold`` or more, and the earlier text may itself have an earlier match.
+    ``docs`` has ``KEY`` and a ``text`` that is not null. Similar means a Jaccard similarity of
+    ``threshold`` or more, and the earlier line may itself have an earlier match.
 
-    The other arguments change only the cost. Rarity is counted on the ``text`` of ``corpus``, or
-    else of the rows, in 2**``counter_bits`` counters. They are broadcast as a byte each, and a
-    larger corpus deserves more. Lists are compared in blocks of about ``block_rows`` postings.
+    The other arguments change only the cost. All words are counted in 2**``counter_bits``
+    counters, which are broadcast as a byte each; a larger corpus deserves more. Lists are compared
+    in blocks of about ``block_rows`` postings.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
-    with freeing_shuffles(rows.sparkSession):
-        levels = _rarity(corpus or rows, counter_bits)
-        sets = materialize(_distinct_sets(rows, place, levels, least))
+    with freeing_shuffles(docs.sparkSession):
+        sets = materialize(_distinct_sets(docs, _rarity(docs, counter_bits), least))
         searched = materialize(_first_search(sets, least, block_rows))
-        texts = materialize(_texts_of(searched, sets, rows, place))
-
+        texts = materialize(_texts_of(searched, sets, docs))
         matched = _matched(searched, texts, least, block_rows)
-        firsts = materialize(sets.join(stack(*matched), "id", "anti").select(*place))
+        firsts = materialize(sets.join(stack(*matched), "id", "anti").select(_PLACE))
     release(sets, searched, texts, *matched)
     return firsts
 
 
-def _rarity(rows: DataFrame, counter_bits: int) -> Broadcast:
+def _rarity(docs: DataFrame, counter_bits: int) -> Broadcast:
     """The frequency level of each counter. Words that share one only seem more frequent."""
     counters = "part int, counts binary"
     parts = (
-        rows.select("text")
+        docs.select("text")
         .mapInArrow(partial(_count_words, counter_bits=counter_bits), counters)
         .repartition("part")
         .mapInArrow(_levels_of_sums, "part int, levels binary")
@@ -95,7 +89,7 @@ def _rarity(rows: DataFrame, counter_bits: int) -> Broadcast:
     levels = _in_parts(np.zeros(1 << counter_bits, np.uint8))
     for part, values in parts.collect():
         levels[part] = np.frombuffer(values, np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(levels.ravel())
+    return docs.sparkSession.sparkContext.broadcast(levels.ravel())
 
 
 def _in_parts(counters: np.ndarray) -> np.ndarray:
@@ -103,20 +97,18 @@ def _in_parts(counters: np.ndarray) -> np.ndarray:
     return counters.reshape(-1, min(len(counters), 1 << 12))
 
 
-def _distinct_sets(
-    rows: DataFrame, place: Sequence[str], levels: Broadcast, least: Fraction
-) -> DataFrame:
-    """The signature and first place of each distinct text, with an ``id`` in order of place."""
-    signature = sliced_udf(partial(_signatures, levels=levels, least=least), _SIGNATURE)
-    signed = rows.select(*place, F.xxhash64("text").alias("digest"), signature("text").alias("set"))
-    # A filter on the size itself would be pushed down, and would sign every text a second time.
-    first = F.min(F.when(F.col("set.size") > 0, F.struct(*place)))
+def _distinct_sets(docs: DataFrame, levels: Broadcast, least: Fraction) -> DataFrame:
+    """The signature and first place of each distinct line, with an ``id`` in order of place."""
+    signed = docs.select(*KEY, "text").mapInArrow(
+        partial(_signed_lines, levels=levels, least=least),
+        "key_id long, key_hash long, line_no int,"
+        " digest long, size int, sketch_low long, sketch_high long, prefix binary",
+    )
     return (
-        signed.groupBy("digest", "set")
-        .agg(first.alias("first"))
-        .dropna(subset="first")
-        .select("first.*", "set.*")
-        .orderBy(*place)
+        signed.groupBy(_SIGNATURE)
+        .agg(F.min(F.struct(*_PLACE)).alias("first"))
+        .select("first.*", *_SIGNATURE[1:])
+        .orderBy(_PLACE)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -127,7 +119,7 @@ def _first_search(sets: DataFrame, least: Fraction, block_rows: int) -> DataFram
     Postings are many and tiny, so their lists are hashed into cells, and all that a batch sends to
     one cell travels as one row.
     """
-    n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 1
+    n_postings = sets.agg(F.sum(F.col("size") * float(1 - least) + 1)).first()[0] or 1
     cells, whole_level = ceil(n_postings / _POSTINGS_PER_CELL), int(2 * log2(block_rows))
     packed = sets.select("id", "size", "sketch_low", "sketch_high", "prefix").mapInArrow(
         lambda batches: (_posted(batch, cells, whole_level) for batch in batches),
@@ -138,13 +130,22 @@ def _first_search(sets: DataFrame, least: Fraction, block_rows: int) -> DataFram
     )
 
 
-def _texts_of(
-    searched: DataFrame, sets: DataFrame, rows: DataFrame, place: Sequence[str]
-) -> DataFrame:
+def _texts_of(searched: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The texts of only those sets that may have to be verified."""
     involved = searched.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id"))
-    wanted = having_key(sets.select("id", *place), involved)
-    return skew_join(rows.select(*place, "text"), wanted, place).select("id", "text").distinct()
+    wanted = having_key(sets.select("id", *_PLACE), involved).groupBy(KEY)
+    wanted = wanted.agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+    picked = F.transform(
+        "wanted", lambda line: line.withField("text", F.col("lines")[line["line_no"]])
+    )
+    return (
+        skew_join(docs, wanted, KEY)
+        # Exploding keeps the split out of the lambda, where it would be repeated for every line.
+        .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select(F.inline(picked))
+        .select("id", "text")
+        .distinct()
+    )
 
 
 def _matched(
@@ -219,19 +220,34 @@ def _levels_of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "levels": [levels.tobytes()]})
 
 
-def _signatures(texts: pa.Array, levels: Broadcast, least: Fraction) -> pa.Array:
-    """Each text's number of distinct words, its sketch, and the tokens of its prefix."""
+def _signed_lines(
+    batches: Iterator[pa.RecordBatch], levels: Broadcast, least: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """The place and signature of each line that has words."""
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+        split = pc.split_pattern(docs["text"], "\n")
+        lines, line_no = split.flatten(), _positions(split.value_lengths().to_numpy())
+        places = [*docs.select(KEY).take(split.value_parent_indices()), line_no.astype(np.int32)]
+        for part in slices(lines):
+            columns = [column[part] for column in places] + _signatures(lines[part], levels, least)
+            signed = pa.record_batch(columns, _PLACE + _SIGNATURE)
+            yield signed.filter(pc.greater(signed["size"], 0))
+
+
+def _signatures(texts: pa.Array, levels: Broadcast, least: Fraction) -> list:
+    """A digest of each text's words, the number of distinct ones, its sketch and its prefix."""
     hashes, n_words = _hashed_words(texts)
+    digests = np.diff(np.append(0, np.cumsum(hashes.view(np.int64)))[np.cumsum(n_words)], prepend=0)
     level = levels.value[(hashes & len(levels.value) - 1).view(np.int64)]
     row = np.repeat(np.arange(len(texts), dtype=np.uint64), n_words)
     ranked = np.sort((row << _LEVEL_BITS | level) << _HASH_BITS | hashes >> 64 - _HASH_BITS)
     ranked = ranked[np.diff(ranked, prepend=ranked[:1] - 1) != 0]
 
-    sizes = np.bincount((ranked >> _LEVEL_BITS + _HASH_BITS).view(np.int64), minlength=len(texts))
-    bounds = np.append(0, np.cumsum(sizes))
+    first_ranks = np.arange(len(texts) + 1, dtype=np.uint64) << _LEVEL_BITS + _HASH_BITS
+    bounds = np.searchsorted(ranked, first_ranks)
+    sizes = np.diff(bounds)
     prefix_sizes = np.minimum(sizes, sizes - _least_partner(sizes, least) + 1)
-    skipped = np.repeat(bounds[:-1] - (np.cumsum(prefix_sizes) - prefix_sizes), prefix_sizes)
-    prefixes = ranked[np.arange(len(skipped)) + skipped]
+    prefixes = ranked[np.repeat(bounds[:-1], prefix_sizes) + _positions(prefix_sizes)]
     tokens = prefixes >> _HASH_BITS - _TOKEN_BITS & (1 << _LEVEL_BITS + _TOKEN_BITS) - 1
 
     def sketch(half: int) -> np.ndarray:
@@ -240,12 +256,20 @@ def _signatures(texts: pa.Array, levels: Broadcast, least: Fraction) -> pa.Array
         so_far = np.append(np.uint64(0), np.bitwise_xor.accumulate(flips))[bounds]
         return (so_far[1:] ^ so_far[:-1]).view(np.int64)
 
-    return as_struct(
-        size=sizes.astype(np.int32),
-        sketch_low=sketch(0),
-        sketch_high=sketch(1),
-        prefix=as_lists(prefix_sizes, tokens.view(np.int64)),
-    )
+    packed = _packed(tokens, prefix_sizes)
+    return [digests, sizes.astype(np.int32), sketch(0), sketch(1), packed]
+
+
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """The position of each item within its list, for consecutive lists of these lengths."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of values as bytes, which Spark moves far faster than arrays."""
+    offsets = (np.append(0, np.cumsum(lengths)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def _least_partner(sizes: np.ndarray, least: Fraction) -> np.ndarray:
@@ -255,23 +279,26 @@ def _least_partner(sizes: np.ndarray, least: Fraction) -> np.ndarray:
 
 def _list_of(postings: np.ndarray, whole_level: int) -> np.ndarray:
     """A list is no longer than its word is frequent, so those of frequent words are salted."""
-    tokens, ids = postings["token"].copy(), postings["id"]
-    salts = np.ceil(2 ** (((tokens >> _TOKEN_BITS) - whole_level) / 2)).astype(np.int64)
-    return hash_longs(tokens, hash_longs(ids.copy()) % salts)
+    tokens = postings["token"].copy()
+    frequent = np.flatnonzero(tokens >> _TOKEN_BITS > whole_level)
+    salts = np.ceil(2 ** (((tokens[frequent] >> _TOKEN_BITS) - whole_level) / 2)).astype(np.int64)
+    tokens[frequent] += hash_longs(hash_longs(postings["id"][frequent]) % salts)
+    return hash_longs(tokens)
 
 
 def _posted(sets: pa.RecordBatch, cells: int, whole_level: int) -> pa.RecordBatch:
-    owners = sets["prefix"].value_parent_indices().to_numpy()
-    postings = np.empty(len(owners), _POSTING)
-    postings["token"] = sets["prefix"].flatten().to_numpy()
-    postings["position"] = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    tokens = np.frombuffer(b"".join(sets["prefix"].to_pylist()), np.int64)
+    lengths = pc.binary_length(sets["prefix"]).to_numpy() // tokens.itemsize
+    postings = np.empty(len(tokens), _POSTING)
+    postings["token"], postings["position"] = tokens, _positions(lengths)
     for name in ("id", "size", "sketch_low", "sketch_high"):
-        postings[name] = sets[name].to_numpy()[owners]
-    cell = _list_of(postings, whole_level) % cells
-    order = np.argsort(cell)
-    used, starts = np.unique(cell[order], return_index=True)
-    packed = [part.tobytes() for part in np.split(postings.take(order), starts[1:])]
-    return pa.record_batch({"cell": used, "postings": packed})
+        postings[name] = np.repeat(sets[name].to_numpy(), lengths)
+    # A word of level 0 occurs once in the whole corpus, so its list would pair nothing.
+    shared = np.flatnonzero(tokens >> _TOKEN_BITS)
+    cell = _list_of(postings, whole_level)[shared] % cells
+    used, sizes = np.unique(cell, return_counts=True)
+    by_cell = postings.take(shared[np.argsort(cell)])
+    return pa.record_batch({"cell": used, "postings": _packed(by_cell, sizes)})
 
 
 def _search_cell(packed: pa.ChunkedArray, least: Fraction, whole_level: int) -> pa.Table:
