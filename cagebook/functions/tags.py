@@ -53,6 +53,12 @@ def parent_candidates(*cells: ColumnOrName) -> Column:
     return F.split(F.concat_ws(PARENT_SEPARATOR, *cells), PARENT_SEPARATOR)
 
 
+@built_once
+def parent_tags(*cells: ColumnOrName) -> Column:
+    """The clean tags of those candidates that have one."""
+    return F.array_compact(F.transform(parent_candidates(*cells), clean_tag))
+
+
 @built_once
 def first_parent_tag(cell: ColumnOrName) -> Column:
     """The clean tag of the first candidate in a father or mother cell."""

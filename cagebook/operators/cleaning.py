@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cagebook.functions import wells
 from cagebook.functions.dates import parse_date
 from cagebook.functions.status import DEAD_PATTERN, is_dead, is_surplus, is_transferred, status_of
-from cagebook.functions.tags import clean_tag, parent_candidates
+from cagebook.functions.tags import clean_tag, parent_tags
 from cagebook.functions.text import all_of, is_blank, matches, spreadsheet_text
 from cagebook.operators.joins import stack, with_group_totals
 from cagebook.schemas import PRESETS, ROSTER_CELLS
@@ -110,8 +110,7 @@ def living(
 
 def by_named_parent(rows: DataFrame, name: str, *cells: str) -> DataFrame:
     """Each row once per tag in these father or mother cells, with that clean tag as ``name``."""
-    named = rows.withColumn(name, F.explode(parent_candidates(*cells)))
-    return named.withColumn(name, clean_tag(name)).filter(F.col(name).isNotNull())
+    return rows.withColumn(name, F.explode(parent_tags(*cells)))
 
 
 def cage_totals() -> dict[str, Column]:

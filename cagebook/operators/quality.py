@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cagebook.functions.tags import clean_tag, parent_candidates
+from cagebook.functions.tags import parent_tags
 from cagebook.functions.text import is_blank, trimmed
 from cagebook.operators.cleaning import is_unreadable, with_parsed_cells
 from cagebook.operators.joins import having_key, skew_join, stack
@@ -27,13 +27,12 @@ def find_problems(roster: DataFrame, archive: DataFrame) -> DataFrame:
         .when(is_header, F.lit(["header"]))
         .otherwise(F.array(*(F.when(test, name) for name, test in checks.items())))
     )
-    parents = F.when(~is_header, F.transform(parent_candidates("father", "mother"), clean_tag))
     lines = materialize(
         with_parsed_cells(roster).select(
             "row_id",
             "tag_clean",
             F.array_compact(failed).alias("failed"),
-            F.array_compact(parents).alias("parents"),
+            F.when(~is_header, parent_tags("father", "mother")).alias("parents"),
         )
     )
     tags = materialize(
