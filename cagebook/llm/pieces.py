@@ -14,8 +14,7 @@ import hashlib
 import os
 import re
 import struct
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Container
 from itertools import pairwise
 from math import inf
 
@@ -32,10 +31,12 @@ from cagebook.llm.batches import as_lists, as_struct, sliced_udf
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "\u2581"
-_WORD = re.compile(" +[^ ]*")
+# Words end before spaces or, more finely, also before line feeds and between a letter and its stop
+# or comma. A way of cutting that would cut no piece cannot change an encoding.
+_WORD_PATTERNS = [r"(?: ++|[^ ])(?:[^ \n.,]++|(?<![A-Za-z])[.,])*+", " *[^ ]+| +"]
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-# What one Python worker remembers: at most about 150 MB.
-_CACHED_WORDS, _CACHED_WORD_LENGTH, _CACHED_PAIRS = 1 << 18, 48, 1 << 18
+# What one Python worker remembers: about 150 MB in all.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH, _REMEMBERED_PAIRS = 690_000, 40, 340_000
 # Any model that normalizes text, or is not of the merge type, encodes this differently.
 _PROBE = "  Unmistakably \ufb01ne\t\uff21\u00c5 e\u0301  tokenization\n12345 \U00010348 "
 
@@ -100,14 +101,16 @@ def read_vocabulary(library: SentencePieceProcessor) -> dict:
         else:
             pieces[piece] = (number, library.get_score(number))
             surfaces.append(piece.encode())
+    safe = (p for p in _WORD_PATTERNS if all(map(re.compile(p).fullmatch, pieces)))
+    special_ids = (library.bos_id(), library.eos_id(), library.unk_id())
     vocabulary = {
         "pieces": pieces,
         "surfaces": surfaces,
         "byte_ids": byte_ids,
-        "special_ids": (library.bos_id(), library.eos_id(), library.unk_id()),
+        "special_ids": special_ids,
+        "word_pattern": next(safe, None),
     }
-    spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
-    if spans_words or len(byte_ids) != 256 or min(vocabulary["special_ids"]) < 0:
+    if not vocabulary["word_pattern"] or len(byte_ids) != 256 or min(special_ids) < 0:
         raise ValueError("the model needs byte fallback, begin and end ids, and one-word pieces")
     expected = library.encode([_PROBE], add_bos=True, add_eos=True)
     if Codec(**vocabulary).encode(pa.array([_PROBE])).to_pylist() != expected:
@@ -115,6 +118,24 @@ def read_vocabulary(library: SentencePieceProcessor) -> dict:
     return vocabulary
 
 
+class _Memo(dict):
+    """A function's results for short strings, which starts afresh when it is full.
+
+    It takes half the memory of ``lru_cache``, and a hit touches nothing but the table.
+    """
+
+    def __init__(self, compute: Callable, capacity: int):
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, key: str):
+        result = self._compute(key)
+        if len(key) <= _REMEMBERED_LENGTH:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[key] = result
+        return result
+
+
 class Codec:
     """What one worker needs to turn arrays of texts into ids and back."""
 
@@ -124,6 +145,7 @@ class Codec:
         surfaces: list[bytes],
         byte_ids: list[int],
         special_ids: tuple[int, int, int],
+        word_pattern: str,
     ):
         pack = struct.Struct("<I").pack
         begin_id, end_id, self._unknown_id = special_ids
@@ -139,8 +161,10 @@ class Codec:
             if len(piece) > 1:
                 self._automaton.add_word(piece, (len(piece) - 1, piece))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._merges_into)
-        self._cached_word = lru_cache(_CACHED_WORDS)(self._pack_word)
+        self._shorter = {piece: _longest_proper_prefix(piece, pieces) for piece in pieces}
+        self._find_words = re.compile(word_pattern).findall
+        self._packed_words = _Memo(self._pack_word, _REMEMBERED_WORDS)
+        self._merged_at = _Memo(self._boundary_after_merging, _REMEMBERED_PAIRS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return _id_lists(self._pack_texts(texts))
@@ -154,16 +178,27 @@ class Codec:
         return as_struct(ids=ids, ids_sha256=pa.array(digests), decoded=self.decode(ids))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        texts = [self._decode_ids(row.values) if row.is_valid else "" for row in id_lists]
-        return pa.array(texts, pa.string())
+        ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        row_ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        # Bytes join into characters only within a run between control ids.
+        controls = np.flatnonzero(self._is_control[ids])
+        cuts = np.unique(np.concatenate([[0], row_ends, controls, controls + 1]))
+        runs = pc.binary_join(as_lists(np.diff(cuts), self._surfaces.take(ids)), b"").to_pylist()
+
+        texts = [[] for _ in row_ends]
+        for row, first, run in zip(np.searchsorted(row_ends, cuts[1:]), ids[cuts[:-1]], runs):
+            if run:
+                has_dummy_prefix = not texts[row] and first in self._opens_word
+                texts[row].append(_as_text(run[has_dummy_prefix:]))
+        return pa.array(["".join(parts) for parts in texts], pa.string())
 
     def _pack_texts(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids as little-endian integers. No piece spans words, so words are cached."""
-        cached, uncached, packed = self._cached_word, self._pack_word, []
+        """Each text's ids as little-endian integers."""
+        pack_word, packed = self._packed_words.__getitem__, []
         for text in texts.to_pylist():
-            words = _WORD.findall(" " + text.replace(_SPACE_MARK, " ")) if text else []
-            ids = [cached(w) if len(w) <= _CACHED_WORD_LENGTH else uncached(w) for w in words]
-            packed.append(b"".join([self._begin, *ids, self._end]))
+            words = self._find_words(" " + text.replace(_SPACE_MARK, " ")) if text else []
+            packed.append(b"".join([self._begin, *map(pack_word, words), self._end]))
         return packed
 
     def _pack_word(self, word: str) -> bytes:
@@ -179,11 +214,11 @@ class Codec:
         for last, (reach, piece) in self._automaton.iter(word):
             longest[last - reach] = piece
 
-        failed = bytearray(len(word) // 8 + 1)
+        failed, merged_at = bytearray(len(word) // 8 + 1), self._merged_at
         taken, position, piece = [""], 0, longest[0]
         while True:
-            end = position + len(piece)
-            if not failed[end >> 3] & 1 << (end & 7) and self._compatible(taken[-1], piece):
+            before, end = taken[-1], position + len(piece)
+            if merged_at[before + piece] == len(before) and not failed[end >> 3] >> (end & 7) & 1:
                 taken.append(piece)
                 if end == len(word):
                     return taken[1:]
@@ -193,13 +228,11 @@ class Codec:
                 failed[position >> 3] |= 1 << (position & 7)
                 piece = taken.pop()
                 position -= len(piece)
-            piece = piece[:-1]
-            while len(piece) > 1 and piece not in self._scores:
-                piece = piece[:-1]
+            piece = self._shorter[piece]
 
-    def _merges_into(self, left: str, right: str) -> bool:
-        """Whether merging by score, leftmost first, turns the two pieces' characters into them."""
-        score, parts = self._scores.get, list(left + right)
+    def _boundary_after_merging(self, text: str) -> int | None:
+        """Merge by score, leftmost first. Where the last piece begins, if at most two remain."""
+        score, parts = self._scores.get, list(text)
         gains = [score(first + second, -inf) for first, second in pairwise(parts)]
         while (best := max(gains, default=-inf)) > -inf:
             at = gains.index(best)
@@ -209,23 +242,20 @@ class Codec:
                 gains[at - 1] = score(parts[at - 1] + parts[at], -inf)
             if at < len(gains):
                 gains[at] = score(parts[at] + parts[at + 1], -inf)
-        return parts == ([left, right] if left else [right])
+        return len(text) - len(parts[-1]) if len(parts) <= 2 else None
 
-    def _decode_ids(self, values: pa.Array) -> str:
-        ids = values.fill_null(self._unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        # Bytes do not join into a character across a control id.
-        controls = np.flatnonzero(self._is_control[ids]).tolist()
-        runs = [ids[a + 1 : b] for a, b in pairwise([-1, *controls, len(ids)]) if b > a + 1]
-        text = "".join(map(self._decode_run, runs))
-        return text[1:] if runs and runs[0][0] in self._opens_word else text
-
-    def _decode_run(self, ids: np.ndarray) -> str:
-        data = pc.binary_join(as_lists([len(ids)], self._surfaces.take(ids)), b"")[0].as_py()
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+def _longest_proper_prefix(piece: str, pieces: Container[str]) -> str:
+    prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+    return next((prefix for prefix in prefixes if prefix in pieces), piece[0])
+
+
+def _as_text(data: bytes) -> str:
+    """Each byte that is not part of a character becomes a replacement character."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def _id_lists(packed: list[bytes]) -> pa.Array:
