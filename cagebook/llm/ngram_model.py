@@ -200,10 +200,11 @@ def _pending_weights(scored: DataFrame, model: DataFrame, order: int) -> DataFra
 
 
 def _ngrams(
-    texts: pa.Array, lang_keys: pa.Array, order: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte and at each text's end, how many each text has, and the
-    languages. Each n-gram is tagged with the place of its language, in bits that it does not use.
+    texts: pa.Array, lang_keys: pa.Array, languages: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte and at each text's end, and how many each text has.
+
+    Each is tagged, in bits that it does not use, with its place among the sorted ``languages``.
     """
     rows = as_bytes(texts)
     data = b"".join(_BOUNDARY * (order - 1) + row + _BOUNDARY for row in rows)
@@ -213,10 +214,9 @@ def _ngrams(
     sizes = np.array([len(row) + 1 for row in rows])
     is_within_text = np.ones(len(data), bool)
     is_within_text[np.cumsum(sizes + order - 1)[:, None] - np.arange(1, order)] = False
-    languages, places = np.unique(lang_keys.to_numpy(), return_inverse=True)
     tagged = windows[is_within_text].view(np.int64)
-    tagged |= np.repeat(places << 8 * _MAX_ORDER, sizes)
-    return tagged, sizes, languages
+    tagged |= np.repeat(np.searchsorted(languages, lang_keys) << 8 * _MAX_ORDER, sizes)
+    return tagged, sizes
 
 
 def _untagged(tagged: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,24 +227,33 @@ def _count_ngrams(
     batches: Iterator[pa.RecordBatch], order: int, unlearned: bytes
 ) -> Iterator[pa.RecordBatch]:
     is_unlearned = np.isin(np.arange(256), ~np.frombuffer(unlearned, np.uint8))
-
-    def counted(rows: pa.RecordBatch) -> pa.Table:
-        tagged, _, languages = _ngrams(rows["text"], rows["lang_key"], order)
-        distinct, frequencies = np.unique(tagged, return_counts=True)
-        lang_keys, grams = _untagged(distinct, languages)
+    for batch in batches:
+        languages = np.unique(batch["lang_key"])
+        seen = frequencies = np.empty(0, np.int64)
+        for rows in (batch[part] for part in slices(batch["text"])):
+            tagged, _ = _ngrams(rows["text"], rows["lang_key"], languages, order)
+            seen, frequencies = _merged(seen, frequencies, *np.unique(tagged, return_counts=True))
+        lang_keys, grams = _untagged(seen, languages)
         is_learned = ~is_unlearned[grams.view(np.uint8).reshape(-1, 8)].any(axis=1)
-        return pa.table([lang_keys, grams, frequencies], [*_GRAM, "frequency"]).filter(is_learned)
+        counted = pa.record_batch([lang_keys, grams, frequencies], [*_GRAM, "frequency"])
+        yield counted.filter(is_learned)
 
-    for batch in batches:
-        parts = pa.concat_tables(counted(batch[part]) for part in slices(batch["text"]))
-        summed = parts.group_by(_GRAM, use_threads=False).aggregate([("frequency", "sum")])
-        yield from summed.rename_columns(parts.column_names).to_batches()
+
+def _merged(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of two tallies whose keys are sorted."""
+    keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _score(
     texts: pa.Array, lang_keys: pa.Array, head: Broadcast, order: int, is_whole: bool
 ) -> pa.Array:
-    tagged, sizes, languages = _ngrams(texts, lang_keys, order)
+    languages = np.unique(lang_keys)
+    tagged, sizes = _ngrams(texts, lang_keys, languages, order)
     encoded = pa.array(tagged).dictionary_encode()
     occurrences = encoded.indices.to_numpy()
     langs, grams = _untagged(encoded.dictionary.to_numpy(), languages)
