@@ -172,11 +172,12 @@ def _matched(
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
-    """The ``id`` of each candidate pair that is similar."""
-    pairs = skew_join(candidates, texts, ["id"])
-    pairs = skew_join(pairs, texts.toDF("other", "other_text"), ["other"])
+    """The ``id`` of each candidate pair that is similar. One join fetches both its texts."""
+    ends = candidates.selectExpr("struct(id, other) AS pair", "explode(array(id, other)) AS id")
+    pairs = skew_join(ends, texts, ["id"]).groupBy("pair")
+    pairs = pairs.agg(F.min("text").alias("text"), F.max("text").alias("other_text"))
     are_similar = sliced_udf(partial(_are_similar, least=least), "boolean")
-    return pairs.filter(are_similar("text", "other_text")).select("id")
+    return pairs.filter(are_similar("text", "other_text")).select("pair.id")
 
 
 def _are_similar(texts: pa.Array, others: pa.Array, least: Fraction) -> pa.Array:
