@@ -3,9 +3,12 @@
 FP-growth finds the combinations of URL tokens that often occur with one verdict in labelled URLs.
 Those with enough support and confidence become rules. Each rule is indexed under its rarest token,
 so a URL is compared only with the rules that are indexed under one of its own tokens.
+
+Tokens that occur in just the same labelled URLs are *twins*. One of them stands for all while rules
+are mined, so a long URL costs no more than a short one however often it is repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.text import ColumnOrName
 from cagebook.operators.joins import having_key, skew_join, stack
-from cagebook.sinks.scratch import materialize, release
+from cagebook.sinks.scratch import materialize, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -37,9 +40,8 @@ class Pruning:
     """A rule has up to ``max_tokens``. It must be right for ``min_confidence`` of the labelled URLs
     that it fits, and those must be ``min_support`` of all and at least ``min_urls``.
 
-    FP-growth lists every subset of a frequent set, so it is given only the ``basket_tokens`` rarest
-    frequent tokens of a URL, which bounds its result. It merely proposes the combinations: their
-    support and confidence are then counted on all tokens of all labelled URLs.
+    ``basket_tokens`` changes only the cost. FP-growth lists every subset of a frequent set, so the
+    combinations of a URL with more frequent tokens than this are grown a token at a time instead.
     """
 
     min_support: float = 0.001
@@ -77,34 +79,27 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     A rule is left out if a part of it gives the same verdict as confidently. Rows with a null label
     are ignored, repeated rows each count, and too few rows give no rules.
     """
-    examples = materialize(
-        labelled.dropna(subset="is_bad").select(
-            F.monotonically_increasing_id().alias("row_no"),
-            tokens_of("url").alias("tokens"),
-            F.when(F.col("is_bad"), BLOCK).otherwise(ALLOW).alias("label"),
-        )
-    )
-    n_examples = max(1, examples.count())
-    min_rows = max(1, pruning.min_urls, ceil(pruning.min_support * n_examples))
-    uses = examples.select(F.explode("tokens").alias("token"))
-    frequent = materialize(uses.groupBy("token").count().filter(F.col("count") >= min_rows))
-
-    singles = frequent.select(F.array("token").alias("rule_tokens"))
-    combinations = _frequent_combinations(examples, frequent, min_rows / n_examples, pruning)
-    members = stack(singles, combinations).withColumn("token", F.explode("rule_tokens"))
-    proposed = materialize(
-        skew_join(members, frequent, ["token"])
-        .groupBy("rule_tokens")
-        .agg(F.min(F.struct("count", "token"))["token"].alias("anchor"))
-    )
-    sound = materialize(
-        _measured(proposed, examples).filter(
-            (F.col("support") >= min_rows) & (F.col("confidence") >= pruning.min_confidence)
+    with temporary_tables() as keep:
+        examples = keep(
+            labelled.dropna(subset="is_bad").select(
+                F.monotonically_increasing_id().alias("row_no"),
+                tokens_of("url").alias("tokens"),
+                F.when(F.col("is_bad"), BLOCK).otherwise(ALLOW).alias("label"),
+            )
         )
-    )
-    rules = materialize(_without_redundant(sound))
-    release(examples, frequent, proposed, sound)
-    return rules
+        n_examples = max(1, examples.count())
+        min_rows = max(1, pruning.min_urls, ceil(pruning.min_support * n_examples))
+        twins = keep(_frequent_twins(examples, min_rows))
+        frequent = twins.filter("token = twin").drop("twin")
+        baskets = keep(_baskets(examples, frequent))
+
+        singles = frequent.select(F.array("token").alias("rule_tokens"))
+        of_short = _frequent_combinations(baskets, min_rows / n_examples, pruning)
+        of_long = _grown_combinations(baskets, frequent, min_rows, pruning, keep)
+        proposed = keep(_anchored(stack(singles, of_short, *of_long), frequent))
+        is_sound = (F.col("support") >= min_rows) & (F.col("confidence") >= pruning.min_confidence)
+        sound = keep(_measured(proposed, baskets).filter(is_sound))
+        return materialize(_with_twins(_without_redundant(sound), twins, pruning.max_tokens))
 
 
 def judge_urls(
@@ -170,20 +165,73 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return skew_join(probes, rules, ["anchor"]).filter(fits).drop("tokens")
 
 
-def _frequent_combinations(
-    examples: DataFrame, frequent: DataFrame, min_share: float, pruning: Pruning
-) -> DataFrame:
-    """The ``rule_tokens``, two or more, that FP-growth finds frequent together with a label."""
+def _frequent_twins(examples: DataFrame, min_rows: int) -> DataFrame:
+    """Each frequent token as ``twin``, with its ``count`` and the ``token`` that stands for it."""
+    tallies = (
+        examples.select("row_no", F.explode("tokens").alias("twin"))
+        .groupBy("twin")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("row_no")).alias("urls"))
+        .filter(F.col("count") >= min_rows)
+    )
+    leaders = tallies.groupBy("count", "urls").agg(F.min("twin").alias("token"))
+    return skew_join(tallies, leaders, ["count", "urls"]).drop("urls")
+
+
+def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The ``label`` of each example, and those of its sorted ``tokens`` that are frequent."""
     uses = examples.select("row_no", "label", F.explode_outer("tokens").alias("token"))
-    if_frequent = F.when(F.col("count").isNotNull(), F.struct("count", "token"))
-    rarest = F.slice(F.sort_array(F.collect_list(if_frequent))["token"], 1, pruning.basket_tokens)
-    baskets = (
+    if_frequent = F.when(F.col("count").isNotNull(), F.col("token"))
+    return (
         skew_join(uses, frequent, ["token"], "left")
         .groupBy("row_no", "label")
-        .agg(F.array_append(rarest, F.col("label")).alias("items"))
+        .agg(F.sort_array(F.collect_list(if_frequent)).alias("tokens"))
+        .drop("row_no")
     )
+
+
+def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct list of ``rule_tokens``, with the rarest of them as its ``anchor``."""
+    members = combinations.select("rule_tokens", F.explode("rule_tokens").alias("token"))
+    rarest = F.min(F.struct("count", "token"))["token"]
+    counted = skew_join(members, frequent, ["token"])
+    return counted.groupBy("rule_tokens").agg(rarest.alias("anchor"))
+
+
+def _grown_combinations(
+    baskets: DataFrame,
+    frequent: DataFrame,
+    min_rows: int,
+    pruning: Pruning,
+    keep: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """For each size from two, the frequent ``rule_tokens`` that occur in any long basket.
+
+    A frequent combination less its last token is frequent too, so only those are extended.
+    """
+    long = baskets.filter(F.size("tokens") > pruning.basket_tokens)
+    if long.isEmpty():
+        return
+    long = keep(long.select("tokens").distinct())
+    members = long.select(_set_key("tokens"), F.explode("tokens").alias("next"))
+    level = frequent.select(F.array("token").alias("rule_tokens"), F.col("token").alias("anchor"))
+    for _ in range(1, pruning.max_tokens):
+        extended = (
+            skew_join(_matches(long, level), members, ["set_key"])
+            .filter(F.col("next") > F.array_max("rule_tokens"))
+            .select(F.array_append("rule_tokens", F.col("next")).alias("rule_tokens"))
+        )
+        measured = _measured(keep(_anchored(extended.distinct(), frequent)), baskets)
+        level = keep(measured.filter(F.col("support") >= min_rows).select(level.columns).distinct())
+        yield level
+
+
+def _frequent_combinations(baskets: DataFrame, min_share: float, pruning: Pruning) -> DataFrame:
+    """The ``rule_tokens``, two or more, that are frequent with a label in the short baskets."""
+    if_short = F.when(F.size("tokens") <= pruning.basket_tokens, F.col("tokens"))
+    items = F.array_append(F.coalesce(if_short, F.array()), F.col("label"))
     # Rounding must not raise the share above the number of rows that it stands for.
-    itemsets = FPGrowth(minSupport=min(1.0, min_share * (1 - 1e-12))).fit(baskets).freqItemsets
+    miner = FPGrowth(minSupport=min(1.0, min_share * (1 - 1e-12)))
+    itemsets = miner.fit(baskets.select(items.alias("items"))).freqItemsets
     labels = F.lit([ALLOW, BLOCK])
     has_size = F.size("items").between(3, pruning.max_tokens + 1)
     return itemsets.filter(has_size & F.arrays_overlap("items", labels)).select(
@@ -221,3 +269,16 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
         .filter(F.col("confidence") > F.coalesce("to_beat", F.lit(0)))
         .select("rule_tokens", "verdict", "support", "confidence", "anchor")
     )
+
+
+def _with_twins(rules: DataFrame, twins: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule once for every way of spelling it with twins of its tokens."""
+    spelled = rules.withColumn("spelling", F.array().cast("array<string>"))
+    anchor = F.when(F.col("anchor") == F.col("token"), F.col("twin")).otherwise(F.col("anchor"))
+    respelled = {"spelling": F.array_append("spelling", F.col("twin")), "anchor": anchor}
+    for place in range(max_tokens):
+        spelled = spelled.withColumn("token", F.get("rule_tokens", place))
+        spelled = skew_join(spelled, twins.select("token", "twin"), ["token"], "left")
+        spelled = spelled.withColumns(respelled).drop("token", "twin")
+    tokens = F.sort_array(F.array_compact("spelling"))
+    return spelled.withColumn("rule_tokens", tokens).select(rules.columns)

@@ -34,16 +34,16 @@ def rules(spark):
     return mine_rules(frame(spark, LABELLED, [*TRAINING, (None, True), (TRAINING[0][0], None)]))
 
 
-def test_the_rules_are_all_that_pass_the_pruning(rules):
+def rules_by_counting(labelled) -> list[tuple]:
     support = Counter()
-    for url, is_bad in TRAINING:
+    for url, is_bad in labelled:
         _, host, ending, *path = re.findall("[a-z]+", url)
         tokens = sorted([f"host:{host}", f"host:{ending}", *(f"path:{word}" for word in path)])
         support.update((part, is_bad) for n in (1, 2, 3) for part in combinations(tokens, n))
     confidence = {
         (part, is_bad): n / (n + support[part, not is_bad]) for (part, is_bad), n in support.items()
     }
-    expected = [
+    return [
         (tokens, "block" if is_bad else "allow", support[tokens, is_bad], share)
         for (tokens, is_bad), share in confidence.items()
         if support[tokens, is_bad] >= 20 and share >= 0.8
@@ -53,11 +53,33 @@ def test_the_rules_are_all_that_pass_the_pruning(rules):
             for part in combinations(tokens, n)
         )
     ]
-    found = [(tuple(tokens), *rest) for tokens, *rest in rules.drop("anchor").collect()]
-    assert bag(found) == bag(expected)
+
+
+def listed(rules) -> list[tuple]:
+    rows = rules.collect()
+    assert all(row["anchor"] in row["rule_tokens"] for row in rows)
+    return [(tuple(tokens), *rest) for tokens, *rest, _ in rows]
+
+
+def test_the_rules_are_all_that_pass_the_pruning(rules):
+    found = listed(rules)
+    assert bag(found) == bag(rules_by_counting(TRAINING))
     assert (("path:free", "path:pills"), "block") in {rule[:2] for rule in found}
 
 
+def test_long_urls_and_twin_tokens_lose_no_rule(spark):
+    # A URL is bad if it has all three of the commonest words, one of which has a twin.
+    draw, labelled = random.Random(3), []
+    for _ in range(400):
+        common = [word for word in ("buy", "cheap", "las-vegas") if draw.random() < 0.6]
+        is_bad = len(common) == 3
+        rare = draw.sample("abcdefghijklmnopqrstuvwxyz", 6 if is_bad else draw.randint(0, 6))
+        labelled.append((f"http://shop.test/{'/'.join(common + rare)}", is_bad))
+    found = listed(mine_rules(frame(spark, LABELLED, labelled), Pruning(basket_tokens=5)))
+    assert bag(found) == bag(rules_by_counting(labelled))
+    assert (("path:buy", "path:cheap", "path:vegas"), "block") in {rule[:2] for rule in found}
+
+
 def test_held_out_urls_get_the_right_verdict(spark, rules):
     urls = made_up_urls(2, 300)
     pages = frame(spark, "page_id bigint, url string", enumerate(url for url, _ in urls))
