@@ -20,16 +20,18 @@ STRIDE = 6
 
 
 def _hop(rows: DataFrame, moves: DataFrame, may_move: str, **on_move: str) -> DataFrame:
-    """Every row and, if it ``may_move``, a changed copy at the end of each edge from its node.
+    """Every row and, if it ``may_move``, a changed copy that ``has_moved`` along each of its edges.
 
     ``moves`` has the edges ``(_from, _to)``, and for every node a move to nowhere. That makes the
     join an inner one, which can split a node with very many edges as well as one with many rows.
     """
     # See skew_join for the hashes.
     takes_move = f"node = _from AND hash(node) = hash(_from) AND (_to IS NULL OR {may_move})"
-    moved = {name: name for name in rows.columns} | on_move | {"node": "_to"}
+    changed = on_move | {"node": "_to"}
+    values = {name: name for name in rows.columns} | {"has_moved": "_to IS NOT NULL"}
+    values |= {name: f"if(_to IS NULL, {name}, {value})" for name, value in changed.items()}
     return rows.join(moves, F.expr(takes_move)).selectExpr(
-        *(f"if(_to IS NULL, {name}, {value}) AS {name}" for name, value in moved.items())
+        *(f"{value} AS {name}" for name, value in values.items())
     )
 
 
@@ -70,20 +72,20 @@ def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     degrees = moves.groupBy("_end").agg(F.count("_to").alias("_edges_in"))
     moves, settled = materialize(skew_join(moves, degrees, ["_end"]).drop("_end")), []
     rows = moves.filter("_edges_in = 0").selectExpr(
-        "_from AS node", "0L AS level", "0L AS arrived", "0L AS due", "true AS is_new"
+        "_from AS node", "0L AS level", "0L AS arrived", "0L AS due", "true AS has_moved"
     )
     is_complete = F.col("arrived") == F.col("due")
-    merged = [F.max(name).alias(name) for name in ("level", "due", "is_new")]
-    on_move = {"level": "level + 1", "arrived": "1", "due": "_edges_in", "is_new": "true"}
+    merged = [F.max(name).alias(name) for name in ("level", "due", "has_moved")]
+    merged.append(F.sum("arrived").alias("arrived"))
+    on_move = {"level": "level + 1", "arrived": "1", "due": "_edges_in"}
     while True:
         for _ in range(STRIDE):
-            rows = rows.withColumns({"goes": is_complete & F.col("is_new"), "is_new": F.lit(False)})
-            arrived = _hop(rows, moves, "goes", **on_move)
-            rows = arrived.groupBy("node").agg(F.sum("arrived").alias("arrived"), *merged)
+            arrived = _hop(rows, moves, "(has_moved AND arrived = due)", **on_move)
+            rows = arrived.groupBy("node").agg(*merged)
         rows = materialize(rows)
-        is_done = is_complete & ~F.col("is_new")
+        is_done = is_complete & ~F.col("has_moved")
         settled.append(rows.filter(is_done).select("node", "level"))
-        if rows.filter(is_complete & F.col("is_new")).isEmpty():
+        if rows.filter(is_complete & F.col("has_moved")).isEmpty():
             release(moves)
             return stack(*settled)
         rows, used = rows.filter(~is_done), moves
