@@ -34,8 +34,8 @@ class Limits:
     """What a document must meet.
 
     A band reaches from ``spreads_below`` under to ``spreads_above`` over the median log perplexity
-    of the language. The spread is the standard deviation that its quartiles imply, but at least
-    ``min_spread``, so that a language full of copies keeps a band. Names and numbers raise the
+    of the language's distinct texts. The spread is the standard deviation that their quartiles
+    imply, but at least ``min_spread``, so that few texts keep a band. Names and numbers raise the
     perplexity of good text, hence the greater room above. A text of under ``steady_bytes`` varies
     more by chance, and its band widens as a standard error does.
     """
@@ -84,7 +84,8 @@ def _verdicts(docs: DataFrame, limits: Limits, model: DataFrame | None) -> DataF
     # Rounding bounds the distinct values that an exact percentile has to hold.
     quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(limits.min_spread))
-    bands = scores.groupBy("lang_key").agg(quartiles[1].alias("median"), spread.alias("spread"))
+    texts = scores.select("lang_key", "key_hash", "log_perplexity").distinct()
+    bands = texts.groupBy("lang_key").agg(quartiles[1].alias("median"), spread.alias("spread"))
     own_spread = F.col("spread") * F.sqrt(
         F.greatest(limits.steady_bytes / F.col("n_grams"), F.lit(1))
     )

@@ -89,6 +89,28 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(judged, corpus):
     assert sum(junk) < len(junk) / 2
 
 
+def labelled(corpus, quality: int) -> list[dict]:
+    """The documents of this quality that pass the word rules."""
+    ids = {label["doc_id"] for label in corpus["labels"] if label["quality"] == quality}
+    rows = (row for row in corpus["documents"] if row["doc_id"] in ids)
+    return [row for row in rows if not by_hand.figures(row["text"])[-1]]
+
+
+def test_copies_that_fill_a_third_of_a_language_leave_its_band_alone(spark, corpus):
+    rows = corpus["documents"]
+    trusted = count_model(documents(spark, labelled(corpus, 1)))
+    verdicts = dicts(judge_quality(documents(spark, rows), model=trusted))
+    alone = {row["doc_id"]: row for row in verdicts}
+    copies = []
+    for lang in ("en", "es"):
+        clean = [row for row in labelled(corpus, 1) if row["lang"] == lang]
+        easiest = min(clean, key=lambda row: alone[row["doc_id"]]["perplexity"])
+        copies += [easiest] * (sum(row["lang"] == lang for row in rows) // 2)
+    copies = [row | {"doc_id": 10_000 + n} for n, row in enumerate(copies)]
+    found = judge_quality(documents(spark, rows + copies), model=trusted)
+    assert bag(dicts(found.filter("doc_id < 10000"))) == bag(verdicts)
+
+
 def test_kept_rows_keep_all_their_columns_and_repeats(spark, model):
     exactly_a_fifth = doc(1, "a b c d e a b c d e " + babble(9, 40))
     rows = [exactly_a_fifth, doc(2, "a b c d e a b c d e " + babble(9, 39)), *ODD_DOCS]
