@@ -43,6 +43,13 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def hash_windows(data: bytes) -> np.ndarray:
+    """A signed 64-bit hash of every run of 16 bytes. Shorter data are padded to one run."""
+    data = data.ljust(16, b"\0")
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1) * _P1
+    return _scrambled(_rotated(eight_bytes_at[:-8], 31) + eight_bytes_at[8:]).view(np.int64)
+
+
 def _absorb(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
     """XXH64 of eight bytes."""
     hashes = (seeds + _P5 + 8) ^ _rotated(values * _P2, 31) * _P1

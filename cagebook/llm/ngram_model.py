@@ -39,23 +39,38 @@ _GRAM = ["lang_key", "gram"]
 
 
 def count_model(
-    docs: DataFrame, order: int = 5, *, min_frequency: int = 2, unlearned: bytes = b""
+    docs: DataFrame,
+    order: int = 5,
+    *,
+    min_frequency: int = 2,
+    unlearned: bytes = b"",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The shards of the model of each ``lang``, where null is a language too.
 
     An n-gram seen fewer than ``min_frequency`` times leaves its whole count to the lower orders.
     Otherwise the model would know each piece of gibberish by heart, and find it fluent. N-grams
     that hold one of the ``unlearned`` bytes are not learned, so they stay improbable.
+
+    It would also know a much copied text by heart. With ``groups`` from ``copy_groups``, each row
+    counts by its ``share``, so a group counts as one text. Sums are rounded, to no less than 1.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {_MAX_ORDER}")
-    texts = docs.select(documents.text().alias("text"), _lang_key())
+    texts = docs.select(*documents.key("lang"), documents.text().alias("text"), _lang_key())
+    if groups is None:
+        texts = texts.withColumn("share", F.lit(1.0))
+    else:
+        lessened = groups.filter(F.col("share") < 1).select("key_hash", "share")
+        texts = skew_join(texts, lessened, ["key_hash"], "left").fillna(1.0, "share")
+    # The margin keeps the order in which shares are added from deciding how a half is rounded.
+    frequency = F.greatest(F.floor(F.sum("frequency") + 0.500001), F.lit(1))
     counts = texts.mapInArrow(
         partial(_count_ngrams, order=order, unlearned=unlearned),
-        "lang_key long, gram long, frequency long",
+        "lang_key long, gram long, frequency double",
     )
     with freeing_shuffles(docs.sparkSession):
-        longest = materialize(counts.groupBy(_GRAM).agg(F.sum("frequency").alias("frequency")))
+        longest = materialize(counts.groupBy(_GRAM).agg(frequency.alias("frequency")))
         grams = materialize(_with_lower_orders(longest, order))
         shares = materialize(_discounted(grams, min_frequency))
         n_shards = max(1, ceil(shares.count() / _SHARD_ENTRIES))
@@ -229,10 +244,12 @@ def _count_ngrams(
     is_unlearned = np.isin(np.arange(256), ~np.frombuffer(unlearned, np.uint8))
     for batch in batches:
         languages = np.unique(batch["lang_key"])
-        seen = frequencies = np.empty(0, np.int64)
+        seen, frequencies = np.empty(0, np.int64), np.empty(0)
         for rows in (batch[part] for part in slices(batch["text"])):
-            tagged, _ = _ngrams(rows["text"], rows["lang_key"], languages, order)
-            seen, frequencies = _merged(seen, frequencies, *np.unique(tagged, return_counts=True))
+            tagged, sizes = _ngrams(rows["text"], rows["lang_key"], languages, order)
+            encoded = pa.array(tagged).dictionary_encode()
+            sums = np.bincount(encoded.indices, np.repeat(rows["share"].to_numpy(), sizes))
+            seen, frequencies = _merged(seen, frequencies, encoded.dictionary.to_numpy(), sums)
         lang_keys, grams = _untagged(seen, languages)
         is_learned = ~is_unlearned[grams.view(np.uint8).reshape(-1, 8)].any(axis=1)
         counted = pa.record_batch([lang_keys, grams, frequencies], [*_GRAM, "frequency"])
@@ -242,7 +259,7 @@ def _count_ngrams(
 def _merged(
     keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of two tallies whose keys are sorted."""
+    """The sum of two tallies, sorted by key."""
     keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(np.diff(keys[order], prepend=-1))

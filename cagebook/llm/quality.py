@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cagebook.functions.text import ColumnOrName
 from cagebook.llm import documents
 from cagebook.llm.batches import as_bytes, sliced_udf
+from cagebook.llm.copies import copy_groups
 from cagebook.llm.documents import KEY
 from cagebook.llm.ngram_model import count_model, perplexities
 from cagebook.operators.joins import having_key, skew_join
@@ -63,6 +64,7 @@ def judge_quality(
 
     Without a ``model`` from ``count_model``, one is counted from all the documents themselves. It
     does not learn ``SYMBOLS``, for then a corpus with much markup would make markup look fluent.
+    A group of exact or near copies counts as one text, in that model and in the quartiles.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own. Long
     texts are read whole. A perplexity that ties with a limit is within the band. Repeated rows are
@@ -80,11 +82,16 @@ def drop_low_quality(
 
 
 def _verdicts(docs: DataFrame, limits: Limits, model: DataFrame | None) -> DataFrame:
-    scores = perplexities(docs, model or count_model(docs, unlearned=SYMBOLS))
+    groups = copy_groups(docs)
+    scores = perplexities(docs, model or count_model(docs, unlearned=SYMBOLS, groups=groups))
     # Rounding bounds the distinct values that an exact percentile has to hold.
     quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(limits.min_spread))
-    texts = scores.select("lang_key", "key_hash", "log_perplexity").distinct()
+    texts = (
+        skew_join(scores, groups, ["key_hash"])
+        .groupBy("lang_key", "group")
+        .agg(F.min_by("log_perplexity", "key_hash").alias("log_perplexity"))
+    )
     bands = texts.groupBy("lang_key").agg(quartiles[1].alias("median"), spread.alias("spread"))
     own_spread = F.col("spread") * F.sqrt(
         F.greatest(limits.steady_bytes / F.col("n_grams"), F.lit(1))

@@ -28,6 +28,17 @@ def babble(seed: int, n_words: int, per_line: int = 20) -> str:
     return "\n".join(" ".join(words[n : n + per_line]) for n in range(0, n_words, per_line))
 
 
+def copies_of(row: dict, ids: range, changed_words: int = 0) -> list[dict]:
+    """Copies made up for the test, in each of which some words are replaced."""
+    copies = []
+    for number in ids:
+        words = row["text"].split(" ")
+        for place in random.Random(number).sample(range(len(words)), changed_words):
+            words[place] = babble(number + place, 1)
+        copies.append(doc(number, " ".join(words), row["lang"], row["source"]))
+    return copies
+
+
 ODD_DOCS = [
     doc(9000, None),
     doc(9001, ""),

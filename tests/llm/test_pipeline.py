@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.helpers import bag, dicts
 from tests.llm import by_hand
-from tests.llm.helpers import ODD_DOCS, as_given, doc, write_tables
+from tests.llm.helpers import ODD_DOCS, as_given, copies_of, doc, write_tables
 
 
 def test_the_stages_in_turn(spark, corpus, library, tmp_path, monkeypatch):
@@ -41,6 +41,16 @@ def test_the_stages_in_turn(spark, corpus, library, tmp_path, monkeypatch):
     )
 
 
+def test_one_of_hundreds_of_copies_is_encoded(spark, corpus, tmp_path):
+    good = {label["doc_id"] for label in corpus["labels"] if label["quality"] == 1}
+    rows = [row | {"source": "web"} for row in corpus["documents"] if row["doc_id"] in good]
+    original = min(rows, key=lambda row: abs(row["n_chars"] - 1500))
+    copies = copies_of(original, range(10_000, 10_300))
+    encoded = dicts(corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows + copies)))
+    group = {row["doc_id"] for row in [original, *copies]}
+    assert group & {row["doc_id"] for row in encoded} == {original["doc_id"]}
+
+
 def test_the_last_stage_takes_nulls(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[doc(None, None, None, None)] * 2)
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(folder), folder)

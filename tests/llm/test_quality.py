@@ -11,7 +11,7 @@ from cagebook.llm.quality import FIGURES, Limits, drop_low_quality, judge_qualit
 from cagebook.llm.queries import quality_verdicts
 from tests.helpers import bag, dicts
 from tests.llm import by_hand
-from tests.llm.helpers import ODD_DOCS, as_given, babble, doc, documents, write_tables
+from tests.llm.helpers import ODD_DOCS, as_given, babble, copies_of, doc, documents, write_tables
 
 ORDER = 4
 TRAINING = {"en": [babble(1, 900), babble(2, 300), "", "é\x00é"], None: ["abab abba", None]}
@@ -111,6 +111,19 @@ def test_copies_that_fill_a_third_of_a_language_leave_its_band_alone(spark, corp
     assert bag(dicts(found.filter("doc_id < 10000"))) == bag(verdicts)
 
 
+@pytest.mark.parametrize("changed_words", [0, 3], ids=["exact", "near"])
+def test_hundreds_of_copies_stay_and_junk_still_goes(spark, corpus, judged, changed_words):
+    clean, copies = labelled(corpus, 1), []
+    for lang, ids in {"en": range(10_000, 10_500), "es": range(20_000, 20_200)}.items():
+        own = (row for row in clean if row["lang"] == lang)
+        copies += copies_of(min(own, key=lambda r: abs(r["n_chars"] - 1500)), ids, changed_words)
+    found = dicts(judge_quality(documents(spark, judged[0] + copies)))
+    kept, kept_alone = ({r["doc_id"] for r in rows if r["kept"]} for rows in (found, judged[1]))
+    assert {row["doc_id"] for row in clean + copies} <= kept
+    junk = {row["doc_id"] for row in labelled(corpus, 0)}
+    assert junk - kept == junk - kept_alone != set()
+
+
 def test_kept_rows_keep_all_their_columns_and_repeats(spark, model):
     exactly_a_fifth = doc(1, "a b c d e a b c d e " + babble(9, 40))
     rows = [exactly_a_fifth, doc(2, "a b c d e a b c d e " + babble(9, 39)), *ODD_DOCS]
