@@ -39,21 +39,16 @@ _GRAM = ["lang_key", "gram"]
 
 
 def count_model(
-    docs: DataFrame,
-    order: int = 5,
-    *,
-    min_frequency: int = 2,
-    unlearned: bytes = b"",
-    groups: DataFrame | None = None,
+    docs: DataFrame, order: int = 5, *, min_frequency: int = 2, groups: DataFrame | None = None
 ) -> DataFrame:
     """The shards of the model of each ``lang``, where null is a language too.
 
     An n-gram seen fewer than ``min_frequency`` times leaves its whole count to the lower orders.
-    Otherwise the model would know each piece of gibberish by heart, and find it fluent. N-grams
-    that hold one of the ``unlearned`` bytes are not learned, so they stay improbable.
+    Otherwise the model would know each piece of gibberish by heart, and find it fluent.
 
     It would also know a much copied text by heart. With ``groups`` from ``copy_groups``, each row
     counts by its ``share``, so a group counts as one text. Sums are rounded, to no less than 1.
+    A text whose share is 0 is not learned.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {_MAX_ORDER}")
@@ -65,9 +60,8 @@ def count_model(
         texts = skew_join(texts, lessened, ["key_hash"], "left").fillna(1.0, "share")
     # The margin keeps the order in which shares are added from deciding how a half is rounded.
     frequency = F.greatest(F.floor(F.sum("frequency") + 0.500001), F.lit(1))
-    counts = texts.mapInArrow(
-        partial(_count_ngrams, order=order, unlearned=unlearned),
-        "lang_key long, gram long, frequency double",
+    counts = texts.filter(F.col("share") > 0).mapInArrow(
+        partial(_count_ngrams, order=order), "lang_key long, gram long, frequency double"
     )
     with freeing_shuffles(docs.sparkSession):
         longest = materialize(counts.groupBy(_GRAM).agg(frequency.alias("frequency")))
@@ -238,10 +232,7 @@ def _untagged(tagged: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np
     return languages[tagged >> 8 * _MAX_ORDER], tagged & (1 << 8 * _MAX_ORDER) - 1
 
 
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, unlearned: bytes
-) -> Iterator[pa.RecordBatch]:
-    is_unlearned = np.isin(np.arange(256), ~np.frombuffer(unlearned, np.uint8))
+def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = np.unique(batch["lang_key"])
         seen, frequencies = np.empty(0, np.int64), np.empty(0)
@@ -250,10 +241,7 @@ def _count_ngrams(
             encoded = pa.array(tagged).dictionary_encode()
             sums = np.bincount(encoded.indices, np.repeat(rows["share"].to_numpy(), sizes))
             seen, frequencies = _merged(seen, frequencies, encoded.dictionary.to_numpy(), sums)
-        lang_keys, grams = _untagged(seen, languages)
-        is_learned = ~is_unlearned[grams.view(np.uint8).reshape(-1, 8)].any(axis=1)
-        counted = pa.record_batch([lang_keys, grams, frequencies], [*_GRAM, "frequency"])
-        yield counted.filter(is_learned)
+        yield pa.record_batch([*_untagged(seen, languages), frequencies], [*_GRAM, "frequency"])
 
 
 def _merged(

@@ -19,9 +19,10 @@ from cagebook.llm import documents
 from cagebook.llm.batches import as_bytes, sliced_udf
 from cagebook.llm.copies import copy_groups
 from cagebook.llm.documents import KEY
+from cagebook.llm.markup import full_of_markup
 from cagebook.llm.ngram_model import count_model, perplexities
-from cagebook.operators.joins import having_key, skew_join
-from cagebook.sinks.scratch import materialize
+from cagebook.operators.joins import having_key, skew_join, with_key_flag
+from cagebook.sinks.scratch import materialize, release
 
 SYMBOLS = b"#*$%&|<>"
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -62,8 +63,8 @@ def judge_quality(
 ) -> DataFrame:
     """For every row: doc_id, ``FIGURES``, ``base_failed``, ``kept``, its perplexity and its band.
 
-    Without a ``model`` from ``count_model``, one is counted from all the documents themselves. It
-    does not learn ``SYMBOLS``, for then a corpus with much markup would make markup look fluent.
+    Without a ``model`` from ``count_model``, one is counted from the documents themselves. Those
+    that are ``full_of_markup`` are judged but not learned, or markup would come to look fluent.
     A group of exact or near copies counts as one text, in that model and in the quartiles.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own. Long
@@ -83,7 +84,7 @@ def drop_low_quality(
 
 def _verdicts(docs: DataFrame, limits: Limits, model: DataFrame | None) -> DataFrame:
     groups = copy_groups(docs)
-    scores = perplexities(docs, model or count_model(docs, unlearned=SYMBOLS, groups=groups))
+    scores = perplexities(docs, model or _own_model(docs, groups))
     # Rounding bounds the distinct values that an exact percentile has to hold.
     quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(limits.min_spread))
@@ -114,6 +115,15 @@ def _verdicts(docs: DataFrame, limits: Limits, model: DataFrame | None) -> DataF
     )
 
 
+def _own_model(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    markup = full_of_markup(docs, groups)
+    share = F.when(F.col("is_markup"), 0.0).otherwise(F.col("share"))
+    learned = materialize(with_key_flag(groups, markup, "is_markup").withColumn("share", share))
+    model = count_model(docs, groups=learned)
+    release(markup, learned)
+    return model
+
+
 def _measure(texts: pa.Array) -> pa.Array:
     figures = np.zeros((len(FIGURES), len(texts)), np.int64)
     code_points = pc.utf8_length(texts).fill_null(0).to_pylist()

@@ -124,6 +124,17 @@ def test_hundreds_of_copies_stay_and_junk_still_goes(spark, corpus, judged, chan
     assert junk - kept == junk - kept_alone != set()
 
 
+@pytest.mark.parametrize("symbols", ["~^{}[]`;", "•§¶†‡│«»"], ids=["ascii", "beyond"])
+def test_junk_goes_whichever_symbols_it_is_made_of(spark, corpus, symbols):
+    # Junk made up for the test: that of the corpus, with its symbols swapped for others.
+    swap = str.maketrans("#*$%&|<>", symbols)
+    rows = [row | {"text": row["text"].translate(swap)} for row in corpus["documents"]]
+    kept = {row["doc_id"]: row["kept"] for row in dicts(judge_quality(documents(spark, rows)))}
+    assert all(kept[row["doc_id"]] for row in labelled(corpus, 1))
+    junk = [kept[row["doc_id"]] for row in labelled(corpus, 0)]
+    assert sum(junk) < len(junk) / 2
+
+
 def test_kept_rows_keep_all_their_columns_and_repeats(spark, model):
     exactly_a_fifth = doc(1, "a b c d e a b c d e " + babble(9, 40))
     rows = [exactly_a_fifth, doc(2, "a b c d e a b c d e " + babble(9, 39)), *ODD_DOCS]
