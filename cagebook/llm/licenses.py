@@ -31,6 +31,8 @@ CLASSES = [UNKNOWN, *TEMPLATES]
 # Letters beyond ASCII belong to words, so that no known word is seen inside a foreign one.
 _WORD = "[a-z0-9\u00c0-\u1fff]+"
 _MAY_BE_NOTICE = "(?i)licen[cs]|copyright|rights|proprietary|permi[st]|public domain| under "
+_HAS_WORD = r"[\p{L}\p{N}]"
+_ENDS_MID_SENTENCE = r"[\p{L}\p{N}][^\p{L}\p{N}.!?]*+\z"
 _EXAMPLES_PER_CLASS = 400
 _CONTEXTS = 256
 
@@ -93,15 +95,19 @@ def scan_licenses(
     pairs in the paragraph, and whether that makes it ``confirmed``. Tied families go by name.
     Without a ``model``, one is trained on these documents.
 
+    If ``separator`` is one line break, each run of lines that break in mid-sentence is classified
+    as a whole too. It is reported if it confirms a family that none of its lines does, and then
+    replaces its unconfirmed lines, or if none of its lines is reported.
+
     A null or empty text has no licences, and every paragraph of a long one is classified. Repeated
     rows are all returned. Other columns are ignored, and an empty table gives an empty result.
     """
     model, text = model or train_classifier(docs), documents.text()
     weights = _literal(model.weights, "map<string, array<double>>")
 
-    def described(paragraph: Column, number: Column) -> Column:
-        grams = _features(_words(paragraph))
-        return _struct(number=number, length=F.length(paragraph), grams=grams)
+    def described(paragraph: Column) -> Column:
+        grams = _features(_words(paragraph["text"]))
+        return _struct(number=paragraph["number"], length=F.length(paragraph["text"]), grams=grams)
 
     def weighed(found: Column) -> Column:
         def add(sums: Column, gram: Column) -> Column:
@@ -133,10 +139,55 @@ def scan_licenses(
             ),
         )
 
-    paragraphs = F.transform(F.split(text, re.escape(separator)), described)
-    classified = F.transform(F.transform(paragraphs, weighed), calibrated)
-    predicted = F.filter(classified, lambda found: found["unknown"] < max_unknown)
-    return docs.select("doc_id", F.transform(predicted, reported).alias("licenses"))
+    def in_run(run: Column) -> Column:
+        lines, first = run["lines"], run["first"]
+        alone = F.transform(lines, lambda line, n: _struct(text=line, number=first + n))
+        whole = F.array(_struct(text=F.array_join(lines, separator), number=first))
+        paragraphs = F.when(F.size(lines) > 1, F.concat(whole, alone)).otherwise(alone)
+        weighed_all = F.transform(F.transform(paragraphs, described), weighed)
+        classified = F.transform(weighed_all, calibrated)
+        predicted = F.filter(classified, lambda found: found["unknown"] < max_unknown)
+        return _bound(F.transform(predicted, reported), _each_once)
+
+    may_wrap = separator.count("\n") == 1
+    runs = _bound(F.split(text, re.escape(separator)), lambda lines: _runs(lines, may_wrap))
+    return docs.select("doc_id", F.flatten(F.transform(runs, in_run)).alias("licenses"))
+
+
+def _runs(lines: Column, may_wrap: bool) -> Column:
+    """The ``lines`` of each run and the number of its ``first``. An unwrapped line is a run too."""
+
+    def is_first(number: Column) -> Column:
+        is_open = F.lit(may_wrap) & F.get(lines, number - 1).rlike(_ENDS_MID_SENTENCE)
+        return ~F.coalesce(is_open & F.get(lines, number).rlike(_HAS_WORD), F.lit(False))
+
+    def run(first: Column, following: Column) -> Column:
+        own = F.slice(lines, first + 1, following - first)
+        return F.when(following.isNotNull(), _struct(lines=own, first=first))
+
+    return _bound(
+        F.filter(F.sequence(F.lit(0), F.size(lines)), is_first),
+        lambda firsts: F.array_compact(F.zip_with(firsts, F.slice(firsts, 2, F.size(firsts)), run)),
+    )
+
+
+def _each_once(notices: Column) -> Column:
+    """A run's notices, of which its own comes first, without those that another one outdoes."""
+
+    def is_within(line: Column, run: Column) -> Column:
+        is_shorter = line["end"] - line["start"] < run["end"] - run["start"]
+        return (run["start"] <= line["start"]) & (line["end"] <= run["end"]) & is_shorter
+
+    def outdoes(other: Column, own: Column) -> Column:
+        confirms_it = other["confirmed"] & (other["family"] == own["family"])
+        as_line = is_within(other, own) & (confirms_it | ~own["confirmed"])
+        return as_line | (is_within(own, other) & other["confirmed"] & ~own["confirmed"])
+
+    def stands(own: Column, place: Column) -> Column:
+        rivals = F.when(place == 0, notices).otherwise(F.slice(notices, 1, 1))
+        return ~F.exists(rivals, lambda other: outdoes(other, own))
+
+    return F.filter(notices, stands)
 
 
 def _literal(value, schema: str) -> Column:

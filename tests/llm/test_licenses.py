@@ -33,6 +33,19 @@ NO_NOTICES = [
     "Released under the Frobnitz License.",
     "Professor Smith of MIT is the author of this work.",
 ]
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "bsd": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.""",
+}
 
 
 @pytest.fixture(scope="module")
@@ -96,5 +109,20 @@ def test_the_job_finds_exactly_the_notices_of_a_corpus(spark, corpus, tmp_path):
     )
 
 
+def test_the_job_confirms_hard_wrapped_notices_once(spark, corpus, tmp_path):
+    cases = [[notice] for notice in WRAPPED.items()]
+    cases.append([("proprietary", "All rights reserved."), ("bsd", WRAPPED["bsd"])])
+    cases.append([("mit", "SPDX-License-Identifier: MIT"), ("proprietary", "All rights reserved.")])
+    rows, expected = [], []
+    for number, notices in enumerate(cases, start=8000):
+        text = "\n".join([babble(number, 50), "", *(part for _, part in notices), "", babble(1, 9)])
+        spans = (f"{name}:{text.index(own)}:{text.index(own) + len(own)}" for name, own in notices)
+        rows.append(doc(number, text))
+        expected.append((len(notices), ",".join(spans), ""))
+    found = license_notices(spark, write_tables(tmp_path, documents=corpus["documents"] + rows))
+    found = found.filter("doc_id >= 8000").sort("doc_id")
+    assert found.select("n_notices", "spans", "unconfirmed_families").collect() == expected
+
+
 def test_an_empty_table_has_no_notices(spark):
     assert dicts(scan_licenses(documents(spark, []))) == []
