@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cagebook.functions.text import ColumnOrName
 from cagebook.llm import documents
-from cagebook.llm.documents import KEY, SPACE, WORD_CHARACTER
+from cagebook.llm.documents import KEY
 from cagebook.operators.joins import skew_join
 from cagebook.sinks.scratch import materialize
 
@@ -93,22 +93,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The whole rows in the order of ``plan_mix``, once for every epoch that takes from them.
 
-    The last document of a source ends with the word that reaches the target.
+    No text is cut. The document that crosses a source's target is taken or left whole, whichever
+    lands nearer, and taken if both are as near.
     """
     readings = (
         plan_mix(docs, recipe)
         .schedule.groupBy("row_no", "epoch", "size", *KEY)
         .agg(F.min(F.struct("slot", "offset")).alias("place"), F.sum("n_words").alias("n_words"))
+        .filter(2 * F.col("n_words") >= F.col("size"))
     )
     rows = skew_join(documents.keyed_once(docs, "source"), readings, KEY)
-    up_to_each_word = F.split("doc.text", f"(?<={WORD_CHARACTER})(?={SPACE})")
-    beginning = F.array_join(F.slice(up_to_each_word, 1, F.col("n_words").cast("int")), "")
-    read = F.when(F.col("n_words") < F.col("size"), beginning).otherwise(F.col("doc.text"))
-    return (
-        rows.select("place", documents.with_text(rows, read).alias("doc"))
-        .orderBy("place.slot", "place.offset")
-        .select("doc.*")
-    )
+    return rows.orderBy("place.slot", "place.offset").select("doc.*")
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:

@@ -66,11 +66,11 @@ def test_documents_come_in_the_order_of_the_schedule_however_they_arrive(spark,
     readings = Counter()
     for part in schedule:
         readings[part["doc_id"], part["epoch"]] += part["n_words"]
-    expected = []
-    for (number, _), n_words in readings.items():
-        text = ROWS[number]["text"]
-        read = text[: len(" ".join(text.split()[:n_words]))]
-        expected.append(doc(number, read, source=ROWS[number]["source"]))
+    expected = [
+        ROWS[number]
+        for (number, _), n_words in readings.items()
+        if 2 * n_words >= len(ROWS[number]["text"].split())
+    ]
     mixed = dicts(mix_documents(documents(spark, ROWS[::-1]).repartition(5), RECIPE))
     assert mixed == as_given(expected)
 
@@ -78,6 +78,13 @@ def test_documents_come_in_the_order_of_the_schedule_however_they_arrive(spark,
     assert sorted(epochs[0]) == sorted(epochs[1]) != epochs[0] != epochs[1]
 
 
+@pytest.mark.parametrize(("volume", "n_taken"), [(0.6, 2), (0.625, 3), (0.65, 3)])
+def test_the_document_at_the_target_is_taken_or_left_whole(spark, volume, n_taken):
+    rows = [doc(n, babble(n, 10)) for n in range(4)]
+    mixed = dicts(mix_documents(documents(spark, rows), Recipe(volume=volume)))
+    assert len(mixed) == n_taken and bag(mixed) <= bag(as_given(rows))
+
+
 def test_odd_rows_are_each_mixed(spark):
     mixed = mix_documents(documents(spark, ODD_DOCS), Recipe(volume=9))
     assert bag(mixed) == bag(as_given(row for row in ODD_DOCS * 2 if by_hand.words(row["text"])))

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import corpus_pipeline
+from cagebook.llm.mixing import plan_mix
+from cagebook.llm.queries import TRAINING_MIX
 from tests.helpers import bag, dicts
 from tests.llm import by_hand
-from tests.llm.helpers import ODD_DOCS, as_given, copies_of, doc, write_tables
+from tests.llm.helpers import ODD_DOCS, as_given, copies_of, doc, documents, write_tables
 
 
 def test_the_stages_in_turn(spark, corpus, library, tmp_path, monkeypatch):
@@ -34,8 +36,15 @@ def test_the_stages_in_turn(spark, corpus, library, tmp_path, monkeypatch):
     assert 8000 not in trimmed_ids and 8001 in trimmed_ids
     assert bag(distinct) < bag(trimmed) and trimmed_ids - distinct_ids == {8001}
     assert set(Counter((row["doc_id"], row["text"]) for row in mixed).values()) == {1, 2}
-    before, after = (sum(len(by_hand.words(r["text"])) for r in docs) for docs in (distinct, mixed))
-    assert abs(after - 1.5 * before) < 15
+    shares = dicts(plan_mix(documents(spark, distinct), TRAINING_MIX).shares)
+    before = sum(len(by_hand.words(row["text"])) for row in distinct)
+    assert abs(sum(share["taken"] for share in shares) - 1.5 * before) < 15
+    assert bag(mixed).keys() <= bag(distinct).keys()
+    assert bag((row["doc_id"], len(by_hand.words(row["text"]))) for row in mixed) == bag(
+        (share["doc_id"], share["size"])
+        for share in shares
+        for _ in range(int(share["taken"] / share["size"] + 0.5))
+    )
     assert bag((row["doc_id"], *row["ids"]) for row in encoded) == bag(
         (row["doc_id"], *library.encode(row["text"], add_bos=True, add_eos=True)) for row in mixed
     )
