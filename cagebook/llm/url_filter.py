@@ -25,6 +25,9 @@ from cagebook.sinks.scratch import materialize, temporary_tables
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_LETTERS = r"\p{L}+"
+_NAME = r"[\p{L}\p{N}]+"
+_ADDRESS = r"\[[0-9a-f:.]+\]|[0-9]+(?:\.[0-9]+){3}"
 
 
 class SiteRule(NamedTuple):
@@ -37,8 +40,8 @@ class SiteRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Pruning:
-    """A rule has up to ``max_tokens``. It must be right for ``min_confidence`` of the labelled URLs
-    that it fits, and those must be ``min_support`` of all and at least ``min_urls``.
+    """A rule must be right for ``min_confidence`` of the labelled URLs that it fits, and those must
+    be ``min_support`` of all and at least ``min_urls``. It may have any number of tokens.
 
     ``basket_tokens`` changes only the cost. FP-growth lists every subset of a frequent set, so the
     combinations of a URL with more frequent tokens than this are grown a token at a time instead.
@@ -47,7 +50,6 @@ class Pruning:
     min_support: float = 0.001
     min_urls: int = 20
     min_confidence: float = 0.8
-    max_tokens: int = 3
     basket_tokens: int = 12
 
 
@@ -62,13 +64,19 @@ def path_of(url: ColumnOrName) -> Column:
 
 
 def tokens_of(url: ColumnOrName) -> Column:
-    """The sorted runs of letters in host, path and query, such as ``host:shop``, each once."""
+    """The sorted tokens of host, path and query, such as ``host:shop``, each once.
 
-    def tagged(name: str, part: int) -> Column:
-        runs = F.regexp_extract_all(F.lower(_part(url, part)), F.lit(r"\p{L}+"), 0)
+    They are the runs of letters and digits, and those of letters alone, so ``site12`` differs from
+    ``site13`` and yet shares ``site`` with it. A host's IP address is one token.
+    """
+
+    def tagged(name: str, part: int, whole: str = _NAME) -> Column:
+        text = F.lower(_part(url, part))
+        runs = F.concat(*(F.regexp_extract_all(text, F.lit(run), 0) for run in (_LETTERS, whole)))
         return F.transform(runs, lambda run: F.concat(F.lit(f"{name}:"), run))
 
-    tokens = F.concat(tagged("host", 1), tagged("path", 2), tagged("query", 3))
+    host = tagged("host", 1, f"{_ADDRESS}|{_NAME}")
+    tokens = F.concat(host, tagged("path", 2), tagged("query", 3))
     return F.sort_array(F.array_distinct(tokens))
 
 
@@ -99,7 +107,7 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
         proposed = keep(_anchored(stack(singles, of_short, *of_long), frequent))
         is_sound = (F.col("support") >= min_rows) & (F.col("confidence") >= pruning.min_confidence)
         sound = keep(_measured(proposed, baskets).filter(is_sound))
-        return materialize(_with_twins(_without_redundant(sound), twins, pruning.max_tokens))
+        return materialize(_with_twins(keep(_without_redundant(sound)), twins))
 
 
 def judge_urls(
@@ -204,25 +212,47 @@ def _grown_combinations(
     pruning: Pruning,
     keep: Callable[[DataFrame], DataFrame],
 ) -> Iterator[DataFrame]:
-    """For each size from two, the frequent ``rule_tokens`` that occur in any long basket.
+    """For each size from two, the ``rule_tokens`` in any long basket that may be or lead to a rule.
 
-    A frequent combination less its last token is frequent too, so only those are extended.
+    Every part of a rule is frequent with its verdict. Each token of that part also rules out some
+    of the ``misses``, or the rule would be as confident without it. Only such parts are extended.
     """
     long = baskets.filter(F.size("tokens") > pruning.basket_tokens)
     if long.isEmpty():
         return
     long = keep(long.select("tokens").distinct())
     members = long.select(_set_key("tokens"), F.explode("tokens").alias("next"))
-    level = frequent.select(F.array("token").alias("rule_tokens"), F.col("token").alias("anchor"))
-    for _ in range(1, pruning.max_tokens):
+    singles = frequent.select(F.array("token").alias("rule_tokens"), F.col("token").alias("anchor"))
+    is_frequent = F.col("support") >= min_rows
+    level = keep(_measured(singles, baskets).filter(is_frequent))
+    while not (imperfect := level.filter(F.col("misses") > 0)).isEmpty():
+        stems = imperfect.select(singles.columns).distinct()
         extended = (
-            skew_join(_matches(long, level), members, ["set_key"])
+            skew_join(_matches(long, stems), members, ["set_key"])
             .filter(F.col("next") > F.array_max("rule_tokens"))
             .select(F.array_append("rule_tokens", F.col("next")).alias("rule_tokens"))
         )
-        measured = _measured(keep(_anchored(extended.distinct(), frequent)), baskets)
-        level = keep(measured.filter(F.col("support") >= min_rows).select(level.columns).distinct())
-        yield level
+        candidates = keep(_with_all_parts(extended.distinct(), imperfect))
+        level = keep(
+            _measured(keep(_anchored(candidates, frequent)), baskets)
+            .join(candidates, ["rule_tokens", "verdict"])
+            .filter(is_frequent & (F.col("misses") < F.col("fewest_misses")))
+            .select(level.columns)
+        )
+        yield level.select("rule_tokens")
+
+
+def _with_all_parts(combinations: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each combination and verdict that is among ``parts`` whichever one token is taken out."""
+    shorter = F.transform("rule_tokens", lambda token: F.array_remove("rule_tokens", token))
+    wanted = combinations.withColumn("part", F.explode(shorter))
+    known = parts.select(_set_key("rule_tokens"), "verdict", "misses")
+    return (
+        skew_join(wanted.select("rule_tokens", _set_key("part")), known, ["set_key"])
+        .groupBy("rule_tokens", "verdict")
+        .agg(F.count("*").alias("n_parts"), F.min("misses").alias("fewest_misses"))
+        .filter(F.col("n_parts") == F.size("rule_tokens"))
+    )
 
 
 def _frequent_combinations(baskets: DataFrame, min_share: float, pruning: Pruning) -> DataFrame:
@@ -233,14 +263,13 @@ def _frequent_combinations(baskets: DataFrame, min_share: float, pruning: Prunin
     miner = FPGrowth(minSupport=min(1.0, min_share * (1 - 1e-12)))
     itemsets = miner.fit(baskets.select(items.alias("items"))).freqItemsets
     labels = F.lit([ALLOW, BLOCK])
-    has_size = F.size("items").between(3, pruning.max_tokens + 1)
-    return itemsets.filter(has_size & F.arrays_overlap("items", labels)).select(
+    return itemsets.filter((F.size("items") > 2) & F.arrays_overlap("items", labels)).select(
         F.sort_array(F.array_except("items", labels)).alias("rule_tokens")
     )
 
 
 def _measured(proposed: DataFrame, examples: DataFrame) -> DataFrame:
-    """Each proposal as a rule for either verdict, with its support and confidence."""
+    """Each proposal as a rule for either verdict, with its support, confidence and ``misses``."""
     tallies = examples.groupBy(_set_key("tokens")).agg(
         *(F.count_if(F.col("label") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
     )
@@ -252,6 +281,7 @@ def _measured(proposed: DataFrame, examples: DataFrame) -> DataFrame:
         .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
         .select("*", F.explode(supports).alias("verdict", "support"))
         .withColumn("confidence", F.col("support") / (F.col(ALLOW) + F.col(BLOCK)))
+        .withColumn("misses", F.col(ALLOW) + F.col(BLOCK) - F.col("support"))
         .drop(ALLOW, BLOCK)
     )
 
@@ -271,12 +301,12 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_twins(rules: DataFrame, twins: DataFrame, max_tokens: int) -> DataFrame:
+def _with_twins(rules: DataFrame, twins: DataFrame) -> DataFrame:
     """Each rule once for every way of spelling it with twins of its tokens."""
     spelled = rules.withColumn("spelling", F.array().cast("array<string>"))
     anchor = F.when(F.col("anchor") == F.col("token"), F.col("twin")).otherwise(F.col("anchor"))
     respelled = {"spelling": F.array_append("spelling", F.col("twin")), "anchor": anchor}
-    for place in range(max_tokens):
+    for place in range(rules.agg(F.max(F.size("rule_tokens"))).first()[0] or 0):
         spelled = spelled.withColumn("token", F.get("rule_tokens", place))
         spelled = skew_join(spelled, twins.select("token", "twin"), ["token"], "left")
         spelled = spelled.withColumns(respelled).drop("token", "twin")

@@ -37,9 +37,10 @@ def rules(spark):
 def rules_by_counting(labelled) -> list[tuple]:
     support = Counter()
     for url, is_bad in labelled:
-        _, host, ending, *path = re.findall("[a-z]+", url)
+        _, host, ending, *path = re.findall("[a-z0-9]+", url)
         tokens = sorted([f"host:{host}", f"host:{ending}", *(f"path:{word}" for word in path)])
-        support.update((part, is_bad) for n in (1, 2, 3) for part in combinations(tokens, n))
+        sizes = range(1, len(tokens) + 1)
+        support.update((part, is_bad) for n in sizes for part in combinations(tokens, n))
     confidence = {
         (part, is_bad): n / (n + support[part, not is_bad]) for (part, is_bad), n in support.items()
     }
@@ -80,6 +81,26 @@ def test_long_urls_and_twin_tokens_lose_no_rule(spark):
     assert (("path:buy", "path:cheap", "path:vegas"), "block") in {rule[:2] for rule in found}
 
 
+@pytest.mark.parametrize("basket_tokens", [12, 2], ids=["short", "long"])
+def test_a_rule_may_need_five_tokens(spark, basket_tokens):
+    paths = [path for n in range(6) for path in combinations("abcde", n)]
+    labelled = [(f"http://shop.test/{'/'.join(path)}", len(path) == 5) for path in paths] * 20
+    rules = mine_rules(frame(spark, LABELLED, labelled), Pruning(basket_tokens=basket_tokens))
+    found = listed(rules)
+    assert [len(tokens) for tokens, verdict, *_ in found if verdict == "block"] == [5]
+    assert bag(found) == bag(rules_by_counting(labelled))
+
+
+def test_hosts_that_differ_only_in_digits_get_their_own_verdicts(spark):
+    # Hosts and addresses made up for the test.
+    bad = ["site12.test", "192.0.2.1", "[2001:db8::1]"]
+    good = ["site13.test", "192.0.2.2", "[2001:db8::2]"]
+    labelled = [(f"http://{host}/", host in bad) for host in bad + good]
+    pages = frame(spark, "page_id bigint, url string", enumerate(url for url, _ in labelled))
+    found = dicts(judge_urls(pages, mine_rules(frame(spark, LABELLED, labelled * 20))))
+    assert {row["host"] for row in found if row["verdict"] == "block"} == set(bad)
+
+
 def test_held_out_urls_get_the_right_verdict(spark, rules):
     urls = made_up_urls(2, 300)
     pages = frame(spark, "page_id bigint, url string", enumerate(url for url, _ in urls))
