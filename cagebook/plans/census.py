@@ -15,8 +15,15 @@ from cagebook.sinks.scratch import materialize
 
 
 def write_wide(out: Output, name: str, births: DataFrame, keys: list[str], period: str) -> None:
-    """Write birth counts with a column for each period."""
-    wide = census.pivot_periods(materialize(births), keys, period)
+    """Write birth counts with a column for each period.
+
+    If some periods have to share the column ``other``, ``<name>_long`` is written as well, with a
+    row for each group and period.
+    """
+    births = materialize(births)
+    wide = census.pivot_periods(births, keys, period)
+    if "other" in wide.columns:
+        out.report(f"{name}_long", births.sort(*keys, period), COMMA)
     out.report(name, wide.sort(*keys), COMMA, blank="-")
 
 

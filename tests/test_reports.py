@@ -1,14 +1,17 @@
 """What the jobs write besides their result."""
 
 from collections import Counter
+from datetime import date
 from operator import itemgetter
 
 import pytest
 
+from cagebook.operators.census import MAX_PERIODS
+from cagebook.plans.census import write_wide
 from cagebook.schemas import PRESETS, ROSTER_CELLS
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.helpers import bag
+from tests.helpers import bag, read_report
 
 
 def column(lines: list[dict], name: str, kind=str) -> list:
@@ -84,6 +87,19 @@ def test_wide_census_has_a_column_per_period_and_dashes_for_none(run, name, peri
     assert bag(job.report(name, ",")) == bag(expected)
 
 
+@pytest.mark.parametrize("n_merged", [0, 50])
+def test_merged_periods_are_all_in_the_long_census(spark, out, n_merged):
+    total = MAX_PERIODS + n_merged
+    rows = [
+        {"lineage": "a", "month_end": date(2000 + n, 1, 31), "animals": 1, "total": total}
+        for n in range(total)
+    ]
+    births = spark.createDataFrame(rows, "lineage string, month_end date, animals long, total long")
+    write_wide(out, "births", births, ["lineage"], "month_end")
+    lines = read_report(out.path(out.dated("births_long")), ",")
+    assert lines == (as_text(rows, births.columns) if n_merged else [])
+
+
 def test_births_by_lineage_cover_all_ages(run):
     live = [row for row in run("live_roster").rows if row["birth_date"]]
     lines = run("monthly_census").report("lineage_births", ",")
