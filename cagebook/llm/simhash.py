@@ -95,7 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()
     """
     members = _with_components(docs, shingle_words, ring)
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return skew_join(members, least, ["component"]).select("doc_id", "fingerprint", "component_id")
+    named = skew_join(members, least.hint("merge"), ["component"])
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()) -> DataFrame:

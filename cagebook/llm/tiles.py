@@ -22,8 +22,10 @@ def tiles_within(rows: DataFrame, bucket: Sequence[str], member: str, block_rows
     )
     own = F.pmod(F.xxhash64(member), "blocks")
     tile = F.xxhash64(*bucket, F.least(own, "other"), F.greatest(own, "other"))
+    # Rows mostly come exploded, one per bucket of a member. Spark estimates them at their size
+    # before that, and without the hint would gather them all for a broadcast.
     return (
-        skew_join(rows, buckets, bucket)
+        skew_join(rows, buckets.hint("merge"), bucket)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(*rows.columns, tile.alias("tile"))
     )

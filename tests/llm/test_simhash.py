@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from cagebook.llm.queries import simhash_components
 from cagebook.llm.simhash import Ring, drop_near_duplicates, link_fingerprints, near_duplicates
-from tests.helpers import bag, dicts, frame
+from cagebook.sinks.scratch import materialize
+from tests.helpers import bag, dicts, executed_plans, frame
 from tests.llm import by_hand
 from tests.llm.helpers import ODD_DOCS, as_given, babble, doc, documents, write_tables
 
@@ -49,6 +50,13 @@ def test_crowds_in_small_tiles_lose_no_link(spark, ring):
     assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
 
 
+def test_the_keys_of_a_small_stored_table_are_not_broadcast(spark):
+    prints = materialize(frame(spark, "fingerprint bigint", [(0,), (1,), (-1,)]))
+    with executed_plans(spark) as plans:
+        assert bag(link_fingerprints(prints, Ring())) == {(0, 1): 1}
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_job_on_a_corpus_with_drifting_copies_and_odd_rows(spark, corpus, tmp_path):
     drifting = [doc(5000 + n, " ".join(babble(9, 700).split()[n : n + 600])) for n in range(100)]
     rows = corpus["documents"][:100] + drifting + ODD_DOCS + [doc(9100, "oNE"), doc(9101, "a B")]
