@@ -29,15 +29,16 @@ def skew_join(
 
     Spark splits a skewed partition only if the join has both its shuffles to itself, which is
     not so when a side has just been grouped by the same keys or the result is about to be.
-    Joining on the keys' hash as well prevents that sharing. A side that Spark finds to be small
-    is still broadcast.
+    Joining on the keys' hash as well prevents that sharing, and one bit of it is enough, which adds
+    next to nothing to a shuffle. A side that Spark finds to be small is still broadcast.
 
     An inner join can split both sides. In any other, ``right`` must have few rows per key.
     """
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"the join key {key} has a different type on each side")
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
+    key_hash = F.hash(*keys).bitwiseAND(1)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

@@ -6,101 +6,158 @@ large populations" (1992). If t(a, j) is the share of a's genes expected from an
     kinship(a, b) = sum over common ancestors j of t(a, j) * t(b, j) * d(j) / 2
 
 where d(j), the variation that is new in j, is 1 less half of each known parent's kinship with
-itself. An animal's shares and its d thus follow from its parents' alone, so one join for each
-generation works them out, once, however many couples descend from the animal.
+itself. An animal's shares and its d thus follow from its parents' alone, so they are worked out
+generation by generation, once, however many couples descend from the animal. They are kept in one
+row per animal, which is shuffled only for the generations in which that animal has offspring.
 """
 
-from functools import partial
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cagebook.functions.reuse import built_once
 from cagebook.functions.tags import first_parent_tag
-from cagebook.operators.joins import having_key, skew_join, stack
-from cagebook.operators.pedigree import Pedigree, links_among, parent_levels, with_forebears
-from cagebook.parallel import side_by_side
-from cagebook.sinks.scratch import materialize, release
+from cagebook.operators.graphs import peel
+from cagebook.operators.joins import skew_join, stack
+from cagebook.operators.pedigree import Pedigree
+from cagebook.sinks.scratch import materialize, release, together
 
 PAIR = ["male", "female"]
-_SHARES = ["tag_clean", "ancestor", "share", "variation"]
+_PARENTS = {"sire": "father", "dam": "mother"}
+_GENES = {"shares": "map<string, double>", "variations": "array<double>"}
 
 
 def sires_and_dams(records: DataFrame) -> Pedigree:
     """The pedigree in which an animal has only the first father and mother of its first row.
 
-    The live tab goes before the archive. Each link says whether the parent ``is_sire``.
+    The live tab goes before the archive. Each link says whether the parent ``is_sire``. Animals
+    have the ``sire`` and ``dam`` that they name, on record or not, unless they name themselves.
     """
-    place = F.struct(F.col("origin") != "live", "row_id")
-    animals = materialize(
-        records.dropna(subset=["tag_clean"])
-        .groupBy("tag_clean")
+    place, tag = F.struct(F.col("origin") != "live", "row_id"), F.col("tag_clean")
+    animals = (
+        records.filter(tag.isNotNull())
+        .groupBy(tag)
         .agg(F.min_by(F.struct("father", "mother"), place).alias("row"))
+        .withColumns({role: first_parent_tag(f"row.{cell}") for role, cell in _PARENTS.items()})
+        .select(tag, *(F.nullif(F.col(role), tag).alias(role) for role in _PARENTS))
     )
-    parents = F.create_map(
-        F.lit(True), first_parent_tag("row.father"), F.lit(False), first_parent_tag("row.mother")
-    )
-    named = animals.select(
-        F.col("tag_clean").alias("child"), F.explode(parents).alias("is_sire", "parent")
-    )
-    return Pedigree(animals.select("tag_clean"), links_among(named, animals))
+    known = animals.select(tag.alias("parent"))
+    return Pedigree(animals, skew_join(_named_links(animals), known, ["parent"], "semi"))
 
 
 def gene_shares(animals: DataFrame, pedigree: Pedigree) -> DataFrame:
-    """Rows of ``tag_clean``, ``ancestor``, the ``share`` t and the ancestor's ``variation`` d.
+    """Each given ``tag_clean`` with its ``shares`` t by ancestor, and their ``variations`` d.
 
-    They cover only the given animals and their ancestors, each of which is also its own ancestor.
-    Those that are not in the pedigree, or are on or below a cycle, have no rows.
+    The pedigree is that of ``sires_and_dams``. An animal is also its own ancestor. Those that are
+    not in the pedigree, or are on or below a cycle, have no row.
     """
-    animals = materialize(having_key(pedigree.animals, animals))
-    searches = (
-        partial(with_forebears, animals, pedigree.links),
-        partial(parent_levels, pedigree.links, animals),
+    members = _by_generation(animals, pedigree)
+    schedule = members.groupBy("level").agg(
+        *(F.max(F.array_max(f"{role}_at")).alias(role) for role in _PARENTS)
     )
-    members, all_levels = side_by_side(animals.sparkSession, searches)
-    levels = materialize(having_key(all_levels, members.toDF("node")))
-    descents = skew_join(pedigree.links, levels.toDF("child", "level"), ["child"])
-    descents = skew_join(descents, levels.toDF("parent", "parent_level"), ["parent"])
-    descents = materialize(descents.sortWithinPartitions("level"))
-
-    founders = levels.filter("level = 0").select("node", "node", F.lit(1.0), F.lit(1.0))
-    generations = [founders.toDF(*_SHARES)]
-    schedule = descents.groupBy("level").agg(F.collect_set("parent_level"))
-    for level, above in sorted(schedule.collect()):
-        parents = stack(*(generations[earlier] for earlier in above))
-        generations.append(materialize(_inherited(descents.filter(f"level = {level}"), parents)))
-    release(animals, descents)
-    return stack(*generations)
+    generations, breeding = [], defaultdict(list)
+    last_uses = {level: uses for level, *uses in schedule.collect()}
+    for level in sorted({0, *last_uses}):
+        born = members.filter(F.col("level") == level)
+        for role in _PARENTS:
+            if earlier := [table for table, last in breeding[role] if last >= level]:
+                parents = together(*earlier).filter(F.array_contains(f"{role}_at", level))
+                born = _with_genes(born, parents, role)
+            else:
+                born = born.withColumns(
+                    {f"{role}_{name}": F.lit(None).cast(kind) for name, kind in _GENES.items()}
+                )
+        kept = ["tag_clean", "is_given", "sire_at", "dam_at"]
+        generations.append(materialize(born.select(*kept, *_inherited())))
+        for role, last in zip(_PARENTS, last_uses.get(level, ())):
+            breeding[role].append((generations[-1], last or 0))
+    release(members)
+    return together(*generations).filter("is_given").select("tag_clean", *_GENES)
 
 
 def with_kinship(pairs: DataFrame, pedigree: Pedigree) -> DataFrame:
-    """Add the ``kinship`` of each row's ``male`` and ``female``.
+    """Add the ``kinship`` of each row's ``male`` and ``female``, by ``sires_and_dams``.
 
     It is null if either is not in the pedigree, or is on or below a cycle.
     """
-    couples = materialize(pairs.select(*PAIR).distinct())
-    shares = gene_shares(couples.select(F.explode(F.array(*PAIR)).alias("tag_clean")), pedigree)
-    sound_females = shares.filter(F.col("tag_clean") == F.col("ancestor")).select("tag_clean")
-    his = skew_join(
-        having_key(couples, sound_females.toDF("female")),
-        shares.withColumnRenamed("tag_clean", "male"),
-        ["male"],
-    )
-    hers = shares.select("tag_clean", "ancestor", "share").toDF("female", "ancestor", "her_share")
-    term = F.col("share") * F.coalesce("her_share", F.lit(0)) * F.col("variation") / 2
-    solved = skew_join(his, hers, ["female", "ancestor"], "left").groupBy(*PAIR)
-    return skew_join(pairs, solved.agg(F.sum(term).alias("kinship")), PAIR, "left")
+    genes = gene_shares(pairs.select(F.explode(F.array(*PAIR)).alias("tag_clean")), pedigree)
+    couples = _with_genes(_with_genes(pairs, genes, "female"), genes, "male")
+    # His ancestors come first and in his order, so they line up with his variations.
+    both = F.map_zip_with("male_shares", "female_shares", lambda _, his, hers: his * hers)
+    others = [name for name in pairs.columns if name not in PAIR]
+    kinship = _kinship(F.map_values(both), "male_variations")
+    return couples.select(*PAIR, *others, kinship.alias("kinship"))
+
+
+def _named_links(animals: DataFrame, *kept: str) -> DataFrame:
+    parents = F.create_map(F.lit(True), "sire", F.lit(False), "dam")
+    child = F.col("tag_clean").alias("child")
+    named = animals.select(child, F.explode(parents).alias("is_sire", "parent"), *kept)
+    return named.dropna(subset=["parent"])
+
 
+def _by_generation(given: DataFrame, pedigree: Pedigree) -> DataFrame:
+    """The sound animals that are given or have offspring, each at a ``level`` after its parents'.
 
-def _inherited(descents: DataFrame, shares: DataFrame) -> DataFrame:
-    """The children's rows: half of each parent's shares, and a row for what is new in the child."""
-    passed = skew_join(descents, shares.withColumnRenamed("tag_clean", "parent"), ["parent"])
-    share, variation, is_own = F.col("share"), F.col("variation"), F.col("source") == F.col("child")
+    ``sire_at`` and ``dam_at`` list the levels of an animal's offspring. A parent that is not on
+    record is placed like a founder, but has no row, and so nothing to pass on.
+    """
+    uses = stack(
+        given.selectExpr("tag_clean", "true AS is_given"),
+        _named_links(pedigree.animals).selectExpr("parent AS tag_clean", "true AS is_parent"),
+    )
+    uses = uses.groupBy("tag_clean").agg(*(F.bool_or(use).alias(use) for use in uses.columns[1:]))
+    kin = materialize(pedigree.animals.join(uses.hint("merge"), "tag_clean"))
+    descents = _named_links(kin.filter("is_parent")).select("parent", "child")
+    levels = peel(_named_links(kin).select("parent"), descents)
+
+    placed = kin
+    for role in _PARENTS:
+        placed = skew_join(placed, levels.toDF(role, f"{role}_level").hint("merge"), [role], "left")
+        placed = placed.filter(f"{role} IS NULL OR {role}_level IS NOT NULL")
+    level = F.greatest("sire_level", "dam_level", F.lit(-1)) + 1
+    placed = materialize(placed.select("tag_clean", "is_given", *_PARENTS, level.alias("level")))
+
+    is_sire = F.col("is_sire")
+    offspring = _named_links(placed, "level").groupBy(F.col("parent").alias("tag_clean"))
+    offspring = offspring.agg(
+        F.collect_set(F.when(is_sire, F.col("level"))).alias("sire_at"),
+        F.collect_set(F.when(~is_sire, F.col("level"))).alias("dam_at"),
+    )
+    members = placed.join(offspring.hint("merge"), "tag_clean", "left")
+    members = members.filter("is_given OR sire_at IS NOT NULL")
+    members = materialize(members.sortWithinPartitions("level", "tag_clean"))
+    release(kin, placed)
+    return members
+
+
+def _with_genes(rows: DataFrame, genes: DataFrame, role: str) -> DataFrame:
+    """Add the ``<role>_shares`` and ``<role>_variations`` of the animal in the column ``role``."""
+    named = genes.select("tag_clean", *_GENES).toDF(role, *(f"{role}_{name}" for name in _GENES))
+    # Relatives' shares are so alike that a small file unpacks to far too much for a broadcast.
+    return skew_join(rows, named.hint("merge"), [role], "left")
+
+
+@built_once
+def _inherited() -> tuple[Column, Column]:
+    """An animal's genes: half of each parent's shares, and a whole one in what is new in it."""
+    shares, variations, new = [], [], F.lit(1.0)
+    nothing = F.create_map().cast(_GENES["shares"])
+    for role in _PARENTS:
+        passed, varied = f"{role}_shares", f"{role}_variations"
+        shares.append(F.coalesce(passed, nothing))
+        variations.append(F.coalesce(F.map_from_arrays(F.map_keys(passed), varied), nothing))
+        with_itself = _kinship(F.transform(F.map_values(passed), lambda t: t * t), varied)
+        new -= F.coalesce(with_itself, F.lit(0.0)) / 2
+    halves = F.map_zip_with(*shares, lambda _, a, b: F.coalesce(a + b, a, b) / 2)
+    known = F.map_zip_with(*variations, lambda _, a, b: F.coalesce(a, b))
     return (
-        passed.withColumn("source", F.explode(F.array("ancestor", "child")))
-        .groupBy("child", "source")
-        .agg(
-            F.when(is_own, 1.0).otherwise(F.sum(share) / 2),
-            F.when(is_own, 1 - F.sum(share * share * variation) / 4).otherwise(F.max(variation)),
-        )
-        .toDF(*_SHARES)
+        F.map_concat(halves, F.create_map("tag_clean", F.lit(1.0))).alias("shares"),
+        F.concat(F.map_values(known), F.array(new)).alias("variations"),
     )
+
+
+def _kinship(share_products: Column, variations: str) -> Column:
+    terms = F.zip_with(share_products, variations, lambda both, d: F.coalesce(both * d, F.lit(0.0)))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2

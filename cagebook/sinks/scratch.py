@@ -53,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def together(*tables: DataFrame) -> DataFrame:
+    """The rows of like results of ``materialize``, in one scan however many they are."""
+    paths = (literal(_written[table][1]) for table in tables)
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again."""
     for table in tables:

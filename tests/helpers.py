@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cagebook.schemas import TABLES
 
 REPORT_DATE = date(2021, 12, 15)
+# Small tables are then joined as large ones are.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -100,6 +103,35 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(execution.physicalPlanDescription())
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows_received: int
+    rows_shuffled: int
+
+
+@contextmanager
+def executed_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """Yields a list that gets the stages of all actions of the block as it ends."""
+    context, group, stages = spark.sparkContext, str(uuid.uuid4()), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, however recent they are.
+    known = filter(tracker.getStageInfo, sorted({n for job in jobs for n in job.stageIds}))
+    for stage in map(store.lastStageAttempt, known):
+        if tasks := stage.numCompleteTasks():
+            stages.append(Stage(tasks, stage.shuffleReadRecords(), stage.shuffleWriteRecords()))
+
+
+def rows_shuffled(stages: list[Stage]) -> int:
+    return sum(stage.rows_shuffled for stage in stages)
+
+
 def read_report(folder: Path | str, sep: str = "\t") -> list[dict]:
     """The lines of all part files, in name order."""
     lines = []

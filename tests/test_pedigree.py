@@ -13,7 +13,7 @@ from cagebook.operators.kinship import sires_and_dams, with_kinship
 from cagebook.schemas import ROLES, TABLES
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.helpers import bag, dicts, frame, numbered
+from tests.helpers import NO_BROADCAST, bag, dicts, executed_stages, frame, numbered, rows_shuffled
 
 
 def sibling_matings(generations: int) -> list[tuple]:
@@ -90,6 +90,18 @@ def test_a_sire_of_a_third_of_the_colony(spark):
     assert bag(found) == bag((a, b) for a in parents for b in by_hand.reachable(a, parents))
 
 
+def test_couples_are_not_shuffled_once_per_ancestor(spark, configured):
+    tree = [(str(n), str(2 * n), str(2 * n + 1)) for n in range(2, 128)]
+    litter = [(str(n), "2", "3") for n in range(1000, 1050)]
+    pairs = [(male, female) for male, *_ in litter for female, *_ in litter if male != female]
+    records = as_records(spark, numbered("tag father mother", *tree, *litter))
+    couples = frame(spark, "male string, female string", pairs)
+    with configured(NO_BROADCAST), executed_stages(spark) as stages:
+        found = bag(with_kinship(couples, sires_and_dams(records)).select("kinship"))
+    assert found == {(0.25,): len(pairs)}
+    assert 0 < rows_shuffled(stages) < 10 * len(pairs)
+
+
 def test_kinship_of_all_planned_couples(run, tables):
     kinship = by_hand.kinship_function(in_line_order(tables))
     plans = [[(plan[role] or "").strip("t") for role in ROLES] for plan in tables["breeding_plans"]]
