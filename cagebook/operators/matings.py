@@ -57,21 +57,23 @@ def pair_up(ranked: DataFrame, pedigree: Pedigree, max_kinship: float) -> DataFr
     his = placed(ranked.filter("is_male"), "male", F.col("rank_no")).drop("is_first")
     hers = placed(ranked.filter("NOT is_male"), "female", F.floor(F.col("rank_no") / 2))
     options = hers.join(his.withColumnRenamed("place", "his_place"), ["lineage", "run"])
-    options = with_kinship(materialize(options), pedigree)
+    # All windows below lie within a run, so options are shuffled once, before they are multiplied.
+    options = with_kinship(materialize(options), pedigree).repartition("lineage", "run")
 
     orders = F.array(*(F.lit(list(order)) for order in permutations(range(SWAP_GROUP))))
     females = ["lineage", "run", "is_first"]
-    in_order = Window.partitionBy(*females, "order")
+    in_order = Window.partitionBy(*females, "order_no")
     males_in_run = Window.partitionBy("lineage", "run").orderBy("his_place")
     merit = F.struct(
         F.count("*").over(in_order),
         F.count_if(F.col("kinship") < max_kinship).over(in_order),
         -F.sum(F.abs(F.col("place") - F.col("his_place"))).over(in_order),
-        "order",
+        "order_no",
     )
     return (
-        options.withColumn("order", F.explode(orders))
+        options.select("*", F.posexplode(orders).alias("order_no", "order"))
         .filter(F.col("order")[F.col("place")] == F.col("his_place"))
+        .drop("order")
         .withColumn("merit", merit)
         .withColumn("best", F.max("merit").over(Window.partitionBy(*females)))
         .filter(F.col("merit") == F.col("best"))
