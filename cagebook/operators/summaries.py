@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cagebook.functions.text import ColumnOrName, as_column
 from cagebook.operators.joins import SALTS, salt
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.spreading import spread
 
 LIST_SEPARATOR = "|"
 
@@ -107,7 +108,7 @@ def summarize(
         # shuffling an entry for each of its cells. The entries are then reduced where they land.
         parts.append("_salt")
         salts = max(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        rows = rows.withColumn("_salt", salt("row_id", salts)).repartition(*parts)
+        rows = spread(rows.withColumn("_salt", salt("row_id", salts)), *parts)
     values = F.array(*(field.value for field in fields.values()))
     entries = (
         rows.select("*", F.posexplode(values).alias("_field", "_value"))
