@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cagebook.functions.tags import clean_tag
 from cagebook.operators.joins import lacking_key, skew_join, stack
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.sifting import sift
 from cagebook.schemas import EDITED_CELLS, ROSTER_CELLS
 from cagebook.sinks.scratch import materialize
 
@@ -96,6 +97,7 @@ def merge_samples(ledger: DataFrame, samples: DataFrame) -> SampleMerge:
         .select("tag_clean", "sample.*")
     ).dropna(subset=["tag_clean"])
     lines = ledger.filter(~F.col("deleted")).withColumn("tag_clean", clean_tag("tag"))
+    sampled, unsampled = sift(lines, winners.select("tag_clean"))
 
     offers = winners.select("tag_clean", "sample_row_id", "plate", "genotype").withColumnsRenamed(
         {"plate": "new_plate", "genotype": "new_genotype"}
@@ -103,10 +105,12 @@ def merge_samples(ledger: DataFrame, samples: DataFrame) -> SampleMerge:
     plate, genotype = F.coalesce("new_plate", "plate"), F.coalesce("genotype", "new_genotype")
     is_same = plate.eqNullSafe(F.col("plate")) & genotype.eqNullSafe(F.col("genotype"))
     action = F.when(is_same, "unchanged").otherwise("updated")
-    known = skew_join(lines, offers, ["tag_clean"], "left").withColumns(
+    # Hashing the narrow offers saves sorting, and so spilling, whole lines.
+    offered = skew_join(sampled, offers.hint("shuffle_hash"), ["tag_clean"], "left")
+    known = stack(offered, unsampled).withColumns(
         {"action": action, "plate": plate, "genotype": genotype}
     )
-    new = lacking_key(winners, lines.select("tag_clean")).withColumns(
+    new = lacking_key(winners, sampled.select("tag_clean")).withColumns(
         {"deleted": F.lit(False), "action": F.lit("inserted")}
     )
     return SampleMerge(known, materialize(new))
