@@ -46,14 +46,18 @@ def reach(seeds: DataFrame, edges: DataFrame, searches: Sequence[str] = ()) -> D
     carried = [name for name in seeds.columns if name not in keys]
     nearest = [F.min("steps").alias("steps")]
     nearest += [F.min(F.struct("steps", *carried))[name].alias(name) for name in carried]
-    edges, found = edges.toDF("_from", "_to"), []
-    nodes = stack(seeds, edges.select(F.col("_to").alias("node")))
-    moves = materialize(stack(edges, nodes.select(F.col("node").alias("_from")).distinct()))
+    moves, found = materialize(edges.toDF("node", "_to")), []
+    # A wave feeds both the next one and the result. With no null left for a join to filter out, it
+    # has the same plan in both places, and Spark computes it once.
+    onwards = moves.filter("node IS NOT NULL AND _to IS NOT NULL").hint("merge")
+    on_move = {"node": F.col("_to"), "steps": F.col("steps") + 1}
     recent = seeds.withColumn("steps", F.lit(0).cast("bigint"))
     for depth in count(0, STRIDE):
-        for steps in range(depth, depth + STRIDE):
-            arrived = _hop(recent, moves, f"steps = {steps}", steps="steps + 1")
-            recent = arrived.groupBy(keys).agg(*nearest)
+        waves = [recent.filter("node IS NOT NULL")]
+        for _ in range(STRIDE):
+            arrived = skew_join(waves[-1], onwards, ["node"]).withColumns(on_move)
+            waves.append(arrived.groupBy(keys).agg(*nearest))
+        recent = stack(*waves).groupBy(keys).agg(*nearest)
         found.append(materialize(recent.join(stack(*found), keys, "anti") if found else recent))
         recent = found[-1].filter(F.col("steps") == depth + STRIDE)
         if recent.isEmpty():

@@ -31,6 +31,18 @@ def build_pedigree(records: DataFrame, **flags: Column) -> Pedigree:
     return Pedigree(animals, links_among(named.distinct(), animals))
 
 
+def breeding_records(records: DataFrame, chosen: Column, flag: str) -> DataFrame:
+    """All rows of the animals that have a ``chosen`` row or are named as a parent anywhere.
+
+    The ancestry of the chosen follows from these alone, and most of a colony never breeds. Rows
+    keep their tag and parents, and say in the column ``flag`` whether they were chosen.
+    """
+    rows = records.select("tag_clean", "father", "mother", chosen.alias(flag))
+    cells = rows.select(F.explode(F.array("father", "mother")).alias("cell")).distinct()
+    wanted = stack(by_named_parent(cells, "tag_clean", "cell"), rows.filter(flag))
+    return materialize(having_key(rows, wanted.select("tag_clean")))
+
+
 def links_among(named: DataFrame, animals: DataFrame) -> DataFrame:
     """The named links whose parent is one of the animals, and not the child itself."""
     known = animals.select(F.col("tag_clean").alias("parent"))

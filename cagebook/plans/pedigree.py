@@ -31,7 +31,8 @@ def breeder_ancestry(spark: SparkSession, source: str, out: Output | None = None
     Also writes ``breeder_ancestors``: every breeder and ancestor, with the fewest steps between.
     """
     is_breeder = (F.col("origin") == "live") & cohort("breeder")
-    animals, links = build_pedigree(all_records(spark, source), is_breeder=is_breeder)
+    records = pedigree.breeding_records(all_records(spark, source), is_breeder, "is_breeder")
+    animals, links = build_pedigree(records, is_breeder=F.col("is_breeder"))
     pairs = pedigree.ancestor_pairs(animals.filter("is_breeder"), links)
     summary = pedigree.summarize_ancestry(pairs, links)
     if out:
