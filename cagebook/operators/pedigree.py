@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cagebook.operators.cleaning import by_named_parent
 from cagebook.operators.graphs import connect, peel, reach
 from cagebook.operators.joins import having_key, skew_join, stack, with_group_totals, with_key_flag
-from cagebook.sinks.scratch import materialize
+from cagebook.operators.spreading import spread
+from cagebook.sinks.scratch import materialize, temporary_tables
 
 
 class Pedigree(NamedTuple):
@@ -28,7 +29,7 @@ def build_pedigree(records: DataFrame, **flags: Column) -> Pedigree:
     animals = animals.dropna(subset=["tag_clean"])
     children = records.select(F.col("tag_clean").alias("child"), "father", "mother")
     named = by_named_parent(children, "parent", "father", "mother").select("child", "parent")
-    return Pedigree(animals, links_among(named.distinct(), animals))
+    return Pedigree(animals, links_among(spread(named, "child", "parent").distinct(), animals))
 
 
 def breeding_records(records: DataFrame, chosen: Column, flag: str) -> DataFrame:
@@ -65,7 +66,10 @@ def _passed_to_children(reached: DataFrame, links: DataFrame) -> DataFrame:
 def parent_levels(links: DataFrame, *others: DataFrame) -> DataFrame:
     """The generation, as ``level``, of each sound ``node`` that has offspring or is given."""
     nodes = stack(*(tags.toDF("node") for tags in (links.select("parent"), *others)))
-    return peel(nodes, _links_of_parents(links, *others).select("parent", "child"))
+    with temporary_tables() as keep:
+        nodes = keep(nodes.distinct())
+        edges = keep(skew_join(links, nodes.toDF("child"), ["child"], "semi"))
+        return peel(nodes, edges.select("parent", "child"))
 
 
 def generations(pedigree: Pedigree) -> DataFrame:
@@ -76,17 +80,19 @@ def generations(pedigree: Pedigree) -> DataFrame:
     """
     animals, links = pedigree
     levels = parent_levels(links)
-    is_sound = F.count("level") == F.count("*")
-    from_parents = (
-        skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        .groupBy(F.col("child").alias("tag_clean"))
-        .agg(F.count("*").alias("parents"), F.when(is_sound, F.max("level") + 1).alias("level"))
+    below = skew_join(links, levels.withColumnRenamed("node", "parent"), ["parent"], "left")
+    lines = stack(
+        below.selectExpr("child AS tag_clean", "level + 1 AS level"),
+        animals.selectExpr("tag_clean", "0L AS level"),
     )
-    is_founder = F.col("parents").isNull()
-    return animals.join(from_parents, "tag_clean", "left").select(
-        "tag_clean",
-        F.when(is_founder, 0).otherwise(F.col("parents")).alias("parents"),
-        F.when(is_founder, 0).otherwise(F.col("level")).alias("generation"),
+    is_sound = F.count("level") == F.count("*")
+    return (
+        spread(lines, "tag_clean")
+        .groupBy("tag_clean")
+        .agg(
+            (F.count("*") - 1).alias("parents"),
+            F.when(is_sound, F.max("level")).alias("generation"),
+        )
     )
 
 
