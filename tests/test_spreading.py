@@ -9,6 +9,7 @@ from tests.helpers import dicts, executed_stages, numbered, write_table
 SPREAD_JOBS = [
     "cage_summary",
     "pedigree_generations",
+    "cage_contents_by_sex",
 ]
 
 
