@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cagebook.operators.joins import having_key, lacking_key, stack
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.sifting import sift
 from cagebook.schemas import EDITED_CELLS
 
 
@@ -18,6 +19,7 @@ def line_versions(roster: DataFrame, edits: DataFrame) -> DataFrame:
     number, since a window would give all edits of a line to one task.
     """
     lines, edited = roster.select("row_id", *EDITED_CELLS), edits.select("row_id")
+    lines, unedited = sift(lines, edited)
     cells = F.struct(*EDITED_CELLS)
     by_edit = edits.groupBy("row_id", F.col("edited_at").alias("valid_from")).agg(
         F.max_by(F.when(~F.col("deleted"), cells), "edit_id").alias("cells")
@@ -34,7 +36,7 @@ def line_versions(roster: DataFrame, edits: DataFrame) -> DataFrame:
     versions = number_rows(lasting, ["change_no"], "version_no", within=["row_id"])
     return stack(
         versions.select("row_id", "version_no", "cells.*", "valid_from", "valid_to"),
-        lacking_key(lines, edited).withColumn("version_no", F.lit(1)),
+        stack(lacking_key(lines, edited), unedited).withColumn("version_no", F.lit(1)),
     )
 
 

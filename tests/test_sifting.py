@@ -35,3 +35,13 @@ def test_lines_without_a_sample_are_not_shuffled(spark, tmp_path, out, configure
         actions = bag(merges.merge_plate_rows(spark, str(tmp_path), out).select("action"))
     assert actions == {("unchanged",): 1999, ("updated",): 1, ("inserted",): 1}
     assert 0 < rows_shuffled(stages) < len(LINES) / 4
+
+
+def test_lines_without_an_edit_are_not_shuffled(spark, tmp_path, out, configured):
+    write_table(tmp_path, "roster", LINES)
+    edits = numbered("edit_id edited_at deleted cage", (1, 0, False, "B"))
+    write_table(tmp_path, "roster_edits", edits)
+    with configured(NO_BROADCAST), executed_stages(spark) as stages:
+        found = bag(merges.roster_history(spark, str(tmp_path), out).select("version_no", "cage"))
+    assert found == {(1, "A"): 2000, (2, "B"): 1}
+    assert 0 < rows_shuffled(stages) < len(LINES) / 4
