@@ -10,6 +10,7 @@ SPREAD_JOBS = [
     "cage_summary",
     "pedigree_generations",
     "cage_contents_by_sex",
+    "euthanasia_sheet",
 ]
 
 
