@@ -1,8 +1,9 @@
 """A roster kept as delimited files of any size, each with its own header and title lines.
 
 Many tasks share a file, and none of them knows whether its split begins inside a quoted cell. So
-each line, and then each split, is summed up by whether it ends inside one in either case. A pass
-over those summaries, one per split, settles where the records begin.
+each line with a quote, and then each split, is summed up by whether it ends inside one in either
+case. A pass over those summaries, one per split, settles which records span several lines. All
+other lines are records as they stand, and need no shuffle.
 """
 
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from cagebook.filesystem import literal
 from cagebook.functions.text import null_if_empty
 from cagebook.operators.joins import skew_join, stack
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.sifting import sift
 from cagebook.schemas import ROSTER_HEADERS
 from cagebook.sinks.scratch import materialize, release
 from cagebook.sources.dialect import OVERLONG, Dialect
@@ -24,6 +26,7 @@ REQUIRED_CELLS = ["tag", "cage"]
 # Room for the lines of one file split within a row_id.
 _LINES_PER_SPLIT = 1 << 33
 _SPLIT = ["path", "offset"]
+_LINE = ["path", "line_no"]
 
 
 def read_roster_text(
@@ -47,9 +50,11 @@ def read_roster_text(
         return F.coalesce(*found).cast("int") - 1
 
     absent = F.concat_ws(", ", *(F.when(place(c).isNull(), headers[c]) for c in REQUIRED_CELLS))
+    header = F.when(F.col("line_no") >= skip_lines, F.struct("row_id", "record"))
     files = materialize(
-        records.groupBy("path")
-        .agg(F.min(F.when(F.col("record_no") == 0, F.struct("row_id", "record"))).alias("header"))
+        records.filter(F.col("line_no").isin(0, skip_lines))
+        .groupBy("path")
+        .agg(F.min(header).alias("header"))
         .withColumn("titles", dialect.cells(F.col("header.record")))
         .select(
             "path",
@@ -76,7 +81,7 @@ def read_roster_text(
 
 
 def _records(spark: SparkSession, source: str, dialect: Dialect, skip_lines: int) -> DataFrame:
-    """``path``, ``record_no``, ``row_id`` and ``record``. A file's title has no number."""
+    """Each ``record`` and title line: its ``path``, ``row_id`` and first ``line_no``, from 0."""
     text = spark.read.text(literal(source), lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
         text.select(
@@ -86,7 +91,6 @@ def _records(spark: SparkSession, source: str, dialect: Dialect, skip_lines: int
             F.make_valid_utf8("value").alias("text"),
         )
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
     in_file = Window.partitionBy("path").orderBy("offset")
     splits = (
         lines.groupBy(*_SPLIT)
@@ -94,46 +98,66 @@ def _records(spark: SparkSession, source: str, dialect: Dialect, skip_lines: int
         .withColumn("lines_before", _sum_before(F.col("size"), in_file))
     )
     index = F.col("line") - F.col("first_line")
-    is_body = F.col("lines_before") + index >= skip_lines
-    quoted = skew_join(lines, number_rows(splits, _SPLIT, "split_no", start=0), _SPLIT).withColumns(
-        {
-            "row_id": F.col("split_no") * _LINES_PER_SPLIT + index + 1,
-            "if_outside": is_body & dialect.ends_inside_cell(F.col("text")),
-            "if_inside": is_body & dialect.ends_inside_cell(F.concat(F.lit('"'), "text")),
-        }
+    numbered = skew_join(lines, number_rows(splits, _SPLIT, "split_no", start=0), _SPLIT).select(
+        *_SPLIT,
+        (F.col("lines_before") + index).alias("line_no"),
+        (F.col("split_no") * _LINES_PER_SPLIT + index + 1).alias("row_id"),
+        "text",
     )
-    quoted = _carried_through(quoted, in_split)
+    spanned = _lines_of_long_records(numbered.filter(F.col("line_no") >= skip_lines), dialect)
+    parts, whole = sift(numbered, spanned.select(_LINE))
 
-    starts_inside = F.col("starts_inside")
-    ended = F.when(starts_inside, F.col("ended_if_inside")).otherwise(F.col("ended_if_outside"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], "\n")
+    # Every row repeats its path, so even a small file of them is too much for a broadcast.
+    rejoined = materialize(
+        skew_join(parts, spanned.hint("merge"), _LINE, "left")
+        .groupBy("path", F.coalesce("first_no", "line_no").alias("line_no"))
+        .agg(F.min("row_id").alias("row_id"), joined.alias("text"))
+    )
+    release(spanned)
+    record = F.regexp_replace("text", r"\r\z", "").alias("record")
+    return stack(whole, rejoined).select(*_LINE, "row_id", record)
+
+
+def _lines_of_long_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The ``path`` and ``line_no`` of each line in a record of several, and its ``first_no``."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    in_file = Window.partitionBy("path").orderBy("offset")
+    quoted = lines.filter(F.col("text").contains('"')).select(
+        *_SPLIT,
+        "line_no",
+        dialect.ends_inside_cell(F.col("text")).alias("if_outside"),
+        dialect.ends_inside_cell(F.concat(F.lit('"'), "text")).alias("if_inside"),
+    )
+    quoted = materialize(_carried_through(quoted.filter("if_outside OR NOT if_inside"), in_split))
     summaries = quoted.groupBy(*_SPLIT).agg(
-        *(F.max_by(case, "line").alias(case) for case in ("if_outside", "if_inside")),
-        *(F.count_if(is_body & ~F.col(c)).alias(f"ended_{c}") for c in ("if_outside", "if_inside")),
+        *(F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside"))
     )
-    starts = (
-        _carried_through(summaries, in_file)
-        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-        .select(
-            *_SPLIT,
-            starts_inside,
-            _sum_before(ended, in_file).alias("ended_before"),
-            F.sum(ended).over(Window.partitionBy("path")).alias("ended_in_file"),
-        )
+    starts = _carried_through(summaries, in_file).select(
+        *_SPLIT, F.lag("if_outside", default=False).over(in_file).alias("starts_inside")
     )
 
-    is_continued = F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    record_no = F.col("ended_before") + _sum_before((is_body & ~is_continued).cast("int"), in_split)
-    # A quote that is never closed is ordinary text, so the lines after it stay apart.
-    apart = F.when(F.col("record_no") == F.col("ended_in_file"), F.col("row_id"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], "\n")
-    records = materialize(
+    # The lines that open a record and those that close it take turns.
+    ends_inside = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    turns = (
         quoted.join(starts, _SPLIT)
-        .withColumn("record_no", F.when(is_body, record_no))
-        .groupBy("path", "record_no", apart.alias("apart"))
-        .agg(F.min("row_id").alias("row_id"), F.regexp_replace(joined, r"\r\z", "").alias("record"))
+        .withColumn("opens", ends_inside)
+        .withColumn("was_open", F.coalesce(F.lag("opens").over(in_split), "starts_inside"))
+        .filter(F.col("opens") != F.col("was_open"))
+    )
+    firsts = turns.groupBy(*_SPLIT).agg(F.min("line_no").alias("first_turn"))
+    later = firsts.select(*_SPLIT, F.lead("first_turn").over(in_file).alias("later_turn"))
+    # A quote that is never closed is ordinary text. It spans nothing, as no turn follows it.
+    span = F.sequence("first_no", "last_no")
+    spanned = materialize(
+        turns.join(later, _SPLIT)
+        .withColumn("last_no", F.coalesce(F.lead("line_no").over(in_split), "later_turn"))
+        .filter("opens")
+        .withColumnRenamed("line_no", "first_no")
+        .select("path", F.explode(span).alias("line_no"), "first_no")
     )
-    release(lines)
-    return records
+    release(quoted)
+    return spanned
 
 
 def _carried_through(steps: DataFrame, order: WindowSpec) -> DataFrame:

@@ -9,7 +9,7 @@ from cagebook.plans.loading import load_roster
 from cagebook.schemas import ROLES, TABLES
 from cagebook.sources.delimited import read_roster_text
 from cagebook.sources.tables import read_table
-from tests.helpers import arrow_table, bag
+from tests.helpers import arrow_table, bag, executed_stages, rows_shuffled
 
 
 @pytest.mark.parametrize("title_lines", [0, 2])
@@ -42,6 +42,16 @@ def test_many_tasks_share_a_file_with_titles_and_line_breaks_in_cells(spark, tmp
     assert roster.selectExpr("shiftright(row_id, 33)").distinct().count() > 10
 
 
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    plain = '1,A\n2,"B"\n' * 1000
+    (tmp_path / "roster.csv").write_text(f'Tag,Cage\n{plain}3,"C\n\nD"\n{plain}')
+    with executed_stages(spark) as stages:
+        found = bag(read_roster_text(spark, str(tmp_path), ",").rows.select("tag", "cage"))
+    assert found == {("1", "A"): 2000, ("2", "B"): 2000, ("3", "C\n\nD"): 1}
+    # Each line with a quote sends its two flags, without its text, through two shuffles.
+    assert 0 < rows_shuffled(stages) - 2 * 2000 < 400
+
+
 def test_each_file_is_bound_by_its_own_header_or_rejected(spark, tmp_path):
     files = {"a": "Tag,Cage\n1,A", "b #": "cage,tag\nB,2", "c +": "Tag\n3", "d": "", "_e": "Tag"}
     for name, text in files.items():
