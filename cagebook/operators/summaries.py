@@ -103,7 +103,8 @@ def summarize(
         return rows.groupBy(*keys).agg(*partials).groupBy(*keys).agg(*merged)
 
     parts = list(keys)
-    if len(fields) > 1 and all(field.listed for field in fields.values()):
+    is_salted = len(fields) > 1 and all(field.listed for field in fields.values())
+    if is_salted:
         # Listed groups are mostly tiny, so shuffling each row once, salted, moves far less than
         # shuffling an entry for each of its cells. The entries are then reduced where they land.
         parts.append("_salt")
@@ -115,6 +116,9 @@ def summarize(
         .groupBy(*parts, "_field", "_value")
         .agg(F.min(seen_order).alias("_seen"), *partials)
     )
+    if is_salted:
+        # A task sorts all its entries to make the lists, so their number must not grow either.
+        entries = spread(entries, *keys)
 
     # The entries of any one field cover each row once, so measures are taken from the first.
     columns = {

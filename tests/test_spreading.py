@@ -27,3 +27,17 @@ def test_the_number_of_tasks_follows_the_size_of_the_roster(spark, tmp_path, mon
             assert len(dicts(JOBS[job](spark, str(folder)))) == size
         tasks.append(max(stage.tasks for stage in stages if stage.rows_received >= size))
     assert tasks[1] > 2 * tasks[0]
+
+
+@pytest.mark.parametrize("job", ["cage_contents_by_sex", "cage_summary", "euthanasia_sheet"])
+def test_no_stage_of_a_listing_gives_its_tasks_more_rows(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", 2000)
+    loads = []
+    for size in (600, 3000):
+        folder = tmp_path / str(size)
+        lines = [(str(n), f"NRB{n}", "F") for n in range(size)]
+        write_table(folder, "roster", numbered("tag cage sex", *lines))
+        with executed_stages(spark) as stages:
+            assert len(dicts(JOBS[job](spark, str(folder)))) == size
+        loads.append(max(stage.rows_received / stage.tasks for stage in stages))
+    assert loads[1] < 1.5 * loads[0]
