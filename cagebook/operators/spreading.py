@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from cagebook import filesystem
+from cagebook.operators.ranking import sort_order, sorted_by
 
 # A stored roster line takes some 25 bytes, and over twenty times that in a task's hash table.
 STORED_BYTES_PER_TASK = 4 << 20
@@ -20,11 +21,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     multiplies its rows or keeps nearly all of them in a hash table. Beyond ``_MOST_TASKS``, the
     session's number of shuffle partitions is the limit.
     """
-    spark, files = rows.sparkSession, sorted(rows.inputFiles())
-    if not files:
+    tasks = _tasks_for(rows)
+    if not tasks:
         return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def spread_sorted(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in the order of ``sorted_by``, in more tasks the larger their files are."""
+    tasks, order = _tasks_for(rows), sort_order(keys)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return sorted_by(rows, *keys)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    """The number of tasks that the files behind the rows call for, or 0 if there are none."""
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
     measured = files[:: len(files) // _FILES_MEASURED + 1]
     mean_size = sum(filesystem.size(spark, unquote(file)) / len(measured) for file in measured)
     most = max(_MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = min(ceil(mean_size * len(files) / STORED_BYTES_PER_TASK), most)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return min(ceil(mean_size * len(files) / STORED_BYTES_PER_TASK), most)

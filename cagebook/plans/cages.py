@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cagebook.operators import cages, rehousing
 from cagebook.operators.cleaning import with_cage_figures
-from cagebook.operators.ranking import ranked_listing, sorted_by
+from cagebook.operators.ranking import ranked_listing
+from cagebook.operators.spreading import spread_sorted
 from cagebook.operators.summaries import group_sizes, rows_where, summarize
 from cagebook.parallel import side_by_side
 from cagebook.plans.inputs import live_animals
@@ -47,7 +48,7 @@ def daily_reports(
 
     def save(name: str) -> DataFrame:
         report, form = materialize(reports[name]), _DAILY_REPORTS[name]
-        out.report(name, sorted_by(report, *within, *form.order), form.sep)
+        out.report(name, spread_sorted(report, *within, *form.order), form.sep)
         return report
 
     return dict(zip(names, side_by_side(live.sparkSession, (partial(save, n) for n in names))))

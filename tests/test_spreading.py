@@ -4,7 +4,7 @@ import pytest
 
 from cagebook.catalog import JOBS
 from cagebook.operators import spreading
-from tests.helpers import dicts, executed_stages, numbered, write_table
+from tests.helpers import dicts, executed_stages, numbered, read_report, write_table
 
 SPREAD_JOBS = [
     "cage_summary",
@@ -41,3 +41,18 @@ def test_no_stage_of_a_listing_gives_its_tasks_more_rows(spark, tmp_path, monkey
             assert len(dicts(JOBS[job](spark, str(folder)))) == size
         loads.append(max(stage.rows_received / stage.tasks for stage in stages))
     assert loads[1] < 1.5 * loads[0]
+
+
+def test_a_longer_sheet_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch, out):
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", 2000)
+    loads = []
+    for size in (600, 3000):
+        folder = tmp_path / str(size)
+        lines = [(f"NRB{n // 2}", ["hold", "disp"][n % 2], str(n), "PB7") for n in range(size)]
+        write_table(folder, "roster", numbered("cage dod tag lineage", *lines))
+        with executed_stages(spark) as stages:
+            JOBS["euthanasia_sheet"](spark, str(folder), out)
+        written = read_report(out.path(out.dated("euthanize_sheet")), ",")
+        assert [tuple(line.values()) for line in written] == sorted(lines)
+        loads.append(max(stage.rows_received / stage.tasks for stage in stages))
+    assert loads[1] < 1.5 * loads[0]
