@@ -19,6 +19,7 @@ from cagebook.sinks.scratch import materialize
 
 STAMP = ["edited_at", "edit_id"]
 LEDGER = ["row_id", *ROSTER_CELLS, *STAMP, "deleted"]
+MERGE_REPORT = "sample_row_id action tag cage sex genotype lineage plate".split()
 
 # Lines added from plate sheets get numbers in this range, clear of any the sheet itself will add.
 APPENDED_LINES = range(1 << 60, 1 << 61)
@@ -75,12 +76,14 @@ def edited_lines(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 class SampleMerge(NamedTuple):
-    """The current lines after a merge, and the new ones, which have no ``row_id`` yet.
+    """The ``MERGE_REPORT`` of all current lines, and in full the updated and the new ones.
 
-    Both have the ``sample_row_id`` they took from, if any, and the ``action`` taken.
+    All have the ``sample_row_id`` they took from, if any, and the ``action`` taken. The new ones
+    have no ``row_id`` yet.
     """
 
     known: DataFrame
+    updated: DataFrame
     new: DataFrame
 
 
@@ -107,13 +110,23 @@ def merge_samples(ledger: DataFrame, samples: DataFrame) -> SampleMerge:
     action = F.when(is_same, "unchanged").otherwise("updated")
     # Hashing the narrow offers saves sorting, and so spilling, whole lines.
     offered = skew_join(sampled, offers.hint("shuffle_hash"), ["tag_clean"], "left")
-    known = stack(offered, unsampled).withColumns(
-        {"action": action, "plate": plate, "genotype": genotype}
-    )
-    new = lacking_key(winners, sampled.select("tag_clean")).withColumns(
+    # All three results follow from this one join. Only updated lines need all their cells kept.
+    outcome = {"action": action, "plate": plate, "genotype": genotype} | {
+        cell: F.when(~is_same, F.col(cell)) for cell in ROSTER_CELLS if cell not in MERGE_REPORT
+    }
+    merged = materialize(offered.withColumns(outcome).drop("new_plate", "new_genotype"))
+
+    known = stack(merged, unsampled.withColumn("action", F.lit("unchanged")))
+    # Without a hint Spark underrates one column of a wide table, and may broadcast it.
+    matched = merged.select("tag_clean").hint("merge")
+    new = lacking_key(winners, matched).withColumns(
         {"deleted": F.lit(False), "action": F.lit("inserted")}
     )
-    return SampleMerge(known, materialize(new))
+    return SampleMerge(
+        known=known.select("row_id", *MERGE_REPORT),
+        updated=merged.filter(F.col("action") == "updated"),
+        new=materialize(new),
+    )
 
 
 def sampled_lines(merge: SampleMerge, ledger: DataFrame) -> DataFrame:
@@ -121,4 +134,4 @@ def sampled_lines(merge: SampleMerge, ledger: DataFrame) -> DataFrame:
     appended = ledger.filter(F.col("row_id").between(APPENDED_LINES.start, APPENDED_LINES.stop))
     first_new = appended.agg(F.max("row_id") + 1).first()[0] or APPENDED_LINES.start
     inserted = number_rows(merge.new, ["sample_row_id"], "row_id", start=first_new)
-    return stack(merge.known.filter(F.col("action") == "updated"), inserted).select(*LEDGER)
+    return stack(merge.updated, inserted).select(*LEDGER)

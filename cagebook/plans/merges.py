@@ -52,8 +52,7 @@ def merge_plate_rows(spark: SparkSession, source: str, out: Output | None = None
     merge = merging.merge_samples(before, samples)
     ledger.replace(merging.sampled_lines(merge, before))
     return stack(merge.known, merge.new).select(
-        F.col("row_id").alias("roster_row_id"),
-        *"sample_row_id action tag cage sex genotype lineage plate".split(),
+        F.col("row_id").alias("roster_row_id"), *merging.MERGE_REPORT
     )
 
 

@@ -107,6 +107,7 @@ class Stage(NamedTuple):
     tasks: int
     rows_received: int
     rows_shuffled: int
+    rows_read: int
 
 
 @contextmanager
@@ -125,7 +126,8 @@ def executed_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     known = filter(tracker.getStageInfo, sorted({n for job in jobs for n in job.stageIds}))
     for stage in map(store.lastStageAttempt, known):
         if tasks := stage.numCompleteTasks():
-            stages.append(Stage(tasks, stage.shuffleReadRecords(), stage.shuffleWriteRecords()))
+            rows = stage.shuffleReadRecords(), stage.shuffleWriteRecords(), stage.inputRecords()
+            stages.append(Stage(tasks, *rows))
 
 
 def rows_shuffled(stages: list[Stage]) -> int:

@@ -2,9 +2,11 @@
 
 from datetime import UTC, datetime
 
+import pytest
+
 from cagebook.operators.merging import current_roster
 from cagebook.plans.merges import apply_roster_edits, merge_plate_rows
-from tests.helpers import bag, numbered, read_report, write_table
+from tests.helpers import NO_BROADCAST, bag, executed_stages, numbered, read_report, write_table
 
 
 def edit(edit_id: int, row_id: int, day: int, cage: str | None) -> dict:
@@ -56,3 +58,41 @@ def test_merging_the_same_samples_again_changes_nothing(spark, tmp_path, out):
         ("2", None, None, None, None),
         ("3", "wt", "T1-B01", "1", None),
     ]
+
+
+def test_the_stored_roster_is_read_once_to_merge_and_once_to_list(spark, tmp_path, out, configured):
+    lines = numbered("tag", *((str(n),) for n in range(2000)))
+    write_table(tmp_path, "roster", lines)
+    samples = numbered("source_file tag genotype", ("p", "t7", "hom"), ("p", "9000", "wt"))
+    write_table(tmp_path, "plate_samples", samples)
+    with configured(NO_BROADCAST), executed_stages(spark) as stages:
+        assert bag(merge_plate_rows(spark, str(tmp_path), out)).total() == len(lines) + 1
+    # The third pass makes the stored copy.
+    assert sum(stage.rows_read for stage in stages) // len(lines) == 3
+
+
+def test_merging_lines_with_missing_and_repeated_keys(spark, tmp_path, out):
+    lines = numbered("tag genotype", ("1", None), ("t1", "het"), (None, None), ("", None), ("2",))
+    write_table(tmp_path, "roster", [*lines, lines[0]])
+    samples = numbered("tag genotype", ("1", "wt"), (" 1", "hom"), (None, "wt"), ("3", None))
+    write_table(tmp_path, "plate_samples", [*samples, samples[3], {"row_id": 2, "tag": "4"}])
+    merged = merge_plate_rows(spark, str(tmp_path), out)
+    assert bag(merged.select("roster_row_id", "sample_row_id", "action", "genotype")) == {
+        (1, 2, "updated", "hom"): 2,
+        (2, 2, "unchanged", "het"): 1,
+        (3, None, "unchanged", None): 1,
+        (4, None, "unchanged", None): 1,
+        (5, None, "unchanged", None): 1,
+        (None, 2, "inserted", None): 1,
+        (None, 4, "inserted", None): 1,
+    }
+
+
+@pytest.mark.parametrize(
+    ("empty", "action"), [("roster", "inserted"), ("plate_samples", "unchanged")]
+)
+def test_merging_with_an_empty_table(spark, tmp_path, out, empty, action):
+    for name in ("roster", "plate_samples"):
+        write_table(tmp_path, name, [] if name == empty else numbered("tag", ("1",)))
+    merged = merge_plate_rows(spark, str(tmp_path), out)
+    assert bag(merged.select("tag", "action")) == {("1", action): 1}
