cage_summary: list small cages straight from their rows

Symptom: The report shuffled 242 MB for a 49 MB roster, at ten times sf0.1.
Evidence: Every cage took the route meant for huge ones. After a salted shuffle, 1.5 million lines became 7.8 million list entries, and shuffling those cost 163 MB.
Fix: Count the cages first, from three columns. Small cages are then listed after one shuffle of their lines, and only large ones take the salted route.
Effect: at 1 GB of input CPU 686 -> 486 s, shuffle 2.61 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.38 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 69 MB; at 6 GB of input CPU 2987 -> 2359 s, shuffle 16.28 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 3.76 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 693 -> 513 s, shuffle 2.63 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.38 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 235 -> 69 MB.

@@ -104,8 +104,8 @@ def in_surplus_cages(animals: DataFrame, live: DataFrame, min_fraction: float =
 def describe_cages(live: DataFrame, shown: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Each cage's figures, and the ``shown`` lists of what is in it."""
     keys = [*within, "cage"]
-    surplus = rows_where(is_surplus("status"))
-    cages = summarize(live, keys, cage_size=rows_where(), disp_count=surplus, **lists(*shown))
+    counts = {"cage_size": rows_where(), "disp_count": rows_where(is_surplus("status"))}
+    cages = summarize(live, keys, mostly_small=True, **counts, **lists(*shown))
     return with_surplus_share(cages).select(
         *keys, "cage_size", "disp_count", "disp_fraction", *shown
     )

@@ -3,25 +3,33 @@
 >>> summarize(live, ["cage"], animals=rows_where(), tags=listing("tag"), born=lowest("birth_date"))
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagebook.functions.text import ColumnOrName, as_column
-from cagebook.operators.joins import SALTS, salt
+from cagebook.operators.joins import SALTS, salt, stack
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.sifting import sift
 from cagebook.operators.spreading import spread
+from cagebook.sinks.scratch import materialize
 
 LIST_SEPARATOR = "|"
+# Even with so many rows under every salt, a group is a fraction of what ``spread`` gives one task.
+SMALL_ROWS_PER_SALT = 512
 
 
 class Measure(NamedTuple):
-    """An aggregate over part of a group, and the way to combine the parts."""
+    """An aggregate over part of a group, and the way to combine the parts.
+
+    ``whole`` is the aggregate over an undivided group, where that is not ``partial`` itself.
+    """
 
     partial: Column
     merge: Callable[[Column], Column]
+    whole: Column | None = None
 
 
 class DistinctValues(NamedTuple):
@@ -65,17 +73,23 @@ def birth_range() -> dict[str, Measure]:
 
 def mean(column: ColumnOrName) -> Measure:
     parts = F.struct(F.sum(column).alias("total"), F.count(column).alias("rows"))
-    return Measure(parts, lambda part: F.try_divide(F.sum(part["total"]), F.sum(part["rows"])))
+    return Measure(
+        parts,
+        lambda part: F.try_divide(F.sum(part["total"]), F.sum(part["rows"])),
+        F.try_divide(parts["total"], parts["rows"]),
+    )
 
 
 def first_listed(column: ColumnOrName) -> Measure:
     """The first value other than null, in line order."""
-    return Measure(F.min(_with_line(column)), lambda part: F.min(part)["value"])
+    first = F.min(_with_line(column))
+    return Measure(first, lambda part: F.min(part)["value"], first["value"])
 
 
 def last_listed(column: ColumnOrName) -> Measure:
     """The last value other than null, in line order."""
-    return Measure(F.max(_with_line(column)), lambda part: F.max(part)["value"])
+    last = F.max(_with_line(column))
+    return Measure(last, lambda part: F.max(part)["value"], last["value"])
 
 
 def _with_line(column: ColumnOrName) -> Column:
@@ -87,12 +101,17 @@ def summarize(
     rows: DataFrame,
     keys: Sequence[str],
     seen_order: ColumnOrName = "row_id",
+    *,
+    mostly_small: bool = False,
     **outputs: Measure | DistinctValues,
 ) -> DataFrame:
     """One row per group of non-null keys, with a column for each of the named ``outputs``.
 
-    A group's rows are never gathered. They are first reduced to one entry per distinct value,
+    A large group's rows are never gathered. They are first reduced to one entry per distinct value,
     holding where it was first seen, so a task collects little more than the list it must return.
+
+    That takes a second shuffle, which gains nothing for a group of a few rows. ``mostly_small``
+    spares such groups that shuffle, by counting all groups now in an extra pass over ``rows``.
     """
     fields = {name: out for name, out in outputs.items() if isinstance(out, DistinctValues)}
     measures = {name: out for name, out in outputs.items() if isinstance(out, Measure)}
@@ -101,6 +120,16 @@ def summarize(
     if not fields:
         merged = [measure.merge(F.col(name)).alias(name) for name, measure in measures.items()]
         return rows.groupBy(*keys).agg(*partials).groupBy(*keys).agg(*merged)
+    if mostly_small:
+        large_keys = materialize(_large_groups(rows, keys))
+        if large_keys.isEmpty():
+            return _summarize_small(rows, keys, seen_order, outputs)
+        # The sieve goes by key, so a small group that passes it by chance does so whole.
+        large, small = sift(rows, large_keys)
+        return stack(
+            _summarize_small(small, keys, seen_order, outputs),
+            summarize(large, keys, seen_order, **outputs),
+        )
 
     parts = list(keys)
     is_salted = len(fields) > 1 and all(field.listed for field in fields.values())
@@ -130,8 +159,38 @@ def summarize(
     return entries.groupBy(*keys).agg(*(columns[name].alias(name) for name in outputs))
 
 
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that may be too large to gather, each up to once per salt."""
+    parts = [*keys, "_salt"]
+    salted = spread(rows.select(*keys, salt("row_id").alias("_salt")), *parts)
+    sizes = group_sizes(salted, parts, "_rows")
+    return sizes.filter(F.col("_rows") > SMALL_ROWS_PER_SALT).select(*keys)
+
+
+def _summarize_small(
+    rows: DataFrame,
+    keys: Sequence[str],
+    seen_order: ColumnOrName,
+    outputs: Mapping[str, Measure | DistinctValues],
+) -> DataFrame:
+    """The summary in a single shuffle, for groups whose rows a task can gather."""
+
+    def aggregate(out: Measure | DistinctValues) -> Column:
+        if isinstance(out, Measure):
+            return out.partial if out.whole is None else out.whole
+        if not out.listed:
+            return F.size(F.collect_set(out.value)).cast("bigint")
+        return _as_list(F.struct(as_column(seen_order).alias("_seen"), out.value.alias("_value")))
+
+    groups = spread(rows, *keys).groupBy(*keys)
+    return groups.agg(*(aggregate(out).alias(name) for name, out in outputs.items()))
+
+
 def _list_of(field_number: int) -> Column:
-    entry = F.when(F.col("_field") == field_number, F.struct("_seen", "_value"))
+    return _as_list(F.when(F.col("_field") == field_number, F.struct("_seen", "_value")))
+
+
+def _as_list(entry: Column) -> Column:
     in_order = F.sort_array(F.collect_list(entry))["_value"]
     return F.array_join(F.array_distinct(in_order), LIST_SEPARATOR)
 
