reconcile_plates: keep lines without a sample out of the shuffles

Symptom: Reconciling shuffled 96 MB for 60 MB of input, at ten times sf0.1.
Evidence: 75 MB of that was the whole roster, grouped and joined once by tag and once by well, though under a quarter of its tags have a sample.
Fix: Sift the roster by the samples' tags before grouping it, and compare wells first so that they stay out of the second join. The sieve is broadcast and never has more than 32 MB of bits.
Effect: at 1 GB of input CPU 496 -> 459 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.29 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 2003 -> 1559 s, shuffle 7.56 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.74 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 501 -> 471 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -11,6 +11,7 @@ from cagebook.functions.text import is_blank, is_wholly, null_if_empty, trimmed
 from cagebook.functions.wells import OFF_GRID, WELL_COLUMNS, WELL_ROWS, WELLS_PER_PLATE
 from cagebook.operators.joins import skew_join, stack, with_group_totals, with_key_flag
 from cagebook.operators.ranking import number_rows
+from cagebook.operators.sifting import sift
 from cagebook.schemas import PLATE_CELLS, PRESETS
 
 # What a sample sheet shows for an unknown lineage and for an unused well.
@@ -191,14 +192,14 @@ def reconcile(lines: DataFrame, located: DataFrame) -> DataFrame:
         "plate_id",
         wells.short_position("well_row", "well_col").alias("position"),
     ).dropna(subset=["tag_clean"])
-    per_tag = located.groupBy("tag_clean").agg(
+    # Only the lines of sampled animals can affect a verdict, so the others are set aside first.
+    sampled, _ = sift(located, samples.select("tag_clean"))
+    per_tag = sampled.groupBy("tag_clean").agg(
         F.count("*").alias("roster_rows"), F.count("plate").alias("locations")
     )
-    compared = with_key_flag(
-        skew_join(samples, per_tag, ["tag_clean"], "left").fillna({"roster_rows": 0}),
-        located.select("tag_clean", "plate_id", "position"),
-        "agrees",
-    )
+    # Wells are compared first, so that the samples need not carry them into the second join.
+    flagged = with_key_flag(samples, sampled.select("tag_clean", "plate_id", "position"), "agrees")
+    compared = skew_join(flagged, per_tag, ["tag_clean"], "left").fillna({"roster_rows": 0})
     verdict = (
         F.when(F.col("roster_rows") == 0, "not_in_roster")
         .when(F.col("agrees"), "agrees")
